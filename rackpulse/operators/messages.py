@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -30,15 +31,17 @@ _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _MISSPELT_INFINITY = r"INF|\+Infinity"
 
 
+def unpivot_metrics(wide: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """Four rows per wide row: the ``ids``, a ``metric`` and its ``value``, null unless finite."""
+    values = [finite(F.col(WIDE_COLUMN[metric])).alias(metric) for metric in METRICS]
+    return wide.select(*ids, *values).unpivot(list(ids), list(METRICS), "metric", "value")
+
+
 def wide_to_messages(wide: DataFrame, day: Column | date) -> DataFrame:
     """Four messages per wide row: ``timestamp``, ``server_id``, ``metric`` and ``value``."""
     day = F.lit(day.isoformat()) if isinstance(day, date) else day
-    stamped = wide.select(
-        dated(day, F.col("ts")).alias("timestamp"),
-        "server_id",
-        *(finite(F.col(WIDE_COLUMN[metric])).alias(metric) for metric in METRICS),
-    )
-    return stamped.unpivot(["timestamp", "server_id"], list(METRICS), "metric", "value")
+    stamped = wide.withColumn("timestamp", dated(day, F.col("ts")))
+    return unpivot_metrics(stamped, ["timestamp", "server_id"])
 
 
 def encode(messages: DataFrame) -> DataFrame:
@@ -86,6 +89,11 @@ def good_messages(records: DataFrame) -> DataFrame:
     return validate(records).where(F.col("reason").isNull()).drop("payload", "decodes", "reason")
 
 
+def delay_seconds() -> Column:
+    """Whole seconds from a good message's own time until the broker took it; may be negative."""
+    return F.unix_seconds("appended_at") - F.col("ts_sec")
+
+
 def _cut_plain(payload: Column) -> Column:
     def before_quote(number: int) -> Column:
         return F.substring_index(F.substring_index(payload, '"', number), '"', -1)

@@ -8,6 +8,7 @@ holds tables under their usual names, such as ``cpu_samples.parquet``, ``cpu_sam
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from rackpulse.sources import schemas
 from rackpulse.sources.csv_files import read_csv
 from rackpulse.sources.files import Location
 
+# A wide sample file holds times of day only. Named queries assume this date unless given another.
+WIDE_SAMPLES_DATE = date(2025, 3, 9)
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet or CSV table with the given columns."""

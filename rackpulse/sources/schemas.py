@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 
 def _schema(**columns: type[DataType]) -> StructType:
