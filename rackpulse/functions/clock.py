@@ -9,6 +9,8 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_END_OF_YEAR_9999 = 253_402_300_799
+
 
 def floor_to(position: Column | str, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that is not above ``position``, also below zero."""
@@ -28,3 +30,13 @@ def time_of_day(seconds: Column) -> Column:
         return F.lpad(F.floor(F.pmod(seconds, F.lit(cycle)) / unit).cast("string"), 2, "0")
 
     return F.concat_ws(":", digits(HOUR, DAY), digits(MINUTE, HOUR), digits(1, MINUTE))
+
+
+def time_text_between(text: Column, earliest: int, latest: int) -> Column:
+    """A test on unparsed time text that file scans can apply, as valid times sort like text."""
+
+    def spelled(second: int) -> Column:
+        instant = F.lit(min(second, _END_OF_YEAR_9999)).cast("long")
+        return F.concat_ws(" ", utc_day(instant).cast("string"), time_of_day(instant))
+
+    return text.between(spelled(earliest), spelled(latest))

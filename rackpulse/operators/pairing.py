@@ -17,17 +17,20 @@ SECOND = ("server_id", "ts_sec")
 _PARTNER = {"cpu": "mem", "mem": "cpu"}
 
 
+def count_rows(samples: DataFrame, *further: Column) -> DataFrame:
+    """Per server and second: ``cpu_rows``, ``mem_rows`` and any further aggregates."""
+    counts = (F.count_if(F.col("metric") == side).alias(f"{side}_rows") for side in CPU_MEM)
+    keyed = samples.where("server_id IS NOT NULL AND ts_sec IS NOT NULL")
+    return keyed.groupBy(*SECOND).agg(*counts, *further)
+
+
 def tally_seconds(samples: DataFrame) -> DataFrame:
     """Per server and second: each side's ``_rows``, non-null ``_values`` and their ``_sum``."""
-    tallies = []
-    for side in CPU_MEM:
-        tallies += [
-            F.count_if(F.col("metric") == side).alias(f"{side}_rows"),
-            F.count(only(side)).alias(f"{side}_values"),
-            F.sum(only(side)).alias(f"{side}_sum"),
-        ]
-    keyed = samples.where("server_id IS NOT NULL AND ts_sec IS NOT NULL")
-    return keyed.groupBy(*SECOND).agg(*tallies)
+    return count_rows(
+        samples,
+        *(F.count(only(side)).alias(f"{side}_values") for side in CPU_MEM),
+        *(F.sum(only(side)).alias(f"{side}_sum") for side in CPU_MEM),
+    )
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:

@@ -32,6 +32,20 @@ class Consumer:
         subscribed = records.where(F.col("topic").isin(self.topics))
         return decode(subscribed).withColumn("destination", self.destination())
 
+    def landed_rows(self, records: DataFrame) -> DataFrame:
+        """What landing the records would add, in the columns in which landed tables are read."""
+        return (
+            self.route(records)
+            .where(F.col("destination").isin(*self.metrics))
+            .select(
+                F.col("destination").alias("metric"),
+                F.col("metric").alias("claimed_metric"),
+                "server_id",
+                F.col("timestamp").alias("time_text"),
+                F.col("value").cast("string").alias("value_text"),
+            )
+        )
+
 
 def _strictly_by_metric() -> Column:
     metric = F.col("metric")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import HOUR, floor_to
+from rackpulse.sources.scratch import materialize
 
 SLAB_SECONDS = 4 * HOUR
 
@@ -65,6 +66,29 @@ def with_next(
     )
 
 
+def trailing_mean(column: Column, order: WindowSpec, reach: int) -> Column:
+    """The mean over the last ``reach`` positions, the current one included.
+
+    Spark aggregates a sliding frame anew for every row. A difference of two running totals takes
+    constant time instead, and is accurate for values of bounded size, such as percentages.
+    """
+    through = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = order.rangeBetween(Window.unboundedPreceding, -reach)
+    amount = F.sum(column).over(through) - F.coalesce(F.sum(column).over(before), F.lit(0))
+    return amount / (F.count("*").over(through) - F.count("*").over(before))
+
+
+def split_by_length(
+    rows: DataFrame, keys: Sequence[str], limit: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The series short enough for one task, and the longer ones if any. ``rows`` is read twice."""
+    long_keys = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+    if long_keys.isEmpty():
+        return rows, None
+    long_keys, on = materialize(long_keys, "long-series"), list(keys)
+    return rows.join(long_keys, on, "left_anti"), rows.join(long_keys, on, "left_semi")
+
+
 def fuse_intervals(
     intervals: DataFrame, keys: Sequence[str], max_gap: int, combine: Sequence[Column]
 ) -> DataFrame:

@@ -32,6 +32,12 @@ class TimeSpan:
     def is_empty(self) -> bool:
         return self.earliest is None
 
+    def __or__(self, other: TimeSpan) -> TimeSpan:
+        """The shortest span that covers both."""
+        if self.is_empty or other.is_empty:
+            return other if self.is_empty else self
+        return TimeSpan(min(self.earliest, other.earliest), max(self.latest, other.latest))
+
 
 @dataclass(frozen=True)
 class WindowGrid:

@@ -7,6 +7,7 @@ earliest such second of the whole fleet, and a server appears only in windows wh
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,18 +51,23 @@ def paired_seconds(landed: DataFrame, dedupe: bool = False) -> DataFrame:
     return paired(parse_samples(landed).dropna(subset=SECOND).groupBy(*SECOND).agg(*tallies))
 
 
-def window_means(seconds: DataFrame, grid: WindowGrid, ordered: bool = False) -> DataFrame:
+def window_means(
+    seconds: DataFrame,
+    grid: WindowGrid,
+    ordered: bool = False,
+    keys: Sequence[str] = ("server_id",),
+) -> DataFrame:
     """``pairs`` and the unrounded ``avg_cpu`` and ``avg_mem`` per server and window."""
     means = [pair_mean(side).alias(f"avg_{side}") for side in CPU_MEM]
     aggregates = [pair_count().alias("pairs"), *means]
-    return aggregate_windows(seconds, ["server_id"], grid, aggregates, ordered=ordered)
+    return aggregate_windows(seconds, keys, grid, aggregates, ordered=ordered)
 
 
 def label_averages(windows: DataFrame, thresholds: Thresholds, label: str = "alert") -> DataFrame:
     """Round both averages as they are reported, and judge those rounded 32-bit values."""
-    averages = ("avg_cpu", "avg_mem")
-    rounded = windows.withColumns({name: round_binary(F.col(name)).cast("float") for name in averages})
-    return rounded.withColumn(label, cpu_mem_alert(*map(F.col, averages), thresholds))
+    names = ("avg_cpu", "avg_mem")
+    rounded = windows.withColumns({name: round_binary(F.col(name)).cast("float") for name in names})
+    return rounded.withColumn(label, cpu_mem_alert(*map(F.col, names), thresholds))
 
 
 def build_cpu_mem_report(

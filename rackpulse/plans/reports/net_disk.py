@@ -83,15 +83,16 @@ class NetDiskLoad:
     span: TimeSpan
     grid: WindowGrid
     server_count: int
+    named_server_count: int
 
     @classmethod
     def of(cls, landed: DataFrame, grid: WindowGrid = WindowGrid()) -> NetDiskLoad:
         panes = materialize(pane_peaks(parse_samples(landed), grid), "pane-peaks")
         bounds = [F.min("first_sec").alias("first_sec"), F.max("last_sec").alias("last_sec")]
         per_server = panes.groupBy("server_id").agg(*bounds)
-        earliest, latest, server_count = per_server.agg(*bounds, F.count("*")).first()
-        span = TimeSpan(earliest, latest)
-        return cls(panes, span, grid.aligned_over(span), server_count)
+        overall = per_server.agg(*bounds, F.count("*"), F.count("server_id")).first()
+        span = TimeSpan(*overall[:2])
+        return cls(panes, span, grid.aligned_over(span), *overall[2:])
 
     @property
     def servers(self) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rackpulse.sources.files import Location, OwnFolder
 
@@ -62,15 +62,16 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").save()
 
-    def append_missing(self, rows: DataFrame, key: Sequence[str], time: str = "ts_sec") -> None:
+    def append_missing(self, rows: DataFrame, key: Sequence[str], ordered_by: str) -> None:
         """Append each distinct row whose key is not stored yet, so that repeating it is harmless.
 
-        Only the stored rows within the span of ``time`` in ``rows`` are consulted.
+        ``ordered_by`` is a column that follows from the key and tends to rise from one append to
+        the next. Stored files outside its range in ``rows`` are skipped.
         """
         fresh = rows.distinct()
         if not self.is_empty():
-            earliest, latest = rows.agg(F.min(time), F.max(time)).first()
-            nearby = self.partitions_of(rows) & F.col(time).between(earliest, latest)
+            least, greatest = rows.agg(F.min(ordered_by), F.max(ordered_by)).first()
+            nearby = self.partitions_of(rows) & F.col(ordered_by).between(least, greatest)
             fresh = fresh.join(self.read().where(nearby), list(key), "left_anti")
         self.append(fresh)
 
@@ -126,12 +127,21 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
 
     def _no_rows(self) -> DataFrame:
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls).limit(0)
+        return self._conform(self.spark.range(0)).limit(0)
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns and types; a column that ``rows`` lacks is null."""
+        present = set(rows.columns)
+
+        def column(field: StructField) -> Column:
+            source = F.col(field.name) if field.name in present else F.lit(None)
+            return source.cast(field.dataType).alias(field.name)
+
+        return rows.select(*map(column, self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers small partitions into few files and still splits large ones.
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        balanced = self._conform(rows).hint("rebalance", *self.partition_by)
         writer = balanced.write.format("parquet").partitionBy(*self.partition_by)
         return writer.option("path", self.folder.path)
 

@@ -63,7 +63,7 @@ def run_baseline_deviations(
     def score(records: DataFrame, batch_name: str) -> None:
         unusual = unusual_messages(good_messages(records), baselines, limit)
         with cached(unusual.withColumn("day", utc_day("ts_sec"))) as rows:
-            table.append_missing(rows, RECORD_KEY)
+            table.append_missing(rows, RECORD_KEY, ordered_by="ts_sec")
 
     consume(spark, subscription, score)
     return table.read().drop("day")

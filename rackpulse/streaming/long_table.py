@@ -30,7 +30,7 @@ def run_long_table(spark: SparkSession, subscription: Subscription, output: str)
         fault = F.when(F.col("reason").isNotNull(), F.struct(*RECORD_KEY, "reason", "payload"))
         with cached(validate(records).select(*key, fault.alias("fault"))) as checked:
             good = checked.where("fault IS NULL").select(*key, utc_day("ts_sec").alias("day"))
-            table.append_missing(good, key)
+            table.append_missing(good, key, ordered_by="ts_sec")
             faulty = checked.where("fault IS NOT NULL").select("fault.*")
             set_aside(faulty, f"{output}/quarantine", batch_name)
 
