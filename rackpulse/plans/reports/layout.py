@@ -9,12 +9,15 @@ from rackpulse.functions.clock import time_of_day
 from rackpulse.operators.windows import WindowGrid
 
 
-def row_heading(grid: WindowGrid) -> list[Column]:
-    """The server, the window's start in epoch seconds, and its bounds as times of day."""
+def window_labels(grid: WindowGrid) -> list[Column]:
+    """The bounds of the window at ``win_start``, as times of day."""
     start = F.col("win_start")
     return [
-        F.col("server_id"),
-        start,
         time_of_day(start).alias("window_start"),
         time_of_day(start + grid.size).alias("window_end"),
     ]
+
+
+def row_heading(grid: WindowGrid) -> list[Column]:
+    """The server, the window's start in epoch seconds, and the window's labels."""
+    return [F.col("server_id"), F.col("win_start"), *window_labels(grid)]

@@ -1,16 +1,4 @@
 -- Unrounded peaks of every server in every window, 0.0 where it has no value.
--- uses: samples
-WITH traffic AS (SELECT * FROM samples WHERE metric IN ('net', 'disk')),
-grid AS (
-    SELECT server_id, unnest(generate_series(
-        (SELECT floor(min(ts_sec) / 10)::BIGINT * 10 FROM traffic),
-        (SELECT max(ts_sec) FROM traffic), 10)) AS win_start
-    FROM (SELECT DISTINCT server_id FROM traffic)
-), placed AS (
-    SELECT *, floor(ts_sec / 10)::BIGINT * 10 - unnest([0, 10, 20]) AS win_start FROM traffic
-)
-SELECT server_id, win_start,
-    coalesce(max(value) FILTER (metric = 'net'), 0) AS net,
-    coalesce(max(value) FILTER (metric = 'disk'), 0) AS disk
-FROM grid LEFT JOIN placed USING (server_id, win_start)
-GROUP BY ALL
+-- uses: sliding_max_dense
+SELECT server_id, win_start, coalesce(max_net_in, 0) AS net, coalesce(max_disk_io, 0) AS disk
+FROM sliding_max_dense

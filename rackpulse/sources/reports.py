@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rackpulse.sources.csv_files import csv_writer, own_csv_reader
 from rackpulse.sources.files import Location
@@ -21,10 +22,14 @@ class WrittenReport:
     path: str
     row_count: int
 
+    @property
+    def file_schema(self) -> StructType:
+        return self.rows.drop("win_start").schema
+
     def preview(self, count: int = 10) -> list[Row]:
         """The first rows as they stand in the files; only the leading files are opened."""
         spark = self.rows.sparkSession
-        reader = own_csv_reader(spark, self.rows.drop("win_start").schema)
+        reader = own_csv_reader(spark, self.file_schema)
         parts = [name for name in Location(spark, self.path).names() if name.startswith("part-")]
         first: list[Row] = []
         for part in parts:
@@ -40,8 +45,8 @@ def write_report(ordered: DataFrame, path: str, single_file: bool = False) -> Wr
     The part files, taken by name, continue each other. A single file has to pass through one
     task, so it is written only on request.
     """
-    arranged = ordered.repartition(1).sortWithinPartitions(*REPORT_ORDER) if single_file else ordered
-    written = Observation()
-    lines = arranged.drop("win_start").observe(written, F.count("*").alias("rows"))
+    parts = ordered.repartition(1).sortWithinPartitions(*REPORT_ORDER) if single_file else ordered
+    lines = parts.drop("win_start")
     csv_writer(lines).mode("overwrite").save(path)
-    return WrittenReport(ordered, path, written.get["rows"])
+    written = own_csv_reader(ordered.sparkSession, lines.schema).load(path)
+    return WrittenReport(ordered, path, written.count())

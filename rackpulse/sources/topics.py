@@ -10,8 +10,9 @@ import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from rackpulse.metrics import TOPIC
 from rackpulse.sources.files import Location
@@ -41,14 +42,23 @@ class KafkaTopics:
     spark: SparkSession
     bootstrap_servers: str
 
+    def read(self) -> DataFrame:
+        """All retained records of the metric topics at once."""
+        return self._records(self.spark.read, None)
+
     def stream(self, topics: Sequence[str] | None, batch: BatchSize) -> DataFrame:
         """Records from the earliest retained one on; of all metric topics if none are named."""
+        reader = self.spark.readStream.option("maxOffsetsPerTrigger", batch.rows)
+        return self._records(reader, topics)
+
+    def _records(
+        self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str] | None
+    ) -> DataFrame:
         records = (
-            self.spark.readStream.format("kafka")
+            reader.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", ",".join(topics or TOPIC.values()))
             .option("startingOffsets", "earliest")
-            .option("maxOffsetsPerTrigger", batch.rows)
             .load()
         )
         return records.select(
@@ -131,6 +141,11 @@ def open_topics(spark: SparkSession, address: str) -> KafkaTopics | FolderTopics
     return FolderTopics(spark, address)
 
 
+def read_records(spark: SparkSession, address: str) -> DataFrame:
+    """All records at an address, ready for decoding."""
+    return on_all_cores(open_topics(spark, address).read())
+
+
 def topics_path(spark: SparkSession, data_dir: str) -> str:
     """Where a data folder keeps its topic records."""
     return table_path(spark, data_dir, "topic_messages")
@@ -138,4 +153,4 @@ def topics_path(spark: SparkSession, data_dir: str) -> str:
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic records of a data folder, ready for decoding."""
-    return on_all_cores(FolderTopics(spark, topics_path(spark, data_dir)).read())
+    return read_records(spark, topics_path(spark, data_dir))

@@ -6,11 +6,9 @@ import hashlib
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from rackpulse.catalog import named_query
-from rackpulse.metrics import METRICS
 from rackpulse.operators.messages import decode, encode, wide_to_messages
 from rackpulse.sources.files import Location
 from rackpulse.sources.samples import WIDE_SAMPLES_DATE, read_table, table_path
@@ -42,10 +40,9 @@ def run_publish(
     if topics.has_publication(name):
         log.info("%s was already published for %s", source, run_date)
         return 0
-    sent = Observation()
-    messages = wide_to_messages(on_all_cores(read_table(spark, source, WIDE_SAMPLES)), run_date)
-    topics.publish(encode(messages).observe(sent, F.count("*").alias("messages")), name)
-    rows = sent.get["messages"] // len(METRICS)
+    wide = read_table(spark, source, WIDE_SAMPLES)
+    topics.publish(encode(wide_to_messages(on_all_cores(wide), run_date)), name)
+    rows = wide.count()
     log.info("%d rows of %s sent to %s", rows, source, destination)
     return rows
 
