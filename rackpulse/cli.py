@@ -49,19 +49,23 @@ log = logging.getLogger("rackpulse")
 Job = Callable[[SparkSession, Namespace], None]
 Options = Callable[[ArgumentParser], object]
 
-_commands: list[tuple[Job, tuple[Options, ...]]] = []
+_commands: dict[str, tuple[Job, tuple[Options, ...]]] = {}
 
 
 def command(*options: Options) -> Callable[[Job], Job]:
     """Make a function a subcommand, named after it and described by its docstring."""
 
     def register(job: Job) -> Job:
-        _commands.append((job, options))
+        _commands[job.__name__.replace("_", "-")] = job, options
         return job
 
     return register
 
 
+def command_names() -> list[str]:
+    return list(_commands)
+
+
 def option(name: str, description: str, **settings: object) -> Options:
     return lambda parser: parser.add_argument(name, help=description, **settings)
 
@@ -308,8 +312,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("rackpulse", description="Server telemetry jobs on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for job, options in _commands:
-        name = job.__name__.replace("_", "-")
+    for name, (job, options) in _commands.items():
         subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
         subcommand.set_defaults(job=job)
         for add in options:
@@ -328,7 +331,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        args.job(SparkSession.getActiveSession() or open_session(args.command), args)
+        args.job(open_session(args.command), args)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return 1

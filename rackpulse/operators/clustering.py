@@ -86,12 +86,15 @@ def _cluster_means(
 
 
 def _worst_served(points: DataFrame, centres: np.ndarray) -> list[float] | None:
-    far = F.array_min(_distances_to(centres)).alias("far")
-    worst = points.agg(F.max(F.struct(far, "vector"))).first()[0]
-    return worst["vector"] if worst["far"] > 1e-9 else None
+    """The point farthest from all centres, unless all lie on one but for rounding."""
+    noise = F.array_max(F.transform("vector", lambda part: F.abs(part))) * 1e-13
+    apart = points.withColumn("far", F.array_min(_distances_to(centres))).where(F.col("far") > noise)
+    return apart.agg(F.max(F.struct("far", "vector"))["vector"]).first()[0]
 
 
 def _squared_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    origin = np.median(centres, axis=0)
+    sample, centres = sample - origin, centres - origin
     return (sample**2).sum(axis=1)[:, None] - 2 * sample @ centres.T + (centres**2).sum(axis=1)
 
 

@@ -59,10 +59,11 @@ def with_next(
         .where(F.col("slab").isNotNull())
     )
     return (
-        placed.unionByName(lent)
+        placed.withColumn("borrowed", F.lit(False))
+        .unionByName(lent.withColumn("borrowed", F.lit(True)))
         .withColumn(f"next_{position}", F.lead(at).over(slab_order(keys, position)))
-        .where(F.col("slab") == floor_to(at, width))
-        .drop("slab")
+        .where("NOT borrowed")
+        .drop("slab", "borrowed")
     )
 
 

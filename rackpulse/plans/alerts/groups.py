@@ -16,7 +16,7 @@ def group_co_alerting(
     traffic: NetDiskLoad, thresholds: Thresholds = Thresholds(), min_share: float = 0.25
 ) -> DataFrame:
     """Link servers that share ``min_share`` of the windows in which either alerts; follow links."""
-    alerting = traffic.sampled_windows(thresholds).where(F.col("alert").isNotNull())
+    alerting = traffic.alerting_windows(thresholds)
     window_number = (F.col("win_start") / traffic.grid.slide).cast("long")
     members = alerting.select(F.col("server_id").alias("owner"), window_number.alias("item"))
     groups = group_similar_sets(members, min_share)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.metrics import CPU_MEM, NET_DISK, Thresholds
+from rackpulse.operators.concurrency import concurrently
 from rackpulse.operators.windows import WindowGrid
-from rackpulse.plans.reports.cpu_mem import build_cpu_mem_report
+from rackpulse.plans.reports.cpu_mem import anchored_means, label_averages, paired_seconds
 from rackpulse.plans.reports.net_disk import PEAK_COLUMN, NetDiskLoad
 from rackpulse.sources.samples import load_landed
 
@@ -25,18 +26,23 @@ class AlertHistory:
     """
 
     cpu_mem: DataFrame
-    net_disk: DataFrame
     traffic: NetDiskLoad
     thresholds: Thresholds
 
     @classmethod
     def of(
-        cls, landed: DataFrame, thresholds: Thresholds = Thresholds(), grid: WindowGrid = WindowGrid()
+        cls,
+        landed: DataFrame,
+        thresholds: Thresholds = Thresholds(),
+        grid: WindowGrid = WindowGrid(),
     ) -> AlertHistory:
         metric = F.col("metric")
-        cpu_mem = build_cpu_mem_report(landed.where(metric.isin(*CPU_MEM)), thresholds, grid)
-        traffic = NetDiskLoad.of(landed.where(metric.isin(*NET_DISK)), grid)
-        return cls(cpu_mem, traffic.sampled_windows(thresholds), traffic, thresholds)
+        means, traffic = concurrently(
+            landed.sparkSession,
+            lambda: anchored_means(paired_seconds(landed.where(metric.isin(*CPU_MEM))), grid),
+            lambda: NetDiskLoad.of(landed.where(metric.isin(*NET_DISK)), grid),
+        )
+        return cls(label_averages(means, thresholds), traffic, thresholds)
 
     @property
     def slide(self) -> int:
@@ -45,9 +51,9 @@ class AlertHistory:
     def alerting(self) -> DataFrame:
         """The windows with an alert: ``report``, ``server_id``, ``win_start`` and ``alert``."""
         columns = ("server_id", "win_start", "alert")
-        cpu_mem = self.cpu_mem.select(F.lit("cpu_mem").alias("report"), *columns)
-        net_disk = self.net_disk.select(F.lit("net_disk").alias("report"), *columns)
-        return cpu_mem.union(net_disk).where(F.col("alert") != "")
+        cpu_mem = self.cpu_mem.where("alert != ''").selectExpr("'cpu_mem' AS report", *columns)
+        net_disk = self.traffic.alerting_windows(self.thresholds)
+        return cpu_mem.union(net_disk.selectExpr("'net_disk' AS report", *columns))
 
     def window_values(self) -> DataFrame:
         """Every reported, non-null ``value`` by ``metric``, ``server_id`` and ``win_start``."""
@@ -57,7 +63,8 @@ class AlertHistory:
             return report.unpivot(["server_id", "win_start"], values, "metric", "value")
 
         averages = unpivoted(self.cpu_mem, {side: f"avg_{side}" for side in CPU_MEM})
-        return averages.union(unpivoted(self.net_disk, PEAK_COLUMN)).where("value IS NOT NULL")
+        peaks = unpivoted(self.traffic.sampled_windows(self.thresholds), PEAK_COLUMN)
+        return averages.union(peaks).where("value IS NOT NULL")
 
 
 def load_history(spark: SparkSession, data_dir: str) -> AlertHistory:

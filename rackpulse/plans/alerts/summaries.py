@@ -11,7 +11,6 @@ from rackpulse.functions.clock import DAY, floor_to, utc_day
 from rackpulse.operators.series import merge_runs, slab_order, with_margins
 from rackpulse.plans.alerts.history import REPORT_SERVER, AlertHistory, load_history
 from rackpulse.plans.reports.net_disk import NetDiskLoad
-from rackpulse.sources.scratch import materialize
 
 QUIET = "none"
 
@@ -31,7 +30,7 @@ def daily_label_counts(history: AlertHistory) -> DataFrame:
         )
 
     cpu_mem = counted(history.cpu_mem.select(*columns)).withColumn("report", F.lit("cpu_mem"))
-    alerting = materialize(history.net_disk.where("alert IS NOT NULL").select(*columns), "alerting")
+    alerting = history.traffic.alerting_windows(history.thresholds).select(*columns)
     net_disk = counted(alerting).unionByName(_quiet_windows(alerting, history.traffic))
     whole_day = F.sum("windows").over(Window.partitionBy("report", *_SERVER_DAY))
     return cpu_mem.unionByName(net_disk.withColumn("report", F.lit("net_disk"))).select(

@@ -23,35 +23,40 @@ from rackpulse.sources.scratch import materialize, scratch_folder
 
 HORIZON = 60
 
-_LOOKBACKS = (15, 30, 60, 120, 300, 1800)
+_LOOKBACKS = {"quarter": 15, "minute": 60, "lately": 600}
 
 
 def warning_cases(readings: DataFrame, threshold: float) -> DataFrame:
-    """Per reading: ``features`` from it and earlier ones, and whether a breach followed."""
+    """Per reading: the server's recent mean loads and habits, and whether a breach followed."""
     order = slab_order(["server_id"])
-    closeness, is_high = as_percentage("value") / threshold, F.col("value") > threshold
-    mean = {reach: F.col(f"mean_{reach}") for reach in _LOOKBACKS}
-    described = with_margins(readings, max(_LOOKBACKS), HORIZON).withColumns(
-        {
-            **{f"mean_{reach}": trailing_mean(closeness, order, reach) for reach in _LOOKBACKS},
-            "high_just_now": trailing_mean(is_high.cast("int"), order, HORIZON),
-            "high_lately": trailing_mean(is_high.cast("int"), order, max(_LOOKBACKS)),
-            "frozen": F.lag("value").over(order).eqNullSafe(F.col("value")).cast("double"),
-            "breached": F.count_if(is_high).over(order.rangeBetween(1, HORIZON)) > 0,
-        }
+    level, is_high = F.col("level"), F.col("is_high")
+    marked = readings.withColumns(
+        {"level": as_percentage("value"), "is_high": (F.col("value") > threshold).cast("int")}
     )
-    climbs = [closeness - mean[30], mean[15] - mean[60], mean[30] - mean[120], mean[15] - mean[1800]]
-    features = F.array(
-        closeness,
-        closeness**4,
-        *mean.values(),
-        *(F.greatest(climb, F.lit(0.0)) for climb in climbs),
-        "high_just_now",
-        "high_lately",
-        "frozen",
+    cases = with_margins(marked, max(_LOOKBACKS.values()), HORIZON).select(
+        "server_id",
+        "ts_sec",
+        F.col("value").alias("cpu_pct"),
+        *(trailing_mean(level, order, reach).alias(name) for name, reach in _LOOKBACKS.items()),
+        trailing_mean(is_high, order, _LOOKBACKS["lately"]).alias("high_share"),
+        F.lag("value").over(order).eqNullSafe(F.col("value")).alias("frozen"),
+        F.max(is_high).over(order.rangeBetween(1, HORIZON)).eqNullSafe(1).alias("breached"),
+        "borrowed",
     )
-    return described.where("NOT borrowed").select(
-        "server_id", "ts_sec", F.col("value").alias("cpu_pct"), "breached", features.alias("features")
+    return cases.where("NOT borrowed").drop("borrowed")
+
+
+def features() -> Column:
+    """A case as model input. The fourth power lets risk rise steeply near the top."""
+    now, quarter, minute, lately = as_percentage("cpu_pct"), *map(F.col, _LOOKBACKS)
+    climbs = (now - quarter, quarter - minute, quarter - lately)
+    return F.array(
+        now,
+        (now / 100) ** 4,
+        *_LOOKBACKS,
+        *(F.greatest(climb, F.lit(0.0)) for climb in climbs),
+        "high_share",
+        F.col("frozen").cast("double"),
     )
 
 
@@ -59,7 +64,8 @@ def assess(model: LogisticRegressionModel | None, cases: DataFrame) -> DataFrame
     """Add the ``risk`` of a breach, from 0 to 1; without a model, the load itself stands in."""
     if model is None:
         return cases.withColumn("risk", as_percentage("cpu_pct") / 100)
-    return cases.withColumn("risk", 1 / (1 + F.exp(-linear_score(model))))
+    risk = 1 / (1 + F.exp(-linear_score(model)))
+    return cases.withColumn("features", features()).withColumn("risk", risk).drop("features")
 
 
 def run_early_warning(
@@ -75,8 +81,8 @@ def run_early_warning(
     cases = everything.where((F.col("cpu_pct") <= threshold) & (settled_at <= span.latest))
     cases = cases.withColumn("label", F.col("breached").cast("double"))
 
-    training = cases.where(settled_at < cut).withColumn("features", array_to_vector("features"))
-    learner = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4, family="binomial")
+    training = cases.where(settled_at < cut).withColumn("features", array_to_vector(features()))
+    learner = LogisticRegression(regParam=0.01, maxIter=15, tol=1e-4, family="binomial")
     model = learner.fit(training) if training.agg(varies("label")).first()[0] else None
 
     assessed = assess(model, cases.where(F.col("ts_sec") >= cut))

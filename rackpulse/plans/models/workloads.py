@@ -28,12 +28,13 @@ def cluster_workloads(samples: DataFrame, types: int = 5) -> DataFrame:
 
 
 def _standardised(name: str, scale: Row) -> Column:
+    """A mean in standard deviations. Centring it would change no distance, only cost precision."""
     # The last digits of a mean depend on the order of summing. They must neither pass for spread
     # nor tell equal servers apart.
     mean, std = scale
     if mean is None or math.isclose(mean, mean + std, rel_tol=1e-13):
         return F.lit(0.0)
-    return F.round((F.col(name) - mean) / std, 10)
+    return F.format_string("%.11e", name).cast("double") / std
 
 
 @named_query

@@ -70,6 +70,12 @@ def label_averages(windows: DataFrame, thresholds: Thresholds, label: str = "ale
     return rounded.withColumn(label, cpu_mem_alert(*map(F.col, names), thresholds))
 
 
+def anchored_means(seconds: DataFrame, grid: WindowGrid, ordered: bool = False) -> DataFrame:
+    """Window means on the grid that is counted from the earliest of the paired ``seconds``."""
+    seconds = materialize(seconds, "paired-seconds")
+    return window_means(seconds, grid.anchored_in(TimeSpan.of(seconds)), ordered)
+
+
 def build_cpu_mem_report(
     landed: DataFrame,
     thresholds: Thresholds = Thresholds(),
@@ -78,11 +84,9 @@ def build_cpu_mem_report(
     ordered: bool = False,
 ) -> DataFrame:
     """The report over landed cpu and memory rows; with ``dedupe`` it also counts its ``pairs``."""
-    seconds = materialize(paired_seconds(landed, dedupe), "paired-seconds")
-    grid = grid.anchored_in(TimeSpan.of(seconds))
-    windows = label_averages(window_means(seconds, grid, ordered), thresholds)
-    report = windows.select(*row_heading(grid), "avg_cpu", "avg_mem", "alert", "pairs")
-    return report if dedupe else report.drop("pairs")
+    means = anchored_means(paired_seconds(landed, dedupe), grid, ordered)
+    columns = ["avg_cpu", "avg_mem", "alert", *(["pairs"] if dedupe else [])]
+    return label_averages(means, thresholds).select(*row_heading(grid), *columns)
 
 
 def run_cpu_mem_report(

@@ -112,6 +112,15 @@ class NetDiskLoad:
         named = self.panes.where(F.col("server_id").isNotNull())
         return label_peaks(window_peaks(named, self.grid), thresholds)
 
+    def alerting_windows(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
+        """``server_id``, ``win_start`` and ``alert`` of the report rows that have an alert.
+
+        Only panes above a threshold decide a label, so the others are not even shuffled.
+        """
+        alert = net_disk_alert(*map(F.col, PEAK_COLUMN.values()), thresholds)
+        windows = window_peaks(self.panes.where(alert.isNotNull()), self.grid)
+        return windows.select("server_id", "win_start", alert.alias("alert"))
+
 
 def run_net_disk_report(
     spark: SparkSession,

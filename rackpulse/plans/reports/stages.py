@@ -17,13 +17,12 @@ from rackpulse.operators.messages import decode, wide_to_messages
 from rackpulse.operators.pairing import SECOND, count_rows, pair_count, pair_mean, paired
 from rackpulse.operators.readings import READING_KEY, parse_samples, parse_times
 from rackpulse.operators.windows import TimeSpan, WindowGrid
-from rackpulse.plans.reports.cpu_mem import paired_seconds, window_means
+from rackpulse.plans.reports.cpu_mem import anchored_means, paired_seconds
 from rackpulse.plans.reports.layout import window_labels
 from rackpulse.plans.reports.net_disk import NetDiskLoad, window_peaks
 from rackpulse.sources.reports import REPORT_ORDER
 from rackpulse.sources.samples import WIDE_SAMPLES_DATE, load_landed, load_wide_samples
 from rackpulse.sources.schemas import MESSAGE, RECORD_KEY
-from rackpulse.sources.scratch import materialize
 from rackpulse.sources.topics import load_records
 
 
@@ -71,8 +70,7 @@ def grid_epoch_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 @named_query
 def sliding_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The averages of the cpu and memory report before rounding, with the pairs behind them."""
-    seconds = materialize(paired_seconds(load_landed(spark, data_dir, CPU_MEM)), "paired-seconds")
-    return window_means(seconds, WindowGrid().anchored_in(TimeSpan.of(seconds)))
+    return anchored_means(paired_seconds(load_landed(spark, data_dir, CPU_MEM)), WindowGrid())
 
 
 @named_query

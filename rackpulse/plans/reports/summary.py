@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rackpulse.catalog import named_query
 from rackpulse.functions.aggregates import total
 from rackpulse.metrics import CPU_MEM, NET_DISK
+from rackpulse.operators.concurrency import concurrently
 from rackpulse.operators.pairing import SECOND, count_rows, paired
 from rackpulse.operators.readings import parse_times
 from rackpulse.operators.windows import TimeSpan, WindowGrid, aggregate_windows
@@ -53,5 +54,9 @@ def _summary(report: str, span: TimeSpan, grid: WindowGrid, per_server: DataFram
 @named_query
 def report_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time bounds, window grid, servers and rows of both reports."""
-    cpu_mem = summarise_cpu_mem(load_landed(spark, data_dir, CPU_MEM))
-    return cpu_mem.unionByName(summarise_net_disk(load_landed(spark, data_dir, NET_DISK)))
+    cpu_mem, net_disk = concurrently(
+        spark,
+        lambda: summarise_cpu_mem(load_landed(spark, data_dir, CPU_MEM)),
+        lambda: summarise_net_disk(load_landed(spark, data_dir, NET_DISK)),
+    )
+    return cpu_mem.unionByName(net_disk)

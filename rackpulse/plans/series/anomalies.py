@@ -2,30 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
+from rackpulse.functions.clock import floor_to
 from rackpulse.operators.readings import SERIES, load_readings
 from rackpulse.operators.series import slab_order, with_margins
 
 
+def with_baselines(readings: DataFrame, lookback: int) -> DataFrame:
+    """Add the count, mean and spread of the readings in the ``lookback`` seconds before each one.
+
+    Spark would aggregate a sliding frame anew for every row, and differences of running sums lose
+    all precision after one huge value. So time is cut into laps of ``lookback`` seconds. A baseline
+    is the start of the reading's own lap plus the rest of the lap before: two running aggregates,
+    one forwards and one backwards, whose moments are then combined.
+    """
+    second, lap = F.col("ts_sec"), floor_to("ts_sec", lookback)
+    in_laps = (
+        with_margins(readings, behind=lookback)
+        .repartition(*SERIES, "slab")
+        .withColumn("lap", F.explode(F.array(lap, lap + lookback)))
+        .withColumns({"phase": second - lap, "in_lap": second >= F.col("lap")})
+    )
+    laps, start = Window.partitionBy(*SERIES, "slab", "lap"), Window.unboundedPreceding
+
+    def moments(part: str, member: str, frame: WindowSpec) -> dict[str, Column]:
+        value = F.when(F.expr(member), F.col("value"))
+        return {
+            f"{part}_count": F.count(value).over(frame),
+            f"{part}_mean": F.coalesce(F.avg(value).over(frame), F.lit(0.0)),
+            f"{part}_variance": F.coalesce(F.var_pop(value).over(frame), F.lit(0.0)),
+            f"{part}_value": F.max(value).over(frame),
+        }
+
+    parts = in_laps.withColumns(
+        {
+            **moments("new", "in_lap", laps.orderBy("phase").rangeBetween(start, -1)),
+            **moments("old", "NOT in_lap", laps.orderBy(F.desc("phase")).rangeBetween(start, 0)),
+        }
+    )
+    variance = F.expr(
+        """
+        CASE WHEN new_variance + old_variance = 0 AND (new_value = old_value) IS NOT FALSE THEN 0
+        ELSE (new_count * new_variance + old_count * old_variance) / baseline_count
+            + new_count * old_count * pow((new_mean - old_mean) / baseline_count, 2) END
+        """
+    )
+    mean = F.expr("try_divide(new_count * new_mean + old_count * old_mean, baseline_count)")
+    return (
+        parts.where("in_lap AND NOT borrowed")
+        .withColumn("baseline_count", F.expr("new_count + old_count"))
+        .withColumns({"baseline_mean": mean, "baseline_std": F.sqrt(variance)})
+        .select(*readings.columns, "baseline_count", "baseline_mean", "baseline_std")
+    )
+
+
 def find_anomalies(
     readings: DataFrame, lookback: int = 300, min_baseline: int = 20, limit: float = 4.0
 ) -> DataFrame:
     """Readings over ``limit`` standard deviations from those of the ``lookback`` seconds before."""
-    baseline = slab_order(SERIES).rangeBetween(-lookback, -1)
-    described = with_margins(readings, behind=lookback).withColumns(
-        {
-            "baseline_count": F.count("*").over(baseline),
-            "baseline_mean": F.avg("value").over(baseline),
-            "baseline_std": F.stddev_pop("value").over(baseline),
-        }
-    )
+    judged = with_baselines(readings, lookback).where(F.col("baseline_count") >= min_baseline)
     z_score = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_std"))
-    judged = described.where(~F.col("borrowed") & (F.col("baseline_count") >= min_baseline))
-    scored = judged.drop("slab", "borrowed").withColumn("z_score", z_score)
-    return scored.where(F.abs("z_score") > limit)
+    return judged.withColumn("z_score", z_score).where(F.abs("z_score") > limit)
 
 
 @named_query

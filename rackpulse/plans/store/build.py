@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
+from rackpulse.operators.concurrency import concurrently
 from rackpulse.operators.readings import READING_KEY, parse_samples, usable_samples
 from rackpulse.plans.store.layout import open_store, store_rows
 from rackpulse.sources.samples import landed_paths, read_landed
@@ -36,9 +37,11 @@ def run_store_build(
     """
     landed = read_landed(spark, tables)
     store = open_store(spark, store_path)
-    store.overwrite(store_rows(usable_samples(landed)))
+    writes = [lambda: store.overwrite(store_rows(usable_samples(landed)))]
     if quarantine:
-        Table(spark, quarantine, _REJECTS, ["reason"]).overwrite(unusable_rows(landed))
+        rejects = Table(spark, quarantine, _REJECTS, ["reason"])
+        writes.append(lambda: rejects.overwrite(unusable_rows(landed)))
+    concurrently(spark, *writes)
     return store
 
 

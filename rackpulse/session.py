@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -18,6 +19,9 @@ _SETTINGS = {
 
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; cluster size and memory are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
-    return builder.getOrCreate()
+    """The running session as it is, or a new one. Cluster size is left to ``spark-submit``."""
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
+        return builder.getOrCreate()

@@ -10,11 +10,10 @@ from rackpulse.functions.parsing import decimal_number
 from rackpulse.sources.files import Location
 from rackpulse.sources.schemas import text_schema
 
-_DIALECT = {"header": True, "escape": '"'}
-
-# By default Spark reads both an empty cell and "" as null. Naming another text as the null marker
-# leaves the empty cell null and lets "" through as an empty string.
-_NULL_MARKER = "\ufdd0"
+# By default Spark reads "" as null like an empty cell, and drops NUL characters next to quotes.
+# Giving both of those roles to a code point that Unicode reserves for such use keeps all real text.
+_RESERVED = "\ufdd0"
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": _RESERVED}
 
 BATCH_FOLDER = "batch="
 
@@ -31,7 +30,7 @@ def own_csv_reader(spark: SparkSession, schema: StructType) -> DataFrameReader:
     return (
         spark.read.format("csv")
         .schema(schema)
-        .options(**_DIALECT, nullValue=_NULL_MARKER, multiLine=True, lineSep="\n")
+        .options(**_DIALECT, nullValue=_RESERVED, multiLine=True, lineSep="\n")
         .option("recursiveFileLookup", True)
     )
 
@@ -42,14 +41,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     A table that the consumers landed has bounded files in a known layout. Any other file may be of
     any size, so it is split among tasks at line ends, and its columns are found by their names.
     """
-    if Location(spark, path).holds(f"{BATCH_FOLDER}*"):
+    if _is_landed_table(Location(spark, path)):
         cells = own_csv_reader(spark, text_schema(*schema.names)).load(path)
     else:
         header = spark.read.options(**_DIALECT).csv(path).columns or schema.names
         missing = [name for name in schema.names if name not in header]
         if missing:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-        reader = spark.read.options(**_DIALECT, nullValue=_NULL_MARKER, enforceSchema=False)
+        reader = spark.read.options(**_DIALECT, nullValue=_RESERVED, enforceSchema=False)
         cells = reader.schema(text_schema(*header)).csv(path)
     numbers = {
         field.name: decimal_number(F.col(field.name), field.dataType.simpleString())
@@ -57,3 +56,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         if field.dataType != StringType()
     }
     return cells.select(*schema.names).withColumns(numbers)
+
+
+def _is_landed_table(location: Location) -> bool:
+    """Whether this is a folder with nothing but a consumer's batches, of which it may have none."""
+    expected = (BATCH_FOLDER, "_", ".")
+    return location.is_folder() and all(name.startswith(expected) for name in location.names())

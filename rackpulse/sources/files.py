@@ -25,20 +25,19 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._handle)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._handle)
+
     def uri(self) -> str:
         """The absolute address, which is the same however the path was spelled."""
         return self._files.makeQualified(self._handle).toString()
 
     def names(self) -> list[str]:
         """The names directly inside this folder, sorted; none if there is no such folder."""
-        if not self._files.isDirectory(self._handle):
+        if not self.is_folder():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
-    def holds(self, pattern: str) -> bool:
-        """Whether anything inside this folder matches a glob pattern."""
-        return bool(self._files.globStatus((self / pattern)._handle))
-
     def as_pattern(self) -> str:
         """A glob pattern that matches just this path."""
         folder, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", self.uri()).rpartition("/")

@@ -20,6 +20,8 @@ from rackpulse.sources.samples import table_path
 from rackpulse.sources.schemas import TOPIC_RECORDS
 from rackpulse.sources.splits import on_all_cores
 
+KAFKA_CONNECTOR = "kafka"
+
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -55,7 +57,7 @@ class KafkaTopics:
         self, reader: DataFrameReader | DataStreamReader, topics: Sequence[str] | None
     ) -> DataFrame:
         records = (
-            reader.format("kafka")
+            reader.format(KAFKA_CONNECTOR)
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", ",".join(topics or TOPIC.values()))
             .option("startingOffsets", "earliest")
@@ -84,7 +86,7 @@ class KafkaTopics:
             "kafka.linger.ms": 5,
         }
         outgoing = messages.select("topic", F.col("payload").alias("value"))
-        outgoing.write.format("kafka").mode("append").options(**producer).save()
+        outgoing.write.format(KAFKA_CONNECTOR).mode("append").options(**producer).save()
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from rackpulse.catalog import named_query
 from rackpulse.operators.routing import CPU_MEM_CONSUMER, NET_DISK_CONSUMER, QUARANTINE, Consumer
 from rackpulse.sources.csv_files import BATCH_FOLDER, csv_writer
 from rackpulse.sources.files import Location
-from rackpulse.sources.samples import landed_name, load_landed
+from rackpulse.sources.samples import landed_name, read_table
 from rackpulse.sources.schemas import LANDED, MESSAGE, RECORD_KEY
 from rackpulse.sources.scratch import cached
 from rackpulse.streaming.consumer import Subscription, consume, replay, set_aside
@@ -55,26 +55,30 @@ def run_ingest(
     return tables
 
 
-def _land_and_read(spark: SparkSession, data_dir: str, consumer: Consumer) -> DataFrame:
-    subscription, output = replay(spark, data_dir)
-    run_ingest(spark, consumer, subscription, output)
-    return load_landed(spark, output, consumer.metrics).select(
-        F.col("metric").alias("target"),
-        F.col("time_text").alias("timestamp"),
-        "server_id",
-        F.col("claimed_metric").alias("metric"),
-        F.col("value_text").cast("double").alias("value"),
-    )
+def landed_messages(spark: SparkSession, consumer: Consumer, output: str) -> DataFrame:
+    """The rows of both of a consumer's tables, each with its table's metric as ``target``."""
+
+    def rows(metric: str) -> DataFrame:
+        *texts, value = LANDED[metric].names
+        table = read_table(spark, f"{output}/{landed_name(metric)}", LANDED[metric])
+        number = F.col(value).cast("double").alias("value")
+        return table.select(F.lit(metric).alias("target"), *texts, number)
+
+    first, second = map(rows, consumer.metrics)
+    return first.unionByName(second)
 
 
 @named_query
 def ingest_cpu_mem_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cpu and memory tables as their consumer lands them; other metrics are dropped."""
-    landed = _land_and_read(spark, data_dir, CPU_MEM_CONSUMER)
-    return landed.drop("metric").withColumnRenamed("timestamp", "ts")
+    subscription, output = replay(spark, data_dir)
+    run_ingest(spark, CPU_MEM_CONSUMER, subscription, output)
+    return landed_messages(spark, CPU_MEM_CONSUMER, output)
 
 
 @named_query
 def ingest_net_disk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network and disk tables as their consumer lands them; all but 'net' goes to disk."""
-    return _land_and_read(spark, data_dir, NET_DISK_CONSUMER)
+    subscription, output = replay(spark, data_dir)
+    run_ingest(spark, NET_DISK_CONSUMER, subscription, output)
+    return landed_messages(spark, NET_DISK_CONSUMER, output)

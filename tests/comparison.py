@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rackpulse.catalog import sql_definitions
-
 # Sums of doubles depend on their order in the last digits. All other types must match exactly.
 TOLERANCE = {"rtol": 1e-9, "atol": 1e-9}
 
@@ -23,10 +21,6 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_same_table(result.toArrow(), run_sql(sql_definitions()[name], data_dir))
-
-
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.select(*actual.columns).toArrow())
 
