@@ -103,7 +103,7 @@ DATA = path("--data", "data folder with tables such as cpu_samples and topic_mes
 OUTPUT = path("--output", "folder to write to")
 TOPICS = path("--topics", "kafka://host:port, or a folder that stands in for the broker")
 WIDE = path("--input", "wide sample file: headered CSV, or Parquet if it ends in .parquet")
-LINES = path("--lines", "table of archived lines: file_name, line_no, line_text")
+ARCHIVE = path("--archive", "folder of <yyyy-MM-dd>/*.csv, or a Parquet table of their lines")
 STORE = path("--store", "the metric store")
 QUARANTINE = path("--quarantine", "table for rejected rows")
 WORK_DIR = path("--work-dir", "folder for topics, progress and landed tables; reuse it to resume")
@@ -200,10 +200,10 @@ def store_upsert(spark: SparkSession, args: Namespace) -> None:
     merge_messages(open_store(spark, args.store), read_records(spark, args.topics))
 
 
-@command(LINES, STORE, QUARANTINE)
+@command(ARCHIVE, STORE, QUARANTINE)
 def store_backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge archived sample files into the metric store."""
-    run_backfill(spark, args.lines, args.store, args.quarantine)
+    run_backfill(spark, args.archive, args.store, args.quarantine)
 
 
 @command(STORE, option("--keep-seconds", "how long readings stay", type=int, required=True))
@@ -218,10 +218,10 @@ def rollups(spark: SparkSession, args: Namespace) -> None:
     run_rollups(load_readings(spark, args.data), args.output)
 
 
-@command(LINES, OUTPUT)
+@command(ARCHIVE, OUTPUT)
 def load_sample_files(spark: SparkSession, args: Namespace) -> None:
     """Parse archived sample files into a typed table and a quarantine."""
-    run_sample_file_load(spark, args.lines, args.output)
+    run_sample_file_load(spark, args.archive, args.output)
 
 
 @command(TOPICS, OUTPUT)
@@ -322,7 +322,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command; returns 1 if its input is missing, empty or not what it should be."""
+    """Run one command; returns 1 if a path or setting is not what it should be."""
     args = build_parser().parse_args(arguments)
     if args.command == "list-queries":
         for name, function in named_queries().items():
@@ -332,7 +332,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.job(open_session(args.command), args)
-    except (AnalysisException, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, OSError, ValueError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -25,9 +25,10 @@ def utc_day(seconds: Column | str) -> Column:
 
 def time_of_day(seconds: Column) -> Column:
     """An epoch second as ``HH:mm:ss``."""
+    two_digits = F.split(F.lit(" ".join(f"{number:02}" for number in range(60))), " ")
 
     def digits(unit: int, cycle: int) -> Column:
-        return F.lpad(F.floor(F.pmod(seconds, F.lit(cycle)) / unit).cast("string"), 2, "0")
+        return two_digits[(F.pmod(seconds, F.lit(cycle)) / unit).cast("int")]
 
     return F.concat_ws(":", digits(HOUR, DAY), digits(MINUTE, HOUR), digits(1, MINUTE))
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark's casts also take "2025-3-9T1:2", "1f" and "0x1p3", so the shape is checked first.
-_TIME_SHAPE = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_NUMBER_CHARACTERS = r"\A[0-9.eE+ -]++\z"
+_TIME_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_NUMBER_CHARACTERS = r"\A[0-9.eE+ -]+\z"
 
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 

@@ -21,7 +21,7 @@ TOPIC = {"cpu": "topic-cpu", "mem": "topic-mem", "net": "topic-net", "disk": "to
 class Thresholds:
     """A metric alerts when it is strictly above its threshold.
 
-    Thresholds cannot be negative, so a window without samples, reported as 0.0, never alerts.
+    Thresholds are positive, so a window without samples, reported as 0.0, never alerts.
     """
 
     # Default alert levels: percent in use for cpu and memory, rates for network and disk.

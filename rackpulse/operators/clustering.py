@@ -26,7 +26,9 @@ def seed_centres(points: DataFrame, k: int, sample_size: int = 4096, tries: int
         return np.empty((0, 0))
     sample = np.stack(vectors.to_numpy())
     fits = [_fit_sample(sample, k, np.random.default_rng(seed)) for seed in range(tries)]
-    return min(fits, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
+    best = min(fits, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
+    # Sorted, so that tries which end in the same clusters also number them the same.
+    return np.unique(best, axis=0)
 
 
 def cluster(
@@ -88,7 +90,8 @@ def _cluster_means(
 def _worst_served(points: DataFrame, centres: np.ndarray) -> list[float] | None:
     """The point farthest from all centres, unless all lie on one but for rounding."""
     noise = F.array_max(F.transform("vector", lambda part: F.abs(part))) * 1e-13
-    apart = points.withColumn("far", F.array_min(_distances_to(centres))).where(F.col("far") > noise)
+    measured = points.withColumn("far", F.array_min(_distances_to(centres)))
+    apart = measured.where(F.col("far") > noise)
     return apart.agg(F.max(F.struct("far", "vector"))["vector"]).first()[0]
 
 

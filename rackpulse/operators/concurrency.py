@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side, so that one's tail does not leave the cluster idle."""
+"""Running independent Spark jobs side by side, so that one fills the cores another leaves idle."""
 
 from __future__ import annotations
 

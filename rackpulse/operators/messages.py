@@ -16,12 +16,15 @@ from rackpulse.sources.schemas import MESSAGE, RECORD_KEY
 # Later records correct earlier ones; the record's key breaks ties between partitions.
 ARRIVAL_ORDER = ("appended_at", *RECORD_KEY)
 
-# The layout that publishers write: the four fields in order, without escapes. Nearly all traffic
-# looks like this, and cutting it at its quotes is several times faster than a JSON parser.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
-_PLAIN_MESSAGE = (
-    rf'\A\{{"timestamp": ?{_PLAIN_TEXT}, ?"server_id": ?{_PLAIN_TEXT}, ?"metric": ?{_PLAIN_TEXT}'
-    r', ?"value": ?-?(?:0|[1-9]\d*+)(?:\.\d++)?\}\z'
+# The layout that publishers write: the four fields in order, with escapes in the server id at most.
+# Nearly all traffic looks like this, and cutting it at its quotes is several times faster than a
+# JSON parser.
+_PLAIN = r'[^"\\\x00-\x1f]*'
+_ESCAPE = r'\\(?:["\\/bfnrt]|u(?![dD][89a-fA-F])\p{XDigit}{4})'
+_SERVER_FIELD = rf'"server_id": ?("{_PLAIN}(?:{_ESCAPE}{_PLAIN})*+")'
+_USUAL_LAYOUT = (
+    rf'\A\{{"timestamp": ?"{_PLAIN}", ?{_SERVER_FIELD}, ?"metric": ?"{_PLAIN}", ?"value": ?'
+    r"(?:-?(?:0|[1-9]\d*)(?:\.\d+)?|null|NaN)\}\z"
 )
 
 _END_MARK = "end of payload"
@@ -59,15 +62,14 @@ def decode(records: DataFrame) -> DataFrame:
     finite number nor a string holding one.
     """
     payload, message = F.col("payload"), F.col("message")
-    fields = F.when(payload.rlike(_PLAIN_MESSAGE), _cut_plain(payload))
-    unpacked = with_parsed(records, message=fields.otherwise(_parse_json(payload)))
-    valued = with_parsed(unpacked, number=decimal_number(message["value"]))
-    return valued.select(
-        *records.columns,
-        message.isNotNull().alias("decodes"),
-        *(message[name].alias(name) for name in ("timestamp", "server_id", "metric")),
-        finite(F.col("number")).alias("value"),
+    fields = F.when(payload.rlike(_USUAL_LAYOUT), _cut_at_quotes(payload))
+    unpacked = with_parsed(
+        records.withColumn("message", fields.otherwise(_parse_json(payload))),
+        decodes=message.isNotNull(),
+        **{name: message[name] for name in ("timestamp", "server_id", "metric")},
+        value=decimal_number(message["value"]),
     )
+    return unpacked.drop("message").withColumn("value", finite(F.col("value")))
 
 
 def validate(records: DataFrame) -> DataFrame:
@@ -84,9 +86,18 @@ def validate(records: DataFrame) -> DataFrame:
     return messages.withColumn("reason", reason)
 
 
-def good_messages(records: DataFrame) -> DataFrame:
-    """The records with a known metric, a server, a valid time and a finite value, decoded."""
-    return validate(records).where(F.col("reason").isNull()).drop("payload", "decodes", "reason")
+def good_messages(records: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
+    """The records with a known metric, a server, a valid time and a finite value, decoded.
+
+    ``metrics`` narrows them down. Any topic may carry any metric, but a payload that neither spells
+    out one of the names nor has a Unicode escape is not worth decoding.
+    """
+    wanted = F.col("reason").isNull()
+    if metrics:
+        signs = [*(f'"{metric}"' for metric in metrics), "\\u"]
+        records = records.where(F.greatest(*map(F.col("payload").contains, signs)))
+        wanted &= F.col("metric").isin(*metrics)
+    return validate(records).where(wanted).drop("payload", "decodes", "reason")
 
 
 def delay_seconds() -> Column:
@@ -94,14 +105,17 @@ def delay_seconds() -> Column:
     return F.unix_seconds("appended_at") - F.col("ts_sec")
 
 
-def _cut_plain(payload: Column) -> Column:
+def _cut_at_quotes(payload: Column) -> Column:
+    """The fields, as text, of a payload in the usual layout."""
+
     def before_quote(number: int) -> Column:
         return F.substring_index(F.substring_index(payload, '"', number), '"', -1)
 
+    unescaped = F.get_json_object(F.regexp_extract(payload, _SERVER_FIELD, 1), "$")
     return F.struct(
         before_quote(4).alias("timestamp"),
-        before_quote(8).alias("server_id"),
-        before_quote(12).alias("metric"),
+        F.when(payload.contains("\\"), unescaped).otherwise(before_quote(8)).alias("server_id"),
+        F.substring_index(F.substring_index(payload, '"', -4), '"', 1).alias("metric"),
         F.substring_index(F.substring_index(payload, ":", -1), "}", 1).alias("value"),
     )
 

@@ -20,6 +20,7 @@ WITH objects AS (
 ), typed AS (
     SELECT *,
         CASE WHEN regexp_full_match("timestamp", '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+                AND "timestamp" >= '0001'
             THEN epoch(try_cast("timestamp" AS TIMESTAMP))::BIGINT END AS ts_sec,
         CASE WHEN regexp_full_match(value_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 AND isfinite(try_cast(value_text AS DOUBLE))

@@ -1,9 +1,9 @@
 """Nearest neighbours of unit vectors by cosine similarity.
 
 Points are divided into cells around learned centres, and each point searches only the cells nearest
-to it. How many it takes is measured instead of guessed: a fixed-size sample is searched exactly, and
-the number is the least that finds the wanted share of that sample's true neighbours. Inputs too
-small to be worth dividing are searched exactly.
+to it. How many it takes is measured instead of guessed: a fixed-size sample searches all cells, and
+the number is the least that would have served that sample well enough. Inputs too small to be worth
+dividing are searched exactly.
 """
 
 from __future__ import annotations
@@ -26,52 +26,73 @@ MAX_DIMENSIONS = 2048
 
 _MIN_CELLS = 8
 _TRIAL_POINTS = 512
+_MATCHES = "id string, probe int, peer string, similarity double"
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int, recall: float = 0.96, cell_rows: int = 1024
+    points: DataFrame, k: int, recall: float = 0.96, slack: float = 0.0, cell_rows: int = 1024
 ) -> DataFrame:
     """Up to ``k`` rows of ``id``, ``place``, ``peer`` and ``similarity`` for each point.
 
+    About ``recall`` of them come within ``slack`` of their point's true ``k``-th best similarity.
     ``points`` is a stored table with a string ``id`` and a unit ``vector`` of at most
     :data:`MAX_DIMENSIONS` numbers. If it has an ``order`` column, only points with a lower value
     can be a point's peers.
     """
-    search = partial(_search, k=k, tile_rows=2 * cell_rows)
-    everywhere = points.withColumn("cell", F.lit(0))
+
+    def matches(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+        compare = partial(_best_in_tile, k=k)
+        return compare_in_tiles(seekers, candidates, compare, _MATCHES, tile_rows=2 * cell_rows)
+
+    together = points.withColumns({"cell": F.lit(0), "probe": F.lit(0)})
     cell_count = min(points.count() // cell_rows, MAX_CELLS)
     if cell_count < _MIN_CELLS:
-        return search(everywhere, everywhere)
+        return _best(matches(together, together), k)
 
     # At most MAX_CELLS by MAX_DIMENSIONS numbers.
     centres = points.sparkSession.sparkContext.broadcast(seed_centres(points, cell_count))
 
-    def with_cells(rows: DataFrame, count: int) -> DataFrame:
-        def nearest_cells(vectors: pd.Series) -> pd.Series:
+    def in_nearest_cells(rows: DataFrame, count: int) -> DataFrame:
+        def nearest(vectors: pd.Series) -> pd.Series:
             return _nearest_cells(vectors, centres.value, count)
 
-        return rows.withColumn("cells", F.pandas_udf(nearest_cells, "array<int>")("vector"))
-
-    homes = with_cells(points, 1).withColumn("cell", F.col("cells")[0]).drop("cells")
-    homes = materialize(homes, "home-cells")
+        placed = rows.withColumn("cells", F.pandas_udf(nearest, "array<int>")("vector"))
+        visits = F.posexplode("cells").alias("probe", "cell")
+        return materialize(placed, "nearest-cells").select(*rows.columns, visits)
 
+    homes = in_nearest_cells(points, 1)
     # The trial must not reuse the sample that the centres were fitted to, which they flatter.
-    trial = materialize(sample_points(everywhere, _TRIAL_POINTS, seed=1), "trial-points")
-    needed = (
-        search(trial, everywhere)
-        .join(with_cells(trial, cell_count).select("id", "cells"), "id")
-        .join(homes.select(F.col("id").alias("peer"), "cell"), "peer")
-        .agg(F.ceil(F.percentile(F.array_position("cells", F.col("cell")), recall)))
-    )
-    seekers = materialize(with_cells(points, needed.first()[0] or cell_count), "searched-cells")
-    return search(seekers.withColumn("cell", F.explode("cells")).drop("cells"), homes)
+    trial = in_nearest_cells(sample_points(points, _TRIAL_POINTS, seed=1), cell_count)
+    probes = _probes_needed(matches(trial, homes), k, recall, slack)
+    found = materialize(_best(matches(in_nearest_cells(points, probes), homes), k), "neighbours")
+
+    # The few points whose cells hold fewer than k possible peers search everything.
+    served = found.where(F.col("place") == k).select("id")
+    unserved = materialize(together.join(served, "id", "left_anti"), "unserved-points")
+    return found.join(served, "id", "left_semi").union(_best(matches(unserved, together), k))
 
 
-def _search(seekers: DataFrame, candidates: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    schema = "id string, peer string, similarity double"
-    found = compare_in_tiles(seekers, candidates, partial(_best_in_tile, k=k), schema, tile_rows)
+def _ranked(matches: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer")
-    return found.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= k)
+    return matches.withColumn("place", F.row_number().over(best_first))
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return _ranked(matches).where(F.col("place") <= k).select("id", "place", "peer", "similarity")
+
+
+def _probes_needed(trial: DataFrame, k: int, recall: float, slack: float) -> int:
+    """In how many cells the trial points find ``recall`` of their ``k`` good enough matches."""
+    point = Window.partitionBy("id")
+    kth_best = F.min(F.when(F.col("place") <= k, F.col("similarity"))).over(point)
+    first_found = (
+        _ranked(trial)
+        .withColumn("good_enough", F.col("similarity") >= kth_best - slack)
+        .where("good_enough")
+        .withColumn("nth", F.row_number().over(point.orderBy("probe")))
+        .where(F.col("nth") <= k)
+    )
+    return 1 + (first_found.agg(F.ceil(F.percentile("probe", recall))).first()[0] or 0)
 
 
 def _nearest_cells(vectors: pd.Series, centres: np.ndarray, count: int) -> pd.Series:
@@ -94,7 +115,7 @@ def _best_in_tile(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     for _ in range(k):
         best = similarity.argmax(axis=1)
         scores = similarity[rows, best]
-        found.append(pd.DataFrame({"id": ids, "peer": peers[best], "similarity": scores}))
+        found.append(seekers[["id", "probe"]].assign(peer=peers[best], similarity=scores))
         similarity[rows, best] = -np.inf
     matches = pd.concat(found)
     return matches[np.isfinite(matches["similarity"])]

@@ -2,7 +2,7 @@
 
 In a large fleet some server is always alerting, so overlap alone would chain everything into one
 incident. An *incident* is instead a burst: a stretch in which clearly more episodes begin than is
-usual that day. Its suspects are the metrics of the servers involved that rose above their own recent
+usual that day. Its suspects are the metrics of the servers involved that rose above their recent
 level, ranked by how early and how far. This is evidence from timing, not proof of cause.
 """
 
@@ -44,9 +44,10 @@ def incident_members(episodes: DataFrame, span: TimeSpan, min_servers: int) -> D
     per_step = onsets.groupBy("ts_sec").count()
     windows = aggregate_windows(per_step, [], _BURST, [F.sum("count").alias("onsets")])
 
-    midnight = floor_to(F.greatest("win_start", F.lit(span.earliest)), DAY)
-    until = F.least(midnight + DAY, F.lit(span.latest))
-    day_windows = F.greatest(until - F.greatest(midnight, F.lit(span.earliest)), F.lit(_STEP)) / _STEP
+    earliest, latest = F.lit(span.earliest), F.lit(span.latest)
+    midnight = floor_to(F.greatest("win_start", earliest), DAY)
+    observed = F.least(midnight + DAY, latest) - F.greatest(midnight, earliest)
+    day_windows = F.greatest(observed / _STEP, F.lit(1))
     usual = F.sum("onsets").over(Window.partitionBy(midnight)) / day_windows
     # Unrelated onsets arrive like a Poisson process, whose variance equals its mean.
     unusual = F.col("onsets") >= F.greatest(usual + 3 * F.sqrt(usual), F.lit(min_servers))
@@ -95,7 +96,8 @@ def rank_root_causes(
 
     suspect = Window.partitionBy("incident_start", *SERIES)
     baseline, sigmas = F.when(second < watched_from, F.col("value")), F.col("sigmas")
-    spread = F.greatest(F.stddev_pop(baseline).over(suspect), thresholds.by_metric() * _LEAST_SPREAD)
+    least_spread = thresholds.by_metric() * _LEAST_SPREAD
+    spread = F.greatest(F.stddev_pop(baseline).over(suspect), least_spread)
     level = F.coalesce(F.avg(baseline).over(suspect), F.min("value").over(suspect))
     is_calm = (sigmas <= _RAISED_SIGMAS) & (second < F.col("peak.ts_sec"))
     after_calm = F.coalesce(second > F.col("last_calm"), F.lit(True))

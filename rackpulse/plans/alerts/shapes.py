@@ -32,7 +32,8 @@ def episode_curves(episodes: DataFrame, samples: DataFrame, thresholds: Threshol
     """Each episode's curve as a ``vector``; a step without samples lies at the metric's mean."""
     begin = F.col("episode_start") - _STEPS_BEFORE * _STEP
     reach = episodes.select(*_EPISODE, begin.alias("from"), (begin + _STEPS * _STEP).alias("to"))
-    nearby = points_within(reach, ("from", "to"), side_by_side(samples, step=10), "ts_sec", ["server_id"])
+    peaks = side_by_side(samples, step=10)
+    nearby = points_within(reach, ("from", "to"), peaks, "ts_sec", ["server_id"])
     step = F.floor((F.col("ts_sec") - F.col("from")) / _STEP).cast("int").alias("step")
     levels = nearby.groupBy(*_EPISODE, step).agg(
         *((F.avg(metric) / getattr(thresholds, metric)).alias(metric) for metric in METRICS)
@@ -93,10 +94,12 @@ def discover_shapes(
     names = F.lit([describe_shape(centre) for centre in centres]).cast("array<string>")
     # One row per shape.
     sizes = F.broadcast(clustered.groupBy("cluster_id").agg(F.count("*").alias("shape_episodes")))
+    points = curves.select("id", "order", F.col("vector").cast("array<float>").alias("vector"))
+    precedents = nearest_neighbours(points, matches, recall=0.9, slack=0.03)
     peer = F.from_json("peer", curves.select(*_EPISODE).schema)
     return (
         clustered.join(sizes, "cluster_id")
-        .join(nearest_neighbours(curves, matches).withColumn("peer", peer), "id", "left")
+        .join(precedents.withColumn("peer", peer), "id", "left")
         .select(
             *_EPISODE,
             F.col("cluster_id").alias("shape_id"),

@@ -1,4 +1,4 @@
-"""Choosing thresholds from history: what others would have raised, and which fit an alert budget."""
+"""Choosing thresholds from history: what others would have raised, and which fit a budget."""
 
 from __future__ import annotations
 

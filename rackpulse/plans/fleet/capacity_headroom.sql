@@ -8,6 +8,7 @@ WITH levels AS (
     GROUP BY server_id, metric, threshold
 )
 SELECT *,
-    row_number() OVER (PARTITION BY server_id ORDER BY load_ratio DESC, metric) = 1 AS is_bottleneck,
+    row_number() OVER (PARTITION BY server_id ORDER BY load_ratio DESC, metric) = 1
+        AS is_bottleneck,
     max(load_ratio) OVER (PARTITION BY server_id) < 0.3 AS is_idle
 FROM levels

@@ -61,7 +61,9 @@ def headroom(
         F.max(F.when(F.col("target") == percent, F.col("value"))).alias(name)
         for name, percent in _PERCENTILES.items()
     )
-    series = percentiles.groupBy("server_id", "metric").agg(F.max("total").alias("readings"), *levels)
+    series = percentiles.groupBy("server_id", "metric").agg(
+        F.max("total").alias("readings"), *levels
+    )
     busiest_first = Window.partitionBy("server_id").orderBy(F.desc("load_ratio"), "metric")
     return series.withColumn("load_ratio", F.col("p95") / thresholds.by_metric()).withColumns(
         {

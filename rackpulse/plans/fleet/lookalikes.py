@@ -67,7 +67,8 @@ def find_lookalikes(
     minutes = 1 if span.is_empty else (span.latest - span.earliest) // MINUTE + 1
     vectors = materialize(fold_profiles(profiles, min(minutes, max_dimensions)), "profile-vectors")
     wanted = peers if minutes <= max_dimensions else peers * _OVERFETCH
-    pairs = nearest_neighbours(vectors, wanted).select("id", "peer").toDF("server_id", "peer_id")
+    candidates = nearest_neighbours(vectors, wanted, slack=0.008)
+    pairs = candidates.select("id", "peer").toDF("server_id", "peer_id")
 
     peer_profiles = profiles.toDF("peer_id", "minute_start", "peer_weight")
     cosine = F.sum(F.col("weight") * F.coalesce("peer_weight", F.lit(0.0)))

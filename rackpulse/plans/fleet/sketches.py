@@ -20,7 +20,9 @@ _RANK_ACCURACY = 2000
 _LOG_REGISTERS = 14
 
 
-def metric_percentiles(readings: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)) -> DataFrame:
+def metric_percentiles(
+    readings: DataFrame, percents: Sequence[int] = (50, 90, 95, 99)
+) -> DataFrame:
     """Approximate percentiles of each metric per hour, and with a null hour for the whole span."""
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("value", shares, _RANK_ACCURACY)

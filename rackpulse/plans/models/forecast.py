@@ -77,11 +77,11 @@ def run_cpu_forecast(readings: DataFrame, output: str) -> DataFrame:
     )
     scores = forecasts.agg(F.count("*").alias("cases"), *errors).first().asDict()
     store_model(readings.sparkSession, model, scores, output)
-    return forecasts.select("server_id", "minute_start", "current_cpu", "actual_cpu", "predicted_cpu")
+    return forecasts.drop("first_sec", "last_sec", "features")
 
 
 @named_query
 def cpu_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each server's cpu load two minutes ahead, forecast for the held-out last fifth of the time."""
+    """Each server's cpu load two minutes ahead, forecast for the held-out last fifth."""
     readings = load_readings(spark, data_dir, ["cpu"])
     return run_cpu_forecast(readings, scratch_folder(spark, "forecast"))

@@ -28,9 +28,8 @@ def reconcile(wide: DataFrame, landed: DataFrame, run_date: date) -> DataFrame:
     counts, so the wide file is neither unpivoted nor joined.
     """
     day = run_date.isoformat()
-    sent = wide.select(
-        F.lit("sent").alias("metric"), "server_id", dated(F.lit(day), F.col("ts")).alias("time_text")
-    )
+    time_text = dated(F.lit(day), F.col("ts")).alias("time_text")
+    sent = wide.select(F.lit("sent").alias("metric"), "server_id", time_text)
     on_day = landed.where(F.col("time_text").startswith(day)).select(*sent.columns)
     seconds = (
         parse_times(sent.union(on_day))
@@ -65,9 +64,9 @@ def find_unlanded(records: DataFrame, landed: DataFrame) -> DataFrame:
     span = TimeSpan.of(messages)
     if span.is_empty:
         return messages
-    word = word_of("ts_sec").alias("word")
+    word, bits = word_of("ts_sec").alias("word"), F.bit_or(bit_of("ts_sec")).alias("bits")
     recent = landed.where(time_text_between(F.col("time_text"), span.earliest, span.latest))
-    seconds = parse_times(recent).groupBy(*SERIES, word).agg(F.bit_or(bit_of("ts_sec")).alias("bits"))
+    seconds = parse_times(recent).groupBy(*SERIES, word).agg(bits)
     # Joining two stored tables lets adaptive execution split the partition of a busy server.
     looked_up = messages.select("*", word).join(
         materialize(seconds, "landed-seconds"), [*SERIES, "word"], "left"

@@ -41,8 +41,9 @@ def audit_routing(records: DataFrame) -> DataFrame:
         for consumer in CONSUMERS
     ]
     destination = F.coalesce(*by_consumer, F.lit("unread")).alias("destination")
-    routes = decode(records).groupBy("topic", "metric", destination).agg(F.count("*").alias("messages"))
-    shares = routes.join(records.groupBy("topic").count(), "topic")
+    routes = decode(records).groupBy("topic", "metric", destination)
+    counted = routes.agg(F.count("*").alias("messages"))
+    shares = counted.join(records.groupBy("topic").count(), "topic")
     return shares.withColumn("topic_share", F.col("messages") / F.col("count")).drop("count")
 
 

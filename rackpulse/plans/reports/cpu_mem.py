@@ -64,7 +64,7 @@ def window_means(
 
 
 def label_averages(windows: DataFrame, thresholds: Thresholds, label: str = "alert") -> DataFrame:
-    """Round both averages as they are reported, and judge those rounded 32-bit values."""
+    """Round both averages as they are reported, and label those rounded 32-bit values."""
     names = ("avg_cpu", "avg_mem")
     rounded = windows.withColumns({name: round_binary(F.col(name)).cast("float") for name in names})
     return rounded.withColumn(label, cpu_mem_alert(*map(F.col, names), thresholds))

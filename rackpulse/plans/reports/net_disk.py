@@ -61,7 +61,7 @@ def window_peaks(
 
 
 def label_peaks(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """Judge the unrounded peaks, then fill and round them as they are reported."""
+    """Label the unrounded peaks, then fill and round them as they are reported."""
     names = PEAK_COLUMN.values()
     labelled = windows.withColumn("alert", net_disk_alert(*map(F.col, names), thresholds))
     return labelled.withColumns(

@@ -17,17 +17,25 @@ from rackpulse.operators.messages import decode, wide_to_messages
 from rackpulse.operators.pairing import SECOND, count_rows, pair_count, pair_mean, paired
 from rackpulse.operators.readings import READING_KEY, parse_samples, parse_times
 from rackpulse.operators.windows import TimeSpan, WindowGrid
-from rackpulse.plans.reports.cpu_mem import anchored_means, paired_seconds
+from rackpulse.plans.reports.cpu_mem import anchored_means, paired_seconds, run_cpu_mem_report
 from rackpulse.plans.reports.layout import window_labels
 from rackpulse.plans.reports.net_disk import NetDiskLoad, window_peaks
 from rackpulse.sources.reports import REPORT_ORDER
-from rackpulse.sources.samples import WIDE_SAMPLES_DATE, load_landed, load_wide_samples
+from rackpulse.sources.samples import (
+    WIDE_SAMPLES_DATE,
+    landed_paths,
+    load_landed,
+    load_wide_samples,
+)
 from rackpulse.sources.schemas import MESSAGE, RECORD_KEY
+from rackpulse.sources.scratch import scratch_folder
 from rackpulse.sources.topics import load_records
 
 
 @named_query
-def wide_to_long(spark: SparkSession, data_dir: str, run_date: date = WIDE_SAMPLES_DATE) -> DataFrame:
+def wide_to_long(
+    spark: SparkSession, data_dir: str, run_date: date = WIDE_SAMPLES_DATE
+) -> DataFrame:
     """The wide sample file as dated rows of one metric each: a dry run of publishing."""
     return wide_to_messages(load_wide_samples(spark, data_dir), run_date)
 
@@ -87,6 +95,14 @@ def report_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataF
     return report.orderBy(*REPORT_ORDER).limit(count)
 
 
+@named_query
+def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cpu and memory report as a reader of its CSV files finds it."""
+    paths = landed_paths(spark, data_dir, CPU_MEM)
+    output = scratch_folder(spark, "cpu-mem")
+    return run_cpu_mem_report(spark, paths["cpu"], paths["mem"], output).read_back()
+
+
 def _list_windows(spark: SparkSession, grid: WindowGrid) -> DataFrame:
     starts = spark.range(grid.starts.start, grid.starts.stop, grid.slide).toDF("win_start")
     return starts.select("win_start", *window_labels(grid))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rackpulse.catalog import named_query
 from rackpulse.functions.clock import floor_to
 from rackpulse.operators.readings import SERIES, load_readings
-from rackpulse.operators.series import slab_order, with_margins
+from rackpulse.operators.series import with_margins
 
 
 def with_baselines(readings: DataFrame, lookback: int) -> DataFrame:
@@ -63,9 +63,9 @@ def find_anomalies(
     readings: DataFrame, lookback: int = 300, min_baseline: int = 20, limit: float = 4.0
 ) -> DataFrame:
     """Readings over ``limit`` standard deviations from those of the ``lookback`` seconds before."""
-    judged = with_baselines(readings, lookback).where(F.col("baseline_count") >= min_baseline)
+    comparable = with_baselines(readings, lookback).where(F.col("baseline_count") >= min_baseline)
     z_score = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_std"))
-    return judged.withColumn("z_score", z_score).where(F.abs("z_score") > limit)
+    return comparable.withColumn("z_score", z_score).where(F.abs("z_score") > limit)
 
 
 @named_query

@@ -1,7 +1,7 @@
 """Each series' normal level, found by sigma clipping.
 
-Values far from the mean are removed, the mean and spread are taken again, and so on, until incidents
-no longer inflate them. A series that is known to fit in a task is clipped there in one go. Longer
+Values far from the mean are removed, the mean and spread are taken again, and so on, until no
+incident inflates them. A series that is known to fit in a task is clipped there in one go. Longer
 ones are clipped by distributed passes that only keep a few numbers per series.
 """
 

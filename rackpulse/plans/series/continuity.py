@@ -46,15 +46,13 @@ def find_stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     pieces = readings.select(
         *SERIES, "value", second.alias("start"), second.alias("end"), F.lit(1).alias("readings")
     )
-    length = F.sum("readings").alias("readings")
-    runs = merge_runs(pieces, SERIES, [length], same=["value"], keep=F.col("readings") >= min_readings)
-    return runs.select(
-        *SERIES, F.col("start").alias("run_start"), F.col("end").alias("run_end"), "readings", "value"
-    )
+    length, is_long = F.sum("readings").alias("readings"), F.col("readings") >= min_readings
+    runs = merge_runs(pieces, SERIES, [length], same=["value"], keep=is_long)
+    return runs.selectExpr(*SERIES, "start AS run_start", "end AS run_end", "readings", "value")
 
 
 def daily_availability(samples: DataFrame, slot_seconds: int = 30) -> DataFrame:
-    """Per server and day, the slots with any metric and with all four, out of all observed slots."""
+    """Per server and day, the slots with any metric and with all four, out of those observed."""
     if DAY % slot_seconds:
         raise ValueError("slots must divide a day evenly")
     complete = sum(F.col(metric).isNull().cast("int") for metric in METRICS) == 0

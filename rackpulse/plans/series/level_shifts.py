@@ -84,22 +84,25 @@ def _best_cuts(points: DataFrame, min_points: int) -> DataFrame:
     """The best cut of each segment, from running totals that are taken day by day."""
     placed = points.withColumn("slab", floor_to("minute_start", DAY))
     segment = Window.partitionBy(*_SEGMENT)
-    slabs = placed.groupBy(*_SEGMENT, "slab").agg(F.count("*").alias("n"), F.sum("level").alias("s"))
+    slabs = placed.groupBy(*_SEGMENT, "slab").agg(
+        F.count("*").alias("count"), F.sum("level").alias("sum")
+    )
+    totals, through = ("count", "sum"), segment.orderBy("slab")
     offsets = slabs.select(
         *_SEGMENT,
         "slab",
-        *(F.sum(name).over(segment).alias(f"all_{name}") for name in "ns"),
-        *((F.sum(name).over(segment.orderBy("slab")) - F.col(name)).alias(name) for name in "ns"),
+        *(F.sum(name).over(segment).alias(f"all_{name}") for name in totals),
+        *((F.sum(name).over(through) - F.col(name)).alias(name) for name in totals),
     )
     within = slab_order(_SEGMENT, "minute_start")
     running = placed.join(offsets, [*_SEGMENT, "slab"]).withColumns(
         {
-            "n": F.col("n") + F.row_number().over(within) - 1,
-            "s": F.col("s") + F.sum("level").over(within) - F.col("level"),
+            "count": F.col("count") + F.row_number().over(within) - 1,
+            "sum": F.col("sum") + F.sum("level").over(within) - F.col("level"),
         }
     )
-    left, right = F.col("n"), F.col("all_n") - F.col("n")
-    before, after = F.col("s") / left, (F.col("all_s") - F.col("s")) / right
+    left, right = F.col("count"), F.col("all_count") - F.col("count")
+    before, after = F.col("sum") / left, (F.col("all_sum") - F.col("sum")) / right
     options = running.where((left >= min_points) & (right >= min_points)).select(
         *_SEGMENT,
         F.col("minute_start").alias("shift_at"),

@@ -11,21 +11,21 @@ from rackpulse.functions.parsing import dated
 from rackpulse.operators.messages import unpivot_metrics
 from rackpulse.operators.readings import READING_KEY, parse_times
 from rackpulse.plans.store.layout import is_reading, open_store, store_rows
-from rackpulse.plans.store.sample_files import LINE_KEY, REJECTED_LINES, parse_lines
-from rackpulse.sources.samples import read_table, table_path
-from rackpulse.sources.schemas import SAMPLE_FILE_LINES
+from rackpulse.plans.store.sample_files import LINE_KEY, REJECTED_LINES, file_date, parse_lines
+from rackpulse.sources.archives import read_archive
+from rackpulse.sources.samples import table_path
 from rackpulse.sources.scratch import cached, scratch_folder
 from rackpulse.sources.tables import Table
 
 
 def archived_samples(parsed: DataFrame) -> DataFrame:
-    """The usable values of parsed lines, dated by the ``yyyy-MM-dd`` that begins the file name."""
-    time_text = dated(F.left("file_name", F.lit(10)), F.col("ts"))
+    """The usable values of parsed lines, each under the date of its file."""
+    time_text = dated(file_date(), F.col("ts"))
     timed = parse_times(parsed.where("status = 'ok'").withColumn("time_text", time_text))
     return unpivot_metrics(timed, ["server_id", "ts_sec"]).dropna()
 
 
-def run_backfill(spark: SparkSession, lines_path: str, store_path: str, quarantine: str) -> Table:
+def run_backfill(spark: SparkSession, archive: str, store_path: str, quarantine: str) -> Table:
     """Merge archived lines into the store, keeping the greatest value of each series and second.
 
     Other days are left untouched and rejected lines are added to ``quarantine``. Files may be
@@ -33,7 +33,7 @@ def run_backfill(spark: SparkSession, lines_path: str, store_path: str, quaranti
     """
     store = open_store(spark, store_path)
     store.recover()
-    with cached(parse_lines(read_table(spark, lines_path, SAMPLE_FILE_LINES))) as parsed:
+    with cached(parse_lines(read_archive(spark, archive))) as parsed:
         rejected = parsed.where("status != 'ok'").select(*LINE_KEY, "line_text", "status")
         rejects = Table(spark, quarantine, REJECTED_LINES, ["status"])
         rejects.append_missing(rejected, LINE_KEY, ordered_by="file_name")
@@ -57,6 +57,6 @@ def run_backfill(spark: SparkSession, lines_path: str, store_path: str, quaranti
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new store filled from the archived sample files, each under its own date."""
     scratch = scratch_folder(spark, "backfill")
-    lines_path = table_path(spark, data_dir, "sample_file_lines")
-    store = run_backfill(spark, lines_path, f"{scratch}/store", f"{scratch}/quarantine")
+    archive = table_path(spark, data_dir, "sample_file_lines")
+    store = run_backfill(spark, archive, f"{scratch}/store", f"{scratch}/quarantine")
     return store.read().select(*READING_KEY, "day", "value")

@@ -31,6 +31,11 @@ def is_reading() -> Column:
     return F.col("summarised").isNull()
 
 
+def stored_readings(store: Table) -> DataFrame:
+    """The store's readings, ready for any analysis that takes readings or samples."""
+    return store.read().where(is_reading()).select(*READING_KEY, "value")
+
+
 def store_rows(samples: DataFrame) -> DataFrame:
     """Usable samples as stored readings: each second's greatest value and its number of copies."""
     readings = samples.groupBy(*READING_KEY).agg(

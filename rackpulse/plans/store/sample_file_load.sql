@@ -10,7 +10,7 @@ WITH split AS (
     FROM split
     WINDOW file AS (PARTITION BY file_name ORDER BY line_no)
     QUALIFY line_no > first(line_no) OVER file AND line_text <> ''
-), judged AS (
+), checked AS (
     SELECT file_name, line_no,
         ['ts', 'server_id', 'cpu_pct', 'mem_pct', 'net_in', 'disk_io'] AS wanted,
         CASE WHEN list_sort([name FOR name IN names IF name IN wanted])
@@ -27,7 +27,7 @@ WITH split AS (
                 AND isfinite(try_cast(cell AS DOUBLE))
             THEN try_cast(cell AS DOUBLE) END
         FOR cell IN texts] AS numbers
-    FROM judged
+    FROM checked
 )
 SELECT file_name, line_no, status, texts[1] AS ts, texts[2] AS server_id,
     numbers[3] AS cpu_pct, numbers[4] AS mem_pct, numbers[5] AS net_in, numbers[6] AS disk_io

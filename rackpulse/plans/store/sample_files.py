@@ -12,8 +12,9 @@ from rackpulse.catalog import named_query
 from rackpulse.functions.csv_cells import split_cells, unquote
 from rackpulse.functions.parsing import decimal_number, finite, with_parsed
 from rackpulse.metrics import WIDE_COLUMN
-from rackpulse.sources.samples import read_table, table_path
-from rackpulse.sources.schemas import SAMPLE_FILE_LINES, WIDE_SAMPLES
+from rackpulse.sources.archives import read_archive
+from rackpulse.sources.samples import table_path
+from rackpulse.sources.schemas import WIDE_SAMPLES
 from rackpulse.sources.scratch import cached, materialize, scratch_folder
 from rackpulse.sources.splits import on_all_cores
 from rackpulse.sources.tables import Table
@@ -21,6 +22,16 @@ from rackpulse.sources.tables import Table
 LINE_KEY = ("file_name", "line_no")
 REJECTED_LINES = "file_name string, line_no bigint, line_text string, status string"
 
+_SOUND_LINES = """
+    file_name string, line_no bigint, ts string, server_id string, cpu_pct double, mem_pct double,
+    net_in double, disk_io double, file_date string
+"""
+
+
+def file_date() -> Column:
+    """The date of a line's samples: the ``yyyy-MM-dd`` with which its file name begins."""
+    return F.left("file_name", F.lit(10))
+
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's first line, with the ``positions`` of the sample columns in it.
@@ -58,12 +69,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     split = with_parsed(body.where(text != ""), cells=split_cells(text))
-    judged, is_ok = split.withColumn("status", status), F.col("status") == "ok"
+    checked, is_ok = split.withColumn("status", status), F.col("status") == "ok"
 
     def cell(index: int) -> Column:
         return F.when(is_ok, unquote(F.get(cells, F.col("positions")[index])))
 
-    texts = judged.withColumns({name: cell(index) for index, name in enumerate(WIDE_SAMPLES.names)})
+    texts = checked.withColumns({name: cell(at) for at, name in enumerate(WIDE_SAMPLES.names)})
     metrics = WIDE_COLUMN.values()
     return (
         texts.withColumns({name: decimal_number(F.col(name)) for name in metrics})
@@ -72,23 +83,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_sample_file_load(spark: SparkSession, lines_path: str, output: str) -> DataFrame:
+def run_sample_file_load(spark: SparkSession, archive: str, output: str) -> DataFrame:
     """Overwrite ``output/samples`` with the sound rows and ``output/quarantine`` with the others.
 
     Returns both together, without the text of the rejected lines.
     """
-    samples_path = f"{output}/samples"
+    samples = Table(spark, f"{output}/samples", _SOUND_LINES, ["file_date"])
     quarantine = Table(spark, f"{output}/quarantine", REJECTED_LINES, ["status"])
-    with cached(parse_lines(read_table(spark, lines_path, SAMPLE_FILE_LINES))) as parsed:
-        sound = parsed.where("status = 'ok'").drop("line_text")
-        sound.write.mode("overwrite").parquet(samples_path)
+    with cached(parse_lines(read_archive(spark, archive))) as parsed:
+        samples.overwrite(parsed.where("status = 'ok'").withColumn("file_date", file_date()))
         quarantine.overwrite(parsed.where("status != 'ok'"))
-    samples = spark.read.schema(sound.schema).parquet(samples_path)
-    return samples.unionByName(quarantine.read().drop("line_text"), allowMissingColumns=True)
+    sound = samples.read().selectExpr(*LINE_KEY, "'ok' AS status", *WIDE_SAMPLES.names)
+    return sound.unionByName(quarantine.read().drop("line_text"), allowMissingColumns=True)
 
 
 @named_query
 def sample_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived CSV lines as typed rows, each parsed by its file's header or marked as malformed."""
-    lines_path = table_path(spark, data_dir, "sample_file_lines")
-    return run_sample_file_load(spark, lines_path, scratch_folder(spark, "sample-files"))
+    archive = table_path(spark, data_dir, "sample_file_lines")
+    return run_sample_file_load(spark, archive, scratch_folder(spark, "sample-files"))

@@ -41,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     A table that the consumers landed has bounded files in a known layout. Any other file may be of
     any size, so it is split among tasks at line ends, and its columns are found by their names.
     """
-    if _is_landed_table(Location(spark, path)):
+    if Location(spark, path).holds_only(f"{BATCH_FOLDER}*"):
         cells = own_csv_reader(spark, text_schema(*schema.names)).load(path)
     else:
         header = spark.read.options(**_DIALECT).csv(path).columns or schema.names
@@ -56,9 +56,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         if field.dataType != StringType()
     }
     return cells.select(*schema.names).withColumns(numbers)
-
-
-def _is_landed_table(location: Location) -> bool:
-    """Whether this is a folder with nothing but a consumer's batches, of which it may have none."""
-    expected = (BATCH_FOLDER, "_", ".")
-    return location.is_folder() and all(name.startswith(expected) for name in location.names())

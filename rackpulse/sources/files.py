@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,16 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
+    def holds_only(self, pattern: str) -> bool:
+        """Whether this is a folder in which all names but the hidden ones match a glob pattern."""
+        visible = (name for name in self.names() if not name.startswith(("_", ".")))
+        return self.is_folder() and all(fnmatchcase(name, pattern) for name in visible)
+
+    def check_replaceable(self, pattern: str) -> None:
+        """Refuse to overwrite anything but earlier output, so that a wrong path costs no data."""
+        if self.exists() and not self.holds_only(pattern):
+            raise FileExistsError(f"not overwriting {self.path}: it is not a folder of {pattern}")
+
     def as_pattern(self) -> str:
         """A glob pattern that matches just this path."""
         folder, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", self.uri()).rpartition("/")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import fnmatch
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackpulse.sources.csv_files import csv_writer, own_csv_reader
@@ -13,40 +14,45 @@ from rackpulse.sources.files import Location
 
 REPORT_ORDER = ("server_id", "win_start")
 
+_PARTS = "part-*.csv"
+
 
 @dataclass(frozen=True)
 class WrittenReport:
-    """A report's rows, ``win_start`` included, with where they were written and how many."""
+    """A report's rows, ``win_start`` included, and the folder that they were written to."""
 
     rows: DataFrame
     path: str
-    row_count: int
 
     @property
     def file_schema(self) -> StructType:
         return self.rows.drop("win_start").schema
 
+    def read_back(self, files: str = "") -> DataFrame:
+        """The rows as they stand in the report's files, or in just one of them."""
+        return own_csv_reader(self.rows.sparkSession, self.file_schema).load(f"{self.path}/{files}")
+
+    @cached_property
+    def row_count(self) -> int:
+        return self.read_back().count()
+
     def preview(self, count: int = 10) -> list[Row]:
-        """The first rows as they stand in the files; only the leading files are opened."""
-        spark = self.rows.sparkSession
-        reader = own_csv_reader(spark, self.file_schema)
-        parts = [name for name in Location(spark, self.path).names() if name.startswith("part-")]
+        """The first rows in report order; only the leading files are opened."""
         first: list[Row] = []
-        for part in parts:
-            first += reader.load(f"{self.path}/{part}").take(count - len(first))
+        for part in fnmatch.filter(Location(self.rows.sparkSession, self.path).names(), _PARTS):
+            first += self.read_back(part).take(count - len(first))
             if len(first) == count:
                 break
         return first
 
 
 def write_report(ordered: DataFrame, path: str, single_file: bool = False) -> WrittenReport:
-    """Overwrite a folder with a report that is already in report order.
+    """Write a report that is already in report order to a folder, in place of any earlier one.
 
     The part files, taken by name, continue each other. A single file has to pass through one
     task, so it is written only on request.
     """
+    Location(ordered.sparkSession, path).check_replaceable(_PARTS)
     parts = ordered.repartition(1).sortWithinPartitions(*REPORT_ORDER) if single_file else ordered
-    lines = parts.drop("win_start")
-    csv_writer(lines).mode("overwrite").save(path)
-    written = own_csv_reader(ordered.sparkSession, lines.schema).load(path)
-    return WrittenReport(ordered, path, written.count())
+    csv_writer(parts.drop("win_start")).mode("overwrite").save(path)
+    return WrittenReport(ordered, path)

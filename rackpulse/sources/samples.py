@@ -12,7 +12,6 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rackpulse.metrics import METRICS
@@ -24,10 +23,14 @@ from rackpulse.sources.files import Location
 WIDE_SAMPLES_DATE = date(2025, 3, 9)
 
 
+def is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet or CSV table with the given columns."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    if is_parquet(path):
+        return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
     return read_csv(spark, path, schema)
 
 
@@ -40,13 +43,14 @@ def read_landed(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     def cells(metric: str) -> DataFrame:
         schema = schemas.LANDED[metric]
-        claimed = F.col("metric") if "metric" in schema.names else F.lit(metric)
-        return read_table(spark, paths[metric], schema).select(
-            F.lit(metric).alias("metric"),
-            claimed.alias("claimed_metric"),
+        time, *middle, value = schema.names
+        claimed = "metric" if "metric" in middle else f"'{metric}'"
+        return read_table(spark, paths[metric], schema).selectExpr(
+            f"'{metric}' AS metric",
+            f"{claimed} AS claimed_metric",
             "server_id",
-            F.col(schema.names[0]).alias("time_text"),
-            F.col(schema.names[-1]).alias("value_text"),
+            f"{time} AS time_text",
+            f"{value} AS value_text",
         )
 
     return reduce(DataFrame.unionByName, map(cells, paths))

@@ -14,14 +14,23 @@ from rackpulse.sources.files import OwnFolder
 
 _SETTING = "spark.checkpoint.dir"
 
+_folders: list[OwnFolder] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach; it goes when the application ends."""
     folder = OwnFolder(spark, f"{_shared_root(spark)}/rackpulse-{purpose}-{uuid.uuid4().hex}")
     folder.remove_at_exit()
+    _folders.append(folder)
     return folder.path
 
 
+def release_scratch() -> None:
+    """Free this process's scratch space early. Results obtained so far can no longer be read."""
+    while _folders:
+        _folders.pop().remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and read them back from a scratch table.
 

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from rackpulse.sources.files import Location, OwnFolder
 
@@ -53,6 +53,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self.folder.check_replaceable(f"{self.partition_by[0]}=*")
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save()
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -124,7 +125,7 @@ class Table:
         return self._scan(copy) if copy.exists() else self._no_rows()
 
     def _scan(self, folder: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(folder.path).select(self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         return self._conform(self.spark.range(0)).limit(0)
@@ -132,12 +133,13 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types; a column that ``rows`` lacks is null."""
         present = set(rows.columns)
-
-        def column(field: StructField) -> Column:
-            source = F.col(field.name) if field.name in present else F.lit(None)
-            return source.cast(field.dataType).alias(field.name)
-
-        return rows.select(*map(column, self.schema))
+        sources = (name if name in present else "NULL" for name in self.schema.names)
+        return rows.selectExpr(
+            *(
+                f"CAST({source} AS {field.dataType.simpleString()}) AS {field.name}"
+                for source, field in zip(sources, self.schema)
+            )
+        )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers small partitions into few files and still splits large ones.

@@ -23,6 +23,7 @@ from rackpulse.sources.splits import on_all_cores
 KAFKA_CONNECTOR = "kafka"
 
 _KAFKA_SCHEME = "kafka://"
+_TOPIC_FOLDER = "sent_to"
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,11 @@ class FolderTopics:
             # The file source takes a folder or a pattern, but not the plain path of a file.
             .parquet(source.as_pattern() if source.is_file() else source.path)
         )
-        return records.where(F.col("topic").isin(*topics)) if topics else records
+        if not topics:
+            return records
+        # Published files lie in a folder per topic, so those of other topics need not be opened.
+        folder_topic = F.regexp_extract("_metadata.file_path", f"/{_TOPIC_FOLDER}=([^/]+)/", 1)
+        return records.where(folder_topic.isin("", *topics) & F.col("topic").isin(*topics))
 
     def has_publication(self, name: str) -> bool:
         return Location(self.spark, f"{self.path}/{name}").exists()
@@ -127,12 +132,12 @@ class FolderTopics:
             F.monotonically_increasing_id().alias("msg_offset"),
             F.current_timestamp().alias("appended_at"),
             "payload",
-            F.col("topic").alias("to"),
+            F.col("topic").alias(_TOPIC_FOLDER),
         )
         root = Location(self.spark, self.path)
         hidden = root / f"_publishing-{uuid.uuid4().hex}"
-        writer = records.write.partitionBy("to").option("zlib.compress.level", "BEST_SPEED")
-        writer.parquet(hidden.path, compression="gzip")
+        writer = records.write.option("zlib.compress.level", "BEST_SPEED")
+        writer.parquet(hidden.path, partitionBy=_TOPIC_FOLDER, compression="gzip")
         hidden.rename_to(root / name)
 
 

@@ -42,7 +42,7 @@ def turning_points(values: DataFrame, thresholds: Thresholds, patience: int) ->
     hour, which may form a streak with neighbouring hours.
     """
     hour = Window.partitionBy(*SERIES, "hour_start").orderBy("ts_sec")
-    judged = values.withColumn("above", F.col("value") > thresholds.by_metric()).withColumns(
+    compared = values.withColumn("above", F.col("value") > thresholds.by_metric()).withColumns(
         {
             "settled": _settled(hour, patience),
             "opens_hour": F.lag("ts_sec", patience - 1).over(hour).isNull(),
@@ -51,7 +51,7 @@ def turning_points(values: DataFrame, thresholds: Thresholds, patience: int) ->
     )
     settled = F.col("settled")
     turns = settled.isNotNull() & ~settled.eqNullSafe(_settled_before(hour))
-    return judged.withColumn("turns", turns).where("turns OR opens_hour OR closes_hour")
+    return compared.withColumn("turns", turns).where("turns OR opens_hour OR closes_hour")
 
 
 def follow_states(points: DataFrame, tails: DataFrame, patience: int) -> DataFrame:

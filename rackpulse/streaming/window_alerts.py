@@ -46,7 +46,7 @@ def run_net_disk_alerts(
     table = Table(spark, output, _PEAKS, ["hour_start"])
 
     def update(records: DataFrame, batch_name: str) -> None:
-        samples = good_messages(records).where(F.col("metric").isin(*NET_DISK))
+        samples = good_messages(records, NET_DISK)
         delta = window_peaks(pane_peaks(samples, grid), grid).withColumnsRenamed(_EXACT_PEAK)
 
         def merge(stored: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def run_cpu_mem_alerts(
     hour_start, second = F.col("hour_start"), F.col("ts_sec")
 
     def update(records: DataFrame, batch_name: str) -> None:
-        samples = good_messages(records).where(F.col("metric").isin(*CPU_MEM))
+        samples = good_messages(records, CPU_MEM)
         delta = tally_seconds(samples.withColumn("value", as_float32(F.col("value"))))
 
         def merge(stored: DataFrame) -> DataFrame:
@@ -118,8 +118,7 @@ def run_closed_window_peaks(
     """
     window = F.window("sampled_at", f"{grid.size} seconds", f"{grid.slide} seconds")
     peaks = (
-        good_messages(subscription.records(spark))
-        .where(F.col("metric").isin(*NET_DISK))
+        good_messages(subscription.records(spark), NET_DISK)
         .withColumn("sampled_at", F.timestamp_seconds("ts_sec"))
         .withWatermark("sampled_at", f"{wait_seconds} seconds")
         .groupBy("server_id", window)

@@ -16,6 +16,7 @@ SERVERS = ["a", "A", "a ", "", 'rack, "7"', "größe-節点", "\U0001f5a5", "～
 BAD_TIMES = [
     None,
     "",
+    "0000-01-01 00:00:00",
     "1970-02-30 00:00:00",
     "1970-01-01 24:00:00",
     "1970-01-01 00:00:60",
@@ -153,7 +154,7 @@ def _landed(metric: str, samples: list[tuple], chance: random.Random) -> list[tu
 
 
 def _wide(samples: list[tuple], chance: random.Random) -> list[tuple]:
-    rows = [("noon", "timeless", 1.0, 2.0, 3.0, 4.0), ("12:00:00", "cr\r\nlf\r", 1.0, 2.0, 3.0, 4.0)]
+    rows = [("noon", "timeless", 1, 2, 3, 4), ("12:00:00", "cr\r\nlf\r", 1, 2, 3, 4)]
     for second, server, values in samples[::2]:
         clock = time_text(second + 12 * 3600)[11:]
         ts = chance.choice([clock] * 20 + [f" {clock}\t", f"{clock} ", clock[:5], "", None])
@@ -168,7 +169,7 @@ def _records(samples: list[tuple], chance: random.Random) -> list[tuple]:
         for topic in ("topic-cpu", "topic-disk", "topic-other")
         for payload in BAD_PAYLOADS + ODD_PAYLOADS
     ]
-    beyond = [(-1000, "early", dict.fromkeys(METRICS, 5.0)), (900, "a", dict.fromkeys(METRICS, 9e4))]
+    beyond = [(-1000, "early", dict.fromkeys(METRICS, 5)), (900, "a", dict.fromkeys(METRICS, 9e4))]
     below_fill = (300, "half", dict.fromkeys(METRICS, -1.0))
     retained = [sample for sample in samples if -250 < sample[0] < 250]
     for second, server, values in [*retained, *beyond, below_fill]:

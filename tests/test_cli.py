@@ -13,7 +13,7 @@ STREAM = TOPICS + " --checkpoint {work}/progress --output {out}"
 CPU_MEM = "--cpu {data}/cpu_samples.parquet --mem {data}/mem_samples.parquet --output {out}"
 NET_DISK = "--net {data}/net_samples.parquet --disk {data}/disk_samples.parquet --output {out}"
 WIDE = "--input {data}/wide_samples.parquet"
-LINES = "--lines {data}/sample_file_lines.parquet"
+ARCHIVE = "--archive {data}/sample_file_lines.parquet"
 
 # Each script ends with something written to {out}.
 SCRIPTS = [
@@ -27,10 +27,10 @@ SCRIPTS = [
     f"refresh-report --data {{data}} {TOPICS} --output {{out}}",
     "store-build --data {data} --store {out} --quarantine {work}/rows; "
     f"store-upsert {TOPICS} --store {{out}}; "
-    f"store-backfill {LINES} --store {{out}} --quarantine {{work}}/lines; "
+    f"store-backfill {ARCHIVE} --store {{out}} --quarantine {{work}}/lines; "
     "store-retention --store {out} --keep-seconds 600",
     "rollups --data {data} --output {out}",
-    f"load-sample-files {LINES} --output {{out}}",
+    f"load-sample-files {ARCHIVE} --output {{out}}",
     f"quarantine-messages {TOPICS} --output {{out}}",
     f"live-cpu-mem {STREAM}",
     f"live-net-disk {STREAM} --batch-files 1",

@@ -120,7 +120,8 @@ def test_every_server_is_nearest_to_its_own_workload_type(spark, data_dir, readi
     assert np.allclose(found.iloc[:, :4], means)
     assert set(found.cluster_id) == set(range(5))
 
-    points = (means - means.mean()) / means.std(ddof=0)
+    # Centring changes no distance, and beside a huge outlier it would round the others together.
+    points = means / means.std(ddof=0)
     centres = points.groupby(found.cluster_id).mean().to_numpy()
     distances = np.linalg.norm(points.to_numpy()[:, None] - centres, axis=2)
     assert list(found.cluster_id) == list(distances.argmin(axis=1))

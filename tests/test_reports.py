@@ -37,10 +37,11 @@ EXAMPLE = {
 
 def csv_tables(folder, readings):
     tables = landed_tables(readings)
-    return {
-        metric: write_csv(folder / f"{metric}.csv", schema.names, tables.get(f"{metric}_samples", ()))
-        for metric, schema in LANDED.items()
-    }
+    paths = {}
+    for metric, schema in LANDED.items():
+        rows = tables.get(f"{metric}_samples", ())
+        paths[metric] = write_csv(folder / f"{metric}.csv", schema.names, rows)
+    return paths
 
 
 @pytest.fixture
@@ -67,8 +68,8 @@ def text_of(folder):
 
 def test_cpu_mem_report_of_a_worked_example(spark, example, tmp_path):
     output = tmp_path / "report"
-    report = run_cpu_mem_report(spark, example["cpu"], example["mem"], str(output), single_file=True)
-    assert report.row_count == 6
+    paths = example["cpu"], example["mem"], str(output)
+    assert run_cpu_mem_report(spark, *paths, single_file=True).row_count == 6
     # As a 32-bit float, 81.48 lies above the cpu threshold and 72.92 below the memory threshold.
     assert text_of(output) == [
         "server_id,window_start,window_end,avg_cpu,avg_mem,alert",
@@ -169,7 +170,8 @@ def test_daily_reports_resume_and_replace_one_day_at_a_time(several_parts, tmp_p
 @pytest.mark.parametrize("stop_in", [None, "replace_partitions", "append"])
 def test_a_refresh_leaves_the_report_that_a_rebuild_would(spark, tmp_path, monkeypatch, stop_in):
     def landed(name, readings):
-        return load_landed(spark, write_tables(tmp_path / name, **landed_tables(readings)), NET_DISK)
+        data_dir = write_tables(tmp_path / name, **landed_tables(readings))
+        return load_landed(spark, data_dir, NET_DISK)
 
     old = landed("old", [("net", "a", 5, 9000), ("disk", "b", 8000, 1), ("net", None, 50, 1)])
     new = landed("new", [("net", "b", -900, 2), ("disk", "a", 7300, -1), ("net", "c", 15000, 3)])

@@ -109,7 +109,9 @@ def test_ranks_are_exact_however_values_crowd(spark, sort_limit):
     groups = {
         "crowded": [(50 + _chance.random() ** 9 * 1e-3, 1) for _ in range(400)],
         "equal": [(3.0, 2)] * 40,
-        "wide": [(_chance.uniform(-1, 1) * 10.0**n, _chance.randint(1, 9)) for n in range(-99, 300)],
+        "wide": [
+            (_chance.uniform(-1, 1) * 10.0**n, _chance.randint(1, 9)) for n in range(-99, 300)
+        ],
     }
     flat = [(key, *entry) for key, entries in groups.items() for entry in entries]
     values = frame(spark, flat, "key string, value double, weight bigint")

@@ -23,7 +23,8 @@ def points_of(spark, vectors):
 @pytest.mark.parametrize("task_limit", [0, 1000])
 def test_components_follow_chains_and_hubs(spark, task_limit):
     chain = [f"c{n:02}" for n in random.Random(6).sample(range(14), 14)]
-    edges = [*zip(chain, chain[1:]), *((f"h{n}", "hub") for n in range(9)), ("x", "x"), ("h1", "h2")]
+    edges = [*zip(chain, chain[1:]), *((f"h{n}", "hub") for n in range(9))]
+    edges += [("x", "x"), ("h1", "h2")]
     roots = connected_components(frame(spark, edges, "a string, b string"), task_limit)
     leaves = ["hub", *(f"h{n}" for n in range(1, 9))]
     expected = [(node, "c00") for node in chain if node != "c00"] + [(n, "h0") for n in leaves]

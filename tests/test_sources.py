@@ -9,10 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rackpulse.sources.archives import read_archive
 from rackpulse.sources.csv_files import csv_writer, read_csv
 from rackpulse.sources.files import OwnFolder
+from rackpulse.sources.reports import write_report
 from rackpulse.sources.schemas import WIDE_SAMPLES, text_schema
-from rackpulse.sources.scratch import materialize, scratch_folder
+from rackpulse.sources.scratch import materialize, release_scratch, scratch_folder
 from rackpulse.sources.tables import Table
 from tests.builders import frame, tuples, write_csv
 
@@ -37,6 +39,30 @@ def test_a_wide_file_is_read_by_column_name_and_bad_numbers_are_null(spark, tmp_
         read_csv(spark, write_csv(tmp_path / "short.csv", header[:-1], []), WIDE_SAMPLES)
 
 
+def test_archive_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
+    lines = ["", *(f"line {number}" for number in range(300))]
+    names = ["2025-03-06/one.csv", "2025-03-07/one.csv"]
+    for name in names:
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text("\r\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    expected = [(name, number, text) for name in names for number, text in enumerate(lines, 1)]
+    assert tuples(read_archive(session, str(tmp_path))) == expected
+
+
+def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    rows = frame(spark, [("a", 1)], COUNTS)
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path), COUNTS, ["part"]).overwrite(rows)
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_report(rows, str(path))
+    assert (tmp_path / "notes.txt").is_file()
+
+
 class TestTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -93,6 +119,8 @@ def test_scratch_tables_go_where_the_session_says(spark, tmp_path):
     stored = materialize(session.range(3), "numbers")
     assert stored.count() == 3
     assert all(str(tmp_path) in path for path in stored.inputFiles())
+    release_scratch()
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rackpulse.operators.readings import load_readings
 from rackpulse.plans.store.backfill import run_backfill
 from rackpulse.plans.store.build import run_store_build
+from rackpulse.plans.store.layout import stored_readings
 from rackpulse.plans.store.retention import apply_retention, as_summaries
 from rackpulse.plans.store.rollups import run_rollups
 from rackpulse.plans.store.sample_files import run_sample_file_load
@@ -34,6 +35,7 @@ def test_every_landed_row_is_stored_or_quarantined(spark, awkward_dir, tmp_path)
     copies = store.read().agg(F.sum("copies")).first()[0]
     assert copies + rejects.count() == load_landed(spark, awkward_dir).count()
     assert {row.reason for row in rejects.collect()} == {"no_server", "bad_time", "bad_value"}
+    assert tuples(stored_readings(store)) == tuples(load_readings(spark, awkward_dir))
     assert (tmp_path / "store" / "metric=cpu" / "day=1969-12-31").is_dir()
 
 
@@ -53,7 +55,8 @@ def test_corrections_remember_the_first_value_and_spare_other_days(spark, tmp_pa
 
 
 def test_retention_is_stable_and_absorbs_late_readings(spark, tmp_path):
-    store = store_of(spark, tmp_path, [("cpu", "a", 0, 1), ("cpu", "a", 9, 2), ("cpu", "a", 700, 5)])
+    readings = [("cpu", "a", 0, 1), ("cpu", "a", 9, 2), ("cpu", "a", 700, 5)]
+    store = store_of(spark, tmp_path, readings)
     apply_retention(store, keep_seconds=600)
     files = set(store.read().inputFiles())
     apply_retention(store, keep_seconds=600)

@@ -128,7 +128,8 @@ def test_notices_remember_streaks_over_hours_and_are_withdrawn_by_stragglers(spa
     assert deliver((8000, 1), server="b") == []
     calm = [(20_010, 1), (20_020, 1), (20_030, 1)]
     assert deliver((20_000, 90), *calm) == [(20_000, "fired"), (20_030, "resolved")]
-    assert deliver((20_025, 90), (30_000, 1), (30_010, 1)) == [(20_000, "fired"), (30_010, "resolved")]
+    straggler_then_calm = [(20_025, 90), (30_000, 1), (30_010, 1)]
+    assert deliver(*straggler_then_calm) == [(20_000, "fired"), (30_010, "resolved")]
     withdrawn = spark.read.parquet(f"{tmp_path}/output/notices").where("withdrawn")
     assert tuples(withdrawn.select("ts_sec")) == [(20_030,)]
 
