@@ -18,16 +18,31 @@ _SETTINGS = {
     "spark.log.level": "ERROR",
     # Clocks there change on the day of the sample data. No result may depend on the zone.
     "spark.sql.session.timeZone": "America/New_York",
+    # On tiny tables, compiling plans and optimising machine code take longer than they save.
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.ui.explainMode": "simple",
 }
+_JVM_OPTIONS = "-Xmx4g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    os.environ.setdefault("_JAVA_OPTIONS", _JVM_OPTIONS)
     session = open_session("tests", _SETTINGS)
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def compiling(spark: SparkSession) -> SparkSession:
+    """A session that generates code, as one in production does."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.wholeStage", "true")
+    session.conf.set("spark.sql.codegen.factoryMode", "FALLBACK")
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

@@ -24,7 +24,7 @@ def final_plan(rows, capsys):
         ("server_health_report", 4, 2),
         ("rolling_anomalies", 4, 2),
         ("resample_forward_fill", 4, 4),
-        ("smoothed_load", 4, 4),
+        ("smoothed_load", 4, 3),
     ],
 )
 def test_tables_are_scanned_once_and_rows_stay_in_the_jvm(
@@ -32,7 +32,7 @@ def test_tables_are_scanned_once_and_rows_stay_in_the_jvm(
 ):
     plan = final_plan(named_queries()[name](spark, small_dir), capsys)
     assert plan.count("FileScan") == scans
-    assert len(re.findall(r"\bExchange ", plan)) <= shuffles
+    assert plan.count("- Exchange ") == shuffles
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 

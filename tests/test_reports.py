@@ -135,8 +135,8 @@ def test_empty_or_missing_tables_fail_and_leave_the_old_report(spark, tmp_path):
     assert (tmp_path / "report" / "old.csv").exists()
 
 
-def test_a_second_with_a_trillion_pairs_is_averaged_without_forming_them(spark):
-    landed = spark.range(2_000_002).selectExpr(
+def test_a_second_with_a_trillion_pairs_is_averaged_without_forming_them(compiling):
+    landed = compiling.range(2_000_002).selectExpr(
         "if(id % 2 = 0, 'cpu', 'mem') AS metric",
         "'busy' AS server_id",
         "if(id < 2, '2025-01-01 00:00:01', '2025-01-01 00:00:00') AS time_text",
