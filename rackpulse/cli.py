@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -124,7 +125,11 @@ def _windows(args: Namespace) -> tuple[Thresholds, WindowGrid]:
 
 def _stream(args: Namespace) -> tuple[Subscription, str]:
     batch = BatchSize(args.batch_rows, args.batch_files)
-    return Subscription(args.topics, args.checkpoint, batch, args.interval), args.output
+    subscription = Subscription(args.topics, args.checkpoint, batch, args.interval)
+    if args.interval:
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, lambda *_: subscription.stop.set())
+    return subscription, args.output
 
 
 def _show(report: WrittenReport) -> None:

@@ -90,16 +90,21 @@ def split_by_length(
     return rows.join(long_keys, on, "left_anti"), rows.join(long_keys, on, "left_semi")
 
 
-def fuse_intervals(
-    intervals: DataFrame, keys: Sequence[str], max_gap: int, combine: Sequence[Column]
-) -> DataFrame:
-    """Join each key's ``start`` to ``end`` intervals that overlap or are at most ``max_gap`` apart.
+def cut_at_slabs(pieces: DataFrame, since: int, width: int = SLAB_SECONDS) -> DataFrame:
+    """Cut ``start`` to ``end`` pieces at every slab edge from the slab of ``since`` on.
 
-    All intervals of a key meet in one task; :func:`merge_runs` is for keys with many.
+    The parts of a piece are numbered from 0 in ``part``.
     """
-    order = Window.partitionBy(*keys).orderBy("start", "end")
-    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return _fuse(intervals, keys, order, F.col("start") - reached <= max_gap, combine)
+    start, end, starts = F.col("start"), F.col("end"), F.col("starts")
+    first_edge = F.greatest(floor_to(start, width) + width, F.lit(since - since % width))
+    edges = F.when(first_edge <= end, F.sequence(first_edge, end, F.lit(width)))
+    next_start = F.get(starts, F.col("part") + 1)
+    return (
+        pieces.withColumn("starts", F.array_prepend(edges.otherwise(F.array()), start))
+        .select("*", F.posexplode(starts).alias("part", "cut"))
+        .withColumns({"start": F.col("cut"), "end": F.coalesce(next_start - 1, end)})
+        .drop("starts", "cut")
+    )
 
 
 def merge_runs(
@@ -113,8 +118,10 @@ def merge_runs(
 ) -> DataFrame:
     """Merge each series' consecutive pieces into longest runs.
 
-    Pieces span ``start`` to ``end`` and do not overlap. A piece continues the one before it if it
-    starts at most ``max_gap`` after that one's end and equals it in the ``same`` columns.
+    A piece spans ``start`` to ``end``. It continues the run before it if it starts at most
+    ``max_gap`` after that run's end and equals it in the ``same`` columns. Pieces may overlap only
+    if they start in the same slab, which :func:`cut_at_slabs` sees to.
+
     ``combine`` aggregates the other columns under their own names, and is applied twice: within
     slabs, and then to the first and last run of each slab, which alone can reach across an edge.
     Only runs that satisfy ``keep`` are returned.
@@ -125,7 +132,8 @@ def merge_runs(
     def continues(order: WindowSpec) -> Column:
         condition = F.lit(True)
         if max_gap is not None:
-            condition &= F.col("start") - F.lag("end").over(order) <= max_gap
+            reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+            condition &= F.col("start") - reached <= max_gap
         for name in same:
             condition &= F.col(name) == F.lag(name).over(order)
         return condition

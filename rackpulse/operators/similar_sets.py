@@ -101,12 +101,24 @@ def _visits(sets: DataFrame, threshold: float) -> DataFrame:
         return F.aggregate(from_here, F.lit(0), lambda a, b: a + b) >= F.col("size") * threshold
 
     ranked = sets.withColumn("ranks", F.transform(periods, lambda at: F.array_position(order, at)))
-    cells = F.filter(F.array_distinct("ranks"), leads)
-    return ranked.drop("digest").withColumn("cell", F.explode(cells))
+    routed = ranked.drop("digest").withColumn("cell", F.filter(F.array_distinct("ranks"), leads))
+    return materialize(routed, "routed-sets").withColumn("cell", F.explode("cell"))
 
 
 def _links_in_tile(left: pd.DataFrame, right: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Link counts and a spanning forest for the pairs whose first shared period is this tile's."""
+    """Link counts of the left sets, and a spanning forest of the links."""
+    a, b = np.nonzero(_first_meet_and_match(left, right, threshold))
+    links = np.bincount(a, right["copies"].to_numpy()[b], len(left))
+    counts = pd.DataFrame({"node": left["id"], "root": None, "links": links})[links > 0]
+
+    numbers, ids = pd.factorize(np.concatenate([left["id"], right["id"]]), sort=True)
+    stars = local_stars(numbers[a], numbers[len(left) + b])
+    forest = pd.DataFrame({"node": ids[stars["node"]], "root": ids[stars["root"]], "links": 0.0})
+    return pd.concat([counts, forest])
+
+
+def _first_meet_and_match(left: pd.DataFrame, right: pd.DataFrame, threshold: float) -> np.ndarray:
+    """Which pairs of sets are similar and have this tile's period as the first that they share."""
     rank = left["cell"].iloc[0]
     words, where, _ = np.intersect1d(
         np.concatenate(left["words"].to_list()),
@@ -115,27 +127,29 @@ def _links_in_tile(left: pd.DataFrame, right: pd.DataFrame, threshold: float) ->
     )
     ranks = np.concatenate(left["ranks"].to_list())[where]
     left_bits, right_bits = _bit_matrix(left, words), _bit_matrix(right, words)
-
-    meet = np.zeros((len(left), len(right)), bool)
-    for word in np.flatnonzero(ranks == rank):
-        meet |= np.bitwise_and.outer(left_bits[word], right_bits[word]) != 0
-    a, b = np.nonzero(meet)
-    for word in np.flatnonzero(ranks < rank):
-        strangers = (left_bits[word, a] & right_bits[word, b]) == 0
-        a, b = a[strangers], b[strangers]
-    shared = np.zeros(len(a), np.int64)
-    for word in np.flatnonzero(ranks >= rank):
-        shared += np.bitwise_count(left_bits[word, a] & right_bits[word, b])
-
-    numbers, ids = pd.factorize(np.concatenate([left["id"], right["id"]]), sort=True)
-    either = left["size"].to_numpy()[a] + right["size"].to_numpy()[b] - shared
-    linked = (shared >= threshold * either) & (numbers[a] != numbers[len(left) + b])
-    a, b = a[linked], b[linked]
-    links = np.bincount(a, right["copies"].to_numpy()[b], len(left))
-    stars = local_stars(numbers[a], numbers[len(left) + b])
-    counts = pd.DataFrame({"node": left["id"], "root": None, "links": links})[links > 0]
-    forest = pd.DataFrame({"node": ids[stars["node"]], "root": ids[stars["root"]], "links": 0.0})
-    return pd.concat([counts, forest])
+    both_sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
+
+    def is_enough(shared: np.ndarray) -> np.ndarray:
+        return shared >= threshold * (both_sizes - shared)
+
+    def shared_in(chosen: np.ndarray) -> np.ndarray:
+        """Shared numbers in the chosen words, counted only for sets that are still in a pair."""
+        shared = np.zeros(pairs.shape, np.int32)
+        left_open, right_open = pairs.any(axis=1), pairs.any(axis=0)
+        for ours, theirs in zip(left_bits[chosen] * left_open, right_bits[chosen] * right_open):
+            a, b = np.flatnonzero(ours), np.flatnonzero(theirs)
+            shared[np.ix_(a, b)] += np.bitwise_count(np.bitwise_and.outer(ours[a], theirs[b]))
+        return shared
+
+    remaining = (np.bitwise_count(bits[ranks >= rank]).sum(0) for bits in (left_bits, right_bits))
+    pairs = is_enough(np.minimum.outer(*remaining))
+    _, own_row, own_column = np.intersect1d(left["id"], right["id"], return_indices=True)
+    pairs[own_row, own_column] = False
+    pairs &= shared_in(ranks == rank) > 0
+    # Sets that are everywhere drop out on the previous period alone, which spares them the rest.
+    pairs &= shared_in(ranks == rank - 1) == 0
+    pairs &= shared_in(ranks < rank - 1) == 0
+    return pairs & is_enough(shared_in(ranks >= rank))
 
 
 def _bit_matrix(sets: pd.DataFrame, words: np.ndarray) -> np.ndarray:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rackpulse.sources.csv_files import BATCH_FOLDER
 from rackpulse.sources.scratch import scratch_folder
@@ -19,27 +20,42 @@ class Subscription:
     """Where a job reads records and where it notes its progress.
 
     Without an ``interval`` the job handles what has arrived and ends. With one, such as
-    ``"10 seconds"``, it keeps running. Either way it resumes from ``checkpoint`` when restarted.
+    ``"10 seconds"``, it keeps running. Setting ``stop`` ends it after the batch in hand. However it
+    ended, it resumes from ``checkpoint`` when restarted.
     """
 
     source: str
     checkpoint: str
     batch: BatchSize = BatchSize()
     interval: str | None = None
+    stop: Event = field(default_factory=Event)
 
     def records(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         return open_topics(spark, self.source).stream(topics, self.batch)
 
     def run(self, writer: DataStreamWriter) -> None:
-        """Run a streaming query until it is done, fails or is interrupted."""
+        """Run a streaming query until it is done, fails or is asked to stop."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         query = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
         try:
-            query.awaitTermination()
+            while not query.awaitTermination(1):
+                if self.stop.is_set():
+                    _finish_batch(query)
+                    break
         finally:
             query.stop()
 
 
+def _finish_batch(query: StreamingQuery) -> None:
+    def last_finished() -> int | None:
+        progress = query.lastProgress
+        return progress and progress["batchId"]
+
+    before = last_finished()
+    while query.status["isTriggerActive"] and last_finished() == before:
+        query.awaitTermination(1)
+
+
 def consume(
     spark: SparkSession,
     subscription: Subscription,

@@ -10,7 +10,7 @@ from rackpulse.functions.clock import floor_to, utc_day
 from rackpulse.metrics import Thresholds
 from rackpulse.operators.messages import ARRIVAL_ORDER, good_messages
 from rackpulse.operators.readings import SERIES
-from rackpulse.operators.series import fuse_intervals, merge_runs
+from rackpulse.operators.series import cut_at_slabs, merge_runs
 from rackpulse.operators.windows import TimeSpan
 from rackpulse.sources.scratch import cached
 from rackpulse.sources.tables import Table, mark_withdrawn
@@ -20,6 +20,7 @@ _STATUS = """
     server_id string, metric string, ts_sec bigint, value double, above_threshold boolean,
     appended_at timestamp, topic string, partition_id bigint, msg_offset bigint
 """
+_SESSION = ("server_id", "session_start", "session_end", "messages")
 _SESSIONS = """
     server_id string, session_start bigint, session_end bigint, messages bigint,
     withdrawn boolean, end_day date
@@ -58,12 +59,20 @@ def run_latest_readings(
     return table.read().drop(*ARRIVAL_ORDER)
 
 
-def reporting_stretches(messages: DataFrame, max_gap: int) -> DataFrame:
-    """Each server's stretches, ``start`` to ``end``, with no silence longer than ``max_gap``."""
+def reporting_slots(messages: DataFrame, max_gap: int) -> DataFrame:
+    """Each server's messages, ``start`` to ``end``, in slots too short to hold a long silence."""
     slots = messages.groupBy("server_id", floor_to("ts_sec", max_gap + 1).alias("slot")).agg(
         F.min("ts_sec").alias("start"), F.max("ts_sec").alias("end"), F.count("*").alias("messages")
     )
-    return merge_runs(slots, ["server_id"], [F.sum("messages").alias("messages")], max_gap)
+    return slots.drop("slot")
+
+
+def extend_sessions(sessions: DataFrame, slots: DataFrame, since: int, max_gap: int) -> DataFrame:
+    """The sessions after adding ``slots``, of which none starts before ``since``."""
+    parts = cut_at_slabs(sessions.select(*_SESSION).toDF(*slots.columns), since)
+    counted_once = parts.withColumn("messages", F.expr("if(part = 0, messages, 0)")).drop("part")
+    messages = F.sum("messages").alias("messages")
+    return merge_runs(slots.union(counted_once), ["server_id"], [messages], max_gap).toDF(*_SESSION)
 
 
 def run_server_sessions(
@@ -76,27 +85,22 @@ def run_server_sessions(
     absorbed or has moved on to a later day is flagged as ``withdrawn``.
     """
     table = Table(spark, output, _SESSIONS, ["end_day"])
-    columns = ["server_id", "session_start", "session_end", "messages"]
 
     def update(records: DataFrame, batch_name: str) -> None:
-        delta = reporting_stretches(good_messages(records), max_gap)
-
         def merge(stored: DataFrame) -> DataFrame:
             standing = stored.where(~F.col("withdrawn"))
-            pieces = delta.unionByName(standing.select(*columns).toDF(*delta.columns))
-            messages = F.sum("messages").alias("messages")
-            sessions = fuse_intervals(pieces, ["server_id"], max_gap, [messages]).toDF(*columns)
+            sessions = extend_sessions(standing, slots, span.earliest, max_gap)
             current = sessions.withColumn("end_day", utc_day("session_end"))
             return mark_withdrawn(standing, current, ["server_id", "session_start", "end_day"])
 
-        with cached(delta):
-            span = TimeSpan.of(delta, "start", "end")
+        with cached(reporting_slots(good_messages(records), max_gap)) as slots:
+            span = TimeSpan.of(slots, "start", "end")
             if not span.is_empty:
                 within_reach = F.col("end_day") >= utc_day(F.lit(span.earliest - max_gap))
                 table.rewrite(within_reach, merge, batch_name)
 
     consume(spark, subscription, update)
-    return table.read().where(~F.col("withdrawn")).select(*columns)
+    return table.read().where(~F.col("withdrawn")).select(*_SESSION)
 
 
 @named_query

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import time
 from collections import Counter
 from datetime import date
 
@@ -17,7 +18,7 @@ from rackpulse.sources.samples import load_landed
 from rackpulse.sources.schemas import MESSAGE, WIDE_SAMPLES
 from rackpulse.sources.topics import BatchSize, FolderTopics
 from rackpulse.streaming import flows, ingest, publish, status, window_alerts
-from rackpulse.streaming.consumer import Subscription
+from rackpulse.streaming.consumer import Subscription, consume
 from rackpulse.streaming.deviations import run_baseline_deviations
 from rackpulse.streaming.long_table import run_long_table
 from rackpulse.streaming.notices import run_alert_notices
@@ -143,6 +144,30 @@ def test_a_late_message_joins_two_sessions_across_midnight(spark, tmp_path):
     assert deliver(0, 61) == [("a", -30, 30, 3), ("a", 61, 61, 1)]
 
 
+def test_late_messages_inside_a_long_session_only_add_to_its_count(spark, tmp_path):
+    def deliver(seconds):
+        return tuples(feed.deliver(records([("mem", "a", second, 1) for second in seconds])))
+
+    feed = Feed(spark, tmp_path, status.run_server_sessions)
+    assert deliver(range(0, 60_001, 30)) == [("a", 0, 60_000, 2001)]
+    assert deliver([30_001, 31_001, 32_001, 50_001, 60_030]) == [("a", 0, 60_030, 2006)]
+
+
+def test_a_job_that_is_asked_to_stop_finishes_the_batch_in_hand(spark, tmp_path):
+    write_records(tmp_path / "topics" / "only.parquet", records([("cpu", "a", 0, 1)]))
+    subscription = Subscription(f"{tmp_path}/topics", f"{tmp_path}/progress", interval="1 second")
+    handled = []
+
+    def slowly(batch, batch_name):
+        subscription.stop.set()
+        time.sleep(2)
+        handled.append(batch.count())
+
+    consume(spark, subscription, slowly)
+    assert handled == [1]
+    assert (tmp_path / "progress" / "commits" / "0").exists()
+
+
 def test_closed_windows_are_written_once_and_ignore_stragglers(spark, tmp_path):
     def deliver(*points):
         windows = feed.deliver(records([("net", "a", *point) for point in points]))
