@@ -1,9 +1,12 @@
 """Incidents that span several servers, and where each most likely began.
 
 In a large fleet some server is always alerting, so overlap alone would chain everything into one
-incident. An *incident* is instead a burst: a stretch in which clearly more episodes begin than is
-usual that day. Its suspects are the metrics of the servers involved that rose above their recent
-level, ranked by how early and how far. This is evidence from timing, not proof of cause.
+incident. An *incident* is instead a burst: a stretch in which far more servers start alerting than
+is usual that day. Bursts are sought in two kinds of *scope*: the whole fleet, and each group of
+servers that habitually alert together, whose bursts would drown in the fleet's background.
+
+The suspects are those metrics of the servers involved that rose above their recent level and were
+high during the incident, ranked by how early and how far. That is evidence from timing, not proof.
 """
 
 from __future__ import annotations
@@ -14,15 +17,21 @@ from pyspark.sql import functions as F
 from rackpulse.catalog import named_query
 from rackpulse.functions.clock import DAY, MINUTE, floor_to
 from rackpulse.metrics import METRICS, Thresholds
+from rackpulse.operators.concurrency import concurrently
 from rackpulse.operators.intervals import points_within
 from rackpulse.operators.readings import SERIES, load_samples, side_by_side
 from rackpulse.operators.series import merge_runs
-from rackpulse.operators.windows import TimeSpan, WindowGrid, aggregate_windows
-from rackpulse.plans.alerts.episodes import alert_episodes
+from rackpulse.operators.windows import TimeSpan, WindowGrid, each_window, window_ranges
+from rackpulse.plans.alerts.episodes import find_episodes
+from rackpulse.plans.alerts.groups import group_co_alerting
+from rackpulse.plans.alerts.history import AlertHistory, load_history
 from rackpulse.sources.scratch import materialize
 
+FLEET = "fleet"
+
 _STEP = 10
 _BURST = WindowGrid(size=MINUTE, slide=_STEP)
+_BURST_SIGMAS = 5
 # A cause may show this long before the first alert; the time before that is its baseline.
 _LEAD_SECONDS = 3 * MINUTE
 _BASELINE_SECONDS = 10 * MINUTE
@@ -31,62 +40,72 @@ _RAISED_SIGMAS = 3
 # metric's threshold.
 _LEAST_SPREAD = 0.02
 
-_INCIDENT = ["incident_start", "incident_end", "servers"]
+_INCIDENT = ["scope", "incident_start", "incident_end", "servers"]
 
 
-def incident_members(episodes: DataFrame, span: TimeSpan, min_servers: int) -> DataFrame:
-    """One row per incident and server whose episode began in it.
+def scoped_onsets(history: AlertHistory, min_servers: int) -> DataFrame:
+    """When each server's episodes began, once for the fleet and once for any group it is in."""
+    groups = group_co_alerting(history.traffic, history.thresholds)
+    scopes = F.array_compact(F.array(F.lit(FLEET), F.concat(F.lit("group of "), "group_id")))
+    return (
+        find_episodes(history)
+        .join(groups.where(F.col("group_size") >= min_servers), "server_id", "left")
+        .withColumn("scope", F.explode(scopes))
+        .select("scope", "server_id", floor_to("episode_start", _STEP).alias("ts_sec"))
+    )
 
-    ``incident_start`` and ``incident_end`` are the first and last such beginning.
+
+def find_bursts(onsets: DataFrame, span: TimeSpan, min_servers: int) -> DataFrame:
+    """The stretches, ``start`` to ``end``, in which unusually many of a scope's servers set off.
+
+    Half of them is always enough, even on a day so troubled that this is nearly usual.
     """
-    onsets = episodes.select("server_id", floor_to("episode_start", _STEP).alias("ts_sec"))
-    onsets = materialize(onsets.distinct(), "onsets")
-    per_step = onsets.groupBy("ts_sec").count()
-    windows = aggregate_windows(per_step, [], _BURST, [F.sum("count").alias("onsets")])
+    copies = each_window(window_ranges(onsets, _BURST), _BURST)
+    windows = copies.groupBy("scope", "win_start").agg(F.count_distinct("server_id").alias("count"))
 
-    earliest, latest = F.lit(span.earliest), F.lit(span.latest)
-    midnight = floor_to(F.greatest("win_start", earliest), DAY)
+    start, earliest, latest = F.col("win_start"), F.lit(span.earliest), F.lit(span.latest)
+    midnight = floor_to(F.greatest(start, earliest), DAY)
     observed = F.least(midnight + DAY, latest) - F.greatest(midnight, earliest)
     day_windows = F.greatest(observed / _STEP, F.lit(1))
-    usual = F.sum("onsets").over(Window.partitionBy(midnight)) / day_windows
+    usual = F.sum("count").over(Window.partitionBy("scope", midnight)) / day_windows
     # Unrelated onsets arrive like a Poisson process, whose variance equals its mean.
-    unusual = F.col("onsets") >= F.greatest(usual + 3 * F.sqrt(usual), F.lit(min_servers))
-    start = F.col("win_start")
-    pieces = windows.withColumn("unusual", unusual).where("unusual")
-    pieces = pieces.select(start.alias("start"), start.alias("end"))
-    bursts = merge_runs(pieces, [], [], max_gap=_BURST.size)
-    bursts = bursts.withColumn("end", F.col("end") + _BURST.size)
+    unusual = usual + _BURST_SIGMAS * F.sqrt(usual)
+    needed = F.greatest(F.least(unusual, F.col("size") / 2), F.lit(min_servers))
+    sizes = onsets.groupBy("scope").agg(F.count_distinct("server_id").alias("size"))
+    crowded = windows.join(sizes, "scope").withColumn("needed", needed).where("count >= needed")
+    pieces = crowded.select("scope", start.alias("start"), start.alias("end"))
+    bursts = merge_runs(pieces, ["scope"], [], max_gap=_BURST.size)
+    return bursts.withColumn("end", F.col("end") + _BURST.size)
+
+
+def incident_members(bursts: DataFrame, onsets: DataFrame) -> DataFrame:
+    """One row per incident and server whose episode began in it.
 
+    ``incident_start`` and ``incident_end`` are the first and last such beginning.
+    """
     members = (
-        points_within(materialize(bursts, "bursts"), ("start", "end"), onsets, "ts_sec", [], _STEP)
-        .groupBy("start", "server_id")
+        points_within(bursts, ("start", "end"), onsets, "ts_sec", ["scope"], _STEP)
+        .groupBy("scope", "start", "server_id")
         .agg(F.min("ts_sec").alias("first"), F.max("ts_sec").alias("last"))
     )
-    incidents = members.groupBy("start").agg(
+    incidents = members.groupBy("scope", "start").agg(
         F.min("first").alias("incident_start"),
         F.max("last").alias("incident_end"),
         F.count("*").alias("servers"),
     )
-    incidents = materialize(incidents.where(F.col("servers") >= min_servers), "incidents")
-    return members.join(incidents, "start").select(*_INCIDENT, "server_id")
+    joined = members.join(materialize(incidents, "incidents"), ["scope", "start"])
+    return joined.select(*_INCIDENT, "server_id")
 
 
-def rank_root_causes(
-    episodes: DataFrame,
-    samples: DataFrame,
-    thresholds: Thresholds = Thresholds(),
-    min_servers: int = 3,
-    top: int = 10,
-) -> DataFrame:
-    """The ``top`` suspects of each incident with at least ``min_servers`` servers.
+def weigh_suspects(members: DataFrame, steps: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The members' metrics that rose, from ``steps``, which are peaks per server and ten seconds.
 
-    A suspect ``rose_at`` the start of the unbroken rise that leads to its peak, so that an earlier
-    blip is not mistaken for the cause. In its ``score`` a minute's lead over the first alert weighs
-    as much as a tenfold ``peak_sigmas``.
+    A suspect ``rose_at`` the start of the unbroken rise that leads to its peak in the incident, so
+    an earlier blip is not mistaken for the cause, nor is a metric that had long been high. In the
+    ``score``, a minute's lead over the first alert weighs as much as a tenfold ``peak_sigmas``.
     """
-    steps = materialize(side_by_side(samples, step=_STEP), "steps")
-    members = incident_members(episodes, TimeSpan.of(steps), min_servers)
-    second, watched_from = F.col("ts_sec"), F.col("incident_start") - _LEAD_SECONDS
+    second, began = F.col("ts_sec"), F.col("incident_start")
+    watched_from = began - _LEAD_SECONDS
     reach = {"from": watched_from - _BASELINE_SECONDS, "to": F.col("incident_end") + MINUTE}
     nearby = (
         points_within(members.withColumns(reach), ("from", "to"), steps, "ts_sec", ["server_id"])
@@ -94,32 +113,46 @@ def rank_root_causes(
         .where(F.col("value").isNotNull())
     )
 
-    suspect = Window.partitionBy("incident_start", *SERIES)
+    suspect = Window.partitionBy(*_INCIDENT, *SERIES)
     baseline, sigmas = F.when(second < watched_from, F.col("value")), F.col("sigmas")
-    least_spread = thresholds.by_metric() * _LEAST_SPREAD
-    spread = F.greatest(F.stddev_pop(baseline).over(suspect), least_spread)
-    level = F.coalesce(F.avg(baseline).over(suspect), F.min("value").over(suspect))
+    # An earlier surge would inflate a mean and deviation. It barely moves the median, or the 16th
+    # percentile, which normally lies one standard deviation below it.
+    low, middle = (F.percentile(baseline, share).over(suspect) for share in (0.16, 0.5))
+    level = F.coalesce(middle, F.min("value").over(suspect))
+    spread = F.greatest(middle - low, thresholds.by_metric() * _LEAST_SPREAD)
+    first_peak = F.min(F.when(second >= began, F.struct(-sigmas, "ts_sec")))
     is_calm = (sigmas <= _RAISED_SIGMAS) & (second < F.col("peak.ts_sec"))
-    after_calm = F.coalesce(second > F.col("last_calm"), F.lit(True))
-    suspects = (
+    return (
         nearby.withColumn("sigmas", (F.col("value") - level) / spread)
         .where(second >= watched_from)
-        .withColumn("peak", F.min(F.struct(-sigmas, "ts_sec")).over(suspect))
+        .withColumn("peak", first_peak.over(suspect))
         .withColumn("last_calm", F.max(F.when(is_calm, second)).over(suspect))
-        .where(after_calm)
-        .groupBy(*_INCIDENT, *SERIES)
+        .where(second > F.col("last_calm"))
+        .groupBy(*_INCIDENT, "server_id", "metric")
         .agg(F.min(second).alias("rose_at"), F.max(sigmas).alias("peak_sigmas"))
         .where(F.col("peak_sigmas") > _RAISED_SIGMAS)
-        .withColumn("lead_seconds", F.col("incident_start") - F.col("rose_at"))
+        .withColumn("lead_seconds", began - F.col("rose_at"))
         .withColumn("score", F.col("lead_seconds") / MINUTE + F.log10("peak_sigmas"))
     )
-    order = Window.partitionBy("incident_start").orderBy(F.desc("score"), "server_id", "metric")
-    evidence = ("server_id", "metric", "rose_at", "lead_seconds", "peak_sigmas", "score")
-    ranked = suspects.select(*_INCIDENT, F.row_number().over(order).alias("place"), *evidence)
+
+
+def rank_root_causes(
+    history: AlertHistory, samples: DataFrame, min_servers: int = 3, top: int = 10
+) -> DataFrame:
+    """The ``top`` suspects, by ``place``, of each incident with ``min_servers`` or more servers."""
+    steps, onsets = concurrently(
+        samples.sparkSession,
+        lambda: materialize(side_by_side(samples, step=_STEP), "steps"),
+        lambda: materialize(scoped_onsets(history, min_servers), "onsets"),
+    )
+    bursts = materialize(find_bursts(onsets, TimeSpan.of(steps), min_servers), "bursts")
+    suspects = weigh_suspects(incident_members(bursts, onsets), steps, history.thresholds)
+    likeliest_first = Window.partitionBy(*_INCIDENT).orderBy(F.desc("score"), "server_id", "metric")
+    ranked = suspects.withColumn("place", F.row_number().over(likeliest_first))
     return ranked.where(F.col("place") <= top)
 
 
 @named_query
 def incident_root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten servers and metrics most likely to have started each multi-server incident."""
-    return rank_root_causes(alert_episodes(spark, data_dir), load_samples(spark, data_dir))
+    return rank_root_causes(load_history(spark, data_dir), load_samples(spark, data_dir))

@@ -33,6 +33,7 @@ _REPORT = """
     max_net_in double, max_disk_io double, alert string, block bigint
 """
 _BLOCK = ["server_id", "block"]
+_BUILT = "_BUILT"
 
 
 class StoredReport:
@@ -56,6 +57,7 @@ class StoredReport:
         """Replace the table with the report over ``landed``."""
         report = NetDiskLoad.of(landed, self.grid).report(self.thresholds)
         self.table.overwrite(self._in_blocks(report))
+        (self.table.folder / _BUILT).touch()
 
     def refresh(self, landed: DataFrame, arrived: DataFrame) -> DataFrame:
         """Upsert what the ``arrived`` rows change, and return those rows with their ``action``.
@@ -64,7 +66,7 @@ class StoredReport:
         Running a stopped refresh again completes it.
         """
         self.table.recover()
-        if self.table.is_empty():
+        if self.table.is_empty() or not (self.table.folder / _BUILT).exists():
             self.build(landed.unionByName(arrived))
             return self.read().withColumn("action", F.lit("inserted"))
 
@@ -81,27 +83,21 @@ class StoredReport:
 
     def _recompute_stale(self, landed: DataFrame, new: NetDiskLoad) -> tuple[DataFrame, DataFrame]:
         """The rows that the stale blocks should have, and the stored partitions they lie in."""
-        held = self.table.read().groupBy(*_BLOCK).agg(
-            F.count("*").alias("rows"),
-            F.min("win_start").alias("first"),
-            F.max("win_start").alias("last"),
-        )
+        extent = F.min("win_start").alias("first"), F.max("win_start").alias("last")
+        held = self.table.read().groupBy(*_BLOCK).agg(F.count("*").alias("rows"), *extent)
         held = materialize(held, "stored-blocks")
-        old_span = TimeSpan.of(held, "first", "last")
-        grid = self.grid.aligned_over(old_span | new.span)
+        grid = self.grid.aligned_over(TimeSpan.of(held, "first", "last") | new.span)
         stale = materialize(_stale_blocks(held, new, grid), "stale-blocks")
 
-        # Earlier samples feed the stale blocks that have rows, and windows added at the front.
-        fed = TimeSpan.of(stale.where("rows IS NOT NULL"), "from_start", "to_start")
-        if grid.starts[0] < old_span.earliest:
-            fed |= TimeSpan(old_span.earliest, old_span.earliest)
+        # A server that is new to the report has no earlier samples to look for.
+        fed = TimeSpan.of(stale.join(held, "server_id", "left_semi"), "from_start", "to_start")
         panes = new.panes
         if not fed.is_empty:
             feeding = time_text_between(F.col("time_text"), fed.earliest, fed.latest + grid.size)
             panes = panes.unionByName(pane_peaks(parse_samples(landed.where(feeding)), grid))
 
         ranges = window_ranges(panes, grid).join(stale, _BLOCK, "left_semi")
-        filled = ranges.unionByName(stale.drop("rows"), allowMissingColumns=True)
+        filled = ranges.unionByName(stale, allowMissingColumns=True)
         peaks = [F.max(name).alias(name) for name in PEAK_COLUMN.values()]
         windows = aggregate_ranges(filled, ["server_id"], grid, peaks)
         fresh = self._in_blocks(report_rows(windows, grid, self.thresholds))
@@ -124,7 +120,8 @@ def _stale_blocks(held: DataFrame, new: NetDiskLoad, grid: WindowGrid) -> DataFr
         .agg(*(F.max(name).alias(name) for name in facts))
     )
     rows_due = (F.col("to_start") - F.col("from_start")) / grid.slide + 1
-    return blocks.where(F.col("sampled") | ~F.col("rows").eqNullSafe(rows_due)).drop("sampled")
+    is_stale = F.col("sampled") | ~F.col("rows").eqNullSafe(rows_due)
+    return blocks.where(is_stale).drop("rows", "sampled")
 
 
 def _same_row(left: DataFrame, right: DataFrame) -> Column:

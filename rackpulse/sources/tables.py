@@ -6,6 +6,7 @@ They are ordinary Hive-style folders that any engine can read. Each table has on
 from __future__ import annotations
 
 import operator
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -61,7 +62,11 @@ class Table:
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save()
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save()
+        """Add rows to the table."""
+        # Hadoop commits whatever lies in its attempt's folder, the files of a killed job included.
+        attempt = 1 + secrets.randbelow(2**31 - 1)
+        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.mode("append").save()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], ordered_by: str) -> None:
         """Append each distinct row whose key is not stored yet, so that repeating it is harmless.

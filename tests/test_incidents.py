@@ -34,9 +34,12 @@ def test_the_metric_that_rose_first_ranks_first_even_below_its_threshold(spark,
     data_dir = fleet(tmp_path, [cause, *spread, blip, lone_failure])
 
     rows = incident_root_cause_ranking(spark, data_dir).orderBy("place").collect()
-    assert {(row.incident_start, row.servers) for row in rows} == {(2980, 5)}
-    suspects = [(row.server_id, row.metric, row.rose_at) for row in rows]
-    assert suspects == [surge[:3] for surge in (cause, *spread)]
+    scopes = ("fleet", "group of s0")
+    incidents = {(row.scope, row.incident_start, row.servers) for row in rows}
+    assert incidents == {(scope, 2980, 5) for scope in scopes}
+    for scope in scopes:
+        suspects = [(row.server_id, row.metric, row.rose_at) for row in rows if row.scope == scope]
+        assert suspects == [surge[:3] for surge in (cause, *spread)]
 
 
 def test_planted_shapes_are_named_and_matched_with_earlier_ones(spark, tmp_path):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import shutil
 from datetime import date
 
 import pytest
@@ -44,6 +45,10 @@ def csv_tables(folder, readings):
     return paths
 
 
+def landed(spark, folder, readings):
+    return load_landed(spark, write_tables(folder, **landed_tables(readings)), NET_DISK)
+
+
 @pytest.fixture
 def example(tmp_path):
     readings = [
@@ -167,14 +172,20 @@ def test_daily_reports_resume_and_replace_one_day_at_a_time(several_parts, tmp_p
     assert run(3, present=(0, 1), days=again) == [{"3.0"}, {"2.0"}, set()]
 
 
-@pytest.mark.parametrize("stop_in", [None, "replace_partitions", "append"])
-def test_a_refresh_leaves_the_report_that_a_rebuild_would(spark, tmp_path, monkeypatch, stop_in):
-    def landed(name, readings):
-        data_dir = write_tables(tmp_path / name, **landed_tables(readings))
-        return load_landed(spark, data_dir, NET_DISK)
-
-    old = landed("old", [("net", "a", 5, 9000), ("disk", "b", 8000, 1), ("net", None, 50, 1)])
-    new = landed("new", [("net", "b", -900, 2), ("disk", "a", 7300, -1), ("net", "c", 15000, 3)])
+@pytest.mark.parametrize(
+    ("stop_in", "written"),
+    [
+        (None, None),
+        ("replace_partitions", "win_start % 600 = 0"),
+        ("append", "win_start % 600 = 0"),
+    ],
+)
+def test_a_refresh_leaves_the_report_that_a_rebuild_would(
+    spark, tmp_path, monkeypatch, stop_in, written
+):
+    earlier = [("net", "a", 5, 9000), ("disk", "b", 8000, 1), ("net", None, 50, 1)]
+    arrived = [("net", "b", -900, 2), ("disk", "a", 7300, -1), ("net", "c", 15000, 3)]
+    old, new = landed(spark, tmp_path / "old", earlier), landed(spark, tmp_path / "new", arrived)
     grid = WindowGrid(900, 300)
     report = StoredReport(spark, f"{tmp_path}/report", grid=grid)
     report.build(old)
@@ -183,7 +194,7 @@ def test_a_refresh_leaves_the_report_that_a_rebuild_would(spark, tmp_path, monke
         write = getattr(Table, stop_in)
 
         def write_some_rows(table, rows):
-            write(table, rows.where("win_start % 600 = 0"))
+            write(table, rows.where(written))
             raise KeyboardInterrupt
 
         with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
@@ -193,3 +204,16 @@ def test_a_refresh_leaves_the_report_that_a_rebuild_would(spark, tmp_path, monke
     report.refresh(old, new)
     assert tuples(report.read()) == tuples(NetDiskLoad.of(old.union(new), grid).report())
     assert stop_in or report.refresh(old.union(new), new).isEmpty()
+
+
+def test_windows_added_at_the_front_see_old_samples_after_a_stop(spark, tmp_path):
+    old = landed(spark, tmp_path / "old", [("net", "a", 5, 9000), ("net", "b", 5, 1)])
+    new = landed(spark, tmp_path / "new", [("net", "b", -20_000, 2)])
+    grid = WindowGrid(900, 300)
+    report = StoredReport(spark, f"{tmp_path}/report", grid=grid)
+    report.build(old.union(new))
+    expected = tuples(report.read())
+    # As if a refresh had appended every new block but the one next to the old samples.
+    shutil.rmtree(tmp_path / "report" / "block=-3600")
+    report.refresh(old, new)
+    assert tuples(report.read()) == expected

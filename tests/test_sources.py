@@ -98,6 +98,12 @@ class TestTable:
         assert set((tmp_path / "part=b").iterdir()) == untouched
         assert not list((tmp_path / "_undo").iterdir())
 
+    def test_an_append_does_not_publish_what_a_killed_one_left(self, table, tmp_path):
+        finished_task = tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000"
+        shutil.copytree(tmp_path / "part=a", finished_task / "part=c")
+        table.append_missing(frame(table.spark, [("c", 1), ("a", 1)], COUNTS), ["part"], "n")
+        assert tuples(table.read()) == [("a", 1), ("b", 10), ("c", 1)]
+
     def test_a_named_change_takes_effect_once(self, table, tmp_path, monkeypatch):
         self.crash_while_adding(table, tmp_path, monkeypatch, "first")
         for _ in range(2):
