@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import HOUR, floor_to
 
+_WINDOWS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class TimeSpan:
@@ -122,14 +124,20 @@ def aggregate_ranges(
     grid: WindowGrid,
     aggregates: Sequence[Column],
     ordered: bool = False,
+    result_rows: int = 0,
 ) -> DataFrame:
     """Aggregate rows with window ranges per key and ``win_start``.
 
     With ``ordered`` the one shuffle is by range, which sorts the result by key and ``win_start``
-    without shuffling it again.
+    without shuffling it again. Adaptive execution sizes tasks by the bytes shuffled, which says
+    little where one row fills a whole block; giving ``result_rows`` sizes them by their output.
     """
-    shuffle = ranges.repartitionByRange if ordered else ranges.repartition
-    copies = each_window(shuffle(*keys, "block"), grid)
+    by_block = [*keys, "block"]
+    if result_rows > _WINDOWS_PER_TASK:
+        cores = ranges.sparkSession.sparkContext.defaultParallelism
+        by_block.insert(0, max(cores, math.ceil(result_rows / _WINDOWS_PER_TASK)))
+    shuffled = ranges.repartitionByRange(*by_block) if ordered else ranges.repartition(*by_block)
+    copies = each_window(shuffled, grid)
     windows = copies.groupBy(*keys, "block", "win_start").agg(*aggregates).drop("block")
     return windows.sortWithinPartitions(*keys, "win_start") if ordered else windows
 
@@ -139,19 +147,13 @@ def aggregate_windows(
     keys: Sequence[str],
     grid: WindowGrid,
     aggregates: Sequence[Column],
-    fill_for: DataFrame | None = None,
     ordered: bool = False,
 ) -> DataFrame:
-    """Aggregate rows per key and sliding window.
+    """Aggregate rows per key and sliding window. Only windows that hold a row come out.
 
     ``rows`` should be reduced to a few per key and second beforehand, which bounds every block.
-    Only windows that hold a row come out, except that each key listed in ``fill_for`` gets all
-    windows of the grid; the aggregates see a row of nulls in those.
     """
-    ranges = window_ranges(rows, grid)
-    if fill_for is not None:
-        ranges = ranges.unionByName(full_ranges(fill_for, grid), allowMissingColumns=True)
-    return aggregate_ranges(ranges, keys, grid, aggregates, ordered)
+    return aggregate_ranges(window_ranges(rows, grid), keys, grid, aggregates, ordered)
 
 
 def _cut_at_blocks(rows: DataFrame, grid: WindowGrid, first: Column, last: Column) -> DataFrame:

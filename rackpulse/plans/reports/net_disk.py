@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
@@ -19,7 +19,14 @@ from rackpulse.functions.clock import floor_to
 from rackpulse.functions.rounding import round_decimal
 from rackpulse.metrics import NET_DISK, Thresholds, only
 from rackpulse.operators.readings import parse_samples
-from rackpulse.operators.windows import TimeSpan, WindowGrid, aggregate_windows
+from rackpulse.operators.windows import (
+    TimeSpan,
+    WindowGrid,
+    aggregate_ranges,
+    aggregate_windows,
+    full_ranges,
+    window_ranges,
+)
 from rackpulse.plans.reports.layout import row_heading
 from rackpulse.sources.reports import WrittenReport, write_report
 from rackpulse.sources.samples import landed_paths, read_landed
@@ -52,12 +59,14 @@ def pane_peaks(samples: DataFrame, grid: WindowGrid) -> DataFrame:
     )
 
 
-def window_peaks(
-    panes: DataFrame, grid: WindowGrid, fill_for: DataFrame | None = None, ordered: bool = False
-) -> DataFrame:
-    """Both peaks per server and window: unrounded, and null for a side without values."""
-    peaks = [F.max(name).alias(name) for name in PEAK_COLUMN.values()]
-    return aggregate_windows(panes, ["server_id"], grid, peaks, fill_for, ordered)
+def peaks() -> list[Column]:
+    """Aggregates over panes: both peaks, unrounded, and null for a side without values."""
+    return [F.max(name).alias(name) for name in PEAK_COLUMN.values()]
+
+
+def window_peaks(panes: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Both peaks per server in the windows that hold a pane."""
+    return aggregate_windows(panes, ["server_id"], grid, peaks())
 
 
 def label_peaks(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -102,10 +111,17 @@ class NetDiskLoad:
     def expected_rows(self) -> int:
         return self.server_count * len(self.grid.starts)
 
+    def all_windows(self, ordered: bool = False) -> DataFrame:
+        """The peaks of every server in every window, null where it has no value."""
+        ranges = window_ranges(self.panes, self.grid).unionByName(
+            full_ranges(self.servers, self.grid), allowMissingColumns=True
+        )
+        keys = ["server_id"]
+        return aggregate_ranges(ranges, keys, self.grid, peaks(), ordered, self.expected_rows)
+
     def report(self, thresholds: Thresholds = Thresholds(), ordered: bool = False) -> DataFrame:
-        """The whole report: every server in every window."""
-        windows = window_peaks(self.panes, self.grid, self.servers, ordered)
-        return report_rows(windows, self.grid, thresholds)
+        """The whole report."""
+        return report_rows(self.all_windows(ordered), self.grid, thresholds)
 
     def sampled_windows(self, thresholds: Thresholds = Thresholds()) -> DataFrame:
         """The report rows of named servers that hold a sample. All others are 0.0 and quiet."""

@@ -22,7 +22,13 @@ from rackpulse.operators.windows import (
     full_ranges,
     window_ranges,
 )
-from rackpulse.plans.reports.net_disk import PEAK_COLUMN, NetDiskLoad, pane_peaks, report_rows
+from rackpulse.plans.reports.net_disk import (
+    PEAK_COLUMN,
+    NetDiskLoad,
+    pane_peaks,
+    peaks,
+    report_rows,
+)
 from rackpulse.sources.samples import load_landed
 from rackpulse.sources.scratch import materialize, scratch_folder
 from rackpulse.sources.tables import Table
@@ -98,8 +104,8 @@ class StoredReport:
 
         ranges = window_ranges(panes, grid).join(stale, _BLOCK, "left_semi")
         filled = ranges.unionByName(stale, allowMissingColumns=True)
-        peaks = [F.max(name).alias(name) for name in PEAK_COLUMN.values()]
-        windows = aggregate_ranges(filled, ["server_id"], grid, peaks)
+        at_most = stale.count() * grid.block // grid.slide
+        windows = aggregate_ranges(filled, ["server_id"], grid, peaks(), result_rows=at_most)
         fresh = self._in_blocks(report_rows(windows, grid, self.thresholds))
         return fresh, self.table.read().where(self.table.partitions_of(stale))
 

@@ -19,7 +19,7 @@ from rackpulse.operators.readings import READING_KEY, parse_samples, parse_times
 from rackpulse.operators.windows import TimeSpan, WindowGrid
 from rackpulse.plans.reports.cpu_mem import anchored_means, paired_seconds, run_cpu_mem_report
 from rackpulse.plans.reports.layout import window_labels
-from rackpulse.plans.reports.net_disk import NetDiskLoad, window_peaks
+from rackpulse.plans.reports.net_disk import NetDiskLoad
 from rackpulse.sources.reports import REPORT_ORDER
 from rackpulse.sources.samples import (
     WIDE_SAMPLES_DATE,
@@ -84,8 +84,7 @@ def sliding_avg(spark: SparkSession, data_dir: str) -> DataFrame:
 @named_query
 def sliding_max_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peaks of the network and disk report before rounding; null tells silence from 0.0."""
-    load = NetDiskLoad.of(load_landed(spark, data_dir, NET_DISK))
-    return window_peaks(load.panes, load.grid, fill_for=load.servers)
+    return NetDiskLoad.of(load_landed(spark, data_dir, NET_DISK)).all_windows()
 
 
 @named_query

@@ -7,7 +7,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rackpulse.operators.windows import TimeSpan, WindowGrid, aggregate_windows
+from rackpulse.operators.windows import (
+    TimeSpan,
+    WindowGrid,
+    aggregate_ranges,
+    aggregate_windows,
+    full_ranges,
+    window_ranges,
+)
 from tests.builders import frame, tuples
 
 _chance = random.Random(1)
@@ -25,26 +32,38 @@ def brute_force(starts, size, keys="ab", fill=False):
     return windows
 
 
-def windowed(spark, grid, **options):
-    rows = frame(spark, SAMPLES, "key string, ts_sec bigint, mark bigint")
+@pytest.fixture
+def rows(spark):
+    return frame(spark, SAMPLES, "key string, ts_sec bigint, mark bigint")
+
+
+def windowed(rows, grid, **options):
     return aggregate_windows(rows, ["key"], grid, [F.sum("mark")], **options)
 
 
 @pytest.mark.parametrize(("size", "slide"), [(30, 10), (25, 7), (5, 11), (60, 60), (5000, 700)])
-def test_every_kind_of_grid_matches_brute_force(spark, size, slide):
+def test_every_kind_of_grid_matches_brute_force(spark, rows, size, slide):
     grid = WindowGrid(size, slide)
     everywhere = range(-2000 * slide, 2000 * slide, slide)
-    assert tuples(windowed(spark, grid)) == brute_force(everywhere, size)
+    assert tuples(windowed(rows, grid)) == brute_force(everywhere, size)
 
-    anchored = windowed(spark, grid.anchored_in(SPAN), ordered=True).collect()
+    anchored = windowed(rows, grid.anchored_in(SPAN), ordered=True).collect()
     assert anchored == brute_force(range(SPAN.earliest, SPAN.latest, slide), size)
 
     keys = frame(spark, zip("abc"), "key string")
     aligned = [start for start in everywhere if SPAN.earliest - slide < start <= SPAN.latest]
-    filled = windowed(spark, grid.aligned_over(SPAN), fill_for=keys)
+    grid = grid.aligned_over(SPAN)
+    ranges = window_ranges(rows, grid).unionByName(full_ranges(keys, grid), True)
+    filled = aggregate_ranges(ranges, ["key"], grid, [F.sum("mark")])
     assert tuples(filled) == brute_force(aligned, size, "abc", fill=True)
 
 
+def test_a_large_result_gets_many_tasks_however_small_its_input(rows):
+    ranges = window_ranges(rows, WindowGrid())
+    windows = aggregate_ranges(ranges, ["key"], WindowGrid(), [F.sum("mark")], result_rows=10**8)
+    assert windows.rdd.getNumPartitions() == 100
+
+
 def test_a_single_second_has_one_aligned_window_and_no_anchored_one():
     assert list(WindowGrid().aligned_over(TimeSpan(-3, -3)).starts) == [-10]
     assert list(WindowGrid().anchored_in(TimeSpan(-3, -3)).starts) == []
