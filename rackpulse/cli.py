@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 import signal
 from argparse import ArgumentParser, Namespace
@@ -11,7 +12,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from rackpulse.catalog import named_queries
+from rackpulse.catalog import Query, named_queries
 from rackpulse.metrics import METRICS, NET_DISK, Thresholds
 from rackpulse.operators.readings import load_readings
 from rackpulse.operators.routing import CONSUMERS, NET_DISK_CONSUMER
@@ -112,6 +113,7 @@ RUN_DATE = option("--run-date", "date of the samples (default today)", type=date
 SINGLE_FILE = option("--single-file", "write the report as one file", action="store_true")
 DEDUPE = option("--dedupe", "count every second once", action="store_true")
 DAYS = option("--days", "report just these dates, afresh", nargs="+", type=date.fromisoformat)
+SET = option("--set", "parameters of the query", nargs="+", default=[], metavar="NAME=VALUE")
 CPU, MEM, NET, DISK = (path(f"--{metric}", f"landed {metric} table") for metric in METRICS)
 
 
@@ -132,6 +134,18 @@ def _stream(args: Namespace) -> tuple[Subscription, str]:
     return subscription, args.output
 
 
+def _parameters(function: Query, assignments: Sequence[str]) -> dict[str, object]:
+    _, _, *optional = inspect.signature(function).parameters.values()
+    values = {parameter.name: parameter.default for parameter in optional}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in values:
+            raise ValueError(f"{name} is not among this query's parameters: {list(values)}")
+        parse = date.fromisoformat if isinstance(values[name], date) else type(values[name])
+        values[name] = parse(text)
+    return values
+
+
 def _show(report: WrittenReport) -> None:
     first_rows = report.preview()
     report.rows.sparkSession.createDataFrame(first_rows, report.file_schema).show(truncate=False)
@@ -301,13 +315,13 @@ def train_early_warning(spark: SparkSession, args: Namespace) -> None:
     run_early_warning(load_readings(spark, args.data, ["cpu"]), args.output, _thresholds(args).cpu)
 
 
-@command(option("name", "see list-queries"), DATA, option("--output", "new Parquet folder"))
+@command(option("name", "see list-queries"), DATA, SET, option("--output", "new Parquet folder"))
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a data folder; show its first rows or write them all."""
     queries = named_queries()
     if args.name not in queries:
         raise ValueError(f"there is no query {args.name}; see list-queries")
-    result = queries[args.name](spark, args.data)
+    result = queries[args.name](spark, args.data, **_parameters(queries[args.name], args.set))
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -72,6 +72,27 @@ def audit_pairing(landed: DataFrame) -> DataFrame:
     )
 
 
+def find_id_variants(landed: DataFrame) -> DataFrame:
+    """Ids that differ only in case or padding from a ``usual_id`` with at least as many rows."""
+    spellings = (
+        landed.where(F.col("server_id").isNotNull())
+        .groupBy("server_id")
+        .agg(F.count("*").alias("variant_rows"))
+        .withColumn("folded", F.lower(F.trim("server_id")))
+    )
+    commonest = F.min(F.struct((-F.col("variant_rows")).alias("negated"), "server_id"))
+    usual = spellings.groupBy("folded").agg(
+        commonest["server_id"].alias("usual_id"), F.max("variant_rows").alias("usual_rows")
+    )
+    return spellings.join(usual, "folded").where("server_id != usual_id").drop("folded")
+
+
+@named_query
+def server_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt server ids, which take samples from a server and add a phantom to the reports."""
+    return find_id_variants(load_landed(spark, data_dir))
+
+
 @named_query
 def sample_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kind of defect in the landed tables, counted per metric and server."""

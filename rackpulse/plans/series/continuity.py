@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
@@ -40,6 +40,26 @@ def find_gaps(samples: DataFrame, tolerated: int = 30) -> DataFrame:
     return gaps.where(F.col("gap_seconds") > tolerated)
 
 
+def measure_cadence(readings: DataFrame) -> DataFrame:
+    """Each series' commonest interval between readings, and how well it keeps to it.
+
+    An interval that spans n usual ones counts as n - 1 ``missed_readings``.
+    """
+    interval = (F.col("next_ts_sec") - F.col("ts_sec")).alias("seconds")
+    counts = with_next(readings, SERIES).groupBy(*SERIES, interval).count().dropna()
+    # Different intervals add up to at most the series' span, so a year has under 8,000 of them.
+    commonest_first = Window.partitionBy(*SERIES).orderBy(F.desc("count"), "seconds")
+    return (
+        counts.withColumn("usual_seconds", F.first("seconds").over(commonest_first))
+        .groupBy(*SERIES, "usual_seconds")
+        .agg(
+            F.sum("count").alias("intervals"),
+            (F.max("count") / F.sum("count")).alias("usual_share"),
+            F.expr("sum(count * greatest(seconds div usual_seconds - 1, 0)) AS missed_readings"),
+        )
+    )
+
+
 def find_stuck_runs(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """Runs of at least ``min_readings`` consecutive equal values; silences do not end a run."""
     second = F.col("ts_sec")
@@ -92,6 +112,12 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_gaps(load_samples(spark, data_dir))
 
 
+@named_query
+def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each series usually reports and how many readings it missed, to size windows."""
+    return measure_cadence(load_readings(spark, data_dir))
+
+
 @named_query
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches in which a sensor keeps reporting the very same value."""

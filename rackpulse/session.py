@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and micro-batches repeat many stages, whose compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rackpulse.sources.csv_files import BATCH_FOLDER
+from rackpulse.sources.files import Location
 from rackpulse.sources.scratch import scratch_folder
 from rackpulse.sources.splits import on_all_cores
+from rackpulse.sources.tables import Table
 from rackpulse.sources.topics import BatchSize, open_topics, topics_path
 
 
@@ -33,6 +35,11 @@ class Subscription:
     def records(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         return open_topics(spark, self.source).stream(topics, self.batch)
 
+    def check_continues(self, table: Table) -> None:
+        """Refuse to start afresh on a table that counts messages, which would count them twice."""
+        if not table.is_empty() and not Location(table.spark, self.checkpoint).names():
+            raise ValueError(f"{table.folder.path} has rows, but {self.checkpoint} has no progress")
+
     def run(self, writer: DataStreamWriter) -> None:
         """Run a streaming query until it is done, fails or is asked to stop."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -85,6 +85,7 @@ def run_server_sessions(
     absorbed or has moved on to a later day is flagged as ``withdrawn``.
     """
     table = Table(spark, output, _SESSIONS, ["end_day"])
+    subscription.check_continues(table)
 
     def update(records: DataFrame, batch_name: str) -> None:
         def merge(stored: DataFrame) -> DataFrame:

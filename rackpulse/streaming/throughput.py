@@ -36,6 +36,7 @@ def traffic_per_minute(records: DataFrame) -> DataFrame:
 def run_topic_throughput(spark: SparkSession, subscription: Subscription, output: str) -> DataFrame:
     """Keep the traffic per topic partition and minute current in the table at ``output``."""
     table = Table(spark, output, _TRAFFIC, ["day"])
+    subscription.check_continues(table)
 
     def update(records: DataFrame, batch_name: str) -> None:
         with cached(traffic_per_minute(records)) as delta:

@@ -79,6 +79,7 @@ def run_cpu_mem_alerts(
     """
     seconds = Table(spark, f"{output}/seconds", _TALLIES, ["hour_start"])
     windows = Table(spark, f"{output}/windows", _AVERAGES, ["hour_start"])
+    subscription.check_continues(seconds)
     hour_start, second = F.col("hour_start"), F.col("ts_sec")
 
     def update(records: DataFrame, batch_name: str) -> None:

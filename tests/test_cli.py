@@ -43,7 +43,7 @@ SCRIPTS = [
     f"live-deviations {STREAM} {WIDE}",
     "train-forecast --data {data} --output {out}",
     "train-early-warning --data {data} --output {out}",
-    "query top_servers_by_hour --data {data} --output {out}",
+    "query wide_to_long --set run_date=2020-01-01 --data {data} --output {out}",
 ]
 
 

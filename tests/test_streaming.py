@@ -119,6 +119,13 @@ def test_a_new_checkpoint_does_not_overwrite_what_was_landed(spark, tmp_path):
     assert load_landed(spark, f"{tmp_path}/output", ["cpu", "mem"]).count() == 2
 
 
+def test_a_table_of_counts_is_not_fed_again_from_a_new_checkpoint(spark, tmp_path):
+    Feed(spark, tmp_path, run_topic_throughput).deliver(records([("cpu", "a", 0, 1)]))
+    afresh = Subscription(f"{tmp_path}/topics", f"{tmp_path}/other-progress")
+    with pytest.raises(ValueError, match="no progress"):
+        run_topic_throughput(spark, afresh, f"{tmp_path}/output")
+
+
 def test_notices_remember_streaks_over_hours_and_are_withdrawn_by_stragglers(spark, tmp_path):
     def deliver(*points, server="a"):
         notices = feed.deliver(records([("cpu", server, *point) for point in points]))
