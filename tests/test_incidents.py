@@ -64,6 +64,7 @@ def test_odd_rows_lose_no_episode_and_leave_no_gap_in_a_ranking(spark, awkward_d
     assert tuples(shaped) == tuples(alert_episodes(spark, awkward_dir).select(key))
 
     ranking = incident_root_cause_ranking(spark, awkward_dir).toPandas().sort_values("place")
-    for _, suspects in ranking.groupby("incident_start"):
+    assert not ranking.empty
+    for _, suspects in ranking.groupby(["scope", "incident_start"]):
         assert list(suspects.place) == list(range(1, len(suspects) + 1))
         assert suspects.score.is_monotonic_decreasing
