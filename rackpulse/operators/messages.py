@@ -40,10 +40,9 @@ def unpivot_metrics(wide: DataFrame, ids: Sequence[str]) -> DataFrame:
     return wide.select(*ids, *values).unpivot(list(ids), list(METRICS), "metric", "value")
 
 
-def wide_to_messages(wide: DataFrame, day: Column | date) -> DataFrame:
+def wide_to_messages(wide: DataFrame, day: date) -> DataFrame:
     """Four messages per wide row: ``timestamp``, ``server_id``, ``metric`` and ``value``."""
-    day = F.lit(day.isoformat()) if isinstance(day, date) else day
-    stamped = wide.withColumn("timestamp", dated(day, F.col("ts")))
+    stamped = wide.withColumn("timestamp", dated(F.lit(day.isoformat()), F.col("ts")))
     return unpivot_metrics(stamped, ["timestamp", "server_id"])
 
 

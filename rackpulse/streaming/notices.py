@@ -131,11 +131,12 @@ def run_alert_notices(
         points = turning_points(values.read().where(replayed), thresholds, patience)
         states = follow_states(points, tails.read().where(hour_start == hour_before), patience)
         with cached(states):
-            later_hours = [hour for hour in hours if hour >= touched.earliest]
-            tails.replace_partitions(hourly_tails(states, later_hours))
             due = states.dropna(subset="notice").select(*READING_KEY, "value", "notice", hour_start)
             key = [*READING_KEY, "notice"]
             notices.rewrite(replayed, lambda stored: mark_withdrawn(stored, due, key), batch_name)
+            # Last, because writing to a table that the cached states were read from evicts them.
+            later_hours = [hour for hour in hours if hour >= touched.earliest]
+            tails.replace_partitions(hourly_tails(states, later_hours))
 
     consume(spark, subscription, update)
     return notices.read().where(~F.col("withdrawn")).select(*READING_KEY, "notice", "value")
