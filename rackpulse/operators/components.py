@@ -1,4 +1,4 @@
-"""Connected components of an undirected graph with string nodes."""
+"""Connected components of an undirected graph whose nodes can be ordered."""
 
 from __future__ import annotations
 
@@ -13,22 +13,21 @@ from rackpulse.sources.scratch import materialize
 ship_with_tasks(__name__)
 
 
-def connected_components(edges: DataFrame, task_limit: int = 500_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the ``root``, the least node of its component. Roots are left out.
 
-    ``edges`` has two columns. The graph is reshaped by alternating large-star and small-star steps
-    (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which need only a
-    polylogarithmic number of passes even for long chains and never gather a node's neighbours.
-    Once at most ``task_limit`` edges remain, one task finishes them.
+    ``edges`` has two columns. In each pass a node takes its least neighbour as its parent and then
+    jumps to its grandparent, while all other edges move up to the parents of their ends (after Liu
+    and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019). Chains
+    halve with every pass, and a node's neighbours are never gathered in one place.
     """
-    edges = materialize(_downward(edges), "edges")
-    while edges.count() > task_limit:
-        if _is_star_forest(edges):
-            return edges
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
-    return edges.groupBy().applyInPandas(
-        lambda rows: local_stars(rows["node"].to_numpy(), rows["root"].to_numpy()), edges.schema
-    )
+    edges = materialize(_downward(edges.toDF("end", "other_end")), "edges")
+    while True:
+        # Joining stored tables lets adaptive execution split the edges of a node of high degree.
+        parents = materialize(edges.groupBy("node").agg(F.min("root").alias("root")), "parents")
+        edges = materialize(_moved_up(edges, parents), "edges")
+        if edges.where("moved").isEmpty():
+            return parents
 
 
 def local_stars(ends: np.ndarray, other_ends: np.ndarray) -> pd.DataFrame:
@@ -46,26 +45,20 @@ def local_stars(ends: np.ndarray, other_ends: np.ndarray) -> pd.DataFrame:
 
 
 def _downward(edges: DataFrame) -> DataFrame:
-    ends = edges.columns
-    oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    return oriented.where("node != root").distinct()
-
-
-def _with_least(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
-    # Joining stored tables lets adaptive execution split the edges of a node of high degree.
-    return edges.join(materialize(least, "least-neighbours"), "node")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both_ways = edges.union(edges.select("root", "node"))
-    return _downward(_with_least(both_ways).where("root > node").select("root", "least"))
+    ends = ("end", "other_end")
+    oriented = edges.withColumns({"node": F.greatest(*ends), "root": F.least(*ends)})
+    return oriented.drop(*ends).where("node != root")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    return _downward(_with_least(edges).select(F.explode(F.array("node", "root")), "least"))
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    roles = edges.select("node").union(edges.select("root").distinct())
-    return roles.groupBy("node").count().where("count > 1").isEmpty()
+def _moved_up(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    joined = edges.join(parents.toDF("node", "parent"), "node").join(
+        parents.toDF("root", "above_root"), "root", "left"
+    )
+    to_parent = F.col("root") == F.col("parent")
+    return _downward(
+        joined.select(
+            F.when(to_parent, F.col("node")).otherwise(F.col("parent")).alias("end"),
+            F.coalesce("above_root", "root").alias("other_end"),
+            (~to_parent | F.col("above_root").isNotNull()).alias("moved"),
+        )
+    )

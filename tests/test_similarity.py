@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from rackpulse.operators.clustering import cluster
-from rackpulse.operators.components import connected_components
+from rackpulse.operators.components import connected_components, local_stars
 from rackpulse.operators.neighbours import nearest_neighbours
 from rackpulse.operators.similar_sets import group_similar_sets
 from tests.builders import frame, tuples
@@ -20,17 +20,22 @@ def points_of(spark, vectors):
     return frame(spark, ((str(n), list(vector)) for n, vector in enumerate(vectors)), POINTS)
 
 
-@pytest.mark.parametrize("task_limit", [0, 1000])
-def test_components_follow_chains_and_hubs(spark, task_limit):
+def test_components_follow_chains_and_hubs(spark):
     chain = [f"c{n:02}" for n in random.Random(6).sample(range(14), 14)]
     edges = [*zip(chain, chain[1:]), *((f"h{n}", "hub") for n in range(9))]
     edges += [("x", "x"), ("h1", "h2")]
-    roots = connected_components(frame(spark, edges, "a string, b string"), task_limit)
+    roots = connected_components(frame(spark, edges, "a string, b string"))
     leaves = ["hub", *(f"h{n}" for n in range(1, 9))]
     expected = [(node, "c00") for node in chain if node != "c00"] + [(n, "h0") for n in leaves]
     assert tuples(roots) == sorted(expected)
 
 
+def test_components_of_a_random_graph_match_those_found_in_memory(spark):
+    ends = np.random.default_rng(5).integers(400, size=(2, 330))
+    edges = frame(spark, ends.T.tolist(), "a long, b long")
+    assert tuples(connected_components(edges)) == sorted(map(tuple, local_stars(*ends).to_numpy()))
+
+
 @pytest.mark.parametrize(("threshold", "tile_rows"), [(0.25, 12), (0.5, 2048)])
 def test_set_groups_are_exact(spark, threshold, tile_rows):
     chance = random.Random(7)
