@@ -40,7 +40,7 @@ def named_queries() -> dict[str, Query]:
 
 def sql_definitions() -> dict[str, str]:
     """A self-contained statement for every named query that SQL can state."""
-    return {name: _with_dependencies(name) for name in named_queries() if name in _sql_files()}
+    return {name: sql_definition(name) for name in named_queries() if name in _sql_files()}
 
 
 @cache
@@ -48,7 +48,8 @@ def _sql_files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _with_dependencies(name: str, in_scope: frozenset[str] = frozenset()) -> str:
+def sql_definition(name: str, in_scope: frozenset[str] = frozenset()) -> str:
+    """The statement in ``<name>.sql``, with all that it uses brought into scope."""
     statement = _sql_files()[name].read_text(encoding="utf-8")
     tables = []
     for line in _USES.findall(statement):
@@ -56,6 +57,6 @@ def _with_dependencies(name: str, in_scope: frozenset[str] = frozenset()) -> str
             source, _, alias = use.partition(" as ")
             alias = alias or source
             if alias not in in_scope:
-                tables.append(f"{alias} AS (\n{_with_dependencies(source, in_scope)})")
+                tables.append(f"{alias} AS (\n{sql_definition(source, in_scope)})")
                 in_scope |= {alias}
     return f"WITH {', '.join(tables)}\nSELECT * FROM (\n{statement})\n" if tables else statement

@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rackpulse.sources.scratch import materialize
+
 MAX_CELLS = 1024
 
 _TILE = ("cell", "left_chunk", "right_chunk")
@@ -26,15 +28,15 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Apply ``compare`` so that each left row meets each right row of its ``cell`` exactly once.
 
-    Rows have an ``id`` and a ``cell`` below :data:`MAX_CELLS`. Either side of a tile has about
+    Rows have an ``id`` and a ``cell``, and are read twice. Either side of a tile has about
     ``tile_rows`` rows at most, and is never empty.
     """
 
     def chunk_counts(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_rows).alias(f"{side}_chunks"))
 
-    # At most MAX_CELLS short rows.
-    layout = F.broadcast(chunk_counts(left, "left").join(chunk_counts(right, "right"), "cell"))
+    layout = chunk_counts(left, "left").join(chunk_counts(right, "right"), "cell")
+    layout = materialize(layout, "tile-layout")
     # A fixed number keeps adaptive execution, which sees few bytes, from merging the heavy tiles.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
