@@ -1,0 +1,47 @@
+"""Prefix sums over groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rackpulse.sources.scratch import materialize
+
+
+def with_totals_before(
+    rows: DataFrame,
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Add, under each name in ``amounts``, its sum over all earlier rows of the same group.
+
+    A window would take a whole group into one task. Here rows are cut into sorted blocks, each
+    block is summed on its own, and only the block totals are added up across a group. ``order``
+    must tell the rows of a group apart, and no amount may be null.
+    """
+    ranged = rows.repartitionByRange(*within, *order)
+    blocks = materialize(ranged.withColumn("_block", F.spark_partition_id()), "sorted-blocks")
+    blocks = blocks.withColumn("_piece", F.struct(*within, "_block"))
+
+    def earlier(window: Window) -> Window:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    group = [F.col("_piece")[name] for name in within] or [F.col("_piece").isNull()]
+    earlier_blocks = earlier(Window.partitionBy(*group).orderBy("_piece._block"))
+    sums = blocks.groupBy("_piece").agg(*(F.sum(amounts[name]).alias(name) for name in amounts))
+    carried = F.struct(*(F.sum(name).over(earlier_blocks).alias(name) for name in amounts))
+    continues = F.count("*").over(earlier_blocks) > 0
+    carries = sums.select("_piece", carried.alias("_carried"), continues.alias("_continues"))
+    # Only a block's first group can have begun earlier: at most one row per shuffle partition.
+    joined = blocks.join(F.broadcast(carries.where("_continues")), "_piece", "left")
+
+    earlier_rows = earlier(Window.partitionBy("_piece").orderBy(*order))
+
+    def total_before(name: str) -> Column:
+        in_block = F.sum(amounts[name]).over(earlier_rows)
+        return (F.zeroifnull(F.col("_carried")[name]) + F.zeroifnull(in_block)).alias(name)
+
+    return joined.select(*rows.columns, *map(total_before, amounts))
