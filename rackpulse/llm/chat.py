@@ -124,6 +124,8 @@ def _maximal_logs(prefixes: DataFrame) -> DataFrame:
     ends = prefixes.groupBy("log").agg(F.max_by("prefix", "position").alias("prefix"))
     continued = prefixes.join(ends, ["log", "prefix"], "left_anti").select("prefix").distinct()
     distinct = ends.groupBy("prefix").agg(F.min("log").alias("log"), F.count("*").alias("copies"))
+    # Unless they are stored, the anti-join is moved below the step that merges identical logs.
+    distinct = materialize(distinct, "distinct-logs")
     return distinct.join(continued, "prefix", "left_anti").select("log", "copies")
 
 

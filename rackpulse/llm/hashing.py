@@ -18,7 +18,9 @@ def digest_of(*values: Column | str) -> Column:
     """128 bits that identify values of any types, nulls included; enough for any corpus."""
     columns = (F.col(value) if isinstance(value, str) else value for value in values)
     record = F.struct(*(column.alias(str(place)) for place, column in enumerate(columns)))
-    return F.substring(F.unhex(F.sha2(F.to_json(record, _EXACT_JSON), 256)), 1, _DIGEST_BYTES)
+    digest = F.substring(F.unhex(F.sha2(F.to_json(record, _EXACT_JSON), 256)), 1, _DIGEST_BYTES)
+    # Known not to be null, a digest is not computed a second time for a join's null check.
+    return F.coalesce(digest, F.lit(b""))
 
 
 def scramble(numbers: np.ndarray) -> np.ndarray:

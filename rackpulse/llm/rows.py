@@ -27,11 +27,12 @@ def document_key() -> Column:
 
 
 def one_row_per_key(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly one of the documents for each :func:`document_key` in the column ``key``.
+    """Exactly one of the documents for each distinct :func:`document_key` listed as ``key``.
 
     Rows that differ only in other columns are chosen among by a digest of those, so reruns agree.
     """
     rest = F.col("row").dropFields("text")
     candidates = pack(documents, key=document_key())
     single = candidates.groupBy("key").agg(F.min_by("row", digest_of(rest)).alias("row"))
-    return unpack(single.join(keys.select("key"), "key", "left_semi"))
+    # A semi join would be moved below the aggregation, and repeated rows shuffled one by one.
+    return unpack(single.join(keys.select("key").distinct(), "key"))

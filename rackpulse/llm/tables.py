@@ -23,5 +23,5 @@ def for_python_tasks(rows: DataFrame) -> DataFrame:
     """
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "8m")
+        settings.set(_BATCH_BYTES, "4m")
     return on_all_cores(rows)
