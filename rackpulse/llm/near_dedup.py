@@ -3,12 +3,14 @@
 Distinct shingle sets are the nodes of a graph, and sets that share a band's bucket are candidates
 for a link. A bucket may hold a third of the corpus, so its pairs are never listed. Instead:
 
-1. Every set joins the *circle* of the least set that it resembles in any bucket. Links inside the
+1. Every set joins the *circles* around the least members of two of its buckets. Links inside the
    circles are verified, which connects most of each group with linear work.
-2. Buckets that still span several components are searched in tiles for sets that might link two of
-   them, and those are verified too. So every candidate pair ends up either connected or examined.
+2. Buckets that still span several components are merged into one *neighbourhood* per main
+   component, so that a pair is not examined once per band. Sketches show, tile by tile, which sets
+   might link two components, and those are verified too.
 
-Links are only ever made from the full shingle sets, in batches of bounded size.
+Every candidate pair thus ends up either connected or examined. Links are only ever made from the
+full shingle sets, in batches of bounded size.
 """
 
 from __future__ import annotations
@@ -27,7 +29,6 @@ from xxhash import xxh3_128_digest
 from rackpulse.llm.groups import map_groups
 from rackpulse.llm.minhash import CirculantMinHash, Similarity
 from rackpulse.llm.rows import document_key, one_row_per_key
-from rackpulse.llm.running_totals import with_totals_before
 from rackpulse.llm.tables import for_python_tasks, read_table
 from rackpulse.llm.text import or_empty
 from rackpulse.operators.components import connected_components
@@ -36,6 +37,7 @@ from rackpulse.sources.scratch import materialize
 # A set takes one place in a batch for every so many shingles.
 _SHINGLES_PER_PLACE = 1000
 _SIGNED = "n_shingles long, digest binary, sketch array<long>, buckets array<long>"
+_DOUBT = ("batch", "node", "component")
 
 
 def find_near_duplicates(
@@ -98,21 +100,27 @@ def _link_sets(
 ) -> DataFrame:
     """The connected components of all links between candidates."""
     members = materialize(_shared_buckets(sets), "shared-buckets")
+    two_hubs = F.array(F.min("hub"), F.min_by("hub", F.xxhash64("node", "bucket")))
     places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(batch_rows))
     wanted = sets.select("node", "key", "sketch", places.alias("places")).join(
-        members.select("node").distinct(), "node"
+        members.groupBy("node").agg(two_hubs.alias("hubs")), "node"
     )
     candidates = wanted.join(contents, "key").drop("key").dropDuplicates(["node"])
     candidates = materialize(candidates, "candidates")
 
     def verified(batches: DataFrame) -> DataFrame:
-        filled = batches.join(candidates.select("node", "content"), "node")
-        return map_groups(filled, "batch", partial(_links, hasher.similarity), "node", "root")
+        texts = batches.select("batch", "component", "content")
+        return map_groups(texts, "batch", partial(_links, hasher.similarity), "node", "root")
 
-    circles = _circle_batches(members, candidates, hasher, batch_rows)
-    roots = connected_components(verified(circles.withColumn("component", F.col("node"))))
-    doubts = _doubtful_batches(_with_component(members, roots), candidates, hasher, batch_rows)
-    return connected_components(verified(doubts).union(roots))
+    circles = _in_circles(candidates, batch_rows).withColumn("component", F.col("node"))
+    roots = connected_components(verified(circles))
+
+    neighbours = _neighbourhoods(_with_component(members, roots))
+    neighbours = neighbours.join(candidates.select("node", "sketch", "places"), "node")
+    tiles = _in_tiles(materialize(neighbours, "neighbourhoods"), batch_rows)
+    doubts = map_groups(tiles, "batch", partial(_doubts, hasher), *_DOUBT)
+    late_links = verified(doubts.join(candidates.select("node", "content"), "node"))
+    return connected_components(late_links.union(roots))
 
 
 def _sign(contents: DataFrame, hasher: CirculantMinHash) -> DataFrame:
@@ -145,107 +153,58 @@ def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _circle_batches(
-    members: DataFrame, candidates: DataFrame, hasher: CirculantMinHash, batch_rows: int
-) -> DataFrame:
-    """A batch per circle. A large circle is dealt out twice, so that its batches overlap."""
-
-    @F.arrow_udf("boolean")
-    def may_link(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(hasher.may_link(_as_matrix(left), _as_matrix(right)))
-
-    followers = (
-        members.where("node != hub")
-        .select("node", "hub")
-        .distinct()
-        .join(candidates.select("node", "sketch").toDF("hub", "hub_sketch"), "hub")
-        .join(candidates.select("node", "sketch", "places"), "node")
-        .where(may_link("sketch", "hub_sketch"))
-        .groupBy("node", "places")
-        .agg(F.min("hub").alias("hub"))
-    )
-    followers = materialize(followers, "circles")
-    hands = followers.groupBy("hub").agg(F.ceil(F.sum("places") / batch_rows).alias("hands"))
-    dealt = (
-        followers.join(materialize(hands, "circle-sizes"), "hub")
-        .withColumn("node", F.explode(F.array("node", "hub")))
-        .withColumn("deal", F.explode(F.sequence(F.lit(0), (F.col("hands") > 1).cast("int"))))
-    )
-    batch = F.xxhash64("hub", "deal", F.pmod(F.xxhash64("node", "deal"), "hands"))
-    return dealt.select(batch.alias("batch"), "node").distinct()
-
+def _in_circles(candidates: DataFrame, batch_rows: int) -> DataFrame:
+    """A ``batch`` per circle. A large one is dealt into hands, twice, so that those overlap."""
+    seats = candidates.select("*", F.posexplode("hubs").alias("deal", "hub"))
+    sizes = seats.groupBy("hub").agg(F.ceil(F.sum("places") / batch_rows).alias("hands"))
+    seats = seats.join(materialize(sizes.where("hands > 1"), "large-circles"), "hub", "left")
+    hand = F.pmod(F.xxhash64("node", "deal"), "hands")
+    distinct = seats.where("deal = 0 OR hub != hubs[0] OR hands > 1")
+    return distinct.withColumn("batch", F.xxhash64("hub", hand))
 
-def _doubtful_batches(
-    members: DataFrame, candidates: DataFrame, hasher: CirculantMinHash, batch_rows: int
-) -> DataFrame:
-    """Batches that bring together all sets of different components that may still be linked.
 
-    Each set has one *home* of bounded size, and a batch serves one pair of homes. A text is thus
-    sent once per home that it has business with, in however many buckets they meet.
-    """
+def _neighbourhoods(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, by the ``main`` one of each such bucket."""
     members = materialize(members, "bucket-components")
-    layout = materialize(_open_buckets(members, batch_rows), "open-buckets")
-    members = members.join(layout, "bucket")
-    undecided = (
-        members.groupBy("node", "component")
-        .agg(F.min("hub").alias("hub"))
-        .join(candidates.select("node", "sketch", "places"), "node")
-    )
-    queued = with_totals_before(undecided, ["component", "node"], {"at": F.col("places")}, ["hub"])
-    home = F.xxhash64("hub", F.floor(F.col("at") / batch_rows))
-    housed = members.join(queued.select("node", "sketch", home.alias("home")), "node")
-
-    tiles = _in_tiles(housed).select("tile", "chunk", "node", "component", "home", "sketch")
-    doubts = map_groups(tiles, "tile", partial(_doubts, hasher), "batch", "node", "component")
-    return doubts.distinct()
-
-
-def _open_buckets(members: DataFrame, chunk_rows: int) -> DataFrame:
-    """The buckets with several components, cut into chunks of the ``main`` one and of the rest."""
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("size").alias("size"), F.max(F.struct("size", "component")).alias("largest")
-    )
-    set_apart = F.col("size") > chunk_rows
-    main_size = F.when(set_apart, F.col("largest.size")).otherwise(0)
-    return buckets.where("largest.size < size").select(
-        "bucket",
-        F.when(set_apart, F.col("largest.component")).alias("main"),
-        F.ceil(main_size / chunk_rows).alias("main_chunks"),
-        F.ceil((F.col("size") - main_size) / chunk_rows).alias("other_chunks"),
-    )
+    main = F.min(F.struct(-F.col("size"), "component"))["component"]
+    buckets = parts.groupBy("bucket").agg(main.alias("main"), F.count("*").alias("parts"))
+    mixed = materialize(buckets.where("parts > 1"), "mixed-buckets")
+    return members.join(mixed, "bucket").select("main", "node", "component").distinct()
 
 
-def _in_tiles(members: DataFrame) -> DataFrame:
-    """Every two chunks of a bucket meet in a tile, unless both belong to its main component."""
+def _in_tiles(neighbours: DataFrame, batch_rows: int) -> DataFrame:
+    """A ``batch`` per neighbourhood, or per two chunks of a large one unless both are its main's."""
+    is_main = F.col("component") == F.col("main")
 
-    def by_side(if_main: Column, otherwise: Column) -> Column:
-        return F.when(F.col("component") == F.col("main"), if_main).otherwise(otherwise)
+    def chunk_count(side: Column) -> Column:
+        return F.ceil(F.sum(F.when(side, F.col("places"))) / batch_rows)
+
+    sizes = neighbours.groupBy("main").agg(
+        chunk_count(is_main).alias("mains"),
+        chunk_count(~is_main).alias("others"),
+        (F.sum("places") > batch_rows).alias("large"),
+    )
+    placed = neighbours.join(materialize(sizes.where("large"), "large-hoods"), "main", "left")
 
-    draw, mains, others = F.xxhash64("node"), F.col("main_chunks"), F.col("other_chunks")
-    chunk = by_side(others + F.pmod(draw, mains), F.pmod(draw, others))
-    partners = F.sequence(F.lit(0).cast("long"), by_side(others, others + mains) - 1)
-    paired = members.withColumn("chunk", chunk).withColumn("partner", F.explode(partners))
-    ends = ("chunk", "partner")
-    return paired.withColumn("tile", F.xxhash64("bucket", F.least(*ends), F.greatest(*ends)))
+    draw, mains, others = F.xxhash64("node"), F.col("mains"), F.col("others")
+    chunk = F.when(is_main, others + F.pmod(draw, mains)).otherwise(F.pmod(draw, others))
+    last_partner = F.when(is_main, others).otherwise(others + mains) - 1
+    partners = F.sequence(F.lit(0).cast("long"), F.zeroifnull(last_partner))
+    paired = placed.withColumn("chunk", F.zeroifnull(chunk)).withColumn("to", F.explode(partners))
+    batch = F.xxhash64("main", F.least("chunk", "to"), F.greatest("chunk", "to"))
+    return paired.select(batch.alias("batch"), "node", "component", "chunk", "sketch")
 
 
 def _doubts(hasher: CirculantMinHash, tile: pa.Table) -> np.ndarray:
-    """Each set of a tile, once for every home in which it may have a link to another component."""
-    chunks, nodes, components, homes = (
-        tile[name].to_numpy() for name in ("chunk", "node", "component", "home")
-    )
-    sketches = _as_matrix(tile["sketch"].combine_chunks())
+    """The sets of a tile whose sketches allow a link to another component in it."""
+    chunks, components = tile["chunk"].to_numpy(), tile["component"].to_numpy()
+    sketches = tile["sketch"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     left, right = np.flatnonzero(chunks == chunks.min()), np.flatnonzero(chunks == chunks.max())
-    doubtful = hasher.may_link(sketches[left, None], sketches[right])
-    a, b = np.nonzero(doubtful & (components[left, None] != components[right]))
-
-    distinct_homes, home_of = np.unique(homes, return_inverse=True)
-    visits = np.zeros((len(tile), len(distinct_homes)), bool)
-    visits[left[a], home_of[right[b]]] = visits[right[b], home_of[left[a]]] = True
-    rows, visited = np.nonzero(visits)
-    # The sum of two hashed homes names their batch, whichever of them is asked.
-    return np.column_stack([homes[rows] + distinct_homes[visited], nodes[rows], components[rows]])
+    pairs = hasher.may_link(sketches[left, None], sketches[right])
+    pairs &= components[left, None] != components[right]
+    doubtful = np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)])
+    return np.column_stack([tile[name].to_numpy()[doubtful] for name in _DOUBT])
 
 
 def _links(similarity: Similarity, batch: pa.Table) -> np.ndarray:
@@ -278,10 +237,6 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, matrix.ravel())
 
 
-def _as_matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
-
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that share 80 percent of their pairs of adjacent words."""
     documents = for_python_tasks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
