@@ -1,8 +1,8 @@
 """Repeatable k-means.
 
 MLlib seeds by partition, so its result changes with the layout of the input, and it may return
-fewer clusters than asked for. Here the seeds come from a sample chosen by hash, and a cluster that
-runs empty is restarted at the worst-served point.
+fewer clusters than asked for. Here k-means++ (Arthur and Vassilvitskii, 2007) draws the seeds from
+all points by hash, and a cluster that runs empty gets a new one.
 """
 
 from __future__ import annotations
@@ -14,29 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_points(points: DataFrame, count: int, seed: int = 0) -> DataFrame:
-    """At most ``count`` points, chosen by their ``id`` alone and always in the same order."""
-    return points.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(count)
-
-
-def seed_centres(points: DataFrame, k: int, sample_size: int = 4096, tries: int = 1) -> np.ndarray:
-    """Up to ``k`` centres fitted to a bounded sample, keeping the tightest of several tries."""
-    vectors = sample_points(points, sample_size).select("vector").toArrow()["vector"]
-    if not len(vectors):
-        return np.empty((0, 0))
-    sample = np.stack(vectors.to_numpy())
-    fits = [_fit_sample(sample, k, np.random.default_rng(seed)) for seed in range(tries)]
-    best = min(fits, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
-    # Sorted, so that tries which end in the same clusters also number them the same.
-    return np.unique(best, axis=0)
+class NotConvergedError(RuntimeError):
+    """Too many points still changed their cluster in the last pass that was allowed."""
 
 
 def cluster(
-    points: DataFrame,
-    k: int,
-    tolerance: float = 0.002,
-    max_passes: int = 100,
-    sample_size: int = 4096,
+    points: DataFrame, k: int, tolerance: float = 0.002, max_passes: int = 500
 ) -> tuple[DataFrame, np.ndarray]:
     """Add ``cluster_id`` and the ``distance`` to that cluster's mean; also returns those means.
 
@@ -44,17 +27,22 @@ def cluster(
     ``tolerance`` of the points have a nearer mean than their own. No cluster is empty, and there
     are fewer than ``k`` only if there are fewer distinct vectors.
     """
-    centres = seed_centres(points, k, sample_size, tries=8)
+    seeds: list[list[float]] = []
+    while len(seeds) < k and (seed := _draw_seed(points, np.array(seeds))):
+        seeds.append(seed)
+    centres = np.array(sorted(seeds))
     if not len(centres):
         return points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)}), centres
     means, _ = _cluster_means(points, centres, centres)
     for _ in range(max_passes):
-        outlier = _worst_served(points, means) if len(means) < k else None
-        updated = means if outlier is None else np.vstack([means, outlier])
+        seed = _draw_seed(points, means) if len(means) < k else None
+        updated = means if seed is None else np.vstack([means, seed])
         next_means, moved = _cluster_means(points, updated, centres)
         if len(centres) == len(means) == len(updated) and moved <= tolerance:
             break
         centres, means = updated, next_means
+    else:
+        raise NotConvergedError(f"{k} clusters did not settle in {max_passes} passes")
     own = F.get(_distances_to(means), F.col("cluster_id"))
     return points.withColumn("cluster_id", _nearest(centres)).withColumn("distance", own), means
 
@@ -87,32 +75,11 @@ def _cluster_means(
     return np.array(means), sum(movers) / sum(sizes)
 
 
-def _worst_served(points: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """The point farthest from all centres, unless all lie on one but for rounding."""
-    noise = F.array_max(F.transform("vector", lambda part: F.abs(part))) * 1e-13
-    measured = points.withColumn("far", F.array_min(_distances_to(centres)))
-    apart = measured.where(F.col("far") > noise)
-    return apart.agg(F.max(F.struct("far", "vector"))["vector"]).first()[0]
-
-
-def _squared_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    origin = np.median(centres, axis=0)
-    sample, centres = sample - origin, centres - origin
-    return (sample**2).sum(axis=1)[:, None] - 2 * sample @ centres.T + (centres**2).sum(axis=1)
-
-
-def _fit_sample(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding (Arthur and Vassilvitskii, 2007) followed by Lloyd's iterations."""
-    seeds = [sample[random.integers(len(sample))]]
-    gaps = ((sample - seeds[0]) ** 2).sum(axis=1, dtype=float)
-    while len(seeds) < k and gaps.any():
-        seeds.append(sample[random.choice(len(sample), p=gaps / gaps.sum())])
-        gaps = np.minimum(gaps, ((sample - seeds[-1]) ** 2).sum(axis=1))
-    centres = np.array(seeds)
-    for _ in range(30):
-        owner = _squared_distances(sample, centres).argmin(axis=1)
-        means = np.array([sample[owner == index].mean(axis=0) for index in np.unique(owner)])
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
+def _draw_seed(points: DataFrame, centres: np.ndarray) -> list[float] | None:
+    """A point drawn by its squared distance from the centres, unless all lie on one of them."""
+    far = F.array_min(_distances_to(centres)) if len(centres) else F.lit(1.0)
+    rounding = F.array_max(F.transform("vector", lambda part: F.abs(part))) * 1e-13
+    apart = points.withColumn("far", far).where(F.col("far") > (rounding if len(centres) else 0))
+    uniform = (F.shiftrightunsigned(F.xxhash64("id", F.lit(len(centres))), 12) + 0.5) / 2.0**52
+    chance = F.col("far") / F.sqrt(-F.log(uniform))
+    return apart.agg(F.max(F.struct(chance, "vector"))["vector"]).first()[0]

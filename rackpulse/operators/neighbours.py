@@ -1,110 +1,128 @@
-"""Nearest neighbours of unit vectors by cosine similarity.
+"""Nearest neighbours of unit vectors by cosine similarity, by one method at every size.
 
-Points are divided into cells around learned centres, and each point searches only the cells nearest
-to it. How many it takes is measured instead of guessed: a fixed-size sample searches all cells, and
-the number is the least that would have served that sample well enough. Inputs too small to be worth
-dividing are searched exactly.
+Points are divided into cells around centres that are fitted to all of them. A point searches its own
+cell, and then only those cells whose border is near enough to hold a better peer. The cells decide
+how much work that is, but never what is found.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rackpulse.operators.clustering import sample_points, seed_centres
 from rackpulse.operators.shipping import ship_with_tasks
-from rackpulse.operators.tiles import MAX_CELLS, compare_in_tiles
+from rackpulse.operators.tiles import compare_in_tiles
 from rackpulse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-MAX_DIMENSIONS = 2048
+_FITTING_PASSES = 3
+# The most numbers that a task holds as one side of a tile, or as centres.
+_NUMBERS_IN_MEMORY = 1 << 24
+_TILE_ROWS = 2048
+_ROUNDING = 1e-6
+_MATCHES = "id string, peer string, similarity double"
 
-_MIN_CELLS = 8
-_TRIAL_POINTS = 512
-_MATCHES = "id string, probe int, peer string, similarity double"
 
-
-def nearest_neighbours(
-    points: DataFrame, k: int, recall: float = 0.96, slack: float = 0.0, cell_rows: int = 1024
-) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, slack: float = 0.0) -> DataFrame:
     """Up to ``k`` rows of ``id``, ``place``, ``peer`` and ``similarity`` for each point.
 
-    About ``recall`` of them come within ``slack`` of their point's true ``k``-th best similarity.
-    ``points`` is a stored table with a string ``id`` and a unit ``vector`` of at most
-    :data:`MAX_DIMENSIONS` numbers. If it has an ``order`` column, only points with a lower value
-    can be a point's peers.
+    Every row comes within ``slack`` of its point's true ``k``-th best similarity. ``points`` is a
+    stored table with a string ``id`` and a ``vector`` of length at most one. If it has an ``order``
+    column, only points with a lower value can be a point's peers.
     """
-
-    def matches(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
-        compare = partial(_best_in_tile, k=k)
-        return compare_in_tiles(seekers, candidates, compare, _MATCHES, tile_rows=2 * cell_rows)
-
-    together = points.withColumns({"cell": F.lit(0), "probe": F.lit(0)})
-    cell_count = min(points.count() // cell_rows, MAX_CELLS)
-    if cell_count < _MIN_CELLS:
-        return _best(matches(together, together), k)
-
-    # At most MAX_CELLS by MAX_DIMENSIONS numbers.
-    centres = points.sparkSession.sparkContext.broadcast(seed_centres(points, cell_count))
-
-    def in_nearest_cells(rows: DataFrame, count: int) -> DataFrame:
-        def nearest(vectors: pd.Series) -> pd.Series:
-            return _nearest_cells(vectors, centres.value, count)
-
-        placed = rows.withColumn("cells", F.pandas_udf(nearest, "array<int>")("vector"))
-        visits = F.posexplode("cells").alias("probe", "cell")
-        return materialize(placed, "nearest-cells").select(*rows.columns, visits)
-
-    homes = in_nearest_cells(points, 1)
-    # The trial must not reuse the sample that the centres were fitted to, which they flatter.
-    trial = in_nearest_cells(sample_points(points, _TRIAL_POINTS, seed=1), cell_count)
-    probes = _probes_needed(matches(trial, homes), k, recall, slack)
-    found = materialize(_best(matches(in_nearest_cells(points, probes), homes), k), "neighbours")
-
-    # The few points whose cells hold fewer than k possible peers search everything.
-    served = found.where(F.col("place") == k).select("id")
-    unserved = materialize(together.join(served, "id", "left_anti"), "unserved-points")
-    return found.join(served, "id", "left_semi").union(_best(matches(unserved, together), k))
-
-
-def _ranked(matches: DataFrame) -> DataFrame:
-    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer")
-    return matches.withColumn("place", F.row_number().over(best_first))
+    count, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    vectors_in_memory = max(1, _NUMBERS_IN_MEMORY // (dimensions or 1))
+    cell_count = min(1 + math.isqrt(count) // 4, vectors_in_memory)
+    centres = _fit_centres(points, cell_count) if count else np.zeros((1, 1))
+    housed = materialize(points.withColumn("cell", _nearest_centre(centres)), "housed-points")
+
+    def matches(seekers: DataFrame) -> DataFrame:
+        tile_rows = min(_TILE_ROWS, vectors_in_memory)
+        return compare_in_tiles(seekers, housed, partial(_best_in_tile, k=k), _MATCHES, tile_rows)
+
+    @F.pandas_udf("array<int>")
+    def cells_in_reach(vectors: pd.Series, homes: pd.Series, to_beat: pd.Series) -> pd.Series:
+        radii = np.sqrt(np.maximum(0, 2 - 2 * (to_beat.fillna(-np.inf).to_numpy() + slack)))
+        return _cells_within(np.stack(vectors), homes.to_numpy(), radii, centres)
+
+    at_home = materialize(_best(matches(housed), k), "home-matches")
+    last = at_home.where(F.col("place") == k).select("id", "similarity")
+    cells = cells_in_reach("vector", "cell", "similarity").alias("cells")
+    routed = materialize(housed.join(last, "id", "left").select(*points.columns, cells), "routes")
+    away = matches(routed.select(*points.columns, F.explode("cells").alias("cell")))
+    return _best(at_home.drop("place").union(away), k)
+
+
+def _fit_centres(points: DataFrame, count: int) -> np.ndarray:
+    """The directions of at most ``count`` cells, after a few passes from a division by hash."""
+    cell = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    for _ in range(_FITTING_PASSES):
+        placed = points.select(cell.alias("cell"), F.col("vector").cast("array<double>"))
+        parts = placed.mapInPandas(_sums_by_cell, placed.schema)
+        sums = parts.select("cell", F.posexplode("vector")).groupBy("cell", "pos").sum("col")
+        table = sums.toArrow().to_pandas().pivot(index="cell", columns="pos").to_numpy()
+        centres = table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), _ROUNDING)
+        cell = _nearest_centre(centres)
+    return centres
+
+
+def _sums_by_cell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for cell, vectors in batch.groupby("cell")["vector"]:
+            sums[cell] = sums.get(cell, 0) + np.stack(vectors.to_list()).sum(axis=0)
+    if sums:
+        yield pd.DataFrame({"cell": list(sums), "vector": list(sums.values())})
+
+
+def _closeness(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return vectors @ centres.T - (centres**2).sum(axis=1) / 2
+
+
+def _nearest_centre(centres: np.ndarray) -> Column:
+    @F.pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(_closeness(np.stack(vectors), centres).argmax(axis=1))
+
+    return nearest("vector")
+
+
+def _cells_within(
+    vectors: np.ndarray, homes: np.ndarray, radii: np.ndarray, centres: np.ndarray
+) -> pd.Series:
+    """Another cell lies beyond the plane halfway between its centre and that of a point's own."""
+    closeness = _closeness(vectors, centres)
+    in_reach = np.zeros(closeness.shape, bool)
+    for home in np.unique(homes):
+        own = (homes == home) & (radii > 0)
+        gaps = np.linalg.norm(centres - centres[home], axis=1)
+        lead = closeness[own, home][:, None] - closeness[own]
+        with np.errstate(invalid="ignore"):
+            in_reach[own] = ~(lead > np.outer(radii[own], gaps) + _ROUNDING)
+        in_reach[own, home] = False
+    return pd.Series([np.flatnonzero(cells).astype(np.int32) for cells in in_reach])
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    return _ranked(matches).where(F.col("place") <= k).select("id", "place", "peer", "similarity")
-
-
-def _probes_needed(trial: DataFrame, k: int, recall: float, slack: float) -> int:
-    """In how many cells the trial points find ``recall`` of their ``k`` good enough matches."""
-    point = Window.partitionBy("id")
-    kth_best = F.min(F.when(F.col("place") <= k, F.col("similarity"))).over(point)
-    first_found = (
-        _ranked(trial)
-        .withColumn("good_enough", F.col("similarity") >= kth_best - slack)
-        .where("good_enough")
-        .withColumn("nth", F.row_number().over(point.orderBy("probe")))
-        .where(F.col("nth") <= k)
-    )
-    return 1 + (first_found.agg(F.ceil(F.percentile("probe", recall))).first()[0] or 0)
-
-
-def _nearest_cells(vectors: pd.Series, centres: np.ndarray, count: int) -> pd.Series:
-    closeness = np.stack(vectors) @ centres.T - (centres**2).sum(axis=1) / 2
-    return pd.Series(list(np.argsort(-closeness, axis=1)[:, :count].astype(np.int32)))
+    best_first = Window.partitionBy("id").orderBy(F.desc("similarity"), "peer")
+    ranked = matches.withColumn("place", F.row_number().over(best_first))
+    return ranked.where(F.col("place") <= k).select("id", "place", "peer", "similarity")
 
 
 def _best_in_tile(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     # In id order, the first of several equal maxima is also the one that wins the tie.
     candidates = candidates.sort_values("id")
     ids, peers = seekers["id"].to_numpy(), candidates["id"].to_numpy()
-    similarity = np.stack(seekers["vector"].to_list()) @ np.stack(candidates["vector"].to_list()).T
+    left, right = (np.stack(side["vector"].to_list(), dtype=float) for side in (seekers, candidates))
+    # The last digits depend on the order of summing, and must not break ties.
+    similarity = np.round(left @ right.T, 12)
     _, own_row, own_column = np.intersect1d(ids, peers, return_indices=True)
     similarity[own_row, own_column] = -np.inf
     if "order" in seekers:
@@ -114,8 +132,7 @@ def _best_in_tile(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     rows, found = np.arange(len(ids)), []
     for _ in range(k):
         best = similarity.argmax(axis=1)
-        scores = similarity[rows, best]
-        found.append(seekers[["id", "probe"]].assign(peer=peers[best], similarity=scores))
+        found.append(seekers[["id"]].assign(peer=peers[best], similarity=similarity[rows, best]))
         similarity[rows, best] = -np.inf
     matches = pd.concat(found)
     return matches[np.isfinite(matches["similarity"])]

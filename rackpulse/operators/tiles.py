@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from rackpulse.sources.scratch import materialize
 
-MAX_CELLS = 1024
-
 _TILE = ("cell", "left_chunk", "right_chunk")
 
 

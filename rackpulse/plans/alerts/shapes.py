@@ -94,8 +94,7 @@ def discover_shapes(
     names = F.lit([describe_shape(centre) for centre in centres]).cast("array<string>")
     # One row per shape.
     sizes = F.broadcast(clustered.groupBy("cluster_id").agg(F.count("*").alias("shape_episodes")))
-    points = curves.select("id", "order", F.col("vector").cast("array<float>").alias("vector"))
-    precedents = nearest_neighbours(points, matches, recall=0.9, slack=0.03)
+    precedents = nearest_neighbours(curves.select("id", "order", "vector"), matches)
     peer = F.from_json("peer", curves.select(*_EPISODE).schema)
     return (
         clustered.join(sizes, "cluster_id")

@@ -12,16 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
-from rackpulse.functions.clock import MINUTE
-from rackpulse.operators.neighbours import MAX_DIMENSIONS, nearest_neighbours
+from rackpulse.operators.neighbours import nearest_neighbours
 from rackpulse.operators.readings import load_readings
 from rackpulse.operators.summaries import minute_summaries
-from rackpulse.operators.windows import TimeSpan
 from rackpulse.sources.scratch import materialize
 
-# Folding blurs similarities a little, so this many times more candidates are measured exactly.
-_OVERFETCH = 4
-
 
 def unit_profiles(readings: DataFrame, min_minutes: int = 10, min_range: float = 0.01) -> DataFrame:
     """Each profile at length one, as a ``weight`` per minute; short or flat ones are left out."""
@@ -38,50 +33,27 @@ def unit_profiles(readings: DataFrame, min_minutes: int = 10, min_range: float =
     return joined.select("server_id", "minute_start", weight)
 
 
-def fold_profiles(profiles: DataFrame, dimensions: int) -> DataFrame:
-    """Profiles as vectors of a fixed length, however long the history.
-
-    Minutes wrap around with a random sign each (a count sketch), which keeps cosines unbiased, and
-    exact as long as the history is no longer than the vector.
-    """
-    minute = (F.col("minute_start") / MINUTE).cast("long")
-    sign = F.pmod(F.xxhash64(minute), F.lit(2)) * 2 - 1
-    axis = F.pmod(minute, F.lit(dimensions)).alias("axis")
-    folded = profiles.groupBy("server_id", axis).agg(F.sum(F.col("weight") * sign).alias("weight"))
-    sparse = folded.groupBy("server_id").agg(F.collect_list(F.struct("axis", "weight")).alias("at"))
+def profile_vectors(profiles: DataFrame) -> DataFrame:
+    """Whole profiles as vectors, with an axis for every minute in which any server has a mean."""
+    # One number per minute of the calendar, whatever the size of the fleet.
+    minutes = np.sort(profiles.select("minute_start").distinct().toArrow()[0].to_numpy())
 
-    def dense(axes: pd.Series, weights: pd.Series) -> pd.Series:
-        vectors = (np.bincount(*entries, dimensions) for entries in zip(axes, weights))
-        return pd.Series([vector.astype(np.float32) for vector in vectors])
+    @F.pandas_udf("array<double>")
+    def dense(starts: pd.Series, weights: pd.Series) -> pd.Series:
+        axes = map(minutes.searchsorted, starts)
+        return pd.Series([np.bincount(*entries, len(minutes)) for entries in zip(axes, weights)])
 
-    vector = F.pandas_udf(dense, "array<float>")("at.axis", "at.weight")
-    return sparse.select(F.col("server_id").alias("id"), vector.alias("vector"))
+    entries = F.collect_list(F.struct("minute_start", "weight")).alias("at")
+    sparse = profiles.groupBy(F.col("server_id").alias("id")).agg(entries)
+    return sparse.select("id", dense("at.minute_start", "at.weight").alias("vector"))
 
 
-def find_lookalikes(
-    readings: DataFrame, peers: int = 3, max_dimensions: int = MAX_DIMENSIONS
-) -> DataFrame:
-    """Each server's most similar ``peers``. The search is approximate, the similarities exact."""
+def find_lookalikes(readings: DataFrame, peers: int = 3, slack: float = 0.008) -> DataFrame:
+    """Each server's most similar ``peers``; one that is passed over is at most ``slack`` better."""
     profiles = materialize(unit_profiles(readings), "profiles")
-    span = TimeSpan.of(profiles, "minute_start", "minute_start")
-    minutes = 1 if span.is_empty else (span.latest - span.earliest) // MINUTE + 1
-    vectors = materialize(fold_profiles(profiles, min(minutes, max_dimensions)), "profile-vectors")
-    wanted = peers if minutes <= max_dimensions else peers * _OVERFETCH
-    candidates = nearest_neighbours(vectors, wanted, slack=0.008)
-    pairs = candidates.select("id", "peer").toDF("server_id", "peer_id")
-
-    peer_profiles = profiles.toDF("peer_id", "minute_start", "peer_weight")
-    cosine = F.sum(F.col("weight") * F.coalesce("peer_weight", F.lit(0.0)))
-    measured = (
-        pairs.join(profiles, "server_id")
-        .join(peer_profiles, ["peer_id", "minute_start"], "left")
-        .groupBy("server_id", "peer_id")
-        .agg(F.round(cosine, 12).alias("similarity"))
-    )
-    closest_first = Window.partitionBy("server_id").orderBy(F.desc("similarity"), "peer_id")
-    place = F.row_number().over(closest_first).alias("place")
-    ranked = measured.select("server_id", place, "peer_id", "similarity")
-    return ranked.where(F.col("place") <= peers)
+    vectors = materialize(profile_vectors(profiles), "profile-vectors")
+    found = nearest_neighbours(vectors, peers, slack)
+    return found.withColumnsRenamed({"id": "server_id", "peer": "peer_id"})
 
 
 @named_query

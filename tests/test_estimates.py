@@ -74,10 +74,23 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert row.samples == pytest.approx(len(set(zip(group.server_id, group.ts_sec))), rel=0.05)
 
 
-@pytest.mark.parametrize("max_dimensions", [24, 2048])
-def test_lookalikes_are_near_the_best_and_measured_exactly(
-    spark, data_dir, readings, max_dimensions
-):
+def test_lookalikes_hold_over_days_of_unrelated_loads(compiling, tmp_path):
+    loads = np.random.default_rng(11).uniform(0, 100, size=(1500, 3 * 1440))
+    servers, minutes = np.indices(loads.shape).reshape(2, -1)
+    table = pd.DataFrame({"server": servers, "ts_sec": 60 * minutes, "value": loads.ravel()})
+    table.to_parquet(tmp_path / "loads.parquet", row_group_size=500_000)
+    readings = compiling.read.parquet(f"{tmp_path}/loads.parquet").selectExpr(
+        "'cpu' AS metric", "string(server) AS server_id", "ts_sec", "value"
+    )
+    found = lookalikes.find_lookalikes(readings).toPandas()
+
+    cosines = np.corrcoef(loads) - 2 * np.eye(len(loads))
+    ids, peers = found.server_id.astype(int), found.peer_id.astype(int)
+    assert len(found) == 4500 and np.allclose(found.similarity, cosines[ids, peers])
+    assert (found.similarity >= np.sort(cosines)[ids, -3] - 0.01).all()
+
+
+def test_lookalikes_are_near_the_best_and_measured_exactly(spark, data_dir, readings):
     means = minute_means(readings).unstack()
     means = means[(means.count(axis=1) >= 10) & (means.max(axis=1) - means.min(axis=1) > 0.01)]
     profiles = means.sub(means.mean(axis=1), axis=0).fillna(0)
@@ -85,14 +98,14 @@ def test_lookalikes_are_near_the_best_and_measured_exactly(
     cosines = profiles @ profiles.T
 
     of_cpu = load_readings(spark, data_dir, ["cpu"])
-    rows = lookalikes.find_lookalikes(of_cpu, max_dimensions=max_dimensions).collect()
+    rows = lookalikes.find_lookalikes(of_cpu).collect()
     assert sorted(row[:2] for row in rows) == [(s, n) for s in profiles.index for n in (1, 2, 3)]
     near = 0
     for row in rows:
         others = cosines[row.server_id].drop(row.server_id)
         assert row.similarity == pytest.approx(others[row.peer_id], abs=1e-9)
         near += row.similarity >= others.nlargest(3).min() - 0.01
-    assert near >= 0.9 * len(rows)
+    assert near == len(rows)
 
 
 def test_anomaly_scores_are_squared_mahalanobis_distances(spark, data_dir, readings):

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from rackpulse.operators.clustering import cluster
+from rackpulse.operators.clustering import NotConvergedError, cluster
 from rackpulse.operators.components import connected_components, local_stars
 from rackpulse.operators.neighbours import nearest_neighbours
 from rackpulse.operators.similar_sets import group_similar_sets
@@ -63,8 +63,8 @@ def test_set_groups_are_exact(spark, threshold, tile_rows):
     assert tuples(group_similar_sets(rows, threshold, tile_rows)) == expected
 
 
-@pytest.mark.parametrize(("noise", "cell_rows"), [(0.3, 60), (30.0, 60), (30.0, 200)])
-def test_neighbour_search_keeps_its_recall_with_or_without_structure(spark, noise, cell_rows):
+@pytest.mark.parametrize("noise", [0.3, 30.0])
+def test_neighbour_search_is_exact_with_or_without_structure(spark, noise):
     chance = np.random.default_rng(8)
     vectors = np.repeat(chance.normal(size=(12, 24)), 50, axis=0)
     vectors += chance.normal(scale=noise, size=vectors.shape)
@@ -72,18 +72,23 @@ def test_neighbour_search_keeps_its_recall_with_or_without_structure(spark, nois
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -2)
 
-    found = nearest_neighbours(points_of(spark, vectors), 3, cell_rows=cell_rows).toPandas()
+    found = nearest_neighbours(points_of(spark, vectors), 3).toPandas()
     ids, peers = found["id"].astype(int), found["peer"].astype(int)
     assert len(set(zip(ids, peers))) == len(found) == 3 * len(vectors)
     assert np.allclose(found["similarity"], cosines[ids, peers])
-    recall = np.mean(cosines[ids, peers] >= np.sort(cosines)[ids, -3])
-    assert recall >= (1 if cell_rows == 200 else 0.93)
+    assert (cosines[ids, peers] >= np.sort(cosines)[ids, -3]).all()
 
 
-def test_clustering_converges_from_a_poor_sample_whatever_the_layout(spark):
+def test_clustering_that_does_not_settle_says_so(spark):
+    points = points_of(spark, np.random.default_rng(1).normal(size=(300, 2)))
+    with pytest.raises(NotConvergedError):
+        cluster(points, 4, max_passes=1)
+
+
+def test_clustering_converges_whatever_the_layout(spark):
     vectors = np.random.default_rng(9).normal(size=(90, 2)) + np.arange(90)[:, None] % 3 * 4
     points = points_of(spark, vectors)
-    clustered, means = cluster(points, 3, sample_size=2)
+    clustered, means = cluster(points, 3)
     rows = clustered.collect()
     for row in rows:
         distances = np.linalg.norm(means - row.vector, axis=1)
@@ -91,10 +96,10 @@ def test_clustering_converges_from_a_poor_sample_whatever_the_layout(spark):
         assert row.distance == pytest.approx(distances.min())
     members = [[row.vector for row in rows if row.cluster_id == index] for index in range(3)]
     assert np.allclose(means, [np.mean(group, axis=0) for group in members])
-    assert np.allclose(cluster(points.repartition(5), 3, sample_size=2)[1], means)
+    assert np.allclose(cluster(points.repartition(5), 3)[1], means)
 
 
 def test_rare_points_get_the_clusters_that_are_left(spark):
     points = points_of(spark, [[0.1]] * 50 + [[1.0], [2.0]])
-    _, means = cluster(points, 5, sample_size=3)
+    _, means = cluster(points, 5)
     assert sorted(means[:, 0]) == pytest.approx([0.1, 1.0, 2.0])
