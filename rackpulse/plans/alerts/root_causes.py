@@ -5,20 +5,21 @@ incident. An *incident* is instead a burst: a stretch in which far more servers
 is usual that day. Bursts are sought in two kinds of *scope*: the whole fleet, and each group of
 servers that habitually alert together, whose bursts would drown in the fleet's background.
 
-The suspects are those metrics of the servers involved that rose above their recent level and were
-high during the incident, ranked by how early and how far. That is evidence from timing, not proof.
+The suspects are the metrics that stood above their usual level during the incident, on any server
+that was alerting then. They are ranked by how early and how far they rose. That is evidence from
+timing, not proof.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
 from rackpulse.functions.clock import DAY, MINUTE, floor_to
 from rackpulse.metrics import METRICS, Thresholds
 from rackpulse.operators.concurrency import concurrently
-from rackpulse.operators.intervals import points_within
+from rackpulse.operators.intervals import overlaps
 from rackpulse.operators.readings import SERIES, load_samples, side_by_side
 from rackpulse.operators.series import merge_runs
 from rackpulse.operators.windows import TimeSpan, WindowGrid, each_window, window_ranges
@@ -32,26 +33,28 @@ FLEET = "fleet"
 _STEP = 10
 _BURST = WindowGrid(size=MINUTE, slide=_STEP)
 _BURST_SIGMAS = 5
-# A cause may show this long before the first alert; the time before that is its baseline.
-_LEAD_SECONDS = 3 * MINUTE
-_BASELINE_SECONDS = 10 * MINUTE
+# A lead counts most at this length. A rise long before that is ever more likely to be unrelated.
+_TELLING_LEAD = 30 * MINUTE
 _RAISED_SIGMAS = 3
 # A flat series would make any wobble look dramatic, so its spread is at least this share of the
 # metric's threshold.
 _LEAST_SPREAD = 0.02
 
+# All servers of a fleet-wide flood share one scope and time, so joins also spread them over lanes.
+_LANES = 64
+
 _INCIDENT = ["scope", "incident_start", "incident_end", "servers"]
 
 
 def scoped_onsets(history: AlertHistory, min_servers: int) -> DataFrame:
-    """When each server's episodes began, once for the fleet and once for any group it is in."""
+    """When episodes began and ended, once for the fleet and once for their server's group."""
     groups = group_co_alerting(history.traffic, history.thresholds)
     scopes = F.array_compact(F.array(F.lit(FLEET), F.concat(F.lit("group of "), "group_id")))
     return (
         find_episodes(history)
         .join(groups.where(F.col("group_size") >= min_servers), "server_id", "left")
         .withColumn("scope", F.explode(scopes))
-        .select("scope", "server_id", floor_to("episode_start", _STEP).alias("ts_sec"))
+        .select("scope", "server_id", floor_to("episode_start", _STEP).alias("ts_sec"), "episode_end")
     )
 
 
@@ -79,60 +82,76 @@ def find_bursts(onsets: DataFrame, span: TimeSpan, min_servers: int) -> DataFram
 
 
 def incident_members(bursts: DataFrame, onsets: DataFrame) -> DataFrame:
-    """One row per incident and server whose episode began in it.
+    """One row per incident and server that alerted in it, even if it had begun to before.
 
-    ``incident_start`` and ``incident_end`` are the first and last such beginning.
+    ``incident_start`` and ``incident_end`` are the first and last onset inside the burst, and
+    ``servers`` counts those that set off there.
     """
-    members = (
-        points_within(bursts, ("start", "end"), onsets, "ts_sec", ["scope"], _STEP)
-        .groupBy("scope", "start", "server_id")
-        .agg(F.min("ts_sec").alias("first"), F.max("ts_sec").alias("last"))
+    burst = ["scope", "start"]
+    every_lane = F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))
+    laned = onsets.withColumn("lane", F.pmod(F.hash("server_id"), F.lit(_LANES)))
+    alerting = overlaps(
+        bursts.withColumn("lane", every_lane),
+        ("start", "end"),
+        laned,
+        ("ts_sec", "episode_end"),
+        ["scope", "lane"],
+    )
+    onset = F.when(F.col("ts_sec") >= F.col("start"), F.col("ts_sec"))
+    members = alerting.groupBy(*burst, "lane", "server_id").agg(
+        F.min(onset).alias("first"), F.max(onset).alias("last")
     )
-    incidents = members.groupBy("scope", "start").agg(
+    incidents = members.groupBy(*burst).agg(
         F.min("first").alias("incident_start"),
         F.max("last").alias("incident_end"),
-        F.count("*").alias("servers"),
+        F.count("first").alias("servers"),
     )
-    joined = members.join(materialize(incidents, "incidents"), ["scope", "start"])
+    joined = members.join(incidents.withColumn("lane", every_lane), [*burst, "lane"])
     return joined.select(*_INCIDENT, "server_id")
 
 
-def weigh_suspects(members: DataFrame, steps: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """The members' metrics that rose, from ``steps``, which are peaks per server and ten seconds.
+def raised_runs(steps: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The unbroken stretches, however long, in which a series is above its level of that day.
 
-    A suspect ``rose_at`` the start of the unbroken rise that leads to its peak in the incident, so
-    an earlier blip is not mistaken for the cause, nor is a metric that had long been high. In the
-    ``score``, a minute's lead over the first alert weighs as much as a tenfold ``peak_sigmas``.
+    ``steps`` are peaks per server and ten seconds. A run lasts from ``rose_at`` to ``fell_at``.
     """
-    second, began = F.col("ts_sec"), F.col("incident_start")
-    watched_from = began - _LEAD_SECONDS
-    reach = {"from": watched_from - _BASELINE_SECONDS, "to": F.col("incident_end") + MINUTE}
-    nearby = (
-        points_within(members.withColumns(reach), ("from", "to"), steps, "ts_sec", ["server_id"])
-        .unpivot([*_INCIDENT, "server_id", "ts_sec"], list(METRICS), "metric", "value")
-        .where(F.col("value").isNotNull())
+    day = Window.partitionBy("server_id", floor_to("ts_sec", DAY))
+
+    def in_sigmas(metric: str) -> Column:
+        # A surge would inflate a mean and deviation. It barely moves the median, or the 16th
+        # percentile, which normally lies one standard deviation below it.
+        low, middle = (F.percentile(metric, share).over(day) for share in (0.16, 0.5))
+        spread = F.greatest(middle - low, F.lit(getattr(thresholds, metric) * _LEAST_SPREAD))
+        return F.try_divide(F.col(metric) - middle, spread).alias(metric)
+
+    pieces = (
+        steps.select("server_id", F.col("ts_sec").alias("start"), *map(in_sigmas, METRICS))
+        .unpivot(["server_id", "start"], list(METRICS), "metric", "peak_sigmas")
+        .dropna()
+        .withColumns({"end": F.col("start") + _STEP, "raised": F.col("peak_sigmas") > _RAISED_SIGMAS})
     )
+    peak = F.max("peak_sigmas").alias("peak_sigmas")
+    runs = merge_runs(pieces, SERIES, [peak], same=["raised"], keep=F.col("raised"))
+    return runs.withColumnsRenamed({"start": "rose_at", "end": "fell_at"}).drop("raised")
+
 
-    suspect = Window.partitionBy(*_INCIDENT, *SERIES)
-    baseline, sigmas = F.when(second < watched_from, F.col("value")), F.col("sigmas")
-    # An earlier surge would inflate a mean and deviation. It barely moves the median, or the 16th
-    # percentile, which normally lies one standard deviation below it.
-    low, middle = (F.percentile(baseline, share).over(suspect) for share in (0.16, 0.5))
-    level = F.coalesce(middle, F.min("value").over(suspect))
-    spread = F.greatest(middle - low, thresholds.by_metric() * _LEAST_SPREAD)
-    first_peak = F.min(F.when(second >= began, F.struct(-sigmas, "ts_sec")))
-    is_calm = (sigmas <= _RAISED_SIGMAS) & (second < F.col("peak.ts_sec"))
+def weigh_suspects(members: DataFrame, steps: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """The members' metrics that were raised during the incident, each with its highest such run.
+
+    A blip that was over by then is no suspect. In the ``score``, a minute's lead over the first
+    alert weighs about as much as a tenfold ``peak_sigmas``; very long leads fade but stay listed.
+    """
+    during = members.withColumn("until", F.col("incident_end") + MINUTE)
+    runs = raised_runs(steps, thresholds)
+    met = overlaps(during, ("incident_start", "until"), runs, ("rose_at", "fell_at"), ["server_id"])
+    lead = F.col("lead_seconds")
+    fading = F.exp(-F.greatest(lead, F.lit(0)) / _TELLING_LEAD)
     return (
-        nearby.withColumn("sigmas", (F.col("value") - level) / spread)
-        .where(second >= watched_from)
-        .withColumn("peak", first_peak.over(suspect))
-        .withColumn("last_calm", F.max(F.when(is_calm, second)).over(suspect))
-        .where(second > F.col("last_calm"))
-        .groupBy(*_INCIDENT, "server_id", "metric")
-        .agg(F.min(second).alias("rose_at"), F.max(sigmas).alias("peak_sigmas"))
-        .where(F.col("peak_sigmas") > _RAISED_SIGMAS)
-        .withColumn("lead_seconds", began - F.col("rose_at"))
-        .withColumn("score", F.col("lead_seconds") / MINUTE + F.log10("peak_sigmas"))
+        met.groupBy(*_INCIDENT, "server_id", "metric")
+        .agg(F.max(F.struct("peak_sigmas", "rose_at")).alias("run"))
+        .select(*_INCIDENT, "server_id", "metric", "run.rose_at", "run.peak_sigmas")
+        .withColumn("lead_seconds", F.col("incident_start") - F.col("rose_at"))
+        .withColumn("score", fading * lead / MINUTE + F.log10("peak_sigmas"))
     )
 
 

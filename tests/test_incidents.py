@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+
 from rackpulse.metrics import METRICS, Thresholds
 from rackpulse.operators.readings import load_samples
 from rackpulse.plans.alerts.episodes import alert_episodes
 from rackpulse.plans.alerts.root_causes import incident_root_cause_ranking
-from rackpulse.plans.alerts.shapes import discover_shapes, incident_shape_discovery
+from rackpulse.plans.alerts.shapes import discover_shapes, episode_curves, incident_shape_discovery
 from tests.builders import landed_tables, tuples, write_tables
 
 
@@ -42,6 +45,31 @@ def test_the_metric_that_rose_first_ranks_first_even_below_its_threshold(spark,
         assert suspects == [surge[:3] for surge in (cause, *spread)]
 
 
+def test_causes_rank_first_however_early_they_rose_or_alerted(spark, tmp_path):
+    starts = (1000, 2500, 4500, 6500)
+    floods = [(f"s{n}", "net", at + 10 * n, at + 200, 1.5) for at in starts for n in range(5)]
+    causes = [
+        ("s1", "disk", 1000 - 60, 1200, 0.8),
+        ("s2", "disk", 2500 - 240, 2700, 0.8),
+        ("s3", "mem", 4500 - 900, 4700, 0.8),
+        ("s6", "net", 6500 - 90, 6700, 1.5),
+    ]
+    ranking = incident_root_cause_ranking(spark, fleet(tmp_path, floods + causes))
+    leaders = ranking.where("scope = 'fleet' AND place = 1").select("server_id", "metric", "rose_at")
+    assert tuples(leaders) == [cause[:3] for cause in causes]
+
+
+def test_precedents_are_the_closest_earlier_episodes(spark, small_dir):
+    episodes, samples = alert_episodes(spark, small_dir), load_samples(spark, small_dir)
+    curves = episode_curves(episodes, samples, Thresholds()).collect()
+    matches = discover_shapes(episodes, samples).dropna(subset="place").orderBy("place").collect()
+    assert len(curves) > 16
+    for curve in curves:
+        earlier = (other for other in curves if other.episode_start < curve.episode_start)
+        best = sorted((np.dot(curve.vector, other.vector) for other in earlier), reverse=True)[:3]
+        assert [row.similarity for row in matches if row[:3] == curve[:3]] == pytest.approx(best)
+
+
 def test_planted_shapes_are_named_and_matched_with_earlier_ones(spark, tmp_path):
     floods = [(f"s{n}", "net", 500 + 700 * n, 560 + 700 * n, 1.2 + n / 5) for n in range(6)]
     leaks = [(f"s{n}", "mem", 5000 + 300 * n, 5600 + 300 * n, 1.2) for n in range(5)]
