@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from fnmatch import fnmatchcase
 
@@ -39,6 +40,16 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._handle))
 
+    def fingerprint(self) -> str:
+        """Changes whenever a file at or below this path is added, removed or rewritten."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        files, facts = self._files.listFiles(self._handle, True), []
+        while files.hasNext():
+            file = files.next()
+            facts.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+        return hashlib.sha256("\n".join(sorted(facts)).encode()).hexdigest()[:16]
+
     def holds_only(self, pattern: str) -> bool:
         """Whether this is a folder in which all names but the hidden ones match a glob pattern."""
         visible = (name for name in self.names() if not name.startswith(("_", ".")))

@@ -17,6 +17,7 @@ from rackpulse.operators.routing import CPU_MEM_CONSUMER, NET_DISK_CONSUMER, Con
 from rackpulse.operators.windows import WindowGrid
 from rackpulse.plans.reports.cpu_mem import run_cpu_mem_report
 from rackpulse.plans.reports.net_disk import run_net_disk_report
+from rackpulse.sources.files import Location
 from rackpulse.sources.reports import WrittenReport
 from rackpulse.sources.samples import WIDE_SAMPLES_DATE, table_path
 from rackpulse.sources.scratch import scratch_folder
@@ -64,11 +65,19 @@ def _publish_and_land(
     spark: SparkSession, consumer: Consumer, source: str, work_dir: str, run_date: date | None
 ) -> dict[str, str]:
     topics = f"{work_dir}/topic_messages"
-    run_publish(spark, source, topics, run_date)
+    run_publish(spark, source, topics, _remembered_date(spark, source, work_dir, run_date))
     subscription = Subscription(topics, f"{work_dir}/progress/{consumer.name}")
     return run_ingest(spark, consumer, subscription, work_dir)
 
 
+def _remembered_date(spark: SparkSession, source: str, work_dir: str, given: date | None) -> date:
+    """The given date, else the one that this file first had, so that midnight changes nothing."""
+    dates = Location(spark, f"{work_dir}/progress/dates/{Location(spark, source).fingerprint()}")
+    if not dates.names():
+        (dates / (given or date.today()).isoformat()).touch()
+    return given or date.fromisoformat(dates.names()[0])
+
+
 @named_query
 def cpu_mem_end_to_end(
     spark: SparkSession, data_dir: str, run_date: date = WIDE_SAMPLES_DATE

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from datetime import date
 
@@ -21,9 +20,8 @@ log = logging.getLogger(__name__)
 
 
 def publication_name(spark: SparkSession, source: str, run_date: date) -> str:
-    """What identifies the sending of one sample file for one date."""
-    digest = hashlib.sha256(Location(spark, source).uri().encode()).hexdigest()
-    return f"{run_date.isoformat()}-{digest[:16]}"
+    """What identifies the sending of one version of a sample file for one date."""
+    return f"{run_date.isoformat()}-{Location(spark, source).fingerprint()}"
 
 
 def run_publish(
@@ -32,7 +30,7 @@ def run_publish(
     """Send every row of a wide sample file to the four topics; returns the rows sent.
 
     The file holds times of day only, so ``run_date`` (today by default) supplies the date. A
-    folder that already holds this file for this date is left as it is, and 0 is returned.
+    folder that already holds this file, unchanged, for this date is left alone and 0 is returned.
     """
     run_date = run_date or date.today()
     topics = open_topics(spark, destination)
