@@ -10,6 +10,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from rackpulse.sources.scratch import materialize, scratch_folder
 log = logging.getLogger(__name__)
 
 _FINISHED = "_SUCCESS"
+_MADE_FROM = "_INPUT-"
 
 
 def build_daily_reports(
@@ -66,17 +68,22 @@ def run_daily_reports(
 ) -> DataFrame:
     """Write ordered CSV reports to ``output/day=<date>``; returns the rows of this run's days.
 
-    Without ``days`` the job reports every day that has no finished report yet, which also resumes
-    a stopped run. Named ``days`` are reported afresh, and only their folders are replaced.
+    Without ``days`` the job reports every day whose report is unfinished or was made from other
+    rows than it has now, which also resumes a stopped run. Named ``days`` are reported afresh.
+    Only the folders of the reported days are replaced.
     """
     folder = Location(spark, output)
     date_text = F.left("time_text", F.lit(10))
-    if days is None:
-        finished = [name for name in folder.names() if (folder / f"{name}/{_FINISHED}").exists()]
-        wanted = ~date_text.isin([name.removeprefix("day=") for name in finished])
-    else:
-        wanted = date_text.isin([day.isoformat() for day in days])
-    landed = read_landed(spark, {"cpu": cpu_path, "mem": mem_path}).where(wanted)
+    named = [day.isoformat() for day in days or ()]
+    landed = read_landed(spark, {"cpu": cpu_path, "mem": mem_path})
+    inputs = _fingerprints(landed if days is None else landed.where(date_text.isin(named)))
+
+    def marks(day: str) -> list[Location]:
+        return [folder / f"day={day}/{name}" for name in (_MADE_FROM + inputs[day], _FINISHED)]
+
+    outdated = (day for day in inputs if not all(mark.exists() for mark in marks(day)))
+    wanted = list(outdated) if days is None else named
+    landed = landed.where(date_text.isin([day for day in wanted if day in inputs]))
     seconds = materialize(paired_seconds(landed).withColumn("day", utc_day("ts_sec")), "daily")
 
     spread = seconds.groupBy("day").agg((F.max("ts_sec") - F.min("ts_sec")).alias("seconds"))
@@ -88,16 +95,25 @@ def run_daily_reports(
         lines = build_daily_reports(in_step, thresholds, grid, ordered=True).drop("win_start")
         writer = csv_writer(lines).partitionBy("day").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(output)
-        for day in step:
-            (folder / f"day={day}/{_FINISHED}").touch()
+        for mark in chain.from_iterable(map(marks, step)):
+            mark.touch()
         log.info("reported %s through %s", step[0], step[-1])
 
     rows = build_daily_reports(seconds, thresholds, grid)
-    for day in {day.isoformat() for day in days or ()}.difference(due):
-        write_report(rows.drop("day").limit(0), f"{output}/day={day}")
+    for day in set(wanted).difference(due):
+        if day in named or (folder / f"day={day}").exists():
+            write_report(rows.drop("day").limit(0), f"{output}/day={day}")
     return rows
 
 
+def _fingerprints(landed: DataFrame) -> dict[str, str]:
+    """For each date of the calendar that rows begin with, their number and a checksum of them."""
+    checksum = F.sum(F.xxhash64(*landed.columns).cast("decimal(20,0)"))
+    days = landed.groupBy(F.left("time_text", F.lit(10)).alias("day")).agg(F.count("*"), checksum)
+    dated = days.where(F.col("day").try_cast("date").cast("string") == F.col("day"))
+    return {day: f"{rows}-{total}" for day, rows, total in dated.collect()}
+
+
 @named_query
 def cpu_mem_daily_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cpu and memory report of each day on its own."""

@@ -7,6 +7,8 @@ Only stale blocks are computed again, from just the stretch of the landed tables
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from rackpulse.plans.reports.net_disk import (
     peaks,
     report_rows,
 )
+from rackpulse.sources.files import Location, OwnFolder
 from rackpulse.sources.samples import load_landed
 from rackpulse.sources.scratch import materialize, scratch_folder
 from rackpulse.sources.tables import Table
@@ -40,6 +43,8 @@ _REPORT = """
 """
 _BLOCK = ["server_id", "block"]
 _BUILT = "_BUILT"
+_UNDER_WAY = "_refreshes"
+_MADE_UP_FOR = "_CLOSED"
 
 
 class StoredReport:
@@ -76,21 +81,46 @@ class StoredReport:
             self.build(landed.unionByName(arrived))
             return self.read().withColumn("action", F.lit("inserted"))
 
-        fresh, stored = self._recompute_stale(landed, NetDiskLoad.of(arrived, self.grid))
+        stopped = self._stopped_refreshes()
+        held = self._counted_blocks() if stopped else self._complete_blocks()
+        fresh, stored = self._recompute_stale(landed, NetDiskLoad.of(arrived, self.grid), held)
         changes = materialize(_differences(fresh, stored), "report-changes")
         updated = changes.where(F.col("action") == "updated").drop("action")
 
         def with_updates(rows: DataFrame) -> DataFrame:
             return rows.join(updated, _same_row(rows, updated), "left_anti").unionByName(updated)
 
+        mark = OwnFolder(self.table.spark, f"{self.table.folder.path}/{_UNDER_WAY}/{uuid.uuid4()}")
         self.table.rewrite(self.table.partitions_of(updated), with_updates)
         self.table.append(changes.where(F.col("action") == "inserted"))
+        for earlier in stopped:
+            (earlier / _MADE_UP_FOR).touch()
+        mark.remove()
         return changes.drop("block")
 
-    def _recompute_stale(self, landed: DataFrame, new: NetDiskLoad) -> tuple[DataFrame, DataFrame]:
-        """The rows that the stale blocks should have, and the stored partitions they lie in."""
+    def _stopped_refreshes(self) -> list[Location]:
+        folder = self.table.folder / _UNDER_WAY
+        marks = (folder / name for name in folder.names())
+        return [mark for mark in marks if not (mark / _MADE_UP_FOR).exists()]
+
+    def _counted_blocks(self) -> DataFrame:
+        """What is stored, found by reading it all: a stopped refresh can leave holes anywhere."""
         extent = F.min("win_start").alias("first"), F.max("win_start").alias("last")
-        held = self.table.read().groupBy(*_BLOCK).agg(F.count("*").alias("rows"), *extent)
+        return self.table.read().groupBy(*_BLOCK).agg(F.count("*").alias("rows"), *extent)
+
+    def _complete_blocks(self) -> DataFrame:
+        """The same for a finished report, whose outermost blocks tell its servers and its grid."""
+        blocks = sorted(map(int, self.table.partition_names()))
+        outermost = self.table.read().where(F.col("block").isin(blocks[0], blocks[-1]))
+        grid = self.grid.aligned_over(TimeSpan.of(outermost, "win_start", "win_start"))
+        ranges = full_ranges(outermost.select("server_id").distinct(), grid)
+        present = ranges.where(F.col("block").isin(blocks)).withColumn("rows", _rows_due(grid))
+        return present.withColumnsRenamed({"from_start": "first", "to_start": "last"})
+
+    def _recompute_stale(
+        self, landed: DataFrame, new: NetDiskLoad, held: DataFrame
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows that the stale blocks should have, and the stored partitions they lie in."""
         held = materialize(held, "stored-blocks")
         grid = self.grid.aligned_over(TimeSpan.of(held, "first", "last") | new.span)
         stale = materialize(_stale_blocks(held, new, grid), "stale-blocks")
@@ -125,11 +155,14 @@ def _stale_blocks(held: DataFrame, new: NetDiskLoad, grid: WindowGrid) -> DataFr
         .groupBy(*_BLOCK)
         .agg(*(F.max(name).alias(name) for name in facts))
     )
-    rows_due = (F.col("to_start") - F.col("from_start")) / grid.slide + 1
-    is_stale = F.col("sampled") | ~F.col("rows").eqNullSafe(rows_due)
+    is_stale = F.col("sampled") | ~F.col("rows").eqNullSafe(_rows_due(grid))
     return blocks.where(is_stale).drop("rows", "sampled")
 
 
+def _rows_due(grid: WindowGrid) -> Column:
+    return (F.col("to_start") - F.col("from_start")) / grid.slide + 1
+
+
 def _same_row(left: DataFrame, right: DataFrame) -> Column:
     same_server = left["server_id"].eqNullSafe(right["server_id"])
     return same_server & (left["win_start"] == right["win_start"])

@@ -167,7 +167,10 @@ def test_daily_reports_resume_and_replace_one_day_at_a_time(several_parts, tmp_p
 
     assert run(1, days_per_step=2) == [{"1.0"}] * 3
     (tmp_path / "out" / "day=1970-01-02" / "_SUCCESS").unlink()
-    assert run(2) == [{"1.0"}, {"2.0"}, {"1.0"}]
+    files = set(tmp_path.glob("out/*/part-*"))
+    assert run(1) == [{"1.0"}] * 3
+    assert {path.parent.name for path in files if not path.exists()} == {"day=1970-01-02"}
+    assert run(2, present=(1,)) == [{"1.0"}, {"2.0"}, {"1.0"}]
     again = [date(1970, 1, 1), date(1970, 1, 3)]
     assert run(3, present=(0, 1), days=again) == [{"3.0"}, {"2.0"}, set()]
 
@@ -217,3 +220,21 @@ def test_windows_added_at_the_front_see_old_samples_after_a_stop(spark, tmp_path
     shutil.rmtree(tmp_path / "report" / "block=-3600")
     report.refresh(old, new)
     assert tuples(report.read()) == expected
+
+
+def test_a_day_that_has_grown_is_reported_again(spark, tmp_path):
+    for seconds in (100, 1000):
+        readings = [(side, "a", second, 1) for side in ("cpu", "mem") for second in range(seconds)]
+        tables = csv_tables(tmp_path, readings)
+        run_daily_reports(spark, tables["cpu"], tables["mem"], f"{tmp_path}/out")
+        assert len(read_csv_rows(tmp_path / "out" / "day=1970-01-01")) == seconds // 10
+
+
+def test_a_refresh_does_not_open_untouched_blocks(spark, tmp_path):
+    old = landed(spark, tmp_path / "old", [("net", "a", 5, 1), ("net", "a", 15_000, 1)])
+    report = StoredReport(spark, f"{tmp_path}/report")
+    report.build(old)
+    # Damage made up for the test: reading this block would fail.
+    next(tmp_path.glob("report/block=7200/part-*")).write_text("not parquet")
+    changes = report.refresh(old, landed(spark, tmp_path / "new", [("net", "a", 4000, 2)]))
+    assert tuples(changes.select("win_start")) == [(3980,), (3990,), (4000,)]
