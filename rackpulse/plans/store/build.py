@@ -9,23 +9,27 @@ from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
 from rackpulse.operators.concurrency import concurrently
-from rackpulse.operators.readings import READING_KEY, parse_samples, usable_samples
+from rackpulse.operators.readings import READING_KEY, parse_samples
 from rackpulse.plans.store.layout import open_store, store_rows
-from rackpulse.sources.samples import landed_paths, read_landed
-from rackpulse.sources.scratch import scratch_folder
+from rackpulse.sources.csv_files import read_fragments
+from rackpulse.sources.samples import is_parquet, landed_paths, read_landed
+from rackpulse.sources.schemas import LANDED
+from rackpulse.sources.scratch import cached, scratch_folder
 from rackpulse.sources.tables import Table
 
+_TEXTS = ("time_text", "value_text")
 _REJECTS = "metric string, server_id string, time_text string, value_text string, reason string"
 
 
-def unusable_rows(landed: DataFrame) -> DataFrame:
-    """The landed rows that give no reading, each with the first ``reason`` why."""
+def classify(landed: DataFrame) -> DataFrame:
+    """Parsed rows. Those that give no reading have the first ``reason`` why, and keep their text."""
     reason = (
         F.when(F.col("server_id").isNull(), "no_server")
         .when(F.col("ts_sec").isNull(), "bad_time")
         .when(F.col("value").isNull(), "bad_value")
     )
-    return parse_samples(landed).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    texts = (F.when(reason.isNotNull(), F.col(name)).alias(name) for name in _TEXTS)
+    return parse_samples(landed).select(*READING_KEY, "value", *texts, reason.alias("reason"))
 
 
 def run_store_build(
@@ -33,15 +37,29 @@ def run_store_build(
 ) -> Table:
     """Overwrite the store with the readings of the landed ``tables``, given by metric.
 
-    With a ``quarantine`` path, that table is overwritten with all rows that were left out.
+    With a ``quarantine`` path, that table is overwritten with all rows that were left out. The
+    pieces of a broken CSV record are there too, each line as a ``value_text``.
     """
-    landed = read_landed(spark, tables)
     store = open_store(spark, store_path)
-    writes = [lambda: store.overwrite(store_rows(usable_samples(landed)))]
+    rows = classify(read_landed(spark, tables))
+
+    def write_store() -> None:
+        store.overwrite(store_rows(rows.where("reason IS NULL")))
+
+    def write_quarantine() -> None:
+        rejected = rows.where("reason IS NOT NULL")
+        for metric, path in tables.items():
+            if not is_parquet(path):
+                lines = read_fragments(spark, path, LANDED[metric]).toDF("value_text")
+                lines = lines.withColumns({"metric": F.lit(metric), "reason": F.lit("bad_shape")})
+                rejected = rejected.unionByName(lines, allowMissingColumns=True)
+        Table(spark, quarantine, _REJECTS, ["reason"]).overwrite(rejected)
+
     if quarantine:
-        rejects = Table(spark, quarantine, _REJECTS, ["reason"])
-        writes.append(lambda: rejects.overwrite(unusable_rows(landed)))
-    concurrently(spark, *writes)
+        with cached(rows):
+            concurrently(spark, write_store, write_quarantine)
+    else:
+        write_store()
     return store
 
 

@@ -14,6 +14,7 @@ from rackpulse.sources.schemas import text_schema
 # Giving both of those roles to a code point that Unicode reserves for such use keeps all real text.
 _RESERVED = "\ufdd0"
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": _RESERVED}
+_FRAGMENT = "_fragment"
 
 BATCH_FOLDER = "batch="
 
@@ -40,19 +41,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     A table that the consumers landed has bounded files in a known layout. Any other file may be of
     any size, so it is split among tasks at line ends, and its columns are found by their names.
+    A quoted line break would make false rows there, so :func:`read_fragments` gets those instead.
     """
     if Location(spark, path).holds_only(f"{BATCH_FOLDER}*"):
         cells = own_csv_reader(spark, text_schema(*schema.names)).load(path)
     else:
-        header = spark.read.options(**_DIALECT).csv(path).columns or schema.names
-        missing = [name for name in schema.names if name not in header]
-        if missing:
-            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-        reader = spark.read.options(**_DIALECT, nullValue=_RESERVED, enforceSchema=False)
-        cells = reader.schema(text_schema(*header)).csv(path)
+        cells = _lines(spark, path, schema).where(F.col(_FRAGMENT).isNull())
     numbers = {
         field.name: decimal_number(F.col(field.name), field.dataType.simpleString())
         for field in schema
         if field.dataType != StringType()
     }
     return cells.select(*schema.names).withColumns(numbers)
+
+
+def read_fragments(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Each ``line`` that :func:`read_csv` leaves out: it has an open quote and the wrong cells."""
+    if Location(spark, path).holds_only(f"{BATCH_FOLDER}*"):
+        return spark.createDataFrame([], "line string")
+    return _lines(spark, path, schema).select(F.col(_FRAGMENT).alias("line")).dropna()
+
+
+def _lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    header = spark.read.options(**_DIALECT).csv(path).columns or schema.names
+    missing = [name for name in schema.names if name not in header]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    reader = spark.read.options(**_DIALECT, nullValue=_RESERVED, enforceSchema=False)
+    lines = reader.csv(path, text_schema(*header, _FRAGMENT), columnNameOfCorruptRecord=_FRAGMENT)
+    # Spark counts a line's cells only if all of them are used, which this expression sees to.
+    misshapen = F.element_at(F.array("*"), -1)
+    unbalanced = F.regexp_count(misshapen, F.lit('"')) % 2 == 1
+    return lines.withColumn(_FRAGMENT, F.when(unbalanced, misshapen))

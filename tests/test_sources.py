@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rackpulse.sources.archives import read_archive
-from rackpulse.sources.csv_files import csv_writer, read_csv
+from rackpulse.sources.csv_files import csv_writer, read_csv, read_fragments
 from rackpulse.sources.files import OwnFolder
 from rackpulse.sources.reports import write_report
 from rackpulse.sources.schemas import WIDE_SAMPLES, text_schema
@@ -39,6 +39,14 @@ def test_a_wide_file_is_read_by_column_name_and_bad_numbers_are_null(spark, tmp_
         read_csv(spark, write_csv(tmp_path / "short.csv", header[:-1], []), WIDE_SAMPLES)
 
 
+def test_a_quoted_line_break_makes_no_phantom_server(spark, tmp_path):
+    schema = text_schema("ts", "server_id", "cpu_pct")
+    path = write_csv(tmp_path / "cpu.csv", schema.names, [(1, "a\nb", 5), (2, 'c"', 6), (3, "d")])
+    assert tuples(read_csv(spark, path, schema).select("server_id")) == [('c"',), ("d",)]
+    assert read_csv(spark, path, schema).count() == 2
+    assert tuples(read_fragments(spark, path, schema)) == [('1,"a',), ('b",5',)]
+
+
 def test_archive_lines_keep_their_numbers_when_files_are_split(spark, tmp_path):
     lines = ["", *(f"line {number}" for number in range(300))]
     names = ["2025-03-06/one.csv", "2025-03-07/one.csv"]
