@@ -10,7 +10,7 @@ from rackpulse.functions.clock import utc_day
 from rackpulse.functions.parsing import dated
 from rackpulse.operators.messages import unpivot_metrics
 from rackpulse.operators.readings import READING_KEY, parse_times
-from rackpulse.plans.store.layout import is_reading, open_store, store_rows
+from rackpulse.plans.store.layout import admit, is_reading, open_store, store_rows
 from rackpulse.plans.store.sample_files import LINE_KEY, REJECTED_LINES, file_date, parse_lines
 from rackpulse.sources.archives import read_archive
 from rackpulse.sources.samples import table_path
@@ -29,7 +29,8 @@ def run_backfill(spark: SparkSession, archive: str, store_path: str, quarantine:
     """Merge archived lines into the store, keeping the greatest value of each series and second.
 
     Other days are left untouched and rejected lines are added to ``quarantine``. Files may be
-    loaded in any order, in several runs or twice, so a stopped load is simply run again.
+    loaded in any order, in several runs or twice, so a stopped load is simply run again. Values
+    for minutes that are already summarised go to the store's own quarantine.
     """
     store = open_store(spark, store_path)
     store.recover()
@@ -37,7 +38,7 @@ def run_backfill(spark: SparkSession, archive: str, store_path: str, quarantine:
         rejected = parsed.where("status != 'ok'").select(*LINE_KEY, "line_text", "status")
         rejects = Table(spark, quarantine, REJECTED_LINES, ["status"])
         rejects.append_missing(rejected, LINE_KEY, ordered_by="file_name")
-        samples = archived_samples(parsed)
+        samples = admit(store, archived_samples(parsed).withColumn("day", utc_day("ts_sec")))
 
         def merge(stored: DataFrame) -> DataFrame:
             kept = (F.max(name).alias(name) for name in ("value", "copies", "corrected_from"))
@@ -49,7 +50,7 @@ def run_backfill(spark: SparkSession, archive: str, store_path: str, quarantine:
             )
             return readings.unionByName(stored.where(~is_reading()), allowMissingColumns=True)
 
-        store.rewrite(store.partitions_of(samples.withColumn("day", utc_day("ts_sec"))), merge)
+        store.rewrite(store.partitions_of(samples), merge)
     return store
 
 

@@ -13,14 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rackpulse.functions.clock import utc_day
-from rackpulse.operators.readings import READING_KEY
+from rackpulse.functions.clock import MINUTE, floor_to, utc_day
+from rackpulse.operators.readings import READING_KEY, SERIES
+from rackpulse.sources.scratch import materialize
 from rackpulse.sources.tables import Table
 
 _STORE = """
     metric string, server_id string, ts_sec bigint, day date, value double, copies bigint,
     corrected_from double, summarised bigint, min_value double, max_value double
 """
+_REFUSED = "metric string, server_id string, ts_sec bigint, value double, day date"
 
 
 def open_store(spark: SparkSession, path: str) -> Table:
@@ -42,3 +44,25 @@ def store_rows(samples: DataFrame) -> DataFrame:
         F.max("value").alias("value"), F.count("*").alias("copies")
     )
     return readings.withColumn("day", utc_day("ts_sec"))
+
+
+def refused_values(store: Table) -> Table:
+    """The quarantine of values that came for a minute that retention had already summarised."""
+    return Table(store.spark, f"{store.folder.path}/_refused/values", _REFUSED, ["day"])
+
+
+def admit(store: Table, values: DataFrame) -> DataFrame:
+    """The values, each with its ``day``, that the store can still take; the rest are quarantined.
+
+    A summary cannot tell a late value from one that it has counted, so it accepts neither.
+    """
+    summaries = store.read().where(store.partitions_of(values) & ~is_reading())
+    if summaries.isEmpty():
+        return values
+    minute = [*SERIES, "minute"]
+    closed = summaries.select(*SERIES, F.col("ts_sec").alias("minute"))
+    placed = values.withColumn("minute", floor_to("ts_sec", MINUTE))
+    quarantine = refused_values(store)
+    refused = placed.join(closed, minute, "left_semi").select(*quarantine.schema.names)
+    quarantine.append_missing(refused, [*READING_KEY, "value"], ordered_by="ts_sec")
+    return materialize(placed.join(closed, minute, "left_anti").drop("minute"), "admitted")

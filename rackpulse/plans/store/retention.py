@@ -35,8 +35,8 @@ def apply_retention(store: Table, keep_seconds: int) -> None:
     """Summarise the whole minutes that lie ``keep_seconds`` or more before the latest reading.
 
     Readings and their summaries share a partition, so they are swapped in one step, and days
-    without expired readings are not rewritten. A summary cannot tell a late reading from one that
-    it has already counted: keep readings for longer than messages or files can still be replayed.
+    without expired readings are not rewritten. A summarised minute is final: values that come for
+    it later are quarantined, so keep readings for as long as corrections matter.
     """
     store.recover()
     span = TimeSpan.of(store.read().where(is_reading()))

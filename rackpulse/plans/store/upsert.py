@@ -10,7 +10,7 @@ from rackpulse.functions.clock import utc_day
 from rackpulse.operators.messages import ARRIVAL_ORDER, good_messages
 from rackpulse.operators.readings import READING_KEY
 from rackpulse.plans.store.build import run_store_build
-from rackpulse.plans.store.layout import is_reading
+from rackpulse.plans.store.layout import admit, is_reading
 from rackpulse.sources.samples import landed_paths
 from rackpulse.sources.scratch import materialize, scratch_folder
 from rackpulse.sources.tables import Table
@@ -18,8 +18,8 @@ from rackpulse.sources.topics import load_records
 
 
 def last_words(records: DataFrame) -> DataFrame:
-    """Per series and second, the value ``sent`` in the good message that arrived last."""
-    last = F.max(F.struct(*ARRIVAL_ORDER, "value"))["value"].alias("sent")
+    """Per series and second, the value in the good message that arrived last."""
+    last = F.max(F.struct(*ARRIVAL_ORDER, "value"))["value"].alias("value")
     winners = good_messages(records).groupBy(*READING_KEY).agg(last)
     return winners.withColumn("day", utc_day("ts_sec"))
 
@@ -28,10 +28,11 @@ def merge_messages(store: Table, records: DataFrame) -> None:
     """Let the last message of each series and second add a reading or replace its value.
 
     Only the days that the messages concern are rewritten. Merging them again changes nothing, so a
-    stopped merge is simply run again.
+    stopped merge is simply run again. Messages for minutes that are summarised are quarantined.
     """
     store.recover()
-    winners = materialize(last_words(records), "last-words")
+    winners = admit(store, materialize(last_words(records), "last-words"))
+    winners = winners.withColumnRenamed("value", "sent")
 
     def merge(stored: DataFrame) -> DataFrame:
         value = F.coalesce("sent", "value")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from rackpulse.operators.readings import load_readings
 from rackpulse.plans.store.backfill import run_backfill
 from rackpulse.plans.store.build import run_store_build
-from rackpulse.plans.store.layout import stored_readings
+from rackpulse.plans.store.layout import refused_values, stored_readings
 from rackpulse.plans.store.retention import apply_retention, as_summaries
 from rackpulse.plans.store.rollups import run_rollups
 from rackpulse.plans.store.sample_files import run_sample_file_load
@@ -54,16 +54,20 @@ def test_corrections_remember_the_first_value_and_spare_other_days(spark, tmp_pa
     assert set(tmp_path.glob("store/*/day=1970-01-02/*")) == other_day
 
 
-def test_retention_is_stable_and_absorbs_late_readings(spark, tmp_path):
+def test_retention_is_stable_and_replayed_messages_are_not_counted_again(spark, tmp_path):
     readings = [("cpu", "a", 0, 1), ("cpu", "a", 9, 2), ("cpu", "a", 700, 5)]
     store = store_of(spark, tmp_path, readings)
+    late = messages(spark, tmp_path / "late", [("cpu", "a", 30, 9), ("cpu", "a", 700, 5)])
+    merge_messages(store, late)
     apply_retention(store, keep_seconds=600)
     files = set(store.read().inputFiles())
     apply_retention(store, keep_seconds=600)
     assert set(store.read().inputFiles()) == files
 
-    merge_messages(store, messages(spark, tmp_path / "late", [("cpu", "a", 30, 9)]))
-    apply_retention(store, keep_seconds=600)
+    for _ in range(2):
+        merge_messages(store, late)
+        apply_retention(store, keep_seconds=600)
+    assert tuples(refused_values(store).read().drop("day")) == [("cpu", "a", 30, 9.0)]
     assert [row[2:-1] for row in tuples(as_summaries(store.read()))] == [
         (0, 60, 3, 1.0, 9.0, 4.0),
         (700, 1, 1, 5.0, 5.0, 5.0),
@@ -89,6 +93,17 @@ def test_archives_may_be_loaded_in_pieces_and_twice(spark, tmp_path):
     ]
 
 
+def test_an_archive_loaded_again_after_retention_changes_nothing(spark, tmp_path):
+    texts = [HEADER, "00:00:01,a,10,,,", "00:00:02,a,20,,,", "01:00:00,a,1,,,"]
+    lines = [("1970-01-01/one.csv", number, text) for number, text in enumerate(texts)]
+    source = f"{write_tables(tmp_path / 'data', sample_file_lines=lines)}/sample_file_lines.parquet"
+    for _ in range(2):
+        store = run_backfill(spark, source, f"{tmp_path}/store", f"{tmp_path}/rejects")
+        apply_retention(store, keep_seconds=600)
+        assert tuples(store.read().select("value", "summarised")) == [(1.0, None), (15.0, 2)]
+    assert refused_values(store).read().count() == 2
+
+
 def test_rejected_lines_keep_their_text(spark, awkward_dir, tmp_path):
     source = f"{awkward_dir}/sample_file_lines.parquet"
     loaded = run_sample_file_load(spark, source, str(tmp_path))
