@@ -194,7 +194,7 @@ def net_disk_flow(spark: SparkSession, args: Namespace) -> None:
 
 @command(CPU, MEM, OUTPUT, window_options, DAYS)
 def daily_reports(spark: SparkSession, args: Namespace) -> None:
-    """Write one cpu and memory report for each day that has none yet."""
+    """Write one cpu and memory report for each day that has no current one."""
     run_daily_reports(spark, args.cpu, args.mem, args.output, args.days, *_windows(args))
 
 
@@ -261,10 +261,10 @@ def live_net_disk(spark: SparkSession, args: Namespace) -> None:
     window_alerts.run_net_disk_alerts(spark, *_stream(args), *_windows(args))
 
 
-@command(stream_options, window_options, option("--wait", "seconds to wait", type=int, default=60))
-def live_closed_windows(spark: SparkSession, args: Namespace) -> None:
-    """Append each network and disk window once a watermark has closed it."""
-    window_alerts.run_closed_window_peaks(spark, *_stream(args), *_windows(args), args.wait)
+@command(stream_options, window_options)
+def live_window_feed(spark: SparkSession, args: Namespace) -> None:
+    """Append each network and disk window to a feed whenever its peaks rise."""
+    window_alerts.run_window_feed(spark, *_stream(args), *_windows(args))
 
 
 @command(stream_options, threshold_options)

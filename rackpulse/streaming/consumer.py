@@ -15,6 +15,7 @@ from rackpulse.sources.scratch import scratch_folder
 from rackpulse.sources.splits import on_all_cores
 from rackpulse.sources.tables import Table
 from rackpulse.sources.topics import BatchSize, open_topics, topics_path
+from rackpulse.streaming.live_tables import LiveTable
 
 
 @dataclass(frozen=True)
@@ -35,7 +36,7 @@ class Subscription:
     def records(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         return open_topics(spark, self.source).stream(topics, self.batch)
 
-    def check_continues(self, table: Table) -> None:
+    def check_continues(self, table: Table | LiveTable) -> None:
         """Refuse to start afresh on a table that counts messages, which would count them twice."""
         if not table.is_empty() and not Location(table.spark, self.checkpoint).names():
             raise ValueError(f"{table.folder.path} has rows, but {self.checkpoint} has no progress")
@@ -84,7 +85,7 @@ def consume(
 
 
 def set_aside(rows: DataFrame, folder: str, batch_name: str) -> None:
-    """Keep the rows that a batch could not use, replacing an earlier attempt at that batch."""
+    """Keep rows in a folder of the batch's own, replacing an earlier attempt at that batch."""
     rows.hint("rebalance").write.mode("overwrite").parquet(f"{folder}/{BATCH_FOLDER}{batch_name}")
 
 

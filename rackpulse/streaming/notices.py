@@ -3,13 +3,14 @@
 A series is *settled* above or below its threshold once ``patience`` readings in a row agree, and a
 notice marks each reading at which it settles on the other side. Every series starts quiet.
 
-The output folder holds three tables, each partitioned by hour:
+The output folder holds three live tables:
 
 * ``values``: the greatest fresh value per series and second;
 * ``tails``: each series' last readings and state as of the end of the hour;
 * ``notices``: the result. A notice that a straggler overturns stays, flagged as ``withdrawn``.
 
-A batch replays the series from its own earliest hour, starting from the tails of the hour before.
+A batch replays its own series from its earliest hour, starting from the tails of the hour before.
+Only a batch that opens a new hour replays them all, to carry every tail into that hour.
 """
 
 from __future__ import annotations
@@ -24,10 +25,11 @@ from rackpulse.functions.clock import HOUR, floor_to
 from rackpulse.metrics import Thresholds
 from rackpulse.operators.messages import delay_seconds, good_messages
 from rackpulse.operators.readings import READING_KEY, SERIES, to_readings
-from rackpulse.operators.windows import TimeSpan
+from rackpulse.sources.schemas import RECORD_KEY
 from rackpulse.sources.scratch import cached
-from rackpulse.sources.tables import Table, mark_withdrawn
+from rackpulse.sources.tables import mark_withdrawn
 from rackpulse.streaming.consumer import Subscription, consume, replay, set_aside
+from rackpulse.streaming.live_tables import LiveTable
 
 _READING = "metric string, server_id string, ts_sec bigint, value double"
 _VALUES = f"{_READING}, hour_start bigint"
@@ -88,6 +90,11 @@ def hourly_tails(states: DataFrame, hours: Sequence[int]) -> DataFrame:
     return states.withColumn("hour_start", F.explode(F.filter(all_hours, is_among_last)))
 
 
+def open_notices(spark: SparkSession, output: str) -> LiveTable:
+    """All notices that a job has written to ``output``, the withdrawn ones included."""
+    return LiveTable(spark, f"{output}/notices", _NOTICES, [*READING_KEY, "notice"])
+
+
 def run_alert_notices(
     spark: SparkSession,
     subscription: Subscription,
@@ -101,42 +108,40 @@ def run_alert_notices(
     Messages that reached the broker over ``stale_after`` seconds late describe a past that nobody
     needs to be woken for. They are set aside in ``output/stale``.
     """
-    values = Table(spark, f"{output}/values", _VALUES, ["hour_start"])
-    tails = Table(spark, f"{output}/tails", _TAILS, ["hour_start"])
-    notices = Table(spark, f"{output}/notices", _NOTICES, ["hour_start"])
-    hour_start = F.col("hour_start")
+    values = LiveTable(spark, f"{output}/values", _VALUES, READING_KEY)
+    tails = LiveTable(spark, f"{output}/tails", _TAILS, SERIES)
+    notices = open_notices(spark, output)
+    hour_start, hour = F.col("hour_start"), floor_to("ts_sec", HOUR).alias("hour_start")
+
+    def advance(fresh: DataFrame, touched: set[int], batch_name: str) -> None:
+        stored = values.begin(batch_name).where(hour_start.isin(touched))
+        greatest = to_readings(fresh.unionByName(stored.join(fresh, values.key, "left_semi")))
+        values.write(greatest.select("*", hour), batch_name)
+        known = values.hours(before=batch_name)
+
+        def replayed(rows: DataFrame, hours: Sequence[int]) -> DataFrame:
+            rows = rows.where(hour_start.isin(hours))
+            return rows if touched - known else rows.join(fresh, list(SERIES), "left_semi")
+
+        later = sorted(at for at in known | touched if at >= min(touched))
+        hour_before = sorted(known.difference(later))[-1:]
+        points = turning_points(replayed(values.read(), later), thresholds, patience)
+        states = follow_states(points, replayed(tails.begin(batch_name), hour_before), patience)
+        with cached(states):
+            due = states.dropna(subset="notice").select(*READING_KEY, "value", "notice", hour_start)
+            sent = replayed(notices.begin(batch_name), later)
+            current = mark_withdrawn(sent, due, notices.key).select(*sent.columns)
+            notices.write(current.subtract(sent), batch_name)
+            tails.write(hourly_tails(states, later), batch_name)
 
-    def store_values(records: DataFrame, batch_name: str) -> TimeSpan:
+    def update(records: DataFrame, batch_name: str) -> None:
         is_stale = (delay_seconds() > stale_after).alias("is_stale")
-        hour = floor_to("ts_sec", HOUR).alias("hour_start")
-        messages = good_messages(records).select(*READING_KEY, "value", hour, is_stale)
+        messages = good_messages(records).select(*RECORD_KEY, *READING_KEY, "value", is_stale)
         with cached(messages):
-            stale = messages.where("is_stale").select(*READING_KEY, "value")
-            set_aside(stale, f"{output}/stale", batch_name)
-            fresh = messages.where("NOT is_stale").drop("is_stale")
-            values.rewrite(
-                values.partitions_of(fresh),
-                lambda stored: to_readings(fresh.unionByName(stored)).select("*", hour),
-                batch_name,
-            )
-            return TimeSpan.of(fresh, "hour_start", "hour_start")
-
-    def update(records: DataFrame, batch_name: str) -> None:
-        touched = store_values(records, batch_name)
-        if touched.is_empty:
-            return
-        replayed = hour_start >= touched.earliest
-        hours = [int(hour) for hour in values.partition_names()]
-        hour_before = max((hour for hour in hours if hour < touched.earliest), default=None)
-        points = turning_points(values.read().where(replayed), thresholds, patience)
-        states = follow_states(points, tails.read().where(hour_start == hour_before), patience)
-        with cached(states):
-            due = states.dropna(subset="notice").select(*READING_KEY, "value", "notice", hour_start)
-            key = [*READING_KEY, "notice"]
-            notices.rewrite(replayed, lambda stored: mark_withdrawn(stored, due, key), batch_name)
-            # Last, because writing to a table that the cached states were read from evicts them.
-            later_hours = [hour for hour in hours if hour >= touched.earliest]
-            tails.replace_partitions(hourly_tails(states, later_hours))
+            set_aside(messages.where("is_stale").drop("is_stale"), f"{output}/stale", batch_name)
+            fresh = to_readings(messages.where("NOT is_stale")).select("*", hour)
+            if touched := fresh.agg(F.collect_set(hour_start)).first()[0]:
+                advance(fresh, set(touched), batch_name)
 
     consume(spark, subscription, update)
     return notices.read().where(~F.col("withdrawn")).select(*READING_KEY, "notice", "value")

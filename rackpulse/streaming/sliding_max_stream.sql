@@ -1,7 +1,3 @@
--- The windows that the watermark passes when all records arrive in one batch. It starts at epoch
--- second 0 and ends 60 seconds before the latest message.
--- uses: good_messages, net_disk_alert_stream
-SELECT *
-FROM net_disk_alert_stream
-WHERE win_start + 30
-    BETWEEN 1 AND (SELECT max(ts_sec) - 60 FROM good_messages WHERE metric IN ('net', 'disk'))
+-- The last word of the feed on every window is the window's final state.
+-- uses: net_disk_alert_stream
+SELECT * FROM net_disk_alert_stream

@@ -9,13 +9,14 @@ from rackpulse.catalog import named_query
 from rackpulse.functions.clock import HOUR, floor_to
 from rackpulse.metrics import CPU_MEM, NET_DISK, Thresholds, only
 from rackpulse.operators.messages import good_messages
-from rackpulse.operators.pairing import add_tallies, paired, tally_seconds
-from rackpulse.operators.windows import WindowGrid
+from rackpulse.operators.pairing import SECOND, add_tallies, paired, tally_seconds
+from rackpulse.operators.windows import WindowGrid, each_window, window_ranges
 from rackpulse.plans.reports.cpu_mem import as_float32, label_averages, window_means
 from rackpulse.plans.reports.net_disk import PEAK_COLUMN, label_peaks, pane_peaks, window_peaks
+from rackpulse.sources.files import Location
 from rackpulse.sources.scratch import cached
-from rackpulse.sources.tables import Table
-from rackpulse.streaming.consumer import Subscription, consume, replay
+from rackpulse.streaming.consumer import Subscription, consume, replay, set_aside
+from rackpulse.streaming.live_tables import LiveTable
 
 _WINDOW_KEY = ("server_id", "win_start")
 
@@ -41,25 +42,26 @@ def run_net_disk_alerts(
     output: str,
     thresholds: Thresholds = Thresholds(),
     grid: WindowGrid = WindowGrid(),
+    feed: str | None = None,
 ) -> DataFrame:
-    """Keep sliding network and disk peaks and their alerts current in the table at ``output``."""
-    table = Table(spark, output, _PEAKS, ["hour_start"])
+    """Keep sliding network and disk peaks and their alerts current in the live table ``output``.
+
+    With ``feed``, every batch also adds the windows that it opened or raised to that folder.
+    """
+    table = LiveTable(spark, output, _PEAKS, _WINDOW_KEY)
 
     def update(records: DataFrame, batch_name: str) -> None:
         samples = good_messages(records, NET_DISK)
         delta = window_peaks(pane_peaks(samples, grid), grid).withColumnsRenamed(_EXACT_PEAK)
-
-        def merge(stored: DataFrame) -> DataFrame:
-            peaks = (
-                delta.unionByName(stored.select(*delta.columns))
-                .groupBy(*_WINDOW_KEY)
-                .agg(*(F.max(name).alias(name) for name in _EXACT_PEAK.values()))
-                .withColumns({name: F.col(exact) for name, exact in _EXACT_PEAK.items()})
-            )
-            return _by_hour(label_peaks(peaks, thresholds), "win_start")
-
-        with cached(delta):
-            table.rewrite(table.partitions_of(_by_hour(delta, "win_start")), merge, batch_name)
+        with cached(_by_hour(delta, "win_start")) as delta:
+            stored = _around(table.begin(batch_name), delta, "win_start")
+            before = stored.select(*table.key, F.struct(*_EXACT_PEAK.values()).alias("before"))
+            peaks = {name: F.greatest(name, f"before.{name}") for name in _EXACT_PEAK.values()}
+            merged = delta.join(before, table.key, "left").withColumns(peaks)
+            raised = merged.where(~F.struct(*peaks).eqNullSafe(F.col("before"))).drop("before")
+            table.write(_labelled(raised, thresholds), batch_name)
+            if feed:
+                set_aside(_labelled(raised, thresholds), feed, batch_name)
 
     consume(spark, subscription, update)
     return table.read().select(*_WINDOW_KEY, *PEAK_COLUMN.values(), "alert")
@@ -75,60 +77,65 @@ def run_cpu_mem_alerts(
     """Keep sliding cpu and memory averages and their alerts current in ``output/windows``.
 
     ``output/seconds`` tallies both sides of every second, so a message finds its partners however
-    much later it arrives. The windows of the hours that a batch reaches are derived from there.
+    much later it arrives. The windows that hold a batch's seconds are derived from there.
     """
-    seconds = Table(spark, f"{output}/seconds", _TALLIES, ["hour_start"])
-    windows = Table(spark, f"{output}/windows", _AVERAGES, ["hour_start"])
+    seconds = LiveTable(spark, f"{output}/seconds", _TALLIES, SECOND)
+    windows = LiveTable(spark, f"{output}/windows", _AVERAGES, _WINDOW_KEY)
     subscription.check_continues(seconds)
-    hour_start, second = F.col("hour_start"), F.col("ts_sec")
 
     def update(records: DataFrame, batch_name: str) -> None:
         samples = good_messages(records, CPU_MEM)
         delta = tally_seconds(samples.withColumn("value", as_float32(F.col("value"))))
-
-        def merge(stored: DataFrame) -> DataFrame:
-            return _by_hour(add_tallies(delta.unionByName(stored.drop("hour_start"))), "ts_sec")
-
-        with cached(delta):
-            seconds.rewrite(seconds.partitions_of(_by_hour(delta, "ts_sec")), merge, batch_name)
-            earliest = floor_to(second - (grid.size - 1), HOUR)
-            reached = F.explode(F.sequence(earliest, floor_to(second, HOUR), F.lit(HOUR)))
-            hours = delta.select(reached.alias("hour")).agg(F.collect_set("hour")).first()[0]
-
-        feeding = {at for hour in hours for at in range(hour, hour + HOUR + grid.size, HOUR)}
-        means = window_means(paired(seconds.read().where(hour_start.isin(*feeding))), grid)
-        current = _by_hour(label_averages(means, thresholds), "win_start")
-        windows.replace_partitions(current.where(hour_start.isin(hours)))
+        with cached(_by_hour(delta, "ts_sec")) as delta:
+            stored = _around(seconds.begin(batch_name), delta, "ts_sec")
+            earlier = stored.join(delta, seconds.key, "left_semi")
+            tallies = add_tallies(delta.unionByName(earlier).drop("hour_start"))
+            seconds.write(_by_hour(tallies, "ts_sec"), batch_name)
+
+            touched = each_window(window_ranges(delta.select(*SECOND), grid), grid)
+            feeding = _around(seconds.read(), delta, "ts_sec", margin=grid.size)
+            means = window_means(paired(feeding.join(delta, "server_id", "left_semi")), grid)
+            current = label_averages(means.join(touched, list(_WINDOW_KEY), "left_semi"), thresholds)
+            windows.begin(batch_name)
+            windows.write(_by_hour(current, "win_start"), batch_name)
 
     consume(spark, subscription, update)
     return windows.read().drop("hour_start")
 
 
-def run_closed_window_peaks(
+def run_window_feed(
     spark: SparkSession,
     subscription: Subscription,
     output: str,
     thresholds: Thresholds = Thresholds(),
     grid: WindowGrid = WindowGrid(),
-    wait_seconds: int = 60,
 ) -> DataFrame:
-    """Append each network and disk window once, ``wait_seconds`` of message time after its end.
+    """Append a network and disk window to ``output/feed`` when it opens and whenever a peak rises.
 
-    This suits readers that cannot take corrections. The price is that a message arriving after
-    its windows have closed is not counted; :func:`run_net_disk_alerts` counts every message.
+    This suits readers that follow new files. Peaks never fall, so an alert is sent at once and never
+    taken back, and no watermark is needed that a wrong clock could move. Returns the feed's last
+    word on each window.
     """
-    window = F.window("sampled_at", f"{grid.size} seconds", f"{grid.slide} seconds")
-    peaks = (
-        good_messages(subscription.records(spark), NET_DISK)
-        .withColumn("sampled_at", F.timestamp_seconds("ts_sec"))
-        .withWatermark("sampled_at", f"{wait_seconds} seconds")
-        .groupBy("server_id", window)
-        .agg(*(F.max(only(metric)).alias(name) for metric, name in PEAK_COLUMN.items()))
-        .withColumn("win_start", F.unix_seconds("window.start"))
-    )
-    closed = label_peaks(peaks, thresholds).select(*_WINDOW_KEY, *PEAK_COLUMN.values(), "alert")
-    subscription.run(closed.writeStream.format("parquet").option("path", output))
-    return spark.read.schema(closed.schema).parquet(output)
+    feed = Location(spark, f"{output}/feed")
+    feed.make_folder()
+    run_net_disk_alerts(spark, subscription, f"{output}/windows", thresholds, grid, feed.path)
+    sent = spark.read.schema(_PEAKS).parquet(feed.path).groupBy(*_WINDOW_KEY)
+    last = sent.agg(*(F.max(name).alias(name) for name in _EXACT_PEAK.values()))
+    return _labelled(last, thresholds).select(*_WINDOW_KEY, *PEAK_COLUMN.values(), "alert")
+
+
+def _labelled(exact_peaks: DataFrame, thresholds: Thresholds) -> DataFrame:
+    reported = {name: F.col(exact) for name, exact in _EXACT_PEAK.items()}
+    return label_peaks(exact_peaks.withColumns(reported), thresholds)
+
+
+def _around(stored: DataFrame, delta: DataFrame, time: str, margin: int = 0) -> DataFrame:
+    """The stored rows near a batch's times, by filters that skip other partitions and files."""
+    first, last = F.col(time) - margin, F.col(time) + margin
+    reached = F.explode(F.sequence(floor_to(first, HOUR), floor_to(last, HOUR), F.lit(HOUR)))
+    extent = delta.withColumn("hour", reached).agg(F.collect_set("hour"), F.min(first), F.max(last))
+    hours, earliest, latest = extent.first()
+    return stored.where(F.col("hour_start").isin(hours) & F.col(time).between(earliest, latest))
 
 
 def _by_hour(rows: DataFrame, time: str) -> DataFrame:
@@ -149,5 +156,5 @@ def cpu_mem_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @named_query
 def sliding_max_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An append-only feed of the network and disk windows that a watermark has closed."""
-    return run_closed_window_peaks(spark, *replay(spark, data_dir))
+    """An append-only feed of network and disk windows as their peaks rise; the last of each."""
+    return run_window_feed(spark, *replay(spark, data_dir))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 
 from rackpulse.cli import command_names, main
+from rackpulse.metrics import METRICS
 from rackpulse.sources.schemas import MESSAGE
-from tests.builders import write_csv
+from tests.builders import landed_tables, read_csv_rows, write_csv, write_tables
 
 TOPICS = "--topics {data}/topic_messages.parquet"
 STREAM = TOPICS + " --checkpoint {work}/progress --output {out}"
@@ -34,7 +35,7 @@ SCRIPTS = [
     f"quarantine-messages {TOPICS} --output {{out}}",
     f"live-cpu-mem {STREAM}",
     f"live-net-disk {STREAM} --batch-files 1",
-    f"live-closed-windows {STREAM} --wait 5",
+    f"live-window-feed {STREAM}",
     f"live-notices {STREAM}",
     f"live-status {STREAM}",
     f"live-sessions {STREAM}",
@@ -66,6 +67,21 @@ def test_commands_succeed_and_write_their_output(script, outcomes):
     assert any(output.rglob("part-*"))
 
 
+@pytest.mark.parametrize(
+    ("script", "values"),
+    [
+        (f"cpu-mem-report {CPU_MEM} --cpu-threshold 15", ["20.0", "20.0", "CPU spike suspected"]),
+        (f"net-disk-report {NET_DISK} --net-threshold 25", ["30.0", "30.0", "Possible DDoS"]),
+    ],
+)
+def test_window_and_threshold_options_reach_the_report(spark, tmp_path, script, values):
+    readings = [(metric, "a", *point) for metric in METRICS for point in [(0, 10), (45, 30)]]
+    data = write_tables(tmp_path / "data", **landed_tables(readings))
+    line = f"{script} --size 60 --slide 50".format(data=data, out=tmp_path / "out")
+    assert main(line.split()) == 0
+    assert read_csv_rows(tmp_path / "out") == [["a", "00:00:00", "00:01:00", *values]]
+
+
 def test_the_scripts_cover_every_command():
     used = {line.split()[0] for script in SCRIPTS for line in script.split(";")}
     assert used == set(command_names())

@@ -6,7 +6,7 @@ import json
 import math
 import time
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,14 +17,22 @@ from rackpulse.operators.routing import CPU_MEM_CONSUMER, NET_DISK_CONSUMER
 from rackpulse.sources.samples import load_landed
 from rackpulse.sources.schemas import MESSAGE, WIDE_SAMPLES
 from rackpulse.sources.topics import BatchSize, FolderTopics
-from rackpulse.streaming import flows, ingest, publish, status, window_alerts
+from rackpulse.streaming import flows, ingest, live_tables, publish, status, window_alerts
 from rackpulse.streaming.consumer import Subscription, consume
 from rackpulse.streaming.deviations import run_baseline_deviations
 from rackpulse.streaming.long_table import run_long_table
-from rackpulse.streaming.notices import run_alert_notices
+from rackpulse.streaming.notices import open_notices, run_alert_notices
 from rackpulse.streaming.throughput import run_topic_throughput
 from tests import awkward_fleet
-from tests.builders import read_csv_parts, read_csv_rows, records, tuples, write_csv, write_records
+from tests.builders import (
+    frame,
+    read_csv_parts,
+    read_csv_rows,
+    records,
+    tuples,
+    write_csv,
+    write_records,
+)
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -42,6 +50,7 @@ JOBS = {
     "alert_notification_stream": run_alert_notices,
     "cpu_mem_alert_stream": window_alerts.run_cpu_mem_alerts,
     "net_disk_alert_stream": window_alerts.run_net_disk_alerts,
+    "sliding_max_stream": window_alerts.run_window_feed,
     "latest_reading_stream": status.run_latest_readings,
     "server_session_stream": status.run_server_sessions,
     "metric_store_stream": run_long_table,
@@ -138,7 +147,7 @@ def test_notices_remember_streaks_over_hours_and_are_withdrawn_by_stragglers(spa
     assert deliver((20_000, 90), *calm) == [(20_000, "fired"), (20_030, "resolved")]
     straggler_then_calm = [(20_025, 90), (30_000, 1), (30_010, 1)]
     assert deliver(*straggler_then_calm) == [(20_000, "fired"), (30_010, "resolved")]
-    withdrawn = spark.read.parquet(f"{tmp_path}/output/notices").where("withdrawn")
+    withdrawn = open_notices(spark, f"{tmp_path}/output").read().where("withdrawn")
     assert tuples(withdrawn.select("ts_sec")) == [(20_030,)]
 
 
@@ -175,15 +184,37 @@ def test_a_job_that_is_asked_to_stop_finishes_the_batch_in_hand(spark, tmp_path)
     assert (tmp_path / "progress" / "commits" / "0").exists()
 
 
-def test_closed_windows_are_written_once_and_ignore_stragglers(spark, tmp_path):
-    def deliver(*points):
-        windows = feed.deliver(records([("net", "a", *point) for point in points]))
-        return tuples(windows.select("win_start", "max_net_in"))
+def test_a_message_from_the_future_does_not_silence_the_feed(spark, tmp_path):
+    feed = Feed(spark, tmp_path, window_alerts.run_window_feed)
+    feed.deliver(records([("net", "skewed", 90_000, 1), ("net", "a", 1000, 1)]))
+    feed.deliver(records([("net", "a", 1001, 9000)]))
+    windows = feed.deliver(records([("net", "a", 1002, 2)])).where("alert IS NOT NULL")
+    assert tuples(windows.select("win_start", "max_net_in")) == [(s, 9000) for s in (980, 990, 1000)]
+    assert spark.read.parquet(f"{tmp_path}/output/feed").count() == 9
 
-    feed = Feed(spark, tmp_path, window_alerts.run_closed_window_peaks)
-    closed = [(980, 1.0), (990, 1.0), (1000, 1.0)]
-    assert deliver((1000, 1), (2000, 2)) == closed
-    assert deliver((1001, 9)) == closed
+
+@pytest.mark.parametrize(
+    "name", ["net_disk_alert_stream", "cpu_mem_alert_stream", "alert_notification_stream"]
+)
+def test_one_message_into_a_full_hour_writes_a_handful_of_rows(spark, tmp_path, name):
+    feed = Feed(spark, tmp_path, JOBS[name])
+    feed.deliver(records([(m, s, t, 1) for m in METRICS for s in "abc" for t in range(0, 3600, 10)]))
+    before = set(tmp_path.glob("output/**/*.parquet"))
+    feed.deliver(records([("net" if "net" in name else "cpu", "a", 1800, 50)]))
+    written = set(tmp_path.glob("output/**/*.parquet")) - before
+    assert 3 <= sum(pq.read_metadata(path).num_rows for path in written) <= 4
+
+
+def test_a_live_table_counts_each_batch_once_across_folds_and_retries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "BATCHES_PER_FOLD", 2)
+    schema = "name string, n bigint, hour_start bigint"
+    for batch in "abbccde":
+        table = live_tables.LiveTable(spark, str(tmp_path), schema, ["name"])
+        total = table.begin(batch).where("name = 'total'").first()
+        rows = [("total", 1 + (total.n if total else 0), 0), (batch, 1, 3600)]
+        table.write(frame(spark, rows, schema), batch)
+    assert tuples(table.read()) == [*((batch, 1, 3600) for batch in "abcde"), ("total", 5, 0)]
+    assert spark.read.parquet(f"{tmp_path}/folded").count() == 5
 
 
 def test_published_messages_hold_exactly_the_wide_rows(spark, awkward_dir):
@@ -229,3 +260,24 @@ def test_a_stopped_flow_resumes_and_both_flows_share_one_publication(spark, wide
         ["a", "10:00:00", "10:00:30", "5000.0", "2.0", "Possible DDoS"]
     ]
     assert load_landed(spark, str(work)).count() == 8
+
+
+def test_a_replaced_file_is_published_again(spark, wide_file, tmp_path):
+    assert publish.run_publish(spark, wide_file, f"{tmp_path}/topics") == 2
+    write_csv(tmp_path / "wide.csv", WIDE_SAMPLES.names, [("11:00:00", "b", 1, 2, 3, 4)])
+    assert publish.run_publish(spark, wide_file, f"{tmp_path}/topics") == 1
+    assert FolderTopics(spark, f"{tmp_path}/topics").read().count() == 12
+
+
+def test_a_flow_resumed_after_midnight_lands_each_row_once(spark, wide_file, tmp_path, monkeypatch):
+    class Tomorrow(date):
+        @classmethod
+        def today(cls):
+            return date.today() + timedelta(days=1)
+
+    arguments = (spark, wide_file, f"{tmp_path}/work", f"{tmp_path}/report")
+    flows.run_cpu_mem_flow(*arguments)
+    for module in (flows, publish):
+        monkeypatch.setattr(module, "date", Tomorrow)
+    flows.run_cpu_mem_flow(*arguments)
+    assert load_landed(spark, f"{tmp_path}/work", ["cpu"]).count() == 2
