@@ -27,7 +27,6 @@ _USUAL_LAYOUT = (
     r"(?:-?(?:0|[1-9]\d*)(?:\.\d+)?|null|NaN)\}\z"
 )
 
-_END_MARK = "end of payload"
 _ENVELOPE = StructType().add("items", ArrayType(MESSAGE)).add("error", StringType())
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -58,7 +57,8 @@ def decode(records: DataFrame) -> DataFrame:
 
     A payload decodes if it is exactly one JSON object, in which bare ``NaN``, ``Infinity`` and
     ``-Infinity`` are allowed. Missing fields are null, and so is a ``value`` that is neither a
-    finite number nor a string holding one.
+    finite number nor a string holding one. A text field that holds another JSON value gets that
+    value's canonical text, so the numbers ``1.50`` and ``1.5`` name one server, as they are equal.
     """
     payload, message = F.col("payload"), F.col("message")
     fields = F.when(payload.rlike(_USUAL_LAYOUT), _cut_at_quotes(payload))
@@ -123,13 +123,15 @@ def _parse_json(payload: Column) -> Column:
     """The fields of any payload as text, or null unless it is exactly one JSON object.
 
     ``from_json`` ignores whatever follows the first value. The payload is therefore parsed as the
-    first item of a list, and is sound only if the end mark comes out as the second and last.
+    first item of a list, and is sound only if an end mark comes out as the second and last. The
+    mark is the payload's own hash, which no payload can contain.
     """
-    enveloped = F.concat(F.lit('{"items":['), payload, F.lit(f',{{"value":"{_END_MARK}"}}]}}'))
+    end_mark = F.sha2(payload, 256)
+    enveloped = F.concat(F.lit('{"items":['), payload, F.lit(',{"value":"'), end_mark, F.lit('"}]}'))
 
     def sole_object(envelope: Column) -> Column:
         items = envelope["items"]
-        ends_in_time = (F.size(items) == 2) & (F.get(items, 1)["value"] == _END_MARK)
+        ends_in_time = (F.size(items) == 2) & (F.get(items, 1)["value"] == end_mark)
         return F.when(envelope["error"].isNull() & ends_in_time, F.get(items, 0))
 
     # Mapping over a one-element array names the parsed value, so that it is parsed only once.

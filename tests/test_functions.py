@@ -108,7 +108,8 @@ def test_a_payload_decodes_exactly_when_it_is_one_json_object(spark):
     # Damage is made up for the test: random edits of a sound message.
     sound = '{"timestamp": "2025-03-09 10:00:00", "server_id": "a", "metric": "cpu", "value": 10.5}'
     chance = random.Random(5)
-    payloads = [sound, *BAD_PAYLOADS, *ODD_PAYLOADS]
+    forged = '{"metric":"cpu"},{"value":"end of payload"}]} junk'
+    payloads = [sound, forged, *BAD_PAYLOADS, *ODD_PAYLOADS]
     for _ in range(4000):
         at = chance.randrange(len(sound) + 1)
         insert = chance.choice([*'{}[]",:\\ 0-.e\n\x01é', "", '"x": 1,', "NaN", "\\u0041"])
@@ -131,3 +132,9 @@ def test_a_payload_decodes_exactly_when_it_is_one_json_object(spark):
         value = (message or {}).get("value")
         if type(value) in (int, float):
             assert row.value == (value if math.isfinite(value) else None), row
+
+
+def test_equal_numbers_name_one_server_but_strings_stay_as_they_are(spark):
+    payloads = [(f'{{"server_id": {value}}}',) for value in ("1.50", "1.5", "1e2", '"1.50"')]
+    decoded = decode(frame(spark, payloads, "payload string")).collect()
+    assert [row.server_id for row in decoded] == ["1.5", "1.5", "100.0", "1.50"]
