@@ -15,7 +15,7 @@ from rackpulse.operators.readings import SERIES
 from rackpulse.operators.routing import CONSUMERS
 from rackpulse.operators.series import with_next
 from rackpulse.sources.schemas import RECORD_KEY
-from rackpulse.sources.scratch import scratch_folder
+from rackpulse.sources.scratch import materialize, scratch_folder
 from rackpulse.sources.tables import Table
 from rackpulse.sources.topics import load_records
 
@@ -42,8 +42,8 @@ def audit_routing(records: DataFrame) -> DataFrame:
     ]
     destination = F.coalesce(*by_consumer, F.lit("unread")).alias("destination")
     routes = decode(records).groupBy("topic", "metric", destination)
-    counted = routes.agg(F.count("*").alias("messages"))
-    shares = counted.join(records.groupBy("topic").count(), "topic")
+    counted = materialize(routes.agg(F.count("*").alias("messages")), "routes")
+    shares = counted.join(counted.groupBy("topic").agg(F.sum("messages").alias("count")), "topic")
     return shares.withColumn("topic_share", F.col("messages") / F.col("count")).drop("count")
 
 

@@ -6,6 +6,7 @@ the pairs, the window grid, and the values before rounding and labelling.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,7 +91,11 @@ def sliding_max_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 @named_query
 def report_preview(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The first ten rows of the network and disk report, without writing it."""
-    report = NetDiskLoad.of(load_landed(spark, data_dir, NET_DISK)).report()
+    load = NetDiskLoad.of(load_landed(spark, data_dir, NET_DISK))
+    grid = replace(load.grid, starts=load.grid.starts[:count])
+    leading = load.servers.orderBy("server_id").limit(count).toDF("leading")
+    panes = load.panes.join(leading, F.col("server_id").eqNullSafe(F.col("leading")), "left_semi")
+    report = replace(load, panes=panes, grid=grid, server_count=count).report()
     return report.orderBy(*REPORT_ORDER).limit(count)
 
 

@@ -48,9 +48,14 @@ class Table:
         """A partition filter that covers every stored partition into which ``rows`` would go."""
         if self.is_empty():
             return F.lit(False)
-        found = rows.agg(*map(F.collect_set, self.partition_by)).first()
-        tests = (F.col(name).isin(values) for name, values in zip(self.partition_by, found))
-        return reduce(operator.and_, tests)
+        *outer, inner = self.partition_by
+        found = rows.groupBy(*outer).agg(F.collect_set(inner)).collect()
+
+        def holds(*values: object) -> Column:
+            equal = (F.col(name) == value for name, value in zip(outer, values))
+            return reduce(operator.and_, equal, F.col(inner).isin(values[-1]))
+
+        return reduce(operator.or_, (holds(*row) for row in found), F.lit(False))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -7,6 +7,8 @@ import re
 import pytest
 
 from rackpulse.catalog import named_queries
+from rackpulse.plans.reports import cpu_mem, net_disk
+from rackpulse.sources.scratch import materialize
 
 
 def final_plan(rows, capsys):
@@ -36,6 +38,25 @@ def test_tables_are_scanned_once_and_rows_stay_in_the_jvm(
     assert not re.search("Cartesian|NestedLoop|Python|SinglePartition", plan)
 
 
+@pytest.mark.parametrize(
+    ("module", "name"), [(cpu_mem, "cpu_mem_report"), (net_disk, "net_disk_report")]
+)
+def test_all_steps_of_a_report_together_scan_each_input_once(
+    spark, small_dir, capsys, monkeypatch, module, name
+):
+    plans = []
+
+    def recorded(rows, purpose):
+        plans.append(final_plan(rows, capsys))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(module, "materialize", recorded)
+    plans.append(final_plan(named_queries()[name](spark, small_dir), capsys))
+    assert len(re.findall(r"FileScan parquet \[(?:ts|timestamp)#", "".join(plans))) == 2
+    assert plans[0].count("- Exchange ") == 1
+    assert not re.search("Cartesian|NestedLoop|Python", "".join(plans))
+
+
 def test_leaders_are_cut_down_before_the_ranking_shuffle(spark, small_dir, capsys):
     plan = final_plan(named_queries()["top_servers_by_hour"](spark, small_dir), capsys)
     assert re.search("WindowGroupLimit .*Partial", plan)
