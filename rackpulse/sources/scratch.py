@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,5 +61,10 @@ def _shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rackpulse-"))
-    return context.getCheckpointDir()
+    return _local_root().name
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """Stands in when Spark runs in one process and names no folder. It goes with the process."""
+    return tempfile.TemporaryDirectory(prefix="rackpulse-", ignore_cleanup_errors=True)
