@@ -90,6 +90,8 @@ class DigestIndex:
         groups = digests.groupBy("digest").agg(
             F.max("key.doc_id").alias("keep_id"), F.count("*").alias("group_size")
         )
+        # Unless they are stored, the anti-join is moved below the step that merges copies.
+        groups = materialize(groups, "distinct-digests")
         self._append(self.unseen(groups).select("digest", "keep_id", F.lit(batch)))
 
         # As a stored table, this lets adaptive execution split a text that has very many copies.
