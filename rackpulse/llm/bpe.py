@@ -28,6 +28,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS_PER_CALL = 256
+_WORDS_REMEMBERED = 500_000
 
 
 def byte_characters() -> list[str]:
@@ -80,8 +81,9 @@ def encode(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True) ->
     def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = _BatchEncoder(*shared.value)
         for texts in batches:
-            yield pa.StructArray.from_arrays(_encode_batch(texts, *shared.value, offsets), results)
+            yield pa.StructArray.from_arrays(encoder.encode(texts, offsets), results)
 
     encoded = pack(documents, tokens=tokens_of(F.make_valid_utf8("text")))
     return unpack(encoded.select("row", "tokens.*"), *results)
@@ -115,45 +117,62 @@ def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
     return pa.array([tokens.get(token_id) for token_id in range(max(tokens) + 1)], pa.binary())
 
 
-def _encode_batch(
-    texts: pa.Array, tokenizer: Tokenizer, token_bytes: pa.Array, offsets: bool
-) -> list[pa.Array]:
-    """Encode each distinct word of a batch once, and assemble the texts from those."""
-    contents = texts.fill_null("").cast(pa.binary())
-    data = np.frombuffer(b"".join(contents.to_pylist()), np.uint8)
-    text_bounds = _bounds(pc.binary_length(contents))
-    word_bounds = _word_bounds(data, text_bounds)
-    words = _cut(data, word_bounds).cast(pa.string()).dictionary_encode()
-
-    token_lengths = pc.binary_length(token_bytes).fill_null(0).to_numpy()
-    per_word = _encode_words(words.dictionary, tokenizer, token_lengths).take(words.indices)
-    first_tokens = per_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
-    ids = per_word.flatten().to_numpy()
-    ranges = _character_ranges(data, token_lengths[ids], first_tokens) if offsets else ()
-    return [pa.ListArray.from_arrays(first_tokens, column) for column in (ids, *ranges)]
+class _BatchEncoder:
+    """Hands each distinct word to the tokenizer once, and assembles texts from the words' ids."""
+
+    def __init__(self, tokenizer: Tokenizer, token_bytes: pa.Array):
+        self.tokenizer = tokenizer
+        self.token_lengths = pc.binary_length(token_bytes).fill_null(0).to_numpy()
+        self.known_words = pa.array([], pa.string())
+        self.known_ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array, offsets: bool) -> list[pa.Array]:
+        contents = texts.fill_null("").cast(pa.binary())
+        data = np.frombuffer(b"".join(contents.to_pylist()), np.uint8)
+        text_bounds = _bounds(pc.binary_length(contents))
+        word_bounds = _word_bounds(data, text_bounds)
+        per_word = self._ids_of(_cut(data, word_bounds).cast(pa.string()))
+
+        first_tokens = per_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
+        ids = per_word.flatten().to_numpy()
+        ranges = _character_ranges(data, self.token_lengths[ids], first_tokens) if offsets else ()
+        return [pa.ListArray.from_arrays(first_tokens, column) for column in (ids, *ranges)]
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        known = min(len(self.known_words), _WORDS_REMEMBERED)
+        numbered = pa.concat_arrays([self.known_words[:known], words]).dictionary_encode()
+        self.known_words = numbered.dictionary
+        new_ids = self._tokenize(self.known_words[known:])
+        self.known_ids = pa.concat_arrays([self.known_ids[:known], new_ids])
+        return self.known_ids.take(numbered.indices[known:])
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        def ids_from(start: int) -> list[int]:
+            some = words[start : start + _WORDS_PER_CALL].to_pylist()
+            return self.tokenizer.encode_batch_fast([some], is_pretokenized=True)[0].ids
+
+        calls = map(ids_from, range(0, len(words), _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(calls), np.int32)
+        token_bounds, word_bounds = map(_bounds, (self.token_lengths[ids], pc.binary_length(words)))
+        first_tokens = np.searchsorted(token_bounds, word_bounds).astype(np.int32)
+        return pa.ListArray.from_arrays(first_tokens, ids)
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Where texts begin, and where white space follows visible ASCII: no match spans either."""
+    """Places that no match of the split pattern spans, as far as ASCII alone can tell.
+
+    They lie between texts, at the end of a run of letters, and where white space begins.
+    """
     spaces = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
     visible = (data > 0x20) & (data < 0x7F)
+    letters = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1] = visible[:-1] & spaces[1:]
+    is_bound[1:-1] = (visible[:-1] & spaces[1:]) | (letters[:-1] & visible[1:] & ~letters[1:])
     is_bound[text_bounds] = True
     return np.flatnonzero(is_bound).astype(np.int32)
 
 
-def _encode_words(words: pa.Array, tokenizer: Tokenizer, token_lengths: np.ndarray) -> pa.Array:
-    def ids_from(start: int) -> list[int]:
-        some = [words[start : start + _WORDS_PER_CALL].to_pylist()]
-        return tokenizer.encode_batch_fast(some, True, add_special_tokens=False)[0].ids
-
-    calls = map(ids_from, range(0, len(words), _WORDS_PER_CALL))
-    ids = np.fromiter(chain.from_iterable(calls), np.int32)
-    first_tokens = np.searchsorted(_bounds(token_lengths[ids]), _bounds(pc.binary_length(words)))
-    return pa.ListArray.from_arrays(first_tokens.astype(np.int32), ids)
-
-
 def _character_ranges(
     data: np.ndarray, lengths: np.ndarray, first_tokens: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
