@@ -65,25 +65,31 @@ def tokenizer_from_ranks(ranks: Mapping[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
-def encode(documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True) -> DataFrame:
+def encode(
+    documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True, verify: bool = False
+) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text`` and, with ``offsets``, where the tokens lie.
 
     ``token_starts`` and ``token_ends`` are half-open ranges of characters; tokens that share a
-    character all cover it. Special tokens are never produced, whatever a text spells. A null or
-    empty text has no tokens. Rows are encoded one by one, so repeated rows stay repeated and an
-    empty table stays empty. Columns named like the results are replaced.
+    character all cover it. With ``verify`` the ids are decoded on the spot, and ``round_trips``
+    tells whether that gave the text back.
+
+    Special tokens are never produced, whatever a text spells. A null or empty text has no tokens.
+    Rows are encoded one by one, so repeated rows stay repeated and an empty table stays empty.
+    Columns named like the results are replaced.
     """
     # A vocabulary is a few megabytes, whatever the corpus.
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
-    results = ("token_ids", "token_starts", "token_ends") if offsets else ("token_ids",)
+    lists = ("token_ids", "token_starts", "token_ends") if offsets else ("token_ids",)
+    results = dict.fromkeys(lists, "array<int>") | ({"round_trips": "boolean"} if verify else {})
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in results))
+    @F.arrow_udf(", ".join(map(" ".join, results.items())))
     def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _BatchEncoder(*shared.value)
         for texts in batches:
-            yield pa.StructArray.from_arrays(encoder.encode(texts, offsets), results)
+            yield pa.StructArray.from_arrays(encoder.encode(texts, offsets, verify), list(results))
 
     encoded = pack(documents, tokens=tokens_of(F.make_valid_utf8("text")))
     return unpack(encoded.select("row", "tokens.*"), *results)
@@ -121,12 +127,12 @@ class _BatchEncoder:
     """Hands each distinct word to the tokenizer once, and assembles texts from the words' ids."""
 
     def __init__(self, tokenizer: Tokenizer, token_bytes: pa.Array):
-        self.tokenizer = tokenizer
+        self.tokenizer, self.token_bytes = tokenizer, token_bytes
         self.token_lengths = pc.binary_length(token_bytes).fill_null(0).to_numpy()
         self.known_words = pa.array([], pa.string())
         self.known_ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array, offsets: bool) -> list[pa.Array]:
+    def encode(self, texts: pa.Array, offsets: bool, verify: bool) -> list[pa.Array]:
         contents = texts.fill_null("").cast(pa.binary())
         data = np.frombuffer(b"".join(contents.to_pylist()), np.uint8)
         text_bounds = _bounds(pc.binary_length(contents))
@@ -136,7 +142,10 @@ class _BatchEncoder:
         first_tokens = per_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         ids = per_word.flatten().to_numpy()
         ranges = _character_ranges(data, self.token_lengths[ids], first_tokens) if offsets else ()
-        return [pa.ListArray.from_arrays(first_tokens, column) for column in (ids, *ranges)]
+        columns = [pa.ListArray.from_arrays(first_tokens, column) for column in (ids, *ranges)]
+        if verify:
+            columns.append(pc.equal(_decode_batch(columns[0], self.token_bytes), contents))
+        return columns
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         # Words are numbered as they first appear, so the known ones keep their numbers.
@@ -188,7 +197,7 @@ def _character_ranges(
 def _decode_batch(sequences: pa.Array, token_bytes: pa.Array) -> pa.Array:
     ids = sequences.flatten()
     in_range = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(token_bytes)))
-    tokens = token_bytes.take(pc.if_else(in_range, ids, None)).fill_null("�".encode())
+    tokens = token_bytes.take(pc.if_else(in_range, ids, None)).fill_null("\ufffd".encode())
     first_tokens = _bounds(pc.list_value_length(sequences).fill_null(0))
     return pc.binary_join(pa.ListArray.from_arrays(first_tokens, tokens), b"")
 
