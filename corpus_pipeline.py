@@ -12,13 +12,12 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rackpulse.llm.bpe import decode, encode, load_tokenizer
+from rackpulse.llm.bpe import encode, load_tokenizer
 from rackpulse.llm.exact_dedup import DigestIndex
 from rackpulse.llm.language_id import LanguageIdentifier
 from rackpulse.llm.mixing import cycling_weights, mix
 from rackpulse.llm.near_dedup import drop_near_duplicates
 from rackpulse.llm.tables import for_python_tasks, read_table
-from rackpulse.llm.text import or_empty
 from rackpulse.session import open_session
 from rackpulse.sources.scratch import materialize
 from rackpulse.sources.splits import on_all_cores
@@ -56,10 +55,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty. Repeated rows are all encoded: they are the mixture's epochs.
     """
-    tokenizer = load_tokenizer()
-    decoded = decode(encode(for_python_tasks(docs), tokenizer, offsets=False), tokenizer)
-    checked = decoded.withColumn("round_trips", decoded["decoded_text"] == or_empty("text"))
-    return checked.drop("text", "decoded_bytes", "decoded_text")
+    encoded = encode(for_python_tasks(docs), load_tokenizer(), offsets=False, verify=True)
+    return encoded.drop("text")
 
 
 STAGES = [
