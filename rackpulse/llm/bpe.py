@@ -1,8 +1,8 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary.
 
 The ``tokenizers`` library works on characters, so each of the 256 bytes is represented by a
-printable one. Decoding reverses that table. Tokens are runs of bytes and may end inside a character,
-which is why bytes are joined first and only then read as UTF-8.
+printable one. Decoding reverses that table. Tokens are runs of bytes and may end inside a
+character, which is why bytes are joined first and only then read as UTF-8.
 """
 
 from __future__ import annotations

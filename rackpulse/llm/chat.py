@@ -44,11 +44,12 @@ def format_conversations(
 ) -> DataFrame:
     """Render every conversation that is not the beginning of a longer one.
 
-    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The result
-    has ``conv_id``, ``part``, ``n_turns``, the rendered ``text``, the ``trained_spans`` (half-open
-    character ranges of the trained role's texts with their closings) and the number of identical
-    ``copies`` that were logged, of which the least id stays. A conversation is one row, part 0,
-    unless it is longer than ``row_chars``: then it continues, in whole turns, in higher parts.
+    ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The
+    result has ``conv_id``, ``part``, ``n_turns``, the rendered ``text``, the ``trained_spans``
+    (half-open character ranges of the trained role's texts with their closings) and the number of
+    identical ``copies`` that were logged, of which the least id stays. A conversation is one row,
+    part 0, unless it is longer than ``row_chars``: then it continues, in whole turns, in higher
+    parts.
 
     Only the order of turn numbers matters. Null numbers come last, and different turns with one
     number are ordered by a digest. A repeated row counts once. A null text is empty, a null role is

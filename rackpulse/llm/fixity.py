@@ -1,8 +1,8 @@
 """Auditing replicas of WARC archives with Merkle trees.
 
-A leaf hashes, in order, the records that start in one range of offsets, and an inner node hashes its
-children. Replicas whose roots agree hold the same bytes. Where they differ, the audit follows only
-the differing branches down, and compares records only in the leaves that it reaches.
+A leaf hashes, in order, the records that start in one range of offsets, and an inner node hashes
+its children. Replicas whose roots agree hold the same bytes. Where they differ, the audit follows
+only the differing branches down, and compares records only in the leaves that it reaches.
 """
 
 from __future__ import annotations
@@ -79,9 +79,9 @@ def audit_replicas(
     more than half of the ``replicas``, each of them is ``disputed``. ``length`` and ``target_uri``
     describe the record that should be there, or else the one that is.
 
-    ``archives`` is read as by :func:`record_digests`, so an archive that is null, empty or absent in
-    a replica has all its records missing there. Repeated rows count once, rows of other replicas are
-    ignored, and intact or empty input gives no rows.
+    ``archives`` is read as by :func:`record_digests`, so an archive that is null, empty or absent
+    in a replica has all its records missing there. Repeated rows count once, rows of other replicas
+    are ignored, and intact or empty input gives no rows.
     """
     trees = MerkleTrees.build(record_digests(archives), leaf_bytes, fanout)
     departures = materialize(_departures(trees.suspect_records(replicas), replicas), "departures")

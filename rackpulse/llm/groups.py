@@ -18,7 +18,8 @@ def map_groups(
     """Apply ``summarise`` to the rows of each ``key``, a whole number; groups must fit in memory.
 
     It returns a matrix of whole numbers with a column for each name in ``results``. Unlike
-    ``applyInArrow``, this sends many groups to Python at once, which matters when most have two rows.
+    ``applyInArrow``, this sends many groups to Python at once, which matters when most have two
+    rows.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:

@@ -73,9 +73,9 @@ class LanguageIdentifier:
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add the likeliest language ``lang_pred``, its probability ``score``, and ``rejected``.
 
-        Only the ``text`` counts, and all of it. One that is null or has no letter is ``und``, scores
-        0 and is rejected. Ties go to the first language in alphabetical order. Repeated rows stay
-        repeated, an empty table stays empty, and columns named like the results are replaced.
+        Only the ``text`` counts, and all of it. One that is null or has no letter is ``und``,
+        scores 0 and is rejected. Ties go to the first language in alphabetical order. Repeated rows
+        stay repeated, an empty table stays empty, and columns named like the results are replaced.
         """
         judged = pack(documents, judgement=self._judgement(F.col("text")))
         return unpack(judged.select("row", "judgement.*"), *_RESULTS)
@@ -131,8 +131,8 @@ def _training_sample(documents: DataFrame, size: int, seed: int) -> pa.Table:
             yield pa.array([None if one is None else one.tobytes() for one in samples], pa.binary())
 
     subwords = subwords_of(F.make_valid_utf8("text")).alias("subwords")
-    examples = drawn.distinct().select("lang", "draw", subwords)
-    chosen = materialize(examples, "language-examples").orderBy("draw", "lang").limit(size).toArrow()
+    examples = materialize(drawn.distinct().select("lang", "draw", subwords), "language-examples")
+    chosen = examples.orderBy("draw", "lang").limit(size).toArrow()
     return chosen.drop_null().sort_by([("lang", "ascending"), ("draw", "ascending")])
 
 

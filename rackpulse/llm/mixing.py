@@ -29,7 +29,9 @@ _QUALITY_RANGE = (1e-12, 1e12)
 def named_weights(weights: Mapping[str, float], others: float = 0.0) -> Weighting:
     """Sources weigh as listed; the rest, and the null source, weigh ``others`` each."""
     listed = F.create_map(*(F.lit(part) for entry in weights.items() for part in entry))
-    weight = F.coalesce(F.try_element_at(listed.cast("map<string,double>"), "source"), F.lit(others))
+    weight = F.coalesce(
+        F.try_element_at(listed.cast("map<string,double>"), "source"), F.lit(others)
+    )
     return lambda sources: sources.withColumn("weight", weight)
 
 
@@ -69,8 +71,8 @@ def plan_mixture(
     half a document of its target.
 
     Null is a source like any other, and one without a positive weight contributes nothing. A null
-    or empty text has size 0. Documents without a positive quality are drawn last. Rows with the same
-    id and text draw the same key and count as one document, as do any others whose keys tie.
+    or empty text has size 0. Documents without a positive quality are drawn last. Rows with the
+    same id and text draw the same key and count as one document, as do any others whose keys tie.
     Columns named like the results are replaced, and an empty table gives an empty one.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
@@ -94,7 +96,9 @@ def plan_mixture(
 def mix(documents: DataFrame, weighting: Weighting, **options) -> DataFrame:
     """Each document, with all its columns, as often as :func:`plan_mixture` takes it."""
     working = {name: F.col(name) for name in ("doc_id", "text", "source")}
-    measures = {name: options[name] for name in ("size", "quality") if options.get(name) is not None}
+    measures = {
+        name: options[name] for name in ("size", "quality") if options.get(name) is not None
+    }
     wrapped = pack(documents, **working, **measures).withColumnRenamed("row", "document")
     planned = plan_mixture(wrapped, weighting, **options | {name: F.col(name) for name in measures})
     repeated = planned.select("document", F.explode(F.array_repeat(F.lit(0), "copies")))

@@ -174,7 +174,7 @@ def _neighbourhoods(members: DataFrame) -> DataFrame:
 
 
 def _in_tiles(neighbours: DataFrame, batch_rows: int) -> DataFrame:
-    """A ``batch`` per neighbourhood, or per two chunks of a large one unless both are its main's."""
+    """A ``batch`` per neighbourhood, or per two chunks of a large one unless both are main."""
     is_main = F.col("component") == F.col("main")
 
     def chunk_count(side: Column) -> Column:

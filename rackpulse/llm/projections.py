@@ -3,7 +3,8 @@
 Scaled into the unit ball and lifted onto the sphere by one more coordinate, the vector with the
 largest inner product becomes the nearest one (Bachrach et al., 2014). Gaussian projections are
 2-stable: a projected squared distance is the true one times a chi-square variable. So once a search
-has gone far enough in the projection, a nearer vector is unlikely to remain (Sun et al., "SRS", 2014).
+has gone far enough in the projection, a nearer vector is unlikely to remain (Sun et al., "SRS",
+2014).
 """
 
 from __future__ import annotations
@@ -60,7 +61,9 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
     def distribution(value: float) -> float:
         shapes = (degrees / 2 + step for step in range(100 + 2 * int(value)))
-        logs = (shape * math.log(value / 2) - value / 2 - math.lgamma(shape + 1) for shape in shapes)
+        logs = (
+            shape * math.log(value / 2) - value / 2 - math.lgamma(shape + 1) for shape in shapes
+        )
         return sum(map(math.exp, logs))
 
     low, high = 0.0, 100.0 + 4 * degrees

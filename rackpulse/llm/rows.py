@@ -9,7 +9,7 @@ from rackpulse.llm.hashing import digest_of
 
 
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
-    """All columns inside one struct, ``row``, beside working columns that cannot clash with them."""
+    """All columns inside one struct, ``row``, where working columns cannot clash with them."""
     named = (column.alias(name) for name, column in working.items())
     return rows.select(F.struct("*").alias("row"), *named)
 

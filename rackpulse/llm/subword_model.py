@@ -1,8 +1,8 @@
 """A text classifier of averaged subword embeddings and a linear softmax.
 
-It follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). The subwords of a
-text are the short runs of characters in its lower-cased words, word edges included, each hashed to a
-row of one embedding table.
+It follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017). The subwords of
+a text are the short runs of characters in its lower-cased words, word edges included, each hashed
+to a row of one embedding table.
 """
 
 from __future__ import annotations

@@ -127,10 +127,10 @@ def judge_urls(
     """Add the ``host`` and ``path`` of each ``url``, the rules that fit it, and the ``verdict``.
 
     ``rule`` names the longest written rule that fits, the first listed among equals, and that one
-    decides. ``mined_rule`` has the tokens of the first mined rule that matches; it blocks a URL that
-    no written rule fits. All others are allowed. A URL that is null or lacks ``://`` has an empty
-    host and path and no tokens. Rows are judged one by one, however long, so repeated rows stay
-    repeated and an empty table stays empty. Columns named like the results are replaced.
+    decides. ``mined_rule`` has the tokens of the first mined rule that matches; it blocks a URL
+    that no written rule fits. All others are allowed. A URL that is null or lacks ``://`` has an
+    empty host and path and no tokens. Rows are judged one by one, however long, so repeated rows
+    stay repeated and an empty table stays empty. Columns named like the results are replaced.
     """
     host, path = ascii_lower(_part("url", 1)), _part("url", 2)
     parsed = pack(pages, host=host, path=path, tokens=url_tokens("url"))
@@ -203,7 +203,8 @@ def labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     is_bad = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     verdicts = labels.groupBy("doc_id").agg(F.max(is_bad).alias("blocked"))
     shown = F.regexp_extract(_part("url", 2), "[0-9]+", 0).try_cast("long")
-    return pages.select("url", shown.alias("doc_id")).join(materialize(verdicts, "labels"), "doc_id")
+    urls = pages.select("url", shown.alias("doc_id"))
+    return urls.join(materialize(verdicts, "labels"), "doc_id")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

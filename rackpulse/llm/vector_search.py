@@ -52,8 +52,8 @@ class VectorIndex:
         """Index the ``embedding`` of every ``vec_id``; other columns are ignored.
 
         Each true neighbour will be found with a chance of at least ``confidence``. The cuts between
-        cells are fitted to the projections of at most ``sample_rows`` vectors. They only balance the
-        work: a cell that turns out larger than ``tile_rows`` is searched by several tasks.
+        cells are fitted to the projections of at most ``sample_rows`` vectors. They only balance
+        the work: a cell that turns out larger than ``tile_rows`` is searched by several tasks.
 
         Rows without an id take no part, nor do vectors that are null, zero or have a null or
         non-finite component. An id that is repeated stands for the greatest of its vectors. Vectors
@@ -132,7 +132,7 @@ class IncrementalSearch:
         tree = KdTree.fit(self.projected, (len(self.ids) // _LEAF_ROWS).bit_length())
         leaf_of = tree.leaf_of(self.projected)
         seekers, leaves, distances = tree.leaves_within(self.origins, self._reach(slice(None)))
-        # Rounds of 1, 2, 4, ... leaves per query let queries that draw the same leaf share the work.
+        # Rounds of 1, 2, 4, ... leaves per query let those that draw one leaf share the work.
         rounds = np.log2(1 + _places_in_runs(seekers)).astype(int)
         order = np.lexsort((leaves, rounds))
         changes = np.flatnonzero(np.diff(rounds[order]) | np.diff(leaves[order])) + 1

@@ -1,7 +1,7 @@
 """Cutting WARC archives (ISO 28500) into records, even where they are damaged.
 
-An archive is plain, or has every record in a gzip member of its own. Offsets and digests refer to the
-bytes as stored. Every byte belongs to exactly one piece, so no damage can go unhashed.
+An archive is plain, or has every record in a gzip member of its own. Offsets and digests refer to
+the bytes as stored. Every byte belongs to exactly one piece, so no damage can go unhashed.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ _RECORDS = pa.schema(
 def read_archives(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The ``content`` of each ``*.warc`` and ``*.warc.gz`` file under each replica's folder.
 
-    ``archive`` is the path within that folder. A task holds one archive at a time, so executors need
-    room for the largest; the standard advises a gigabyte, and Spark reads none above two.
+    ``archive`` is the path within that folder. A task holds one archive at a time, so executors
+    need room for the largest; the standard advises a gigabyte, and Spark reads none above two.
     """
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
@@ -62,8 +62,8 @@ def record_digests(archives: DataFrame) -> DataFrame:
     """The ``offset``, ``length``, SHA-256 ``digest`` and ``target_uri`` of every record.
 
     ``archives`` has ``replica``, ``archive`` and ``content``; other columns are ignored. Bytes that
-    are no well-formed record make a piece without a URI, up to where the next record seems to start.
-    A null name is empty, and null or empty content has no records.
+    are no well-formed record make a piece without a URI, up to where the next record seems to
+    start. A null name is empty, and null or empty content has no records.
     """
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:

@@ -30,10 +30,12 @@ def tokenizer():
 def yardstick():
     lines = Path(os.environ["TOKENIZER_DIR"], bpe.RANKS_FILE).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
-def test_awkward_texts_get_the_right_ids_offsets_and_bytes(spark, tokenizer, yardstick, monkeypatch):
+def test_odd_texts_get_the_right_ids_offsets_and_bytes(spark, tokenizer, yardstick, monkeypatch):
     monkeypatch.setattr(bpe, "_WORDS_REMEMBERED", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
@@ -50,11 +52,13 @@ def test_awkward_texts_get_the_right_ids_offsets_and_bytes(spark, tokenizer, yar
         assert (row.decoded_bytes, row.decoded_text, row.tokens) == (text.encode(), text, "extra")
         character_at = [place for place, character in enumerate(text) for _ in character.encode()]
         bounds = accumulate(map(len, yardstick.decode_tokens_bytes(row.token_ids)), initial=0)
-        ranges = [(character_at[start], character_at[end - 1] + 1) for start, end in pairwise(bounds)]
+        ranges = [
+            (character_at[start], character_at[end - 1] + 1) for start, end in pairwise(bounds)
+        ]
         assert list(zip(row.token_starts, row.token_ends)) == ranges
 
 
-def test_a_cut_character_survives_in_the_bytes_and_unknown_ids_are_marked(spark, tokenizer, yardstick):
+def test_cut_characters_survive_as_bytes_and_unknown_ids_are_marked(spark, tokenizer, yardstick):
     ids = yardstick.encode_ordinary("a🙂")
     sequences = [ids[:-1], ids[-1:], None, [64, None, -1, 10**6]]
     rows = cluttered(spark, enumerate(sequences), "n int, token_ids array<int>", "decoded_text")

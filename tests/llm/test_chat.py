@@ -41,7 +41,9 @@ def test_exactly_the_maximal_logs_stay_and_long_ones_continue_in_parts(spark):
 
 def test_nulls_ties_and_repeats_have_their_stated_results(spark):
     long_text = "word " * 300_000
-    rows = [(1, None, "user", "last"), (1, 5, None, None), (1, 5, None, None), (None, 0, "user", "")]
+    rows = [
+        (1, None, "user", "last"), (1, 5, None, None), (1, 5, None, None), (None, 0, "user", "")
+    ]
     rows += [(2, 0, "user", long_text), (2, 1, "user", "more")]
     rows += [(3, 0, "user", "a"), (3, 0, "user", "b"), (4, 9, "user", "b"), (4, 9, "user", "a")]
     result = format_conversations(cluttered(spark, rows, TURNS, "log", "part", "place")).collect()

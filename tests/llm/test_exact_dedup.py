@@ -12,7 +12,7 @@ from tests.builders import frame, tuples
 from tests.llm.corpus import TEXTS, cluttered
 
 
-def test_later_batches_are_held_against_the_stored_index_and_may_be_repeated(spark, tmp_path, capsys):
+def test_later_batches_are_held_against_the_index_and_may_be_repeated(spark, tmp_path, capsys):
     def admit(rows, batch):
         return tuples(DigestIndex(spark, path, buckets=4).admit(frame(spark, rows, TEXTS), batch))
 

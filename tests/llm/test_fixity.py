@@ -55,7 +55,9 @@ def test_each_kind_of_damage_is_located_and_named(spark):
     }
     rows = [(replica, name, INTACT) for name in damaged for replica in "aab"]
     rows += [("c", name, content) for name, content in damaged.items()]
-    rows += [("a", None, RECORDS[0]), ("b", None, RECORDS[0]), ("c", None, None), ("a", "void", b"")]
+    rows += [
+        ("a", None, RECORDS[0]), ("b", None, RECORDS[0]), ("c", None, None), ("a", "void", b"")
+    ]
     rows += [("a", "tie", RECORDS[1]), ("b", "tie", RECORDS[2]), (None, "intact", b"unlisted")]
     archives = cluttered(spark, rows, ARCHIVES, "offset", "node")
     audit = audit_replicas(archives, REPLICAS, leaf_bytes=1000, fanout=4)

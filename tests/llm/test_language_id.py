@@ -22,7 +22,9 @@ LANGUAGES = sorted(SYLLABLES)
 def identifier(spark):
     spoken = ["ka"] * 900 + ["vé"] * 80 + ["zr"] * 20
     rows = [(n, prose(n, 3 + n % 50, lang), lang, None) for n, lang in enumerate(spoken)]
-    rows += [rows[0]] * 400 + [(None, None, "xx", None), (1, "123", "xx", None), (2, "a", None, None)]
+    rows += [rows[0]] * 400 + [
+        (None, None, "xx", None), (1, "123", "xx", None), (2, "a", None, None)
+    ]
     return LanguageIdentifier.train(cluttered(spark, rows, DOCUMENTS, "draw"), sample_size=300)
 
 
@@ -37,7 +39,9 @@ def test_letterless_and_foreign_texts_are_rejected_and_long_ones_read_whole(spar
     turns_foreign = prose(1, 15_000, "ka") + " " + prose(2, 150_000, "zr")
     texts = [None, "", "12 ... \u0301 🙂", "Это другой язык", "完全不同的语言", turns_foreign]
     documents = cluttered(spark, enumerate(texts), TEXTS, "judgement", "rejected")
-    found = tuples(identifier.identify(documents).select("doc_id", "lang_pred", "score", "rejected"))
+    found = tuples(
+        identifier.identify(documents).select("doc_id", "lang_pred", "score", "rejected")
+    )
     assert found[:3] == [(n, "und", 0.0, True) for n in range(3)]
     assert all(lang in LANGUAGES and score < 0.5 and gone for _, lang, score, gone in found[3:5])
     assert found[5][1] == "zr"

@@ -67,7 +67,9 @@ CASES = [
     ("http://example.net?x=/en/", "example.net", "", None, "allow"),
     ("http://example.net:80/", "example.net:80", "/", None, "allow"),
     ("http://É.magnet/a\nb", "É.magnet", "/a\nb", None, "allow"),
-    ("a://example.com/de/b://org/fr/", "example.com", "/de/b://org/fr/", "example.com/de/", "block"),
+    (
+        "a://example.com/de/b://org/fr/", "example.com", "/de/b://org/fr/", "example.com/de/", "block"
+    ),
     ("https://casino.org/fr/", "casino.org", "/fr/", "org/fr/", "allow"),
     ("https://casino.org/" + "x/" * 50_000, "casino.org", "/" + "x/" * 50_000, None, "block"),
     ("casino.net/", "", "", None, "allow"),
@@ -81,7 +83,8 @@ def test_the_longest_written_rule_wins_over_others_and_over_mined_ones(spark):
     pages = cluttered(spark, [case[:1] for case in CASES], "url string", "host", "rule", "tokens")
     judged = judge_urls(pages, SITE_RULES, [TokenRule(("host:casino",), 9, 1.0)])
     columns = ("url", "host", "path", "rule", "verdict")
-    assert [tuple(row) for row in judged.where("tokens = 'extra'").select(*columns).collect()] == CASES
+    rows = judged.where("tokens = 'extra'").select(*columns).collect()
+    assert [tuple(row) for row in rows] == CASES
 
 
 @pytest.mark.parametrize(("quality", "toxic", "blocked"), [(1, 0, False), (0, None, True)])

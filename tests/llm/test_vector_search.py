@@ -18,7 +18,9 @@ VECTORS = "vec_id bigint, embedding array<float>"
 
 
 def test_chi_square_quantiles_match_the_printed_tables():
-    quantiles = [chi_square_quantile(*case) for case in [(0.95, 1), (0.95, 6), (0.99, 8), (0.5, 30)]]
+    quantiles = [
+        chi_square_quantile(*case) for case in [(0.95, 1), (0.95, 6), (0.99, 8), (0.5, 30)]
+    ]
     assert quantiles == pytest.approx([3.841, 12.592, 20.090, 29.336], abs=1e-3)
 
 
@@ -67,7 +69,9 @@ def test_recall_holds_without_structure_and_with_a_third_of_copies(spark, norm_s
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    rows = [(0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (4, [-1]), (5, [0, 1]), (5, [1, 1, 1])]
+    rows = [
+        (0, [1, 0]), (0, [1, 0]), (3, [2, 5]), (2, [2, 5]), (4, [-1]), (5, [0, 1]), (5, [1, 1, 1])
+    ]
     rows += [(6, None), (7, []), (8, [0, 0]), (9, [1, None]), (10, [math.nan, 1])]
     rows += [(11, [math.inf, 1]), (None, [9, 9])]
     table = cluttered(spark, rows, VECTORS, "id", "vector", "cell", "rank")
