@@ -2,8 +2,9 @@
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns they were given, extra ones included. An empty table passes through as empty.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
+the last return the columns they were given, extra ones included. An empty table passes through as
+empty.
 """
 
 from __future__ import annotations
