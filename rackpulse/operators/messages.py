@@ -127,7 +127,9 @@ def _parse_json(payload: Column) -> Column:
     mark is the payload's own hash, which no payload can contain.
     """
     end_mark = F.sha2(payload, 256)
-    enveloped = F.concat(F.lit('{"items":['), payload, F.lit(',{"value":"'), end_mark, F.lit('"}]}'))
+    enveloped = F.concat(
+        F.lit('{"items":['), payload, F.lit(',{"value":"'), end_mark, F.lit('"}]}')
+    )
 
     def sole_object(envelope: Column) -> Column:
         items = envelope["items"]

@@ -1,8 +1,8 @@
 """Nearest neighbours of unit vectors by cosine similarity, by one method at every size.
 
-Points are divided into cells around centres that are fitted to all of them. A point searches its own
-cell, and then only those cells whose border is near enough to hold a better peer. The cells decide
-how much work that is, but never what is found.
+Points are divided into cells around centres that are fitted to all of them. A point searches its
+own cell, and then only those cells whose border is near enough to hold a better peer. The cells
+decide how much work that is, but never what is found.
 """
 
 from __future__ import annotations
@@ -120,7 +120,9 @@ def _best_in_tile(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd
     # In id order, the first of several equal maxima is also the one that wins the tie.
     candidates = candidates.sort_values("id")
     ids, peers = seekers["id"].to_numpy(), candidates["id"].to_numpy()
-    left, right = (np.stack(side["vector"].to_list(), dtype=float) for side in (seekers, candidates))
+    left, right = (
+        np.stack(side["vector"].to_list(), dtype=float) for side in (seekers, candidates)
+    )
     # The last digits depend on the order of summing, and must not break ties.
     similarity = np.round(left @ right.T, 12)
     _, own_row, own_column = np.intersect1d(ids, peers, return_indices=True)

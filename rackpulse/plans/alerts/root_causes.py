@@ -54,7 +54,9 @@ def scoped_onsets(history: AlertHistory, min_servers: int) -> DataFrame:
         find_episodes(history)
         .join(groups.where(F.col("group_size") >= min_servers), "server_id", "left")
         .withColumn("scope", F.explode(scopes))
-        .select("scope", "server_id", floor_to("episode_start", _STEP).alias("ts_sec"), "episode_end")
+        .select(
+            "scope", "server_id", floor_to("episode_start", _STEP).alias("ts_sec"), "episode_end"
+        )
     )
 
 
@@ -128,7 +130,9 @@ def raised_runs(steps: DataFrame, thresholds: Thresholds) -> DataFrame:
         steps.select("server_id", F.col("ts_sec").alias("start"), *map(in_sigmas, METRICS))
         .unpivot(["server_id", "start"], list(METRICS), "metric", "peak_sigmas")
         .dropna()
-        .withColumns({"end": F.col("start") + _STEP, "raised": F.col("peak_sigmas") > _RAISED_SIGMAS})
+        .withColumns(
+            {"end": F.col("start") + _STEP, "raised": F.col("peak_sigmas") > _RAISED_SIGMAS}
+        )
     )
     peak = F.max("peak_sigmas").alias("peak_sigmas")
     runs = merge_runs(pieces, SERIES, [peak], same=["raised"], keep=F.col("raised"))

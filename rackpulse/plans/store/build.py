@@ -22,7 +22,7 @@ _REJECTS = "metric string, server_id string, time_text string, value_text string
 
 
 def classify(landed: DataFrame) -> DataFrame:
-    """Parsed rows. Those that give no reading have the first ``reason`` why, and keep their text."""
+    """Parsed rows. Those that give no reading keep their text and get the first ``reason`` why."""
     reason = (
         F.when(F.col("server_id").isNull(), "no_server")
         .when(F.col("ts_sec").isNull(), "bad_time")

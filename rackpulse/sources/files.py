@@ -47,7 +47,9 @@ class Location:
         files, facts = self._files.listFiles(self._handle, True), []
         while files.hasNext():
             file = files.next()
-            facts.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+            facts.append(
+                f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}"
+            )
         return hashlib.sha256("\n".join(sorted(facts)).encode()).hexdigest()[:16]
 
     def holds_only(self, pattern: str) -> bool:

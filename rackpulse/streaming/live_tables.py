@@ -83,4 +83,6 @@ class LiveTable:
 
     def _scan(self, batches: Sequence[str]) -> DataFrame:
         folder = self._recent().path
-        return self.spark.read.schema(self._folded.schema).parquet(*(f"{folder}/{b}" for b in batches))
+        return self.spark.read.schema(self._folded.schema).parquet(
+            *(f"{folder}/{b}" for b in batches)
+        )

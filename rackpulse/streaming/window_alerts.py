@@ -95,7 +95,9 @@ def run_cpu_mem_alerts(
             touched = each_window(window_ranges(delta.select(*SECOND), grid), grid)
             feeding = _around(seconds.read(), delta, "ts_sec", margin=grid.size)
             means = window_means(paired(feeding.join(delta, "server_id", "left_semi")), grid)
-            current = label_averages(means.join(touched, list(_WINDOW_KEY), "left_semi"), thresholds)
+            current = label_averages(
+                means.join(touched, list(_WINDOW_KEY), "left_semi"), thresholds
+            )
             windows.begin(batch_name)
             windows.write(_by_hour(current, "win_start"), batch_name)
 
@@ -112,9 +114,9 @@ def run_window_feed(
 ) -> DataFrame:
     """Append a network and disk window to ``output/feed`` when it opens and whenever a peak rises.
 
-    This suits readers that follow new files. Peaks never fall, so an alert is sent at once and never
-    taken back, and no watermark is needed that a wrong clock could move. Returns the feed's last
-    word on each window.
+    This suits readers that follow new files. Peaks never fall, so an alert is sent at once and
+    never taken back, and no watermark is needed that a wrong clock could move. Returns the feed's
+    last word on each window.
     """
     feed = Location(spark, f"{output}/feed")
     feed.make_folder()

@@ -55,7 +55,9 @@ def test_causes_rank_first_however_early_they_rose_or_alerted(spark, tmp_path):
         ("s6", "net", 6500 - 90, 6700, 1.5),
     ]
     ranking = incident_root_cause_ranking(spark, fleet(tmp_path, floods + causes))
-    leaders = ranking.where("scope = 'fleet' AND place = 1").select("server_id", "metric", "rose_at")
+    leaders = ranking.where("scope = 'fleet' AND place = 1").select(
+        "server_id", "metric", "rose_at"
+    )
     assert tuples(leaders) == [cause[:3] for cause in causes]
 
 

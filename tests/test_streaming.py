@@ -189,7 +189,9 @@ def test_a_message_from_the_future_does_not_silence_the_feed(spark, tmp_path):
     feed.deliver(records([("net", "skewed", 90_000, 1), ("net", "a", 1000, 1)]))
     feed.deliver(records([("net", "a", 1001, 9000)]))
     windows = feed.deliver(records([("net", "a", 1002, 2)])).where("alert IS NOT NULL")
-    assert tuples(windows.select("win_start", "max_net_in")) == [(s, 9000) for s in (980, 990, 1000)]
+    assert tuples(windows.select("win_start", "max_net_in")) == [
+        (s, 9000) for s in (980, 990, 1000)
+    ]
     assert spark.read.parquet(f"{tmp_path}/output/feed").count() == 9
 
 
@@ -198,7 +200,9 @@ def test_a_message_from_the_future_does_not_silence_the_feed(spark, tmp_path):
 )
 def test_one_message_into_a_full_hour_writes_a_handful_of_rows(spark, tmp_path, name):
     feed = Feed(spark, tmp_path, JOBS[name])
-    feed.deliver(records([(m, s, t, 1) for m in METRICS for s in "abc" for t in range(0, 3600, 10)]))
+    feed.deliver(
+        records([(m, s, t, 1) for m in METRICS for s in "abc" for t in range(0, 3600, 10)])
+    )
     before = set(tmp_path.glob("output/**/*.parquet"))
     feed.deliver(records([("net" if "net" in name else "cpu", "a", 1800, 50)]))
     written = set(tmp_path.glob("output/**/*.parquet")) - before
