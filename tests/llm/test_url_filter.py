@@ -67,9 +67,7 @@ CASES = [
     ("http://example.net?x=/en/", "example.net", "", None, "allow"),
     ("http://example.net:80/", "example.net:80", "/", None, "allow"),
     ("http://É.magnet/a\nb", "É.magnet", "/a\nb", None, "allow"),
-    (
-        "a://example.com/de/b://org/fr/", "example.com", "/de/b://org/fr/", "example.com/de/", "block"
-    ),
+    ("a://example.com/de/b://net/", "example.com", "/de/b://net/", "example.com/de/", "block"),
     ("https://casino.org/fr/", "casino.org", "/fr/", "org/fr/", "allow"),
     ("https://casino.org/" + "x/" * 50_000, "casino.org", "/" + "x/" * 50_000, None, "block"),
     ("casino.net/", "", "", None, "allow"),
