@@ -87,31 +87,31 @@ def mine_rules(
     A rule must cover a share of ``min_support`` of the blocked examples, and ``min_count`` of them.
     It is left out if a rule with only some of its tokens already blocks the same URLs.
 
-    FP-growth lists every subset of a frequent basket, so a longer URL proposes rules only from its
-    ``basket_tokens`` most telling frequent tokens. Support and confidence are then counted on whole
-    URLs. Whatever the data, that bounds the rules by the subsets of a basket over ``min_support``.
+    FP-growth lists every subset of a basket, so it gets the URLs with at most ``basket_tokens``
+    frequent tokens. The combinations within longer ones are counted size by size instead. Support
+    and confidence always come from all examples, so that setting has no effect on the result.
 
     Rows without a label are ignored, repeated rows count again, and no examples give no rules.
     """
-    labelled = examples.where("blocked IS NOT NULL")
-    baskets = materialize(labelled.select(url_tokens("url").alias("tokens"), "blocked"), "baskets")
-    blocked = baskets.where("blocked")
-    blocked_count = blocked.count()
+    labelled = examples.where("blocked IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("basket"),
+        url_tokens("url").alias("tokens"),
+        "blocked",
+    )
+    baskets = materialize(labelled, "baskets")
+    blocked_count = baskets.where("blocked").count()
     needed = max(min_count, math.ceil(min_support * blocked_count), 1)
     if blocked_count < needed:
         return []
 
-    miner = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / blocked_count)
-    telling = materialize(_telling_tokens(baskets, needed, basket_tokens), "telling-tokens")
-    itemsets = miner.fit(telling).freqItemsets.where(F.size("items") <= max_rule_tokens)
-    proposed = sorted(tuple(sorted(row["items"])) for row in itemsets.collect())
-
-    matches = baskets.select(F.explode(_matching(proposed)).alias("number"), "blocked")
-    rules = {
-        proposed[number]: TokenRule(proposed[number], support, confidence)
-        for number, support, confidence in _tally(matches, "number", needed).collect()
-        if confidence >= min_confidence
-    }
+    blocked = _narrowed(baskets.where("blocked"), _tokens_of(baskets.where("blocked"), needed))
+    blocked = materialize(blocked, "blocked-baskets")
+    is_long = F.size("tokens") > basket_tokens
+    found = _measured(_frequent_sets(blocked.where(~is_long), needed, max_rule_tokens), baskets)
+    if not blocked.where(is_long).isEmpty():
+        rest = _narrowed(baskets, _tokens_of(blocked.where(is_long), 1))
+        found += _size_by_size(rest, needed, min_confidence, max_rule_tokens)
+    rules = {rule.tokens: rule for rule in found if rule.confidence >= min_confidence}
 
     def is_implied(tokens: tuple[str, ...]) -> bool:
         parts = (part for size in range(1, len(tokens)) for part in combinations(tokens, size))
@@ -157,24 +157,58 @@ def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(or_empty(url), _PARTS, group)
 
 
-def _tally(occurrences: DataFrame, key: str, needed: int) -> DataFrame:
-    support = F.count_if("blocked")
-    counted = occurrences.groupBy(key).agg(
-        support.alias("support"), (support / F.count("*")).alias("confidence")
-    )
-    return counted.where(F.col("support") >= needed)
-
-
-def _telling_tokens(baskets: DataFrame, needed: int, count: int) -> DataFrame:
-    """Each blocked basket's frequent tokens: at most ``count``, the most confident first."""
-    tokens = baskets.select(F.explode("tokens").alias("token"), "blocked")
-    frequent = materialize(_tally(tokens, "token", needed), "frequent-tokens")
-    numbered = baskets.where("blocked").withColumn("basket", F.monotonically_increasing_id())
-    entries = numbered.select("basket", F.explode_outer("tokens").alias("token"))
-    rated = F.when(F.col("support").isNotNull(), F.struct("confidence", "support", "token"))
-    best = F.slice(F.sort_array(F.collect_list(rated), asc=False), 1, count)
-    grouped = entries.join(frequent, "token", "left").groupBy("basket")
-    return grouped.agg(best["token"].alias("tokens"))
+def _tokens_of(baskets: DataFrame, needed: int) -> DataFrame:
+    """Each ``token`` that at least ``needed`` of the baskets hold."""
+    counts = baskets.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    return materialize(counts.where(F.col("count") >= needed).select("token"), "frequent-tokens")
+
+
+def _narrowed(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The baskets that hold a wanted ``token``, with only those tokens, sorted."""
+    entries = baskets.select("basket", "blocked", F.explode("tokens").alias("token"))
+    grouped = entries.join(wanted, "token").groupBy("basket", "blocked")
+    return grouped.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+
+
+def _frequent_sets(baskets: DataFrame, needed: int, max_tokens: int) -> list[tuple[str, ...]]:
+    """Whatever the data, they number at most a basket's subsets over the support that is needed."""
+    count = baskets.count()
+    if count < needed:
+        return []
+    miner = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / count)
+    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_tokens)
+    return sorted(tuple(sorted(row["items"])) for row in itemsets.collect())
+
+
+def _measured(token_sets: Sequence[tuple[str, ...]], baskets: DataFrame) -> list[TokenRule]:
+    matches = baskets.select(F.explode(_matching(token_sets)).alias("number"), "blocked")
+    tallies = _tally(matches.withColumn("count", F.lit(1)), "number").collect()
+    return [TokenRule(token_sets[number], *figures) for number, *figures in tallies]
+
+
+def _size_by_size(
+    baskets: DataFrame, needed: int, min_confidence: float, max_tokens: int
+) -> list[TokenRule]:
+    """Confident sets, grown by a token at a time from those that are frequent but not confident."""
+    distinct = materialize(baskets.groupBy("tokens", "blocked").count(), "distinct-baskets")
+    growing = distinct.withColumn("items", F.array().cast("array<string>"))
+    later = F.filter("tokens", lambda token: F.forall("items", lambda item: item < token))
+    is_confident = F.col("confidence") >= min_confidence
+    rules = []
+    for _ in range(max_tokens):
+        grown = growing.withColumn("token", F.explode(later))
+        grown = grown.withColumn("items", F.array_append("items", F.col("token")))
+        frequent = materialize(_tally(grown, "items").where(F.col("support") >= needed), "itemsets")
+        confident = frequent.where(is_confident).collect()
+        rules += [TokenRule(tuple(items), *figures) for items, *figures in confident]
+        growing = grown.join(frequent.where(~is_confident).select("items"), "items")
+    return rules
+
+
+def _tally(occurrences: DataFrame, key: str) -> DataFrame:
+    support = F.sum(F.when(F.col("blocked"), F.col("count")).otherwise(0))
+    confidence = support / F.sum("count")
+    return occurrences.groupBy(key).agg(support.alias("support"), confidence.alias("confidence"))
 
 
 def _matching(token_sets: Sequence[tuple[str, ...]]) -> Column:

@@ -32,10 +32,11 @@ def examples(seed, count):
         yield f"https://{host}.test/{topic}/{chance.randrange(999)}", is_bad
 
 
-def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark):
+@pytest.mark.parametrize("basket_tokens", [1, 12])
+def test_mined_rules_equal_brute_force_and_judge_unseen_urls(spark, basket_tokens):
     noisy = [(url, bad != (n % 25 == 0)) for n, (url, bad) in enumerate(examples(1, 900))]
     table = cluttered(spark, [*noisy, (None, True), ("https://casino.test/", None)], EXAMPLES)
-    rules = mine_rules(table)
+    rules = mine_rules(table, basket_tokens=basket_tokens)
 
     seen, blocked = Counter(), Counter()
     for tokens, bad in table.select(url_tokens("url"), "blocked").dropna().collect():
@@ -59,6 +60,16 @@ def test_a_very_common_url_of_many_tokens_does_not_make_mining_explode(spark):
     assert tuples(judged.select("verdict").distinct()) == [("block",)]
 
 
+def test_a_rule_is_found_among_the_least_telling_tokens_of_long_urls(spark):
+    filler = "/".join(first + second for first in "abcde" for second in "abcd")
+    rows = [(f"https://wiki.test/{filler}/cheap/pills", True)] * 3
+    rows += [("https://wiki.test/cheap/pills", True)] * 2
+    rows += [(f"https://wiki.test/{filler}", n < 3) for n in range(9)]
+    rows += [(f"https://wiki.test/{word}", False) for word in ("cheap", "pills")] * 40
+    rules = mine_rules(frame(spark, rows, EXAMPLES))
+    assert rules == [TokenRule(("path:cheap", "path:pills"), 5, 1.0)]
+
+
 CASES = [
     ("http://A.Example.NET/en/X?q=/de/#f", "a.example.net", "/en/X", "example.net/en/", "allow"),
     ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
