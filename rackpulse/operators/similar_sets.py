@@ -1,33 +1,36 @@
 """Exact grouping of sets of whole numbers by their Jaccard similarity.
 
-No pair of sets is ever emitted as a row, and few are compared:
+A set is a row per 64-bit word, so no row grows with it. No pair of sets is ever emitted as a row,
+and few are compared:
 
 * Equal sets are compared once, however many owners they have.
-* The numbers are divided into *periods*, ranked from the rarest to the most common. Similar sets
-  must share a number in the leading periods of both (prefix filtering: Chaudhuri, Ganti and
-  Kaushik, 2006), so a set visits only those. A period that nearly all sets touch comes last.
-* The visitors of a period meet in tiles, as bitmaps. A tile reports how many links each set has
-  and a spanning forest of them, both of which are linear in its number of sets.
+* Sets are cut into chunks in order of size. Two chunks meet in one *tile*.
+* Words are ranked from the rarest to the most common. Similar sets must share one of the leading
+  words of both (prefix filtering: Chaudhuri, Ganti and Kaushik, 2006), so a set visits only chunks
+  that have such a word in a set of fitting size. A word that nearly all sets hold comes last.
+* A tile adds up overlaps word by word. It reports how many links each set has and a spanning
+  forest of them, both of which are linear in its number of sets.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rackpulse.operators.bitmaps import bit_of, word_of
 from rackpulse.operators.components import connected_components, local_stars
 from rackpulse.operators.shipping import ship_with_tasks
-from rackpulse.operators.tiles import compare_in_tiles
 from rackpulse.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_PERIODS = 128
+_SET = ["size", "digest"]
+_TILE = ("low_chunk", "high_chunk")
+_HOLDER = ("node", "bits", "size", "copies")
 
 
 def group_similar_sets(members: DataFrame, threshold: float, tile_rows: int = 2048) -> DataFrame:
@@ -39,125 +42,101 @@ def group_similar_sets(members: DataFrame, threshold: float, tile_rows: int = 20
     """
     if not 0 < threshold <= 1:
         raise ValueError("the similarity threshold must be above 0 and at most 1")
-    owners = materialize(_bitmaps(members), "bitmaps")
-    sets = owners.groupBy("digest").agg(
-        F.min("owner").alias("id"),
-        F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("size", "words", "bits")),
+    by_word = members.groupBy("owner", word_of("item").alias("word"))
+    words = materialize(by_word.agg(F.bit_or(bit_of("item")).alias("bits")), "bitmap-words")
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(lane), "word", "bits")) for lane in range(2)))
+    size = F.sum(F.bit_count("bits"))
+    owners = materialize(
+        words.groupBy("owner").agg(size.alias("size"), digest.alias("digest")), "set-owners"
     )
+    sets = owners.groupBy(*_SET).agg(F.min("owner").alias("owner"), F.count("*").alias("copies"))
+    sets = sets.orderBy("size", "owner").withColumn("node", F.monotonically_increasing_id())
     sets = materialize(sets, "distinct-sets")
 
-    visits = _visits(sets, threshold)
-    compare = partial(_links_in_tile, threshold=threshold)
-    schema = "node string, root string, links double"
-    found = materialize(compare_in_tiles(visits, visits, compare, schema, tile_rows), "links")
-    links = found.groupBy("node").agg(F.sum("links").cast("long").alias("links"))
-    roots = connected_components(found.where("root IS NOT NULL").select("node", "root"))
+    entries = words.join(sets, "owner").select(
+        "word", *_HOLDER, F.expr(f"node DIV {tile_rows}").alias("chunk")
+    )
+    found = materialize(_compare(materialize(entries, "set-words"), threshold, tile_rows), "links")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = connected_components(found.select("node", "root"))
 
     placed = (
-        sets.select("digest", "copies", F.col("id").alias("node"))
-        .join(links, "node", "left")
+        sets.join(links, "node", "left")
         .join(roots, "node", "left")
-        .withColumn("links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
-        .withColumn("group_id", F.coalesce("root", "node"))
+        .withColumn("links", F.zeroifnull("links") + F.col("copies") - 1)
+        .withColumn("root", F.coalesce("root", "node"))
     )
     placed = materialize(placed, "grouped-sets")
-    sizes = placed.groupBy("group_id").agg(F.sum("copies").alias("group_size"))
-    grouped = owners.join(placed.join(materialize(sizes, "group-sizes"), "group_id"), "digest")
-    return grouped.select("owner", "size", "links", "group_id", "group_size")
-
-
-def _bitmaps(members: DataFrame) -> DataFrame:
-    words = members.groupBy("owner", word_of("item").alias("word")).agg(
-        F.bit_or(bit_of("item")).alias("bits")
+    groups = placed.groupBy("root").agg(
+        F.min("owner").alias("group_id"), F.sum("copies").alias("group_size")
     )
-    bitmaps = words.groupBy("owner").agg(
-        F.sum(F.bit_count("bits")).alias("size"),
-        F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("bitmap"),
+    named = placed.drop("owner").join(materialize(groups, "groups"), "root")
+    return owners.join(named, _SET).select("owner", "size", "links", "group_id", "group_size")
+
+
+def _visits(entries: DataFrame, threshold: float) -> DataFrame:
+    """Each ``node`` with every ``partner`` chunk that might hold a set similar to it."""
+    popularity = entries.groupBy("word").count().where("count > 1")
+    common_first = Window.partitionBy("node").orderBy(F.desc("count"), "word")
+    # If this is the rarest word that two sets share, their overlap is at most the ``rest``.
+    leading = (
+        entries.join(materialize(popularity, "shared-words"), "word")
+        .withColumn("rest", F.sum(F.bit_count("bits")).over(common_first))
+        .where(F.col("rest") >= threshold * F.col("size"))
     )
-    return bitmaps.select(
-        "owner",
-        "size",
-        F.col("bitmap.word").alias("words"),
-        F.col("bitmap.bits").alias("bits"),
-        F.sha2(F.col("bitmap").cast("string"), 256).alias("digest"),
+    leading = materialize(leading, "leading-words")
+    offers = leading.groupBy("word", F.col("chunk").alias("partner")).agg(
+        F.min("size").alias("least_size"), F.max("rest").alias("most_rest")
     )
-
-
-def _visits(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set once per leading period, with that period's rank as ``cell``."""
-    least, greatest = sets.agg(F.min(F.array_min("words")), F.max(F.array_max("words"))).first()
-    least, greatest = least or 0, greatest or 0
-    length = (greatest - least) // _PERIODS + 1
-    periods = F.transform("words", lambda word: F.floor((word - least) / length).cast("int"))
-    popularity = sets.select(F.explode(F.array_distinct(periods)).alias("period")).groupBy("period")
-    by_rarity = sorted(popularity.count().collect(), key=lambda row: (row["count"], row["period"]))
-    order = F.lit([row["period"] for row in by_rarity]).cast("array<int>")
-
-    def leads(rank: Column) -> Column:
-        from_here = F.zip_with(
-            "ranks", "bits", lambda at, bits: F.when(at >= rank, F.bit_count(bits)).otherwise(0)
-        )
-        return F.aggregate(from_here, F.lit(0), lambda a, b: a + b) >= F.col("size") * threshold
-
-    ranked = sets.withColumn("ranks", F.transform(periods, lambda at: F.array_position(order, at)))
-    routed = ranked.drop("digest").withColumn("cell", F.filter(F.array_distinct("ranks"), leads))
-    return materialize(routed, "routed-sets").withColumn("cell", F.explode("cell"))
-
-
-def _links_in_tile(left: pd.DataFrame, right: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Link counts of the left sets, and a spanning forest of the links."""
-    a, b = np.nonzero(_first_meet_and_match(left, right, threshold))
-    links = np.bincount(a, right["copies"].to_numpy()[b], len(left))
-    counts = pd.DataFrame({"node": left["id"], "root": None, "links": links})[links > 0]
-
-    numbers, ids = pd.factorize(np.concatenate([left["id"], right["id"]]), sort=True)
-    stars = local_stars(numbers[a], numbers[len(left) + b])
-    forest = pd.DataFrame({"node": ids[stars["node"]], "root": ids[stars["root"]], "links": 0.0})
-    return pd.concat([counts, forest])
-
-
-def _first_meet_and_match(left: pd.DataFrame, right: pd.DataFrame, threshold: float) -> np.ndarray:
-    """Which pairs of sets are similar and have this tile's period as the first that they share."""
-    rank = left["cell"].iloc[0]
-    words, where, _ = np.intersect1d(
-        np.concatenate(left["words"].to_list()),
-        np.concatenate(right["words"].to_list()),
-        return_indices=True,
+    overlap = F.least("rest", "most_rest")
+    could_link = overlap >= threshold * (F.col("size") + F.col("least_size") - overlap)
+    matched = leading.join(materialize(offers, "chunk-words"), "word").where(could_link)
+    return matched.select("node", "partner").distinct()
+
+
+def _compare(entries: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Rows of ``node``, ``root`` and ``links`` from all tiles, whose words are streamed."""
+    ends = F.least("chunk", "partner"), F.greatest("chunk", "partner")
+    visiting = entries.join(_visits(entries, threshold), "node").withColumns(dict(zip(_TILE, ends)))
+    # A fixed number keeps adaptive execution, which sees few bytes, from merging the heavy tiles.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared_words = (
+        visiting.repartition(tasks, *_TILE)
+        .groupBy(*_TILE, "word")
+        .agg(F.collect_list(F.struct(*_HOLDER)).alias("holders"))
+        .where(F.size("holders") > 1)
+        .select(*_TILE, *(F.col("holders")[name].alias(name) for name in _HOLDER))
     )
-    ranks = np.concatenate(left["ranks"].to_list())[where]
-    left_bits, right_bits = _bit_matrix(left, words), _bit_matrix(right, words)
-    both_sizes = np.add.outer(left["size"].to_numpy(), right["size"].to_numpy())
-
-    def is_enough(shared: np.ndarray) -> np.ndarray:
-        return shared >= threshold * (both_sizes - shared)
-
-    def shared_in(chosen: np.ndarray) -> np.ndarray:
-        """Shared numbers in the chosen words, counted only for sets that are still in a pair."""
-        shared = np.zeros(pairs.shape, np.int32)
-        left_open, right_open = pairs.any(axis=1), pairs.any(axis=0)
-        for ours, theirs in zip(left_bits[chosen] * left_open, right_bits[chosen] * right_open):
-            a, b = np.flatnonzero(ours), np.flatnonzero(theirs)
-            shared[np.ix_(a, b)] += np.bitwise_count(np.bitwise_and.outer(ours[a], theirs[b]))
-        return shared
-
-    remaining = (np.bitwise_count(bits[ranks >= rank]).sum(0) for bits in (left_bits, right_bits))
-    pairs = is_enough(np.minimum.outer(*remaining))
-    _, own_row, own_column = np.intersect1d(left["id"], right["id"], return_indices=True)
-    pairs[own_row, own_column] = False
-    pairs &= shared_in(ranks == rank) > 0
-    # Sets that are everywhere drop out on the previous period alone, which spares them the rest.
-    pairs &= shared_in(ranks == rank - 1) == 0
-    pairs &= shared_in(ranks < rank - 1) == 0
-    return pairs & is_enough(shared_in(ranks >= rank))
-
-
-def _bit_matrix(sets: pd.DataFrame, words: np.ndarray) -> np.ndarray:
-    """One row per word and one column per set."""
-    own_words = np.concatenate(sets["words"].to_list())
-    columns = np.repeat(np.arange(len(sets)), sets["words"].map(len))
-    wanted = np.isin(own_words, words)
-    matrix = np.zeros((len(words), len(sets)), np.uint64)
-    bits = np.concatenate(sets["bits"].to_list()).view(np.uint64)
-    matrix[np.searchsorted(words, own_words[wanted]), columns[wanted]] = bits[wanted]
-    return matrix
+
+    def compare(tile: tuple[int, int], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = (word for batch in batches for word in batch[list(_HOLDER)].to_numpy())
+        yield _links_in_tile(tile, words, threshold, tile_rows)
+
+    return shared_words.groupBy(*_TILE).applyInPandas(compare, "node long, root long, links long")
+
+
+def _links_in_tile(
+    tile: tuple[int, int], words: Iterable[np.ndarray], threshold: float, tile_rows: int
+) -> pd.DataFrame:
+    """Each linked set as its own root with its number of links, and a spanning forest of them."""
+    overlaps = np.zeros((tile_rows, tile_rows), np.int32)
+    sizes, copies = np.zeros((2, len(tile), tile_rows), np.int64)
+    for nodes, bits, *facts in words:
+        chunks, places = np.divmod(nodes, tile_rows)
+        low, high = (chunks == chunk for chunk in tile)
+        for side, held in enumerate((low, high)):
+            sizes[side, places[held]], copies[side, places[held]] = (fact[held] for fact in facts)
+        in_both = np.bitwise_and.outer(bits[low], bits[high]).view(np.uint64)
+        overlaps[np.ix_(places[low], places[high])] += np.bitwise_count(in_both)
+
+    nodes = np.array(tile)[:, None] * tile_rows + np.arange(tile_rows)
+    a, b = np.nonzero(overlaps)
+    shared = overlaps[a, b]
+    similar = shared >= threshold * (sizes[0, a] + sizes[1, b] - shared)
+    linked = similar & (nodes[0, a] < nodes[1, b])
+    a, b = a[linked], b[linked]
+
+    links = [np.bincount(a, copies[1, b], tile_rows), np.bincount(b, copies[0, a], tile_rows)]
+    counts = pd.DataFrame({"node": nodes.ravel(), "root": nodes.ravel(), "links": np.ravel(links)})
+    forest = local_stars(nodes[0, a], nodes[1, b]).assign(links=0)
+    return pd.concat([counts[counts["links"] > 0].astype(np.int64), forest])

@@ -63,6 +63,16 @@ def test_set_groups_are_exact(spark, threshold, tile_rows):
     assert tuples(group_similar_sets(rows, threshold, tile_rows)) == expected
 
 
+def test_long_sets_are_compared_across_many_batches_of_words(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    firsts = {"a": 0, "b": 600, "c": 1201}
+    members = [(name, 64 * (first + n) - 1) for name, first in firsts.items() for n in range(1000)]
+    grouped = group_similar_sets(frame(session, members, "owner string, item bigint"), 0.25)
+    expected = [("a", 1000, 1, "a", 2), ("b", 1000, 1, "a", 2), ("c", 1000, 0, "c", 1)]
+    assert tuples(grouped) == expected
+
+
 @pytest.mark.parametrize("noise", [0.3, 30.0])
 def test_neighbour_search_is_exact_with_or_without_structure(spark, noise):
     chance = np.random.default_rng(8)
