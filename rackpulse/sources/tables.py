@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 
 from rackpulse.sources.files import Location, OwnFolder
 
-_UNDO = "_undo"
-_SAVED = "_SAVED"
+_CHANGES = "_changes"
+_STAGED = "_STAGED"
 _CLOSED = "_CLOSED"
 
 
@@ -30,7 +30,7 @@ class Table:
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
-        self._last_undo: OwnFolder | None = None
+        self._last_change: OwnFolder | None = None
 
     def partition_names(self) -> list[str]:
         """The stored values of the first partition column, as their folders spell them."""
@@ -91,48 +91,37 @@ class Table:
     ) -> None:
         """Replace the partitions that ``scope`` selects with ``merge`` of their present rows.
 
-        Overwriting partitions is not atomic, so their rows are first copied aside. A change with a
-        ``change_id`` takes effect exactly once however often it is tried: a new attempt starts
-        from that copy, or does nothing if the change went through. Any other interrupted change
-        is undone by the next one, except for partitions that it added.
+        Overwriting partitions is not atomic, so the new rows are first written aside. A change that
+        stops before they are leaves the table as it was, and one that stops later is completed by
+        the next. With a ``change_id`` it takes effect exactly once, however often it is tried.
         """
-        name = change_id or uuid.uuid4().hex
-        self.recover(keep=name)
-        undo = self.folder / f"{_UNDO}/{name}"
-        if (undo / _CLOSED).exists():
+        self.recover()
+        change = self.folder / f"{_CHANGES}/{change_id or uuid.uuid4().hex}"
+        if (change / _CLOSED).exists():
             return
-        own_undo = None if undo.exists() else OwnFolder(self.spark, undo.path)
-        own_copy = self._save_copy(undo, scope)
-        self.replace_partitions(merge(self._saved_rows(undo)))
-        (undo / _CLOSED).touch()
+        staged = change / "rows"
+        own_change = None if change.exists() else OwnFolder(self.spark, change.path)
+        own_rows = None if staged.exists() else OwnFolder(self.spark, staged.path)
+        self._conform(merge(self.read().where(scope))).write.mode("overwrite").parquet(staged.path)
+        (change / _STAGED).touch()
+        self._complete(change)
 
         # The mark of a named change must stay until the next change shows that it won't be retried.
-        spent = [own_copy, self._last_undo, None if change_id else own_undo]
-        self._last_undo = own_undo if change_id else None
+        spent = [own_rows, self._last_change, None if change_id else own_change]
+        self._last_change = own_change if change_id else None
         for folder in filter(None, spent):
             folder.remove()
 
-    def recover(self, keep: str | None = None) -> None:
-        """Put back the partitions that an interrupted :meth:`rewrite` may have damaged."""
-        for name in (self.folder / _UNDO).names():
-            undo = self.folder / f"{_UNDO}/{name}"
-            if name != keep and (undo / _SAVED).exists() and not (undo / _CLOSED).exists():
-                self.replace_partitions(self._saved_rows(undo))
-                (undo / _CLOSED).touch()
-
-    def _save_copy(self, undo: Location, scope: Column) -> OwnFolder | None:
-        if (undo / _SAVED).exists():
-            return None
-        copy, made = undo / "rows", None
-        if not self.is_empty():
-            made = None if copy.exists() else OwnFolder(self.spark, copy.path)
-            self.read().where(scope).write.mode("overwrite").parquet(copy.path)
-        (undo / _SAVED).touch()
-        return made
-
-    def _saved_rows(self, undo: Location) -> DataFrame:
-        copy = undo / "rows"
-        return self._scan(copy) if copy.exists() else self._no_rows()
+    def recover(self) -> None:
+        """Complete a :meth:`rewrite` that was interrupted while it replaced partitions."""
+        for name in (self.folder / _CHANGES).names():
+            change = self.folder / f"{_CHANGES}/{name}"
+            if (change / _STAGED).exists() and not (change / _CLOSED).exists():
+                self._complete(change)
+
+    def _complete(self, change: Location) -> None:
+        self.replace_partitions(self._scan(change / "rows"))
+        (change / _CLOSED).touch()
 
     def _scan(self, folder: Location) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder.path).select(self.schema.names)

@@ -104,7 +104,7 @@ class TestTable:
         self.add(table, [("a", 2), ("c", 5)])
         assert tuples(table.read()) == [("a", 3), ("b", 10), ("c", 5)]
         assert set((tmp_path / "part=b").iterdir()) == untouched
-        assert not list((tmp_path / "_undo").iterdir())
+        assert not list((tmp_path / "_changes").iterdir())
 
     def test_an_append_does_not_publish_what_a_killed_one_left(self, table, tmp_path):
         finished_task = tmp_path / "_temporary" / "0" / "task_202501010000_0001_m_000000"
@@ -119,11 +119,17 @@ class TestTable:
         self.add(table, [("b", 1)], "second")
         assert tuples(table.read()) == [("a", 3), ("b", 11), ("c", 5)]
 
-    def test_rows_lost_in_a_crash_come_back_once(self, table, tmp_path, monkeypatch):
+    def test_a_half_done_change_is_completed_once(self, table, tmp_path, monkeypatch):
         self.crash_while_adding(table, tmp_path, monkeypatch)
         self.add(table, [("a", 100)])
         table.recover()
-        assert tuples(table.read().where("part < 'c'")) == [("a", 101), ("b", 10)]
+        assert tuples(table.read()) == [("a", 103), ("b", 10), ("c", 5)]
+
+    def test_a_change_that_fails_while_merging_leaves_the_table_as_it_was(self, table):
+        with pytest.raises(Exception, match="stopped"):
+            table.rewrite(F.lit(True), lambda rows: rows.withColumn("n", F.raise_error("stopped")))
+        table.recover()
+        assert tuples(table.read()) == [("a", 1), ("b", 10)]
 
 
 def test_scratch_tables_go_where_the_session_says(spark, tmp_path):
