@@ -19,6 +19,8 @@ from rackpulse.operators.routing import CONSUMERS, NET_DISK_CONSUMER
 from rackpulse.operators.windows import WindowGrid
 from rackpulse.plans.models.early_warning import run_early_warning
 from rackpulse.plans.models.forecast import run_cpu_forecast
+from rackpulse.plans.quality.accuracy import run_accuracy_audit
+from rackpulse.plans.quality.replay import run_quarantine_replay
 from rackpulse.plans.quality.topics import run_message_quarantine
 from rackpulse.plans.reports.cpu_mem import run_cpu_mem_report
 from rackpulse.plans.reports.daily import run_daily_reports
@@ -33,7 +35,7 @@ from rackpulse.plans.store.sample_files import run_sample_file_load
 from rackpulse.plans.store.upsert import merge_messages
 from rackpulse.session import open_session
 from rackpulse.sources.reports import WrittenReport
-from rackpulse.sources.samples import landed_paths, load_landed
+from rackpulse.sources.samples import landed_paths, load_landed, load_wide_samples
 from rackpulse.sources.topics import BatchSize, read_records
 from rackpulse.streaming import window_alerts
 from rackpulse.streaming.consumer import Subscription
@@ -249,6 +251,20 @@ def quarantine_messages(spark: SparkSession, args: Namespace) -> None:
     run_message_quarantine(read_records(spark, args.topics), args.output)
 
 
+@command(path("--quarantine", "table that quarantine-messages wrote"), TOPICS, OUTPUT)
+def replay_quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Repair quarantined records and publish them again; reuse the output folder to resume."""
+    outcomes = run_quarantine_replay(spark, args.quarantine, args.topics, args.output)
+    outcomes.groupBy("reason", "remaining_reason").count().show()
+
+
+@command(DATA, OUTPUT, RUN_DATE, window_options)
+def audit_reports(spark: SparkSession, args: Namespace) -> None:
+    """Write where the reports of the landed tables depart from those of the day's sample file."""
+    tables = load_wide_samples(spark, args.data), load_landed(spark, args.data)
+    run_accuracy_audit(*tables, args.output, args.run_date or date.today(), *_windows(args))
+
+
 @command(stream_options, window_options)
 def live_cpu_mem(spark: SparkSession, args: Namespace) -> None:
     """Keep sliding cpu and memory averages and their alerts current."""

@@ -73,7 +73,12 @@ def decode(records: DataFrame) -> DataFrame:
 
 def validate(records: DataFrame) -> DataFrame:
     """Decode records and add ``ts_sec`` and ``reason``: a record's first fault, or null."""
-    messages = with_parsed(decode(records), ts_sec=epoch_seconds(F.col("timestamp")))
+    return with_first_fault(decode(records))
+
+
+def with_first_fault(decoded: DataFrame) -> DataFrame:
+    """Add ``ts_sec`` and ``reason`` to records that are decoded already."""
+    messages = with_parsed(decoded, ts_sec=epoch_seconds(F.col("timestamp")))
     reason = (
         F.when(~F.col("decodes"), "undecodable")
         .when(F.col("metric").isNull(), "no_metric")

@@ -26,9 +26,14 @@ _PARTITION = ("topic", "partition_id")
 _OFFSETS_PER_SLAB = 1 << 22
 
 
+def open_quarantine(spark: SparkSession, path: str) -> Table:
+    """A table of faulty records with their payloads, partitioned by reason."""
+    return Table(spark, path, _FAULTS, ["reason"])
+
+
 def run_message_quarantine(records: DataFrame, output: str) -> DataFrame:
     """Overwrite the table at ``output``, partitioned by reason, with each faulty record once."""
-    table = Table(records.sparkSession, output, _FAULTS, ["reason"])
+    table = open_quarantine(records.sparkSession, output)
     faulty = validate(records).where(F.col("reason").isNotNull())
     table.overwrite(faulty.select(*table.schema.names).distinct())
     return table.read()

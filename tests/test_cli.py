@@ -32,7 +32,9 @@ SCRIPTS = [
     "store-retention --store {out} --keep-seconds 600",
     "rollups --data {data} --output {out}",
     f"load-sample-files {ARCHIVE} --output {{out}}",
-    f"quarantine-messages {TOPICS} --output {{out}}",
+    f"quarantine-messages {TOPICS} --output {{work}}/faulty; "
+    "replay-quarantine --quarantine {work}/faulty --topics {out} --output {work}/replay",
+    "audit-reports --data {data} --run-date 2025-03-09 --output {out}",
     f"live-cpu-mem {STREAM}",
     f"live-net-disk {STREAM} --batch-files 1",
     f"live-window-feed {STREAM}",
