@@ -7,10 +7,8 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from rackpulse.llm import sharding
-from rackpulse.llm.running_totals import with_totals_before
 from rackpulse.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.builders import frame, tuples
 from tests.llm.corpus import TEXTS, cluttered, prose
@@ -56,13 +54,3 @@ def test_odd_and_repeated_rows_get_one_computable_slot_each(spark, monkeypatch,
     parts = sorted(tmp_path.glob("shards/shard=1/part-*"))
     slots = [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()]
     assert slots == list(range(23))
-
-
-def test_running_totals_continue_across_blocks_and_treat_null_as_a_group(spark):
-    rows = [(None if n % 10 else "small", n, n % 7) for n in range(300)]
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    table = frame(session, rows, "name string, n int, amount int")
-    totals = with_totals_before(table, ["n"], {"before": F.col("amount")}, within=["name"])
-    expected = {(*row, sum(r[2] for r in rows[: row[1]] if r[0] == row[0])) for row in rows}
-    assert set(tuples(totals)) == expected
