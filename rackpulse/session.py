@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs and micro-batches repeat many stages, whose compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise a small report, being cached, is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

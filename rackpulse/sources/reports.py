@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from rackpulse.sources.csv_files import csv_writer, own_csv_reader
 from rackpulse.sources.files import Location
+from rackpulse.sources.scratch import retain
 
 REPORT_ORDER = ("server_id", "win_start")
 
@@ -34,7 +35,7 @@ class WrittenReport:
 
     @cached_property
     def row_count(self) -> int:
-        return self.read_back().count()
+        return self.rows.count()
 
     def preview(self, count: int = 10) -> list[Row]:
         """The first rows in report order; only the leading files are opened."""
@@ -50,9 +51,11 @@ def write_report(ordered: DataFrame, path: str, single_file: bool = False) -> Wr
     """Write a report that is already in report order to a folder, in place of any earlier one.
 
     The part files, taken by name, continue each other. A single file has to pass through one
-    task, so it is written only on request.
+    task, so it is written only on request. The rows are computed once, for the files and for
+    whatever is done with the result.
     """
     Location(ordered.sparkSession, path).check_replaceable(_PARTS)
+    ordered = retain(ordered)
     parts = ordered.repartition(1).sortWithinPartitions(*REPORT_ORDER) if single_file else ordered
     csv_writer(parts.drop("win_start")).mode("overwrite").save(path)
     return WrittenReport(ordered, path)

@@ -16,6 +16,7 @@ from rackpulse.sources.files import OwnFolder
 _SETTING = "spark.checkpoint.dir"
 
 _folders: list[OwnFolder] = []
+_retained: list[DataFrame] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,6 +29,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def release_scratch() -> None:
     """Free this process's scratch space early. Results obtained so far can no longer be read."""
+    while _retained:
+        _retained.pop().unpersist()
     while _folders:
         _folders.pop().remove()
 
@@ -44,6 +47,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def retain(rows: DataFrame) -> DataFrame:
+    """Cache rows for as long as scratch tables last. Unlike those, this keeps their order."""
+    _retained.append(rows.persist())
+    return rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions in a row; blocks lost with an executor are computed again."""

@@ -71,6 +71,16 @@ def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").is_file()
 
 
+def test_a_report_is_computed_once_for_its_files_count_and_rows(spark, tmp_path):
+    frame(spark, [("a", 0), ("a", 10)], "server_id string, win_start long").write.parquet(
+        f"{tmp_path}/input"
+    )
+    report = write_report(spark.read.parquet(f"{tmp_path}/input"), f"{tmp_path}/report")
+    for folder in ("input", "report"):
+        shutil.rmtree(tmp_path / folder)
+    assert (report.row_count, tuples(report.rows)) == (2, [("a", 0), ("a", 10)])
+
+
 class TestTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
