@@ -76,6 +76,10 @@ class KafkaTopics:
         """Kafka keeps no account of publications: delivery is at least once."""
         return False
 
+    def message_count(self, name: str) -> int | None:
+        """Unknown, for the same reason."""
+        return None
+
     def publish(self, messages: DataFrame, name: str) -> None:
         """Send keyless messages; returns when the brokers have acknowledged them all."""
         producer = {
@@ -120,6 +124,10 @@ class FolderTopics:
     def has_publication(self, name: str) -> bool:
         return Location(self.spark, f"{self.path}/{name}").exists()
 
+    def message_count(self, name: str) -> int | None:
+        """How many messages a publication has, which the footers of its files tell."""
+        return FolderTopics(self.spark, f"{self.path}/{name}").read().count()
+
     def publish(self, messages: DataFrame, name: str) -> None:
         """Add a subfolder with gzip-compressed files per topic; consumers see it all at once.
 

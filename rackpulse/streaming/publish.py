@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rackpulse.catalog import named_query
+from rackpulse.metrics import METRICS
 from rackpulse.operators.messages import decode, encode, wide_to_messages
 from rackpulse.sources.files import Location
 from rackpulse.sources.samples import WIDE_SAMPLES_DATE, read_table, table_path
@@ -40,7 +41,8 @@ def run_publish(
         return 0
     wide = read_table(spark, source, WIDE_SAMPLES)
     topics.publish(encode(wide_to_messages(on_all_cores(wide), run_date)), name)
-    rows = wide.count()
+    messages = topics.message_count(name)
+    rows = wide.count() if messages is None else messages // len(METRICS)
     log.info("%d rows of %s sent to %s", rows, source, destination)
     return rows
 
