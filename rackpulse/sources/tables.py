@@ -68,10 +68,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the table."""
-        # Hadoop commits whatever lies in its attempt's folder, the files of a killed job included.
-        attempt = 1 + secrets.randbelow(2**31 - 1)
-        writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").save()
+        self._writer(rows).option(*fresh_attempt()).mode("append").save()
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], ordered_by: str) -> None:
         """Append each distinct row whose key is not stored yet, so that repeating it is harmless.
@@ -147,6 +144,14 @@ class Table:
         return writer.option("path", self.folder.path)
 
 
+def fresh_attempt() -> tuple[str, int]:
+    """A writer option that keeps an append from committing the files that a killed job left.
+
+    Hadoop commits whatever lies in its attempt's folder, and by default all jobs share attempt 0.
+    """
+    return "mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1)
+
+
 def mark_withdrawn(stored: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
     """The current rows, plus the stored rows that no longer hold, flagged as ``withdrawn``.
 
