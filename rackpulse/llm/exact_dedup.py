@@ -22,6 +22,7 @@ from rackpulse.llm.text import ascii_lower, or_empty
 from rackpulse.sources.files import Location
 from rackpulse.sources.scratch import materialize, scratch_folder
 from rackpulse.sources.splits import on_all_cores
+from rackpulse.sources.tables import fresh_attempt
 
 _LAYOUT_PREFIX = "buckets-"
 
@@ -83,6 +84,16 @@ class DigestIndex:
         staying = self._verdicts(documents, batch).where("kept")
         return one_row_per_key(documents, staying.groupBy("digest").agg(F.max("key").alias("key")))
 
+    def compact_to(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """A copy with one file per bucket, and with more ``buckets`` if these have grown large.
+
+        Every batch adds a file to each bucket, so do this now and then and go on with the copy.
+        This index is left as it is, and repeating a copy that was stopped completes it.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        copy._append(copy.unseen(self.entries()))
+        return copy
+
     def _verdicts(self, documents: DataFrame, batch: str) -> DataFrame:
         digest = F.unhex(F.sha2(ascii_lower(or_empty("text")), 256))
         digests = documents.select(document_key().alias("key"), digest.alias("digest"))
@@ -109,8 +120,10 @@ class DigestIndex:
         """Spark learns of buckets only from its catalog. Dropping the entry leaves the files."""
         name = f"digest_index_{uuid.uuid4().hex}"
         location = self._folder.uri().replace("\\", "\\\\").replace("'", "\\'")
+        option, attempt = fresh_attempt()
         self.spark.sql(
             f"CREATE TABLE {name} (digest binary, keep_id long, batch string) USING parquet "
+            f"OPTIONS ('{option}' '{attempt}') "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
             f"LOCATION '{location}'"
         )

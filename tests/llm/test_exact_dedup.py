@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,6 +37,29 @@ def test_later_batches_are_held_against_the_index_and_may_be_repeated(spark, tmp
         DigestIndex(spark, path, buckets=8)
 
 
+def test_files_left_by_a_killed_batch_never_enter_the_index(spark, tmp_path):
+    documents = frame(spark, [(1, "a"), (2, "A")], TEXTS)
+    finished, killed = (DigestIndex(spark, f"{tmp_path}/{name}", 1) for name in ("done", "killed"))
+    expected = tuples(finished.admit(documents, "only"))
+    # Made up for the test: the output of a task that finished just before its job was killed.
+    task = tmp_path / "killed/buckets-1/_temporary/0/task_202501010000_0001_m_000000"
+    shutil.copytree(tmp_path / "done/buckets-1", task)
+    assert tuples(killed.admit(documents, "only")) == expected
+
+
+def test_a_compacted_index_has_a_file_per_bucket_and_remembers_all(spark, tmp_path):
+    index = DigestIndex(spark, f"{tmp_path}/old", buckets=2)
+    for first in (0, 30):
+        rows = [(n, str(n)) for n in range(first, first + 30)]
+        index.admit(frame(spark, rows, TEXTS), f"from {first}")
+    for _ in range(2):
+        compacted = index.compact_to(f"{tmp_path}/new", buckets=3)
+    assert len(list(tmp_path.glob("new/*/part-*"))) == 3
+    assert tuples(compacted.entries()) == tuples(index.entries())
+    later = frame(spark, [(70, "5"), (71, "fresh")], TEXTS)
+    assert tuples(compacted.deduplicate(later, "later")) == [(71, "fresh")]
+
+
 def test_one_whole_row_stays_of_odd_copies(spark):
     long_text = "x" * 1_000_000
     rows = [(1, None), (2, ""), (3, "É"), (4, "é"), (5, "a"), (5, "a"), (None, "A"), (None, "b")]
