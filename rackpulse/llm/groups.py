@@ -8,6 +8,7 @@ from itertools import groupby, islice, pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _GROUPS_PER_BATCH = 256
 
@@ -19,7 +20,7 @@ def map_groups(
 
     It returns a matrix of whole numbers with a column for each name in ``results``. Unlike
     ``applyInArrow``, this sends many groups to Python at once, which matters when most have two
-    rows.
+    rows. Keys are dealt to the tasks in turn, so heavy groups should have consecutive ones.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -38,5 +39,6 @@ def map_groups(
 
     # A fixed number keeps adaptive execution, which sees few bytes, from merging heavy tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = rows.repartition(tasks, key).sortWithinPartitions(key)
+    task = F.pmod(key, F.lit(tasks)).cast("int")
+    grouped = rows.repartitionById(tasks, task).sortWithinPartitions(key)
     return grouped.mapInArrow(summarise_all, ", ".join(f"{name} long" for name in results))

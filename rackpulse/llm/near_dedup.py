@@ -160,7 +160,12 @@ def _in_circles(candidates: DataFrame, batch_rows: int) -> DataFrame:
     seats = seats.join(materialize(sizes.where("hands > 1"), "large-circles"), "hub", "left")
     hand = F.pmod(F.xxhash64("node", "deal"), "hands")
     distinct = seats.where("deal = 0 OR hub != hubs[0] OR hands > 1")
-    return distinct.withColumn("batch", F.xxhash64("hub", hand))
+    return distinct.withColumn("batch", _batch("hub", hand))
+
+
+def _batch(group: str, part: Column) -> Column:
+    """The parts of a large group get consecutive numbers, which sends them to different tasks."""
+    return F.shiftright(F.xxhash64(group), 1) + F.zeroifnull(part)
 
 
 def _neighbourhoods(members: DataFrame) -> DataFrame:
@@ -192,7 +197,7 @@ def _in_tiles(neighbours: DataFrame, batch_rows: int) -> DataFrame:
     last_partner = F.when(is_main, others).otherwise(others + mains) - 1
     partners = F.sequence(F.lit(0).cast("long"), F.zeroifnull(last_partner))
     paired = placed.withColumn("chunk", F.zeroifnull(chunk)).withColumn("to", F.explode(partners))
-    batch = F.xxhash64("main", F.least("chunk", "to"), F.greatest("chunk", "to"))
+    batch = _batch("main", F.greatest("chunk", "to") * others + F.least("chunk", "to"))
     return paired.select(batch.alias("batch"), "node", "component", "chunk", "sketch")
 
 
