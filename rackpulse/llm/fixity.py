@@ -71,6 +71,17 @@ class MerkleTrees:
 
 def audit_replicas(
     archives: DataFrame, replicas: Sequence[str], leaf_bytes: int = 1 << 16, fanout: int = 16
+) -> DataFrame:
+    """The findings of :func:`audit_records` for a table of whole archives.
+
+    ``archives`` is read as by :func:`record_digests`, so an archive that is null, empty or absent
+    in a replica has all its records missing there.
+    """
+    return audit_records(record_digests(archives), replicas, leaf_bytes, fanout)
+
+
+def audit_records(
+    records: DataFrame, replicas: Sequence[str], leaf_bytes: int = 1 << 16, fanout: int = 16
 ) -> DataFrame:
     """One row for each ``archive``, ``offset`` and ``replica`` that departs from the majority.
 
@@ -79,11 +90,11 @@ def audit_replicas(
     more than half of the ``replicas``, each of them is ``disputed``. ``length`` and ``target_uri``
     describe the record that should be there, or else the one that is.
 
-    ``archives`` is read as by :func:`record_digests`, so an archive that is null, empty or absent
-    in a replica has all its records missing there. Repeated rows count once, rows of other replicas
-    are ignored, and intact or empty input gives no rows.
+    ``records`` are those of :func:`record_digests` or ``scan_archives``. Kept from an earlier audit
+    under a name of their own, they vote like one more replica. Repeated rows count once, rows of
+    other replicas are ignored, and intact or empty input gives no rows.
     """
-    trees = MerkleTrees.build(record_digests(archives), leaf_bytes, fanout)
+    trees = MerkleTrees.build(records, leaf_bytes, fanout)
     departures = materialize(_departures(trees.suspect_records(replicas), replicas), "departures")
     finding = (
         F.when(F.col("disputed"), "disputed")

@@ -9,11 +9,13 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -23,10 +25,14 @@ from rackpulse.sources.files import Location
 
 _GZIP_START = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_END = re.compile(_BLANK_LINE)
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|" + _GZIP_START)
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _TARGET_URI = re.compile(rb"\r\nwarc-target-uri:[ \t]*([^\r\n]*)", re.IGNORECASE)
-_INFLATE_STEP = 1 << 13
+_LONGEST_MARK = len(b"WARC/1.1\r\n")
+_LONGEST_HEADER = 1 << 20
+_STEP_BYTES = 1 << 13
+_BLOCK_BYTES = 1 << 23
 _RECORDS_PER_BATCH = 10_000
 _RECORDS = pa.schema(
     {
@@ -40,12 +46,74 @@ _RECORDS = pa.schema(
 )
 
 
+class StoredBytes:
+    """A file that is sliced like ``bytes``, with one block of it in memory at a time."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size = file, file.size()
+        self._held_from, self._held = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, end, _ = span.indices(self._size)
+        if start < self._held_from or end > self._held_from + len(self._held):
+            length = min(max(end - start, _BLOCK_BYTES), self._size - start)
+            self._held_from, self._held = start, self._file.read_at(length, start)
+        return self._held[start - self._held_from : end - self._held_from]
+
+
+def scan_archives(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The :func:`record_digests` of the files of :func:`read_archives`, whatever their sizes.
+
+    Spark lists the files and deals them to tasks by size. Tasks stream them in blocks through
+    Arrow, which must be able to reach the folders: mounted ones, HDFS, S3, GCS or Azure.
+    """
+
+    def open_file(path: pa.Scalar) -> pa.NativeFile:
+        address = quote(re.sub("^s3a:", "s3:", path.as_py()), safe=":/@")
+        files, inner_path = FileSystem.from_uri(address)
+        return files.open_input_file(inner_path)
+
+    return _digests(_archive_files(spark, folders, "path"), open_file)
+
+
 def read_archives(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The ``content`` of each ``*.warc`` and ``*.warc.gz`` file under each replica's folder.
 
-    ``archive`` is the path within that folder. A task holds one archive at a time, so executors
-    need room for the largest; the standard advises a gigabyte, and Spark reads none above two.
+    ``archive`` is the path within that folder. This works wherever Spark can read, but an archive
+    is one value, so executors need room for the largest and none may exceed two gigabytes.
     """
+    return _archive_files(spark, folders, "content")
+
+
+def record_digests(archives: DataFrame) -> DataFrame:
+    """The ``offset``, ``length``, SHA-256 ``digest`` and ``target_uri`` of every record.
+
+    ``archives`` has ``replica``, ``archive`` and ``content``; other columns are ignored. Bytes that
+    are no well-formed record, or have a header of over a megabyte, make a piece without a URI, up
+    to where the next record seems to start. A null name is empty, and null or empty content has no
+    records.
+    """
+    names = (or_empty(name).alias(name) for name in ("replica", "archive"))
+    contents = archives.select(*names, F.coalesce("content", F.lit(b"")))
+    return _digests(contents, lambda content: pa.BufferReader(content.as_buffer()))
+
+
+def split_records(content: bytes | StoredBytes) -> Iterator[tuple[int, int, str | None]]:
+    """Start, end and target URI of each record or damaged piece."""
+    start = 0
+    while start < len(content):
+        is_packed = content[start : start + len(_GZIP_START)] == _GZIP_START
+        framed = (_gzip_record if is_packed else _plain_record)(content, start)
+        end, header = framed or (_find(_RECORD_START, content, start + 1, len(content)), b"")
+        uri = _TARGET_URI.search(header)
+        yield start, end, uri and uri[1].decode(errors="replace")
+        start = end
+
+
+def _archive_files(spark: SparkSession, folders: Mapping[str, str], column: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
@@ -53,72 +121,71 @@ def read_archives(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     def files(replica: str, folder: str) -> DataFrame:
         inside = F.substr("path", F.lit(len(Location(spark, folder).uri()) + 2))
         named = F.lit(replica).alias("replica"), inside.alias("archive")
-        return reader.load(folder).select(*named, "content")
+        return reader.load(folder).select(*named, column)
 
     return reduce(DataFrame.union, (files(*entry) for entry in folders.items()))
 
 
-def record_digests(archives: DataFrame) -> DataFrame:
-    """The ``offset``, ``length``, SHA-256 ``digest`` and ``target_uri`` of every record.
-
-    ``archives`` has ``replica``, ``archive`` and ``content``; other columns are ignored. Bytes that
-    are no well-formed record make a piece without a URI, up to where the next record seems to
-    start. A null name is empty, and null or empty content has no records.
-    """
+def _digests(archives: DataFrame, open_file: Callable[[pa.Scalar], pa.NativeFile]) -> DataFrame:
+    """``archives`` has ``replica``, ``archive`` and a third column that ``open_file`` opens."""
 
     def describe(batch: pa.RecordBatch) -> Iterator[tuple]:
-        for replica, archive, stored in zip(*batch.columns):
-            names, content = (replica.as_py(), archive.as_py()), stored.as_py() or b""
-            for start, end, uri in split_records(content):
-                digest = hashlib.sha256(memoryview(content)[start:end]).digest()
-                yield *names, start, end - start, digest, uri
+        for replica, archive, source in zip(*batch.columns):
+            with open_file(source) as file:
+                names, content = (replica.as_py(), archive.as_py()), StoredBytes(file)
+                for start, end, uri in split_records(content):
+                    yield *names, start, end - start, _sha256(content, start, end), uri
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in batches for record in describe(batch))
         while some := list(islice(records, _RECORDS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=_RECORDS)
 
-    names = (or_empty(name).alias(name) for name in ("replica", "archive"))
-    return archives.select(*names, "content").mapInArrow(describe_all, from_arrow_schema(_RECORDS))
+    return archives.mapInArrow(describe_all, from_arrow_schema(_RECORDS))
 
 
-def split_records(content: bytes) -> Iterator[tuple[int, int, str | None]]:
-    """Start, end and target URI of each record or damaged piece."""
-    start = 0
-    while start < len(content):
-        frame = _gzip_record if content.startswith(_GZIP_START, start) else _plain_record
-        end, header = frame(content, start) or (_next_start(content, start + 1), b"")
-        uri = _TARGET_URI.search(header)
-        yield start, end, uri and uri[1].decode(errors="replace")
-        start = end
+def _sha256(content: StoredBytes, start: int, end: int) -> bytes:
+    digest = hashlib.sha256()
+    for at in range(start, end, _BLOCK_BYTES):
+        digest.update(content[at : min(at + _BLOCK_BYTES, end)])
+    return digest.digest()
 
 
-def _next_start(content: bytes, earliest: int) -> int:
-    found = _RECORD_START.search(content, earliest)
-    return found.start() if found else len(content)
+def _find(mark: re.Pattern, content: bytes | StoredBytes, start: int, end: int) -> int:
+    """Where a mark first begins from ``start`` on, or ``end`` if that is earlier."""
+    for at in range(start, min(end, len(content)), _STEP_BYTES):
+        found = mark.search(content[at : at + _STEP_BYTES + _LONGEST_MARK])
+        if found:
+            return min(at + found.start(), end)
+    return end
 
 
-def _plain_record(content: bytes, start: int) -> tuple[int, bytes] | None:
-    header_end = content.find(_BLANK_LINE, start) + len(_BLANK_LINE)
-    length = _CONTENT_LENGTH.search(content, start, header_end)
-    if not length or not _RECORD_START.match(content, start):
+def _plain_record(content: bytes | StoredBytes, start: int) -> tuple[int, bytes] | None:
+    if not _RECORD_START.match(content[start : start + _LONGEST_MARK]):
         return None
-    block_end = header_end + int(length[1])
-    if not content.startswith(_BLANK_LINE, block_end):
+    header_end = _find(_HEADER_END, content, start, start + _LONGEST_HEADER) + len(_BLANK_LINE)
+    header = content[start:header_end]
+    length = _CONTENT_LENGTH.search(header)
+    if not length or not header.endswith(_BLANK_LINE):
         return None
-    return block_end + len(_BLANK_LINE), content[start:header_end]
+    block_end = header_end + int(length[1])
+    end = block_end + len(_BLANK_LINE)
+    return (end, header) if content[block_end:end] == _BLANK_LINE else None
 
 
-def _gzip_record(content: bytes, start: int) -> tuple[int, bytes] | None:
-    """Inflate a member in small steps to find its end, keeping no more than the first step gave."""
-    inflater, beginning = zlib.decompressobj(wbits=31), b""
-    for at in range(start, len(content), _INFLATE_STEP):
-        step = content[at : at + _INFLATE_STEP]
+def _gzip_record(content: bytes | StoredBytes, start: int) -> tuple[int, bytes] | None:
+    """Inflate a member in small steps to find its end, keeping only its header."""
+    inflater, beginning, in_header = zlib.decompressobj(wbits=31), b"", True
+    for at in range(start, len(content), _STEP_BYTES):
+        step = content[at : at + _STEP_BYTES]
         try:
             inflated = inflater.decompress(step)
         except zlib.error:
             return None
-        beginning = beginning or inflated
+        if in_header:
+            beginning, ended, _ = (beginning + inflated).partition(_BLANK_LINE)
+            in_header = not ended and len(beginning) <= _LONGEST_HEADER
         if inflater.eof:
-            return at + len(step) - len(inflater.unused_data), beginning.partition(_BLANK_LINE)[0]
+            header = beginning if len(beginning) <= _LONGEST_HEADER else b""
+            return at + len(step) - len(inflater.unused_data), header
     return None

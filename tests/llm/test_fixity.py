@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import random
+import tracemalloc
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 
-from rackpulse.llm.fixity import MerkleTrees, audit_replicas
-from rackpulse.llm.warc import read_archives, record_digests, split_records
+from rackpulse.llm import warc
+from rackpulse.llm.fixity import MerkleTrees, audit_records, audit_replicas
+from rackpulse.llm.warc import read_archives, record_digests, scan_archives, split_records
 from tests.builders import tuples
 from tests.llm.corpus import cluttered, prose
 
@@ -45,6 +49,41 @@ def test_records_are_framed_by_their_length_and_any_damage_is_covered(pack):
         assert found[-3:] == expected[1:]
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_pieces_do_not_depend_on_where_blocks_and_steps_end(pack, monkeypatch):
+    content = b"".join(map(pack, RECORDS[:8]))
+    versions = [flipped(content, at) for at in range(0, len(content), 11)]
+    versions += [content[:end] for end in range(0, len(content), 13)]
+    expected = [list(split_records(version)) for version in versions]
+    monkeypatch.setattr(warc, "_STEP_BYTES", 7)
+    monkeypatch.setattr(warc, "_BLOCK_BYTES", 50)
+    stored = (warc.StoredBytes(pa.BufferReader(version)) for version in versions)
+    assert [list(split_records(version)) for version in stored] == expected
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_long_address_is_read_whole_and_an_endless_one_is_only_hashed(pack):
+    long, endless = (random.Random(1).randbytes(size).hex() for size in (40_000, 600_000))
+    pieces = [pack(record(name, b"block")) for name in (long, endless, "short")]
+    found = [(end - start, uri) for start, end, uri in split_records(b"".join(pieces))]
+    assert found == list(zip(map(len, pieces), [f"urn:page:{long}", None, "urn:page:short"]))
+
+
+def test_memory_does_not_grow_with_the_archive_or_its_records(tmp_path):
+    path, size = tmp_path / "large.warc", 1 << 27
+    with path.open("wb") as file:
+        file.write(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % size)
+        file.seek(size, 1)
+        file.write(b"\r\n\r\n" + RECORDS[0])
+    tracemalloc.start()
+    with pa.OSFile(str(path)) as file:
+        content = warc.StoredBytes(file)
+        digests = [warc._sha256(content, start, end) for start, end, _ in split_records(content)]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert digests[1:] == [hashlib.sha256(RECORDS[0]).digest()] and peak < size / 4
+
+
 def test_each_kind_of_damage_is_located_and_named(spark):
     damaged = {
         "intact": INTACT,
@@ -88,3 +127,20 @@ def test_only_the_damaged_leaf_of_stored_files_is_reached(spark, tmp_path):
     assert tuples(versions) == [("2025/one.warc", 2), ("2025/two.warc.gz", 1)]
     in_leaf = {offset for offset in OFFSETS if offset // 500 == OFFSETS[30] // 500}
     assert {row.offset for row in trees.suspect_records(["a", "b"]).collect()} == in_leaf
+
+
+def test_streamed_files_give_the_same_records_and_kept_ones_settle_a_tie(spark, tmp_path):
+    folders = {replica: tmp_path / f"site {replica} 100%é" for replica in "ab"}
+    for replica, content in {"a": INTACT, "b": flipped(INTACT, OFFSETS[31] - 9)}.items():
+        folders[replica].mkdir()
+        (folders[replica] / "one.warc").write_bytes(content)
+        (folders[replica] / "two.warc.gz").write_bytes(gzip.compress(RECORDS[0], mtime=0))
+        (folders[replica] / "empty.warc").write_bytes(b"")
+    folders = {replica: str(folder) for replica, folder in folders.items()}
+    streamed = scan_archives(spark, folders)
+    assert tuples(streamed) == tuples(record_digests(read_archives(spark, folders)))
+
+    earlier = scan_archives(spark, {"earlier": folders["a"]})
+    audit = audit_records(streamed.union(earlier), ["a", "b", "earlier"])
+    found = tuples(audit.select("archive", "offset", "replica", "finding"))
+    assert found == [("one.warc", OFFSETS[30], "b", "altered")]
