@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import inspect
-import logging
 import signal
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from rackpulse.catalog import Query, named_queries
+from rackpulse.commands import Program, option, path
 from rackpulse.metrics import METRICS, NET_DISK, Thresholds
 from rackpulse.operators.readings import load_readings
 from rackpulse.operators.routing import CONSUMERS, NET_DISK_CONSUMER
@@ -33,7 +32,6 @@ from rackpulse.plans.store.retention import apply_retention
 from rackpulse.plans.store.rollups import run_rollups
 from rackpulse.plans.store.sample_files import run_sample_file_load
 from rackpulse.plans.store.upsert import merge_messages
-from rackpulse.session import open_session
 from rackpulse.sources.reports import WrittenReport
 from rackpulse.sources.samples import landed_paths, load_landed, load_wide_samples
 from rackpulse.sources.topics import BatchSize, read_records
@@ -48,34 +46,13 @@ from rackpulse.streaming.publish import run_publish
 from rackpulse.streaming.status import run_latest_readings, run_server_sessions
 from rackpulse.streaming.throughput import run_topic_throughput
 
-log = logging.getLogger("rackpulse")
-
-Job = Callable[[SparkSession, Namespace], None]
-Options = Callable[[ArgumentParser], object]
-
-_commands: dict[str, tuple[Job, tuple[Options, ...]]] = {}
-
-
-def command(*options: Options) -> Callable[[Job], Job]:
-    """Make a function a subcommand, named after it and described by its docstring."""
-
-    def register(job: Job) -> Job:
-        _commands[job.__name__.replace("_", "-")] = job, options
-        return job
-
-    return register
+PROGRAM = Program("rackpulse", "Server telemetry jobs on Spark.")
+PROGRAM.subcommands.add_parser("list-queries", help="List the named queries.")
+command = PROGRAM.command
 
 
 def command_names() -> list[str]:
-    return list(_commands)
-
-
-def option(name: str, description: str, **settings: object) -> Options:
-    return lambda parser: parser.add_argument(name, help=description, **settings)
-
-
-def path(name: str, description: str) -> Options:
-    return option(name, description, required=True, metavar="PATH")
+    return list(PROGRAM.jobs)
 
 
 def threshold_options(parser: ArgumentParser) -> None:
@@ -344,30 +321,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show(truncate=40)
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("rackpulse", description="Server telemetry jobs on Spark.")
-    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, (job, options) in _commands.items():
-        subcommand = subcommands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        subcommand.set_defaults(job=job)
-        for add in options:
-            add(subcommand)
-    subcommands.add_parser("list-queries", help="List the named queries.")
-    return parser
-
-
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command; returns 1 if a path or setting is not what it should be."""
-    args = build_parser().parse_args(arguments)
+    args = PROGRAM.parser.parse_args(arguments)
     if args.command == "list-queries":
         for name, function in named_queries().items():
             print(f"{name}: {function.__doc__}")
         return 0
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log.setLevel(logging.INFO)
-    try:
-        args.job(open_session(args.command), args)
-    except (AnalysisException, OSError, ValueError) as error:
-        log.error("%s", error)
-        return 1
-    return 0
+    return PROGRAM.run(args)
