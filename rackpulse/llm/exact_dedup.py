@@ -46,6 +46,13 @@ class DigestIndex:
         self._folder = root / f"{_LAYOUT_PREFIX}{self.buckets}"
         self._folder.make_folder()
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> DigestIndex:
+        """The index at ``path``, for uses in which a misspelt path must not start an empty one."""
+        if not Location(spark, path).names():
+            raise FileNotFoundError(f"there is no digest index at {path}")
+        return cls(spark, path)
+
     @classmethod
     def temporary(cls, spark: SparkSession) -> DigestIndex:
         """An empty index that goes when the application ends."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackpulse.llm.parameters import load_parameters, save_parameters
 from rackpulse.llm.rows import pack, unpack
 from rackpulse.llm.subword_model import BUCKET_BITS, SubwordHasher, SubwordModel
 from rackpulse.llm.tables import for_python_tasks, read_table
@@ -70,6 +71,18 @@ class LanguageIdentifier:
         tolerated = np.quantile(scores, max_false_rejections, method="lower")
         return cls(model, tuple(languages), min(min_score, float(tolerated)))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageIdentifier:
+        """The identifier that :meth:`save` wrote."""
+        stored = load_parameters(spark, path)
+        languages, threshold = stored.pop("languages"), stored.pop("threshold")
+        return cls(SubwordModel(**stored), tuple(languages.tolist()), threshold)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write to a new folder, so that later crawls are judged alike and need no labels."""
+        rest = {"languages": self.languages, "threshold": self.threshold}
+        save_parameters(spark, path, **asdict(self.model), **rest)
+
     def identify(self, documents: DataFrame) -> DataFrame:
         """Add the likeliest language ``lang_pred``, its probability ``score``, and ``rejected``.
 

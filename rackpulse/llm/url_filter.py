@@ -10,8 +10,8 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass
 from itertools import combinations
 
 from pyspark.ml.fpm import FPGrowth
@@ -28,6 +28,7 @@ ALLOW, BLOCK = "allow", "block"
 # Host, path and query string after the first "://".
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
+_STORED_RULES = "tokens array<string>, support long, confidence double"
 
 
 @dataclass(frozen=True)
@@ -38,6 +39,12 @@ class SiteRule:
     host: str
     path: str = ""
 
+    @classmethod
+    def parse(cls, verdict: str, site: str) -> SiteRule:
+        """From a host, whose A-Z are lower-cased as in URLs, and the path that may follow it."""
+        host, slash, path = site.partition("/")
+        return cls(verdict, host.encode().lower().decode(), slash + path)
+
     @property
     def name(self) -> str:
         return self.host + self.path
@@ -117,8 +124,18 @@ def mine_rules(
         parts = (part for size in range(1, len(tokens)) for part in combinations(tokens, size))
         return any(part in rules for part in parts)
 
-    minimal = (rule for rule in rules.values() if not is_implied(rule.tokens))
-    return sorted(minimal, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+    return _strongest_first(rule for rule in rules.values() if not is_implied(rule.tokens))
+
+
+def save_rules(spark: SparkSession, rules: Sequence[TokenRule], path: str) -> None:
+    """Write a new Parquet table with a row per rule."""
+    spark.createDataFrame(map(astuple, rules), _STORED_RULES).coalesce(1).write.parquet(path)
+
+
+def load_rules(spark: SparkSession, path: str) -> list[TokenRule]:
+    """The rules of a table like that of :func:`save_rules`, most confident first."""
+    rows = spark.read.parquet(path).select("tokens", "support", "confidence").collect()
+    return _strongest_first(TokenRule(tuple(tokens), *figures) for tokens, *figures in rows)
 
 
 def judge_urls(
@@ -153,6 +170,10 @@ def judge_urls(
     return unpack(judged, "host", "path", "rule", "verdict", "mined_rule")
 
 
+def _strongest_first(rules: Iterable[TokenRule]) -> list[TokenRule]:
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
+
+
 def _part(url: Column | str, group: int) -> Column:
     return F.regexp_extract(or_empty(url), _PARTS, group)
 

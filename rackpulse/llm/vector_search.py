@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rackpulse.llm.kd_tree import KdTree
+from rackpulse.llm.parameters import load_parameters, save_parameters
 from rackpulse.llm.projections import ROUNDING, StableProjection, as_matrix
 from rackpulse.llm.tables import read_table
 from rackpulse.operators.tiles import compare_in_tiles
@@ -83,6 +84,21 @@ class VectorIndex:
         points = materialize(points.withColumn("cell", cell_of("projected")), "vector-index")
         return cls(points, projection, cells, tile_rows)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> VectorIndex:
+        """The index that :meth:`save` wrote."""
+        projection = StableProjection(**load_parameters(spark, f"{path}/projection"))
+        cells = load_parameters(spark, f"{path}/cells")
+        tile_rows = cells.pop("tile_rows")
+        return cls(spark.read.parquet(f"{path}/points"), projection, KdTree(**cells), tile_rows)
+
+    def save(self, path: str) -> None:
+        """Write to a new folder, so that later applications can search without building again."""
+        spark = self.points.sparkSession
+        self.points.write.parquet(f"{path}/points")
+        save_parameters(spark, f"{path}/projection", **asdict(self.projection))
+        save_parameters(spark, f"{path}/cells", **asdict(self.cells), tile_rows=self.tile_rows)
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """Each query's ``k`` best matches, or all if there are fewer, other than its own id.
 
