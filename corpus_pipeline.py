@@ -56,7 +56,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is empty. Repeated rows are all encoded: they are the mixture's epochs.
     """
-    encoded = encode(for_python_tasks(docs), load_tokenizer(), offsets=False, verify=True)
+    encoded = encode(for_python_tasks(docs), load_tokenizer(), ["token_ids", "round_trips"])
     return encoded.drop("text")
 
 

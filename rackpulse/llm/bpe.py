@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 from pathlib import Path
 
@@ -29,6 +29,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _WORDS_PER_CALL = 256
 _WORDS_REMEMBERED = 500_000
+_OFFSETS = ("token_starts", "token_ends")
+_RESULT_TYPES = {
+    "token_ids": "array<int>",
+    "packed_ids": "binary",
+    "token_starts": "array<int>",
+    "token_ends": "array<int>",
+    "decoded_bytes": "binary",
+    "round_trips": "boolean",
+}
 
 
 def byte_characters() -> list[str]:
@@ -66,30 +75,33 @@ def tokenizer_from_ranks(ranks: Mapping[bytes, int]) -> Tokenizer:
 
 
 def encode(
-    documents: DataFrame, tokenizer: Tokenizer, offsets: bool = True, verify: bool = False
+    documents: DataFrame, tokenizer: Tokenizer, results: Sequence[str] = ("token_ids", *_OFFSETS)
 ) -> DataFrame:
-    """Add the ``token_ids`` of each whole ``text`` and, with ``offsets``, where the tokens lie.
+    """Tokenize each whole ``text``, and add the columns that ``results`` chooses among these:
 
-    ``token_starts`` and ``token_ends`` are half-open ranges of characters; tokens that share a
-    character all cover it. With ``verify`` the ids are decoded on the spot, and ``round_trips``
-    tells whether that gave the text back.
+    * ``token_ids``, or ``packed_ids``: the same as little-endian unsigned 32-bit integers, the form
+      that training loaders map into memory.
+    * ``token_starts`` and ``token_ends``: half-open ranges of characters. Tokens that share a
+      character all cover it.
+    * ``decoded_bytes``, as :func:`decode` would give them but without a second Python worker, and
+      ``round_trips``: whether those are the text again.
 
     Special tokens are never produced, whatever a text spells. A null or empty text has no tokens.
     Rows are encoded one by one, so repeated rows stay repeated and an empty table stays empty.
     Columns named like the results are replaced.
     """
+    if not results or not set(results) <= set(_RESULT_TYPES):
+        raise ValueError(f"choose results among {', '.join(_RESULT_TYPES)}")
     # A vocabulary is a few megabytes, whatever the corpus.
     shared = documents.sparkSession.sparkContext.broadcast((tokenizer, _token_bytes(tokenizer)))
-    lists = ("token_ids", "token_starts", "token_ends") if offsets else ("token_ids",)
-    results = dict.fromkeys(lists, "array<int>") | ({"round_trips": "boolean"} if verify else {})
 
-    @F.arrow_udf(", ".join(map(" ".join, results.items())))
+    @F.arrow_udf(", ".join(f"{name} {_RESULT_TYPES[name]}" for name in results))
     def tokens_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _BatchEncoder(*shared.value)
         for texts in batches:
-            yield pa.StructArray.from_arrays(encoder.encode(texts, offsets, verify), list(results))
+            yield pa.StructArray.from_arrays(encoder.encode(texts, results), results)
 
     encoded = pack(documents, tokens=tokens_of(F.make_valid_utf8("text")))
     return unpack(encoded.select("row", "tokens.*"), *results)
@@ -132,7 +144,7 @@ class _BatchEncoder:
         self.known_words = pa.array([], pa.string())
         self.known_ids = pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array, offsets: bool, verify: bool) -> list[pa.Array]:
+    def encode(self, texts: pa.Array, results: Sequence[str]) -> list[pa.Array]:
         contents = texts.fill_null("").cast(pa.binary())
         data = np.frombuffer(b"".join(contents.to_pylist()), np.uint8)
         text_bounds = _bounds(pc.binary_length(contents))
@@ -141,11 +153,17 @@ class _BatchEncoder:
 
         first_tokens = per_word.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
         ids = per_word.flatten().to_numpy()
-        ranges = _character_ranges(data, self.token_lengths[ids], first_tokens) if offsets else ()
-        columns = [pa.ListArray.from_arrays(first_tokens, column) for column in (ids, *ranges)]
-        if verify:
-            columns.append(pc.equal(_decode_batch(columns[0], self.token_bytes), contents))
-        return columns
+        columns = {"token_ids": pa.ListArray.from_arrays(first_tokens, ids)}
+        if "packed_ids" in results:
+            columns["packed_ids"] = _cut(ids.astype("<u4"), 4 * first_tokens)
+        if "token_starts" in results or "token_ends" in results:
+            ranges = _character_ranges(data, self.token_lengths[ids], first_tokens)
+            for name, offsets in zip(_OFFSETS, ranges):
+                columns[name] = pa.ListArray.from_arrays(first_tokens, offsets)
+        if "decoded_bytes" in results or "round_trips" in results:
+            columns["decoded_bytes"] = _decode_batch(columns["token_ids"], self.token_bytes)
+            columns["round_trips"] = pc.equal(columns["decoded_bytes"], contents)
+        return [columns[name] for name in results]
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         # Words are numbered as they first appear, so the known ones keep their numbers.
@@ -214,22 +232,14 @@ def _cut(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def _little_endian(sequences: pa.Array) -> pa.Array:
-    ids = sequences.flatten().to_numpy().astype("<u4")
-    return _cut(ids, _bounds(pc.list_value_length(sequences)) * ids.itemsize)
-
-
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = load_tokenizer()
     documents = for_python_tasks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    encoded = encode(documents, tokenizer)
-    covered = F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).alias("chars_covered")
-    decoded = decode(encoded.select("doc_id", "token_ids", covered), tokenizer)
-    return decoded.select(
+    encoded = encode(documents, load_tokenizer(), ["packed_ids", "token_ends", "decoded_bytes"])
+    return encoded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.arrow_udf(_little_endian, "binary")("token_ids"), 256).alias("ids_sha256"),
+        F.size("token_ends").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "chars_covered",
+        F.zeroifnull(F.try_element_at("token_ends", F.lit(-1))).alias("chars_covered"),
     )

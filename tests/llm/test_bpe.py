@@ -58,6 +58,23 @@ def test_odd_texts_get_the_right_ids_offsets_and_bytes(spark, tokenizer, yardsti
         assert list(zip(row.token_starts, row.token_ends)) == ranges
 
 
+def test_only_the_chosen_results_are_added(spark, tokenizer, yardstick):
+    texts = [None, "", "same", "same", "é語🙂 \n", prose(2, 20_000)]
+    documents = cluttered(spark, enumerate(texts), TEXTS, "packed_ids", "token_ids")
+    results = ["packed_ids", "decoded_bytes", "round_trips"]
+    rows = sorted(bpe.encode(documents, tokenizer, results).collect())
+
+    assert [row.text for row in rows] == texts
+    for row in rows:
+        text = row.text or ""
+        ids = yardstick.encode_ordinary(text)
+        assert row.packed_ids == struct.pack(f"<{len(ids)}I", *ids)
+        assert (row.decoded_bytes, row.round_trips, row.token_ids) == (text.encode(), True, "extra")
+    assert bpe.encode(documents, tokenizer, ["round_trips"]).where("round_trips").count() == 6
+    with pytest.raises(ValueError, match="choose results"):
+        bpe.encode(documents, tokenizer, ["ids"])
+
+
 def test_cut_characters_survive_as_bytes_and_unknown_ids_are_marked(spark, tokenizer, yardstick):
     ids = yardstick.encode_ordinary("a🙂")
     sequences = [ids[:-1], ids[-1:], None, [64, None, -1, 10**6]]
