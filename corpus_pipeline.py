@@ -48,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat each row 0 to 3 times, so that the sources, null last, weigh 1, 2 and 3 in turn."""
-    return mix(on_all_cores(docs), cycling_weights([1, 2, 3]))
+    return mix(docs, cycling_weights([1, 2, 3]))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,6 @@ from rackpulse.llm.tables import read_table
 from rackpulse.llm.text import word_count
 from rackpulse.operators.running_totals import with_totals_before
 from rackpulse.sources.scratch import materialize
-from rackpulse.sources.splits import on_all_cores
 
 # Adds a ``weight`` to a table that has one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -151,7 +150,6 @@ def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken of each document when sources weigh 1, 2 and 3 in turn."""
-    documents = on_all_cores(read_table(spark, data_dir, "documents"))
-    planned = plan_mixture(documents, cycling_weights([1, 2, 3]))
+    planned = plan_mixture(read_table(spark, data_dir, "documents"), cycling_weights([1, 2, 3]))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
