@@ -12,6 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rackpulse.llm.hashing import digest_of
 from rackpulse.llm.rows import pack, unpack
 from rackpulse.llm.tables import read_table
 from rackpulse.llm.text import word_count
@@ -71,24 +72,26 @@ def plan_mixture(
 
     Null is a source like any other, and one without a positive weight contributes nothing. A null
     or empty text has size 0. Documents without a positive quality are drawn last. Rows with the
-    same id and text draw the same key and count as one document, as do any others whose keys tie.
-    Columns named like the results are replaced, and an empty table gives an empty one.
+    same id and text draw the same key. Rows whose keys tie queue side by side, and if the budget
+    ends among them, only as many are taken as it allows. Columns named like the results are
+    replaced, and an empty table gives an empty one.
     """
     size = word_count("text") if size is None else F.greatest(size.cast("long"), F.lit(0))
     key = _sampling_key(prose_share() if quality is None else quality, seed)
     keyed = pack(documents, source=F.col("source"), size=size, key=key)
-    draws = materialize(keyed.groupBy("source", "key").agg(F.sum("size").alias("size")), "draws")
+    totals = F.sum("size").alias("size"), F.count("*").alias("tied")
+    draws = materialize(keyed.groupBy("source", "key").agg(*totals), "draws")
 
     sources = weighting(draws.groupBy("source").agg(F.sum("size").alias("source_size")))
     quotas = materialize(_quotas(materialize(sources, "sources"), budget, max_epochs), "quotas")
-    queue = with_totals_before(draws, ["key"], {"spent": F.col("size")}, within=["source"])
-    taken = _with_source(queue, quotas).where("spent + size / 2 < remainder")
-    cutoffs = taken.groupBy("source").agg(F.max("key").alias("last_key"))
+    cutoffs = materialize(_with_source(quotas, _cutoffs(draws, quotas)), "cutoffs")
 
     # One row per source decides for every document, so no text needs to be shuffled.
-    decided = _with_source(keyed, materialize(_with_source(quotas, cutoffs), "cutoffs"))
-    drawn = F.when(F.col("key") <= F.col("last_key"), 1).otherwise(0)
-    planned = decided.withColumn("copies", F.col("epochs") + drawn)
+    decided = _with_source(keyed, cutoffs).withColumn("drawn", F.expr("key <= last_key"))
+    if not cutoffs.where("split_key IS NOT NULL").isEmpty():
+        on_the_line = F.expr("key <=> split_key")
+        decided = decided.where(~on_the_line).union(_break_ties(decided.where(on_the_line)))
+    planned = decided.withColumn("copies", F.expr("epochs + if(drawn, 1, 0)"))
     return unpack(planned, "size", "source_size", "target", "copies")
 
 
@@ -143,6 +146,30 @@ def _share_per_weight(sources: DataFrame, budget: float | None) -> float:
     return ordered.agg(F.max(share)).first()[0] or 0.0
 
 
+def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Each source's ``last_key`` taken, and the ``room`` left for a tie that its budget splits."""
+    queue = with_totals_before(draws, ["key"], {"spent": F.col("size")}, within=["source"])
+    is_split = F.expr("tied > 1 AND spent < remainder AND remainder < spent + size")
+    return (
+        _with_source(queue, quotas)
+        .groupBy("source")
+        .agg(
+            F.max(F.when(F.expr("spent + size / 2 < remainder"), F.col("key"))).alias("last_key"),
+            F.max(F.when(is_split, F.col("key"))).alias("split_key"),
+            F.max(F.when(is_split, F.expr("remainder - spent"))).alias("room"),
+        )
+    )
+
+
+def _break_ties(tied: DataFrame) -> DataFrame:
+    """Decide anew, row by row, which are ``drawn``. Only rows equal in every column can swap."""
+    ordering = {"digest": digest_of("row"), "serial": F.monotonically_increasing_id()}
+    # Stored, the serial numbers stay the same when a task is run again.
+    numbered = materialize(tied.withColumns(ordering), "tied-documents")
+    queue = with_totals_before(numbered, [*ordering], {"spent": F.col("size")}, within=["source"])
+    return queue.withColumn("drawn", F.expr("spent + size / 2 < room")).select(tied.columns)
+
+
 def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
     other = per_source.withColumnRenamed("source", "of_source")
     return rows.join(other, F.expr("source <=> of_source"), "left").drop("of_source")

@@ -67,6 +67,24 @@ def test_a_mix_favours_quality_keeps_its_columns_and_ignores_the_layout(spark):
     assert set(kinds) == {0, 1} and 80 <= kinds[0] <= 97
 
 
+def test_a_budget_that_ends_among_repeated_rows_takes_only_part_of_them(spark):
+    rows = [(7, "the same page", f"lang{n % 3}", source) for n in range(300) for source in "ab"]
+    rows += [(None, "no id", None, None)] * 200 + [(n, "x", None, "c") for n in range(500)]
+    documents = cluttered(spark, rows, DOCUMENTS, "serial", "drawn", "room")
+    weights = named_weights({"a": 150, "b": 1200, "c": 70}, others=100)
+
+    planned = plan_mixture(documents, weights, budget=1520).collect()
+    assert Counter(row[:4] for row in planned) == Counter(rows)
+    taken = Counter()
+    for row in planned:
+        taken[row.source] += row.size * row.copies
+    assert taken == {"a": 150, "b": 1200, "c": 70, None: 100}
+
+    mixed = mix(documents, weights, budget=1520).collect()
+    assert Counter(row.source for row in mixed) == {"a": 50, "b": 400, "c": 70, None: 50}
+    assert Counter(mixed) == Counter(mix(documents.repartition(5), weights, budget=1520).collect())
+
+
 def test_a_budget_beyond_all_caps_takes_every_epoch_without_python(spark, capsys):
     documents = frame(spark, [(1, "one two", None, "a"), (2, "three", None, "b")], DOCUMENTS)
     planned = plan_mixture(documents, named_weights({}, others=1.0), budget=1e9)
