@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
-from rackpulse.functions.clock import MINUTE, floor_to, utc_day
+from rackpulse.functions.clock import HOUR, MINUTE, floor_to
 from rackpulse.operators.messages import decode
 from rackpulse.sources.scratch import cached
-from rackpulse.sources.tables import Table
 from rackpulse.streaming.consumer import Subscription, consume, replay
+from rackpulse.streaming.live_tables import LiveTable
 
+_KEY = ("topic", "partition_id", "minute_start")
 _TRAFFIC = """
     topic string, partition_id bigint, minute_start bigint, deliveries bigint,
-    payload_bytes bigint, largest_payload bigint, undecodable bigint, day date
+    payload_bytes bigint, largest_payload bigint, undecodable bigint, hour_start bigint
 """
 
 
@@ -34,25 +35,28 @@ def traffic_per_minute(records: DataFrame) -> DataFrame:
 
 
 def run_topic_throughput(spark: SparkSession, subscription: Subscription, output: str) -> DataFrame:
-    """Keep the traffic per topic partition and minute current in the table at ``output``."""
-    table = Table(spark, output, _TRAFFIC, ["day"])
+    """Keep the traffic per topic partition and minute current in the live table ``output``."""
+    table = LiveTable(spark, output, _TRAFFIC, _KEY)
     subscription.check_continues(table)
 
     def update(records: DataFrame, batch_name: str) -> None:
         with cached(traffic_per_minute(records)) as delta:
-            touched = table.partitions_of(delta)
-            table.rewrite(touched, lambda stored: _add_up(delta.unionByName(stored)), batch_name)
+            hours = delta.agg(F.collect_set("hour_start")).first()[0]
+            stored = table.begin(batch_name).where(F.col("hour_start").isin(hours))
+            touched = delta.select(F.struct(*_KEY).alias("touched"))
+            earlier = stored.join(touched, F.struct(*_KEY) == F.col("touched"), "left_semi")
+            table.write(_add_up(delta.unionByName(earlier)), batch_name)
 
     consume(spark, subscription, update)
-    return table.read().drop("day")
+    return table.read().drop("hour_start")
 
 
 def _add_up(traffic: DataFrame) -> DataFrame:
-    totals = traffic.groupBy("topic", "partition_id", "minute_start").agg(
+    totals = traffic.groupBy(*_KEY).agg(
         *(F.sum(name).alias(name) for name in ("deliveries", "payload_bytes", "undecodable")),
         F.max("largest_payload").alias("largest_payload"),
     )
-    return totals.withColumn("day", utc_day("minute_start"))
+    return totals.withColumn("hour_start", floor_to("minute_start", HOUR))
 
 
 @named_query

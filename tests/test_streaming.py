@@ -209,6 +209,16 @@ def test_one_message_into_a_full_hour_writes_a_handful_of_rows(spark, tmp_path,
     assert 3 <= sum(pq.read_metadata(path).num_rows for path in written) <= 4
 
 
+def test_one_message_into_a_full_day_of_traffic_writes_one_minute(spark, tmp_path):
+    feed = Feed(spark, tmp_path, run_topic_throughput)
+    feed.deliver(records([("cpu", "a", second, 1) for second in range(0, 86_400, 60)]))
+    before = set(tmp_path.glob("output/**/*.parquet"))
+    traffic = feed.deliver(records([("cpu", "a", 1800, 50)]))
+    written = set(tmp_path.glob("output/**/*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 1
+    assert Counter(row.deliveries for row in traffic.collect()) == {1: 1439, 2: 1}
+
+
 def test_a_live_table_counts_each_batch_once_across_folds_and_retries(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(live_tables, "BATCHES_PER_FOLD", 2)
     schema = "name string, n bigint, hour_start bigint"
