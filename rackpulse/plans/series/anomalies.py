@@ -9,6 +9,7 @@ from rackpulse.catalog import named_query
 from rackpulse.functions.clock import floor_to
 from rackpulse.operators.readings import SERIES, load_readings
 from rackpulse.operators.series import with_margins
+from rackpulse.sources.splits import in_bounded_tasks
 
 
 def with_baselines(readings: DataFrame, lookback: int) -> DataFrame:
@@ -21,8 +22,7 @@ def with_baselines(readings: DataFrame, lookback: int) -> DataFrame:
     """
     second, lap = F.col("ts_sec"), floor_to("ts_sec", lookback)
     in_laps = (
-        with_margins(readings, behind=lookback)
-        .repartition(*SERIES, "slab")
+        in_bounded_tasks(with_margins(readings, behind=lookback), [*SERIES, "slab"])
         .withColumn("lap", F.explode(F.array(lap, lap + lookback)))
         .withColumns({"phase": second - lap, "in_lap": second >= F.col("lap")})
     )

@@ -9,6 +9,11 @@ from fnmatch import fnmatchcase
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A path spelled so that Spark's readers take none of its characters as a wildcard."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
+
+
 class Location:
     """A file or folder, addressed through Hadoop so that HDFS and object stores work too."""
 
@@ -64,7 +69,7 @@ class Location:
 
     def as_pattern(self) -> str:
         """A glob pattern that matches just this path."""
-        folder, _, name = re.sub(r"([\\*?\[\]{},])", r"\\\1", self.uri()).rpartition("/")
+        folder, _, name = escape_glob(self.uri()).rpartition("/")
         return f"{folder}/{{{name}}}"
 
     def make_folder(self) -> None:

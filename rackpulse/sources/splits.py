@@ -1,8 +1,20 @@
-"""Making up for inputs that come in fewer pieces than the cluster has cores."""
+"""Dividing rows among tasks, so that no core idles and no task outgrows its memory."""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rackpulse.sources.files import escape_glob
+
+ROWS_PER_TASK = 500_000
+
+# A time, a short server name and a value.
+_LINE_BYTES = 32
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -13,3 +25,31 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 < cores else rows
+
+
+def source_rows(rows: DataFrame) -> int:
+    """About how many rows the files behind ``rows`` hold, found without computing ``rows``.
+
+    Parquet files are counted from their footers. Other files are judged by their length.
+    """
+    spark, count = rows.sparkSession, 0
+    paths = [escape_glob(unquote(uri)) for uri in rows.inputFiles()]
+    if parquet := [path for path in paths if path.endswith(".parquet")]:
+        count += spark.read.schema("unread int").parquet(*parquet).count()
+    if texts := [path for path in paths if not path.endswith(".parquet")]:
+        length = spark.read.format("binaryFile").load(texts).agg(F.sum("length")).first()[0]
+        count += (length or 0) // _LINE_BYTES
+    return count
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], ordered: bool = False) -> DataFrame:
+    """Shuffle rows by ``keys``, by range if ``ordered``, into more tasks as their source grows.
+
+    Adaptive execution sizes tasks by compressed bytes. Telemetry compresses so well that one task
+    would get millions of rows, which take thirty times those bytes or more to sort or group.
+    """
+    shuffle = rows.repartitionByRange if ordered else rows.repartition
+    tasks = math.ceil(source_rows(rows) / ROWS_PER_TASK)
+    if tasks <= 1:
+        return shuffle(*keys)
+    return shuffle(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import csv
 import json
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +73,26 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
 
 
+def long_series(spark: SparkSession, folder: Path, seconds: int) -> DataFrame:
+    """One reading a second of a made-up steady server, read from a Parquet file."""
+    columns = {
+        "metric": pa.repeat("cpu", seconds),
+        "server_id": pa.repeat("a", seconds),
+        "ts_sec": np.arange(seconds),
+        "value": pa.repeat(60.0, seconds),
+    }
+    pq.write_table(pa.table(columns), folder / "series.parquet")
+    return spark.read.parquet(f"{folder}/series.parquet")
+
+
+def planned_tasks(rows: DataFrame, last_key: str, capsys) -> list[int]:
+    """The number of tasks after each shuffle whose keys end in ``last_key``, in running order."""
+    capsys.readouterr()
+    rows.explain()
+    shuffle = rf"Exchange \w+partitioning\(.*\b{last_key}#\d+L[ A-Z]*, (\d+)\)"
+    return [int(tasks) for tasks in reversed(re.findall(shuffle, capsys.readouterr().out))]
+
+
 def write_records(path: Path, rows: Iterable[Sequence]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, schemas.TOPIC_RECORDS), path)

@@ -13,7 +13,7 @@ from rackpulse.plans.series.baselines import clip_series
 from rackpulse.plans.series.level_shifts import find_level_shifts
 from rackpulse.plans.series.resampling import forward_fill
 from rackpulse.plans.series.smoothing import smooth
-from tests.builders import frame, tuples
+from tests.builders import frame, long_series, planned_tasks, tuples
 from tests.comparison import assert_same_rows
 
 
@@ -43,6 +43,14 @@ def test_a_huge_value_does_not_spoil_later_baselines(spark):
         assert row[4:] == pytest.approx(expected, rel=1e-12, abs=0)
 
 
+@pytest.mark.parametrize(("seconds", "tasks"), [(2_500_000, 5), (5_000_000, 10)])
+def test_baselines_of_more_readings_are_sorted_by_more_tasks(
+    spark, tmp_path, capsys, seconds, tasks
+):
+    baselines = with_baselines(long_series(spark, tmp_path, seconds), lookback=300)
+    assert planned_tasks(baselines, "slab", capsys) == [tasks]
+
+
 def test_forward_fill_spans_a_silence_of_days(spark):
     filled = forward_fill(frame(spark, [("cpu", "a", 5, 1.0), ("cpu", "a", 250_000, 2.0)]))
     assert [row[2] for row in tuples(filled)] == list(range(10, 250_001, 10))

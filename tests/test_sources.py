@@ -15,6 +15,7 @@ from rackpulse.sources.files import OwnFolder
 from rackpulse.sources.reports import write_report
 from rackpulse.sources.schemas import WIDE_SAMPLES, text_schema
 from rackpulse.sources.scratch import materialize, release_scratch, scratch_folder
+from rackpulse.sources.splits import source_rows
 from rackpulse.sources.tables import Table
 from tests.builders import frame, tuples, write_csv
 
@@ -162,3 +163,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
+
+
+def test_source_rows_are_counted_under_any_name_without_computing_them(spark, tmp_path):
+    folder = tmp_path / "rack [7], 100% {full}"
+    spark.range(1000).write.parquet(f"{folder}/numbers")
+    (folder / "lines.csv").write_text("2025-03-09 10:00:00,web-01,12.5\n" * 20)
+    numbers = spark.read.parquet(f"{tmp_path}/*/numbers")
+    failing = numbers.select(F.raise_error(F.col("id").cast("string")).cast("string"))
+    assert source_rows(failing.union(spark.read.text(f"{tmp_path}/*/lines.csv"))) == 1020
+    assert source_rows(spark.range(5)) == 0
