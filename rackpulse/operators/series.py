@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import HOUR, floor_to
 from rackpulse.sources.scratch import materialize
+from rackpulse.sources.splits import in_bounded_tasks
 
 SLAB_SECONDS = 4 * HOUR
 
@@ -139,7 +140,8 @@ def merge_runs(
         return condition
 
     within = slab_order(keys, "start")
-    marked = pieces.withColumn("slab", floor_to("start", width)).withColumns(
+    placed = pieces.withColumn("slab", floor_to("start", width))
+    marked = in_bounded_tasks(placed, [*keys, "slab"]).withColumns(
         {
             "opens_slab": F.lag("start").over(within).isNull(),
             "closes_slab": F.lead("start").over(within).isNull(),

@@ -18,7 +18,7 @@ from rackpulse.operators.series import (
     with_margins,
     with_next,
 )
-from tests.builders import frame, tuples
+from tests.builders import frame, long_series, planned_tasks, tuples
 
 _chance = random.Random(2)
 SERIES = {
@@ -85,6 +85,14 @@ def test_runs_are_mended_across_slabs(rows, width, max_gap):
     assert tuples(merge_runs(pieces, ["key"], combine, max_gap, ["value"], keep, width)) == expected
 
 
+@pytest.mark.parametrize(("seconds", "tasks"), [(2_500_000, 5), (5_000_000, 10)])
+def test_more_pieces_are_merged_by_more_tasks(spark, tmp_path, capsys, seconds, tasks):
+    readings = long_series(spark, tmp_path, seconds)
+    pieces = readings.selectExpr("server_id", "value", "ts_sec AS start", "ts_sec AS end")
+    runs = merge_runs(pieces, ["server_id"], [], same=["value"])
+    assert planned_tasks(runs, "slab", capsys)[0] == tasks
+
+
 def test_interval_joins_find_each_match_once(spark, rows):
     def spans(count):
         starts = [_chance.randrange(-120, 100) for _ in range(count)]
