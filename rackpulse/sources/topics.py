@@ -22,6 +22,9 @@ from rackpulse.sources.splits import on_all_cores
 
 KAFKA_CONNECTOR = "kafka"
 
+# Consumers take whole files, so this bounds what a batch and each of its tasks decode and cache.
+RECORDS_PER_FILE = 100_000
+
 _KAFKA_SCHEME = "kafka://"
 _TOPIC_FOLDER = "sent_to"
 
@@ -145,6 +148,7 @@ class FolderTopics:
         root = Location(self.spark, self.path)
         hidden = root / f"_publishing-{uuid.uuid4().hex}"
         writer = records.write.option("zlib.compress.level", "BEST_SPEED")
+        writer.option("maxRecordsPerFile", RECORDS_PER_FILE)
         writer.parquet(hidden.path, partitionBy=_TOPIC_FOLDER, compression="gzip")
         hidden.rename_to(root / name)
 

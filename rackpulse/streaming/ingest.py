@@ -19,6 +19,9 @@ from rackpulse.sources.schemas import LANDED, MESSAGE, RECORD_KEY
 from rackpulse.sources.scratch import cached
 from rackpulse.streaming.consumer import Subscription, consume, replay, set_aside
 
+# A landed file cannot be split among its readers, so it is kept to some 30 MB.
+ROWS_PER_FILE = 500_000
+
 
 def table_rows(routed: DataFrame, metric: str) -> DataFrame:
     """The messages bound for one metric's table, under that table's column names."""
@@ -46,7 +49,7 @@ def run_ingest(
         with cached(routed):
             for metric, path in tables.items():
                 writer = csv_writer(table_rows(routed, metric)).mode("overwrite")
-                writer.option("maxRecordsPerFile", subscription.batch.rows)
+                writer.option("maxRecordsPerFile", min(subscription.batch.rows, ROWS_PER_FILE))
                 writer.save(f"{path}/{BATCH_FOLDER}{batch_name}")
             faulty = routed.where(F.col("destination") == QUARANTINE).select("fault.*")
             set_aside(faulty, f"{output}/quarantine/{consumer.name}", batch_name)

@@ -276,6 +276,25 @@ def test_a_stopped_flow_resumes_and_both_flows_share_one_publication(spark, wide
     assert load_landed(spark, str(work)).count() == 8
 
 
+def test_a_flow_passes_its_rows_on_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rackpulse.sources.topics.RECORDS_PER_FILE", 4, raising=False)
+    monkeypatch.setattr(ingest, "ROWS_PER_FILE", 3, raising=False)
+    rows = [(f"10:00:{second:02}", "a", 1, 2, second, 40 - second) for second in range(40)]
+    source, work = write_csv(tmp_path / "wide.csv", WIDE_SAMPLES.names, rows), tmp_path / "work"
+    flows.run_net_disk_flow(spark, source, str(work), f"{tmp_path}/report", date(2020, 1, 1))
+
+    sent = [pq.read_metadata(path).num_rows for path in work.glob("topic_messages/**/*.parquet")]
+    landed = [len(part) - 1 for batch in work.glob("*_samples/*") for part in read_csv_parts(batch)]
+    assert (max(sent), sum(sent)) == (4, 160)
+    assert (max(landed), sum(landed)) == (3, 80)
+    assert [row[3:5] for row in read_csv_rows(tmp_path / "report")] == [
+        ["29.0", "40.0"],
+        ["39.0", "30.0"],
+        ["39.0", "20.0"],
+        ["39.0", "10.0"],
+    ]
+
+
 def test_a_replaced_file_is_published_again(spark, wide_file, tmp_path):
     assert publish.run_publish(spark, wide_file, f"{tmp_path}/topics") == 2
     write_csv(tmp_path / "wide.csv", WIDE_SAMPLES.names, [("11:00:00", "b", 1, 2, 3, 4)])
