@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import HOUR, floor_to
+from rackpulse.sources.splits import in_bounded_tasks
 
 _WINDOWS_PER_TASK = 1_000_000
 
@@ -131,12 +132,14 @@ def aggregate_ranges(
     With ``ordered`` the one shuffle is by range, which sorts the result by key and ``win_start``
     without shuffling it again. Adaptive execution sizes tasks by the bytes shuffled, which says
     little where one row fills a whole block; giving ``result_rows`` sizes them by their output.
+    Without it they are sized by the rows of the source.
     """
     by_block = [*keys, "block"]
     if result_rows > _WINDOWS_PER_TASK:
         cores = ranges.sparkSession.sparkContext.defaultParallelism
         by_block.insert(0, max(cores, math.ceil(result_rows / _WINDOWS_PER_TASK)))
-    shuffled = ranges.repartitionByRange(*by_block) if ordered else ranges.repartition(*by_block)
+    shuffle = ranges.repartitionByRange if ordered else ranges.repartition
+    shuffled = shuffle(*by_block) if result_rows else in_bounded_tasks(ranges, by_block, ordered)
     copies = each_window(shuffled, grid)
     windows = copies.groupBy(*keys, "block", "win_start").agg(*aggregates).drop("block")
     return windows.sortWithinPartitions(*keys, "win_start") if ordered else windows

@@ -15,6 +15,7 @@ from rackpulse.operators.readings import SERIES
 from rackpulse.operators.series import slab_order, with_margins
 from rackpulse.plans.alerts.history import AlertHistory, load_history
 from rackpulse.sources.scratch import materialize
+from rackpulse.sources.splits import in_bounded_tasks
 
 _PERCENTAGES = range(50, 96, 5)
 _RATES = range(3000, 7501, 500)
@@ -32,8 +33,9 @@ def backtest(
     high = history.window_values().where(F.col("value") > F.array_min(levels))
     previous = F.max("value").over(slab_order(SERIES, "win_start").rangeBetween(-slide, -slide))
     is_onset = F.coalesce(F.col("previous") <= threshold, F.lit(True))
+    placed = with_margins(high, behind=slide, position="win_start")
     counts = (
-        with_margins(high, behind=slide, position="win_start")
+        in_bounded_tasks(placed, [*SERIES, "slab"])
         .withColumn("previous", previous)
         .withColumn("threshold", F.explode(levels))
         .where(~F.col("borrowed") & (F.col("value") > threshold))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from rackpulse.operators.windows import (
     full_ranges,
     window_ranges,
 )
-from tests.builders import frame, tuples
+from rackpulse.plans.alerts.tuning import backtest
+from tests.builders import frame, long_series, planned_tasks, tuples
 
 _chance = random.Random(1)
 SAMPLES = [(_chance.choice("ab"), _chance.randrange(-4003, 4200), 2**n) for n in range(60)]
@@ -72,3 +74,17 @@ def test_a_single_second_has_one_aligned_window_and_no_anchored_one():
 def test_windows_need_a_positive_size_and_slide():
     with pytest.raises(ValueError):
         WindowGrid(slide=0)
+
+
+@pytest.mark.parametrize("ordered", [False, True])
+@pytest.mark.parametrize(("seconds", "tasks"), [(2_500_000, 5), (5_000_000, 10)])
+def test_more_samples_are_windowed_by_more_tasks(spark, tmp_path, capsys, seconds, tasks, ordered):
+    readings = long_series(spark, tmp_path, seconds)
+    windows = aggregate_windows(readings, ["server_id"], WindowGrid(), [F.sum("value")], ordered)
+    assert planned_tasks(windows, "block", capsys) == [tasks]
+
+
+def test_a_backtest_sorts_a_long_history_in_many_tasks(spark, tmp_path, capsys):
+    values = long_series(spark, tmp_path, 5_000_000).withColumnRenamed("ts_sec", "win_start")
+    history = SimpleNamespace(slide=1, window_values=lambda: values)
+    assert planned_tasks(backtest(history), "slab", capsys) == [10]
