@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.functions.clock import MINUTE, floor_to, utc_day
+from rackpulse.functions.parsing import with_parsed
 from rackpulse.operators.readings import READING_KEY, SERIES
 from rackpulse.sources.scratch import materialize
 from rackpulse.sources.tables import Table
@@ -26,7 +27,8 @@ _REFUSED = "metric string, server_id string, ts_sec bigint, value double, day da
 
 
 def open_store(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, _STORE, ["metric", "day"])
+    in_order = ["server_id", "ts_sec"]
+    return Table(spark, path, _STORE, ["metric", "day"], sort_by=in_order, compression="zstd")
 
 
 def is_reading() -> Column:
@@ -39,11 +41,15 @@ def stored_readings(store: Table) -> DataFrame:
 
 
 def store_rows(samples: DataFrame) -> DataFrame:
-    """Usable samples as stored readings: each second's greatest value and its number of copies."""
+    """Usable samples as stored readings: each second's greatest value and its number of copies.
+
+    Each task puts its readings in order, which halves their compressed size in later shuffles.
+    """
     readings = samples.groupBy(*READING_KEY).agg(
         F.max("value").alias("value"), F.count("*").alias("copies")
     )
-    return readings.withColumn("day", utc_day("ts_sec"))
+    # Catalyst drops a sort that a shuffle follows, unless a generator stands between them.
+    return with_parsed(readings.sortWithinPartitions(*READING_KEY), day=utc_day("ts_sec"))
 
 
 def refused_values(store: Table) -> Table:

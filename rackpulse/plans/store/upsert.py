@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rackpulse.catalog import named_query
-from rackpulse.functions.clock import utc_day
+from rackpulse.functions.clock import MINUTE, floor_to, utc_day
 from rackpulse.operators.messages import ARRIVAL_ORDER, good_messages
 from rackpulse.operators.readings import READING_KEY
 from rackpulse.plans.store.build import run_store_build
@@ -16,6 +16,8 @@ from rackpulse.sources.scratch import materialize, scratch_folder
 from rackpulse.sources.tables import Table
 from rackpulse.sources.topics import load_records
 
+_STRETCH_SECONDS = 10 * MINUTE
+
 
 def last_words(records: DataFrame) -> DataFrame:
     """Per series and second, the value in the good message that arrived last."""
@@ -27,17 +29,24 @@ def last_words(records: DataFrame) -> DataFrame:
 def merge_messages(store: Table, records: DataFrame) -> None:
     """Let the last message of each series and second add a reading or replace its value.
 
-    Only the days that the messages concern are rewritten. Merging them again changes nothing, so a
-    stopped merge is simply run again. Messages for minutes that are summarised are quarantined.
+    Only the days that the messages concern are rewritten, and only the readings in stretches of ten
+    minutes that have a message are joined. Merging the messages again changes nothing, so a stopped
+    merge is simply run again. Messages for minutes that are summarised are quarantined.
     """
     store.recover()
     winners = admit(store, materialize(last_words(records), "last-words"))
     winners = winners.withColumnRenamed("value", "sent")
+    stretch = floor_to("ts_sec", _STRETCH_SECONDS).alias("stretch")
+    # At most 144 rows per metric and day.
+    touched = F.broadcast(winners.select("metric", stretch, F.lit(1).alias("touched")).distinct())
 
     def merge(stored: DataFrame) -> DataFrame:
         value = F.coalesce("sent", "value")
         first_stored = F.coalesce("corrected_from", "value")
-        joined = stored.where(is_reading()).join(winners, [*READING_KEY, "day"], "full")
+        marked = stored.select("*", stretch).join(touched, ["metric", "stretch"], "left")
+        exposed = is_reading() & F.col("touched").isNotNull()
+        near, spared = (marked.where(part).select(stored.columns) for part in (exposed, ~exposed))
+        joined = near.join(winners, [*READING_KEY, "day"], "full")
         readings = joined.withColumns(
             {
                 "value": value,
@@ -45,7 +54,7 @@ def merge_messages(store: Table, records: DataFrame) -> None:
                 "corrected_from": F.when(first_stored != value, first_stored),
             }
         )
-        return readings.drop("sent").unionByName(stored.where(~is_reading()))
+        return readings.drop("sent").unionByName(spared)
 
     store.rewrite(store.partitions_of(winners), merge)
 

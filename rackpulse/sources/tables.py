@@ -23,13 +23,26 @@ _CLOSED = "_CLOSED"
 
 
 class Table:
-    """A Parquet folder with a declared schema and partition columns."""
+    """A Parquet folder with a declared schema and partition columns.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str]):
+    ``sort_by`` orders the rows of each file, and ``compression`` replaces the session's codec.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str],
+        sort_by: Sequence[str] = (),
+        compression: str | None = None,
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
+        self._file_options = {"compression": compression} if compression else {}
         self._last_change: OwnFolder | None = None
 
     def partition_names(self) -> list[str]:
@@ -99,7 +112,8 @@ class Table:
         staged = change / "rows"
         own_change = None if change.exists() else OwnFolder(self.spark, change.path)
         own_rows = None if staged.exists() else OwnFolder(self.spark, staged.path)
-        self._conform(merge(self.read().where(scope))).write.mode("overwrite").parquet(staged.path)
+        merged = self._conform(merge(self.read().where(scope)))
+        merged.write.options(**self._file_options).mode("overwrite").parquet(staged.path)
         (change / _STAGED).touch()
         self._complete(change)
 
@@ -140,8 +154,10 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers small partitions into few files and still splits large ones.
         balanced = self._conform(rows).hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            balanced = balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
         writer = balanced.write.format("parquet").partitionBy(*self.partition_by)
-        return writer.option("path", self.folder.path)
+        return writer.options(path=self.folder.path, **self._file_options)
 
 
 def fresh_attempt() -> tuple[str, int]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rackpulse.operators.readings import load_readings
@@ -54,6 +55,41 @@ def test_corrections_remember_the_first_value_and_spare_other_days(spark, tmp_pa
     assert set(tmp_path.glob("store/*/day=1970-01-02/*")) == other_day
 
 
+def test_a_merge_joins_only_the_readings_near_its_messages(spark, tmp_path, monkeypatch):
+    hours = range(0, 86_400, 3600)
+    store = store_of(spark, tmp_path, [("cpu", "a", second, 1) for second in hours])
+    late = messages(spark, tmp_path / "late", [("cpu", "a", 7200, 5), ("cpu", "b", 9000, 6)])
+    join, joined = type(late).join, []
+
+    def counted(left, right, on=None, how=None):
+        if how == "full":
+            joined.append(left.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(late), "join", counted)
+    merge_messages(store, late)
+    assert joined == [1]
+    assert tuples(stored_readings(store)) == [
+        *(("cpu", "a", second, 5.0 if second == 7200 else 1.0) for second in hours),
+        ("cpu", "b", 9000, 6.0),
+    ]
+
+
+def test_stored_files_stay_in_order_and_tightly_compressed(spark, tmp_path):
+    keys = [(server, second) for server in "abc" for second in range(0, 3000, 100)]
+
+    def stored_keys():
+        (path,) = tmp_path.glob("store/metric=cpu/*/*.parquet")
+        file = pq.ParquetFile(path)
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+        return [(row["server_id"], row["ts_sec"]) for row in file.read().to_pylist()]
+
+    store = store_of(spark, tmp_path, [("cpu", *key, 1) for key in reversed(keys)])
+    assert stored_keys() == keys
+    merge_messages(store, messages(spark, tmp_path / "late", [("cpu", "b", 1250, 5)]))
+    assert stored_keys() == sorted([*keys, ("b", 1250)])
+
+
 def test_retention_is_stable_and_replayed_messages_are_not_counted_again(spark, tmp_path):
     readings = [("cpu", "a", 0, 1), ("cpu", "a", 9, 2), ("cpu", "a", 700, 5)]
     store = store_of(spark, tmp_path, readings)
